@@ -18,6 +18,11 @@ def holds(test: ColumnOrName) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def or_unknown(label: ColumnOrName) -> Column:
+    """A label for a report, in which a missing value reads 'unknown'."""
+    return F.coalesce(label, F.lit("unknown"))
+
+
 def decode(code: ColumnOrName, meanings: Mapping[str, object], otherwise: object = None) -> Column:
     """Translate codes through a short table; null and unknown codes give ``otherwise``."""
     column = as_column(code)

@@ -15,13 +15,19 @@ def ticket_dates(spark: SparkSession, source: Source) -> DataFrame:
     return agencies.ticket_dates(Warehouse.of(spark, source))
 
 
-def agency_activity(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def agency_activity(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Summarize each agency's leads and contracts, and flag inactive and lost agencies."""
     return agencies.agency_activity(Warehouse.of(spark, source), as_of)
 
 
 def agency_onboarding(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store each agency's onboarding and recent activity. The table also holds the durations."""
     src = Warehouse.of(spark, source)

@@ -7,13 +7,17 @@ from forecourt.sources.outputs import publish
 from forecourt.sources.warehouse import Source, Warehouse
 
 
-def assistant_events(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def assistant_events(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
     """Store the assistant's events for partner leads whose credit was consulted."""
     src = Warehouse.of(spark, source)
     return publish(assistant.assistant_events(src), src, output_dir, "assistant_events")
 
 
-def channel_messages(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def channel_messages(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
     """Store the delivery states of messages to users with a consulted partner lead."""
     src = Warehouse.of(spark, source)
     return publish(assistant.channel_messages(src), src, output_dir, "channel_messages")

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.period import DEFAULT_AS_OF
 from forecourt.plans.marketplace import booking_kpis, scorecards, sell_through
-from forecourt.plans.marketplace.bookings import categorized_bookings, unique_bookings
+from forecourt.plans.marketplace.bookings import (
+    categorized_bookings,
+    effective_core_bookings,
+    unique_bookings,
+)
+from forecourt.plans.marketplace.history import effective_history
 from forecourt.sources.warehouse import Source, Warehouse
 
 
@@ -15,7 +20,9 @@ def sell_through_by_event(spark: SparkSession, source: Source) -> DataFrame:
     return sell_through.by_event(unique_bookings(Warehouse.of(spark, source)))
 
 
-def sell_through_by_cohort(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def sell_through_by_cohort(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Follow each month's bookings to their outcomes."""
     return sell_through.by_cohort(unique_bookings(Warehouse.of(spark, source)), as_of)
 
@@ -25,6 +32,16 @@ def sell_through_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     return sell_through.breakdown(unique_bookings(Warehouse.of(spark, source)))
 
 
+def effective_sell_through(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly sell-through per client and stock, with technical cancellations shown apart."""
+    return sell_through.by_effective_event(effective_core_bookings(Warehouse.of(spark, source)))
+
+
+def history_sell_through(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly sell-through from the booking history, for when the reservations are in doubt."""
+    return sell_through.by_effective_event(effective_history(Warehouse.of(spark, source)))
+
+
 def booking_to_delivery_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Show in which months each month's bookings were delivered."""
     return sell_through.booking_to_delivery_matrix(unique_bookings(Warehouse.of(spark, source)))
@@ -51,7 +68,9 @@ def booking_sla_stats(spark: SparkSession, source: Source) -> DataFrame:
     return booking_kpis.booking_sla_stats(unique_bookings(Warehouse.of(spark, source)))
 
 
-def month_to_date_comparison(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def month_to_date_comparison(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Compare the running month with last month and with the same days of last month."""
     return scorecards.month_to_date_comparison(unique_bookings(Warehouse.of(spark, source)), as_of)
 
@@ -63,5 +82,5 @@ def board_figures(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_
 
 
 def funnel_conversion(spark: SparkSession, source: Source) -> DataFrame:
-    """The monthly funnel from cars on sale through views, opportunities and visits to deliveries."""
+    """The monthly funnel from cars on sale through views, demand and bookings to deliveries."""
     return scorecards.funnel_conversion(scorecards.monthly_figures(Warehouse.of(spark, source)))

@@ -9,13 +9,17 @@ from forecourt.sources.outputs import publish
 from forecourt.sources.warehouse import Source, Warehouse
 
 
-def booking_master(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
-    """Store the marketplace reservations with car, outcome and origin; all booking figures rest on them."""
+def booking_master(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store every marketplace reservation with its car, outcome and origin flags."""
     src = Warehouse.of(spark, source)
     return publish(bookings.booking_master(src), src, output_dir, "booking_master")
 
 
-def unique_bookings(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def unique_bookings(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
     """Store one classified booking per client and car, with dealer, manual returns and outcome."""
     src = Warehouse.of(spark, source)
     return publish(bookings.unique_bookings(src), src, output_dir, "unique_bookings")
@@ -37,7 +41,9 @@ def booking_dealers(spark: SparkSession, source: Source) -> DataFrame:
     return bookings.booking_dealers(Warehouse.of(spark, source))
 
 
-def prior_client_pairs(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def prior_client_pairs(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
     """Store the pairs of car and client that ever had a reservation as dealer stock."""
     src = Warehouse.of(spark, source)
     return publish(classification.prior_client_pairs(src), src, output_dir, "prior_client_pairs")
@@ -53,7 +59,9 @@ def deliveries_by_vin(spark: SparkSession, source: Source) -> DataFrame:
     return outcomes.deliveries_by_vin(Warehouse.of(spark, source))
 
 
-def booking_history_funnel(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def booking_history_funnel(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
     """Store the retail bookings of the booking-history system, with their final dates."""
     src = Warehouse.of(spark, source)
     return publish(history.booking_history_funnel(src), src, output_dir, "booking_history_funnel")

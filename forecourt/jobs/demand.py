@@ -11,7 +11,11 @@ from forecourt.sources.warehouse import Source, Warehouse
 
 
 def opportunities_per_stock_day(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store twelve months of distinct retail opportunities per dealer stock and day."""
     src = Warehouse.of(spark, source)

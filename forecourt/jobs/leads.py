@@ -61,16 +61,27 @@ def manager_leaderboards(spark: SparkSession, source: Source) -> DataFrame:
     return funnel_kpis.manager_leaderboards(funnel_leads(Warehouse.of(spark, source)))
 
 
-def open_approvals(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def open_approvals(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """List approvals without a contract as still in flight or expired."""
     return approvals.open_approvals(funnel_leads(Warehouse.of(spark, source)), as_of)
 
 
-def contract_ratio(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def contract_ratio(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Compare, per agency, the contracts signed with the approvals left to expire."""
     return approvals.contract_ratio(funnel_leads(Warehouse.of(spark, source)), as_of)
 
 
+def monthly_contract_ratio(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Compare contracts with expired approvals by the month of the credit decision."""
+    return approvals.monthly_contract_ratio(funnel_leads(Warehouse.of(spark, source)), as_of)
+
+
 def restarted_leads(spark: SparkSession, source: Source) -> DataFrame:
     """List leads that entered the funnel again on an approval from an earlier month."""
     return approvals.restarted_leads(funnel_leads(Warehouse.of(spark, source)))

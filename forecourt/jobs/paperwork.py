@@ -12,7 +12,9 @@ def commission_sheet_load(spark: SparkSession, source: Source) -> DataFrame:
     return commissions.sheet_load(Warehouse.of(spark, source)["commissions"])
 
 
-def commission_status(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def commission_status(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
     """Store each commission's file and payment status. The table also holds the service times."""
     src = Warehouse.of(spark, source)
     status = commissions.commission_status(src["commissions"])
@@ -31,7 +33,9 @@ def document_reviews(spark: SparkSession, source: Source) -> DataFrame:
     return documents.document_reviews(Warehouse.of(spark, source)["finance_log"])
 
 
-def vehicle_file_status(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def vehicle_file_status(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
     """Store each financed car's latest document file and its state."""
     src = Warehouse.of(spark, source)
     status = documents.vehicle_file_status(src["finance_log"])

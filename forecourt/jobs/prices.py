@@ -24,7 +24,7 @@ def price_log_published(
     stocks: DataFrame | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the price history of the stocks now on sale, or of any table of ``stock_id``."""
+    """Store the price history of the stocks now on sale, or of a table of ``stocks``."""
     src = Warehouse.of(spark, source)
     log = price_log.price_log(src, listings_on_sale(src) if stocks is None else stocks)
     return publish(log, src, output_dir, "price_log_published")
@@ -37,7 +37,7 @@ def price_log_reserved(
     stocks: DataFrame | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the price history of booked stocks no longer on sale, or of any table of ``stock_id``."""
+    """Store the price history of booked stocks no longer on sale, or of a table of ``stocks``."""
     src = Warehouse.of(spark, source)
     log = price_log.price_log(src, price_log.reserved_stocks(src) if stocks is None else stocks)
     return publish(log, src, output_dir, "price_log_reserved")
@@ -56,7 +56,8 @@ def price_index_snapshot(
     km_per_year: int = EXPECTED_KM_PER_YEAR,
 ) -> DataFrame:
     """Rate the price of each car on sale against market and guide prices."""
-    return pricing.price_index_snapshot(Warehouse.of(spark, source), MileageNorm(as_of.year, km_per_year))
+    norm = MileageNorm(as_of.year, km_per_year)
+    return pricing.price_index_snapshot(Warehouse.of(spark, source), norm)
 
 
 def price_buckets(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,7 +73,8 @@ def monthly_pricing(
     km_per_year: int = EXPECTED_KM_PER_YEAR,
 ) -> DataFrame:
     """The mean price, market price and price indexes of dealer cars on sale, month by month."""
-    return pricing.monthly_pricing(Warehouse.of(spark, source), MileageNorm(as_of.year, km_per_year))
+    norm = MileageNorm(as_of.year, km_per_year)
+    return pricing.monthly_pricing(Warehouse.of(spark, source), norm)
 
 
 def approx_price_index_quartiles(spark: SparkSession, source: Source) -> DataFrame:

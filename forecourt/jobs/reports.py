@@ -65,10 +65,11 @@ def kpi_report(
         interests = details["opportunity_interests"]
         # A visit within the period may follow from an interest that is older than the period.
         all_interests = interests if period == ALL_DATES else demand.opportunity_interests(src)
+        on_sale = details["current_listings"]
         details |= report.write(
             {
                 "hub_appointments": demand.hub_appointments(src, all_interests, period),
-                "price_index_snapshot": price_indexes(details["current_listings"], MileageNorm(as_of.year)),
+                "price_index_snapshot": price_indexes(on_sale, MileageNorm(as_of.year)),
             }
         )
         dealer_days = details["daily_inventory"].where(F.col("business_unit") == rules.THIRD_PARTY)
@@ -84,11 +85,16 @@ def kpi_report(
 
 
 def dashboard_export(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the dashboard's data sets as JSON, and return its pre-aggregated booking figures."""
     src = Warehouse.of(spark, source)
     src.pin(*_MARKETPLACE_TABLES)
+    last_quarter = Period.quarter_before(as_of)
     visits = demand.hub_appointments(src, demand.opportunity_interests(src))
 
     with Bundle(spark, output_path(src, output_dir, "dashboard_export"), write_json) as export:
@@ -97,7 +103,7 @@ def dashboard_export(
                 "unique_bookings": unique_bookings(src),
                 "price_index_snapshot": price_index_snapshot(src, MileageNorm(as_of.year)),
                 "daily_dealer_cars": inventory.daily_dealer_cars(inventory.dealer_inventory(src)),
-                "stock_traffic_totals": traffic.stock_traffic_totals(src, Period.quarter_before(as_of)),
+                "stock_traffic_totals": traffic.stock_traffic_totals(src, last_quarter),
                 "appointment_kpis": demand.appointment_kpis(visits, src),
                 "fleet_purchases": fleet_purchases(src),
             }

@@ -31,13 +31,17 @@ def car_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     return identity.car_identity_groups(Warehouse.of(spark, source))
 
 
-def current_listings(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def current_listings(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
     """Store the dealer cars now on sale, with price, dealer, model, guide prices and last hub."""
     src = Warehouse.of(spark, source)
     return publish(listings.current_listings(src), src, output_dir, "current_listings")
 
 
-def historical_stock_meta(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def historical_stock_meta(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
     """Store mileage, last location and market price of dealer stocks no longer on sale."""
     src = Warehouse.of(spark, source)
     return publish(listings.historical_stock_meta(src), src, output_dir, "historical_stock_meta")
@@ -62,11 +66,23 @@ def average_daily_inventory(spark: SparkSession, source: Source) -> DataFrame:
     return inventory.average_daily_inventory(Warehouse.of(spark, source))
 
 
+def average_channel_inventory(spark: SparkSession, source: Source) -> DataFrame:
+    """The average number of dealer cars on sale per day, by month and channel."""
+    return inventory.average_channel_inventory(Warehouse.of(spark, source))
+
+
+def listing_states(spark: SparkSession, source: Source) -> DataFrame:
+    """Count each dealer's listings by their step from approval to sale."""
+    return listings.listing_states(Warehouse.of(spark, source))
+
+
 def listing_aging(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure how long each dealer car was on offer, and flag those on sale for too long."""
     return inventory.listing_aging(Warehouse.of(spark, source), as_of)
 
 
-def inventory_flow(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def inventory_flow(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Count dealer cars loaded, first published, taken down and sold, per month and dealer."""
     return inventory.inventory_flow(listing_aging(spark, source, as_of=as_of))

@@ -12,7 +12,11 @@ from forecourt.streaming import summaries
 
 
 def stream_daily_viewers(
-    spark: SparkSession, source: Source, *, files_per_batch: int | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    files_per_batch: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Update the daily views and unique viewers per car from new page views."""
     table = summaries.DailyViewers(Warehouse.of(spark, source), output_dir or fresh_dir(spark))
@@ -20,7 +24,11 @@ def stream_daily_viewers(
 
 
 def stream_stock_state(
-    spark: SparkSession, source: Source, *, files_per_batch: int | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    files_per_batch: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Update each stock's first publication, last location and price from new daily snapshots."""
     table = summaries.StockState(Warehouse.of(spark, source), output_dir or fresh_dir(spark))
@@ -28,7 +36,11 @@ def stream_stock_state(
 
 
 def stream_client_bookings(
-    spark: SparkSession, source: Source, *, files_per_batch: int | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    files_per_batch: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Update the current reservation of each client and car from new reservations."""
     table = summaries.ClientBookings(Warehouse.of(spark, source), output_dir or fresh_dir(spark))
@@ -36,7 +48,11 @@ def stream_client_bookings(
 
 
 def stream_conversation_progress(
-    spark: SparkSession, source: Source, *, files_per_batch: int | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    files_per_batch: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Update how far each lead has come with the assistant from its new events."""
     src = Warehouse.of(spark, source)

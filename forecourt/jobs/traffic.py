@@ -12,7 +12,11 @@ from forecourt.sources.warehouse import Source, Warehouse
 
 
 def daily_stock_traffic(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store six months of daily views for every dealer stock."""
     src = Warehouse.of(spark, source)

@@ -8,27 +8,39 @@ passes. Edges always point from the greater ``node`` to the smaller ``root``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.lookup import lookup
+from forecourt.operators.lookup import flag_members, lookup
+from forecourt.operators.reshape import stack
 from forecourt.sources.scratch import materialize
 
+# Setting finished components aside costs about one pass, and pays from this many edges on.
+SET_ASIDE_FROM = 500_000
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+
+def connected_components(
+    links: DataFrame, one_end: str, other_end: str, set_aside_from: int = SET_ASIDE_FROM
+) -> DataFrame:
     """Map each ``node`` to its ``root``, the smallest node of its component.
 
-    Roots themselves get no row. The loop runs until nothing moves, so the result is complete.
+    Roots themselves get no row. The loop runs until no edge moves, so the result is complete. Most
+    components are tiny and finish early; they are set aside so that later passes are small.
     """
-    stars = materialize(
-        edges.where(F.col(one_end) != F.col(other_end))
+    edges = materialize(
+        links.where(F.col(one_end) != F.col(other_end))
         .select(
-            F.greatest(one_end, other_end).alias("node"),
-            F.least(one_end, other_end).alias("root"),
-            F.lit(True).alias("moved"),
+            F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
         )
         .distinct()
     )
-    while not stars.where("moved").isEmpty():
-        stars = materialize(_small_star(_large_star(stars)))
-    return stars.select("node", "root")
+    finished = []
+    while True:
+        edges = materialize(_small_star(_large_star(edges)))
+        moved, resting = edges.agg(F.count_if("moved"), F.count_if(~F.col("moved"))).first()
+        if not moved:
+            return stack(edges, *finished).select("node", "root")
+        if resting >= max(moved, set_aside_from):
+            marked = materialize(_mark_unfinished(edges))
+            finished.append(marked.where(~F.col("unfinished")))
+            edges = marked.where("unfinished").drop("unfinished")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -52,3 +64,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
         (F.col("moved") | rival).alias("moved"),
     )
     return rewired.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+
+
+def _mark_unfinished(edges: DataFrame) -> DataFrame:
+    """Flag the edges of stars that may still grow.
+
+    Any tie from a star to the rest of the graph leaves a moved edge at the star's root. A root
+    that no moved edge touches is therefore the centre of a whole component.
+    """
+    touched = edges.where("moved").select(F.explode(F.array("node", "root")).alias("root"))
+    return flag_members(edges, touched, "root", flag="unfinished")

@@ -39,7 +39,7 @@ class Period:
         return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
 
     def covers(self, moment: ColumnOrName) -> Column:
-        """Whether a date or timestamp lies in the period. Null passes only if both ends are open."""
+        """Whether a date or timestamp lies in the period; a null does only in ``ALL_DATES``."""
         day = as_column(moment).cast("date")
         inside = F.lit(True)
         if self.start:

@@ -167,7 +167,8 @@ def durations() -> dict[str, Column]:
 
 def onboarding_durations(onboarding: DataFrame) -> DataFrame:
     """The ``durations`` of every ``agency_onboarding`` row."""
-    return onboarding.select(*_TICKET_KEY, *(days.alias(name) for name, days in durations().items()))
+    measures = durations()
+    return onboarding.withColumns(measures).select(*_TICKET_KEY, *measures)
 
 
 def onboarding_funnel(onboarding: DataFrame) -> DataFrame:

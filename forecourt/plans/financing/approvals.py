@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
+from forecourt.functions.logic import or_unknown
 from forecourt.functions.numbers import ratio
 from forecourt.period import DEFAULT_AS_OF
 from forecourt.plans.financing.leads import CANCELLED, REJECTED
@@ -23,18 +24,14 @@ def open_approvals(leads: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
 def contract_ratio(leads: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Per agency, the contracts as a share of contracts and approvals that were left to expire."""
-    state = F.col("state")
-    return (
-        leads.withColumn("state", _state(as_of))
-        .where(F.isnotnull("signed_on") | state.isNotNull())
-        .groupBy(F.coalesce("agency_id", F.lit("unknown")).alias("agency_id"))
-        .agg(
-            F.count("signed_on").alias("contracts"),
-            F.count_if(state == "expired").alias("expired"),
-            F.count_if(state == "in_flight").alias("in_flight"),
-        )
-        .withColumn("ratio", ratio("contracts", F.col("contracts") + F.col("expired")))
-    )
+    agency = or_unknown("agency_id").alias("agency_id")
+    return _contract_ratio(leads, agency, as_of)
+
+
+def monthly_contract_ratio(leads: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The contract ratio of each month's decisions. It is final once none is in flight."""
+    decided = leads.where(F.isnotnull("decided_at"))
+    return _contract_ratio(decided, month_of("decided_at").alias("month_start"), as_of)
 
 
 def restarted_leads(leads: DataFrame) -> DataFrame:
@@ -50,6 +47,21 @@ def restarted_leads(leads: DataFrame) -> DataFrame:
     )
 
 
+def _contract_ratio(leads: DataFrame, by: Column, as_of: date) -> DataFrame:
+    state = F.col("state")
+    return (
+        leads.withColumn("state", _state(as_of))
+        .where(F.isnotnull("signed_on") | state.isNotNull())
+        .groupBy(by)
+        .agg(
+            F.count("signed_on").alias("contracts"),
+            F.count_if(state == "expired").alias("expired"),
+            F.count_if(state == "in_flight").alias("in_flight"),
+        )
+        .withColumn("ratio", ratio("contracts", F.col("contracts") + F.col("expired")))
+    )
+
+
 def _age_days(as_of: date) -> Column:
     return F.datediff(F.lit(as_of), F.to_date("decided_at"))
 

@@ -60,7 +60,7 @@ def _documents(finance_log: DataFrame) -> DataFrame:
     kind = F.col("record_kind")
     in_time = ("event_at", "created_at", "record_id")
 
-    def latest(of_kind: str, *fields: Column | str) -> Column:
+    def latest(of_kind: str, *fields: str) -> Column:
         return F.max_by(F.struct(*fields), F.when(kind == of_kind, F.struct(*in_time)))
 
     is_document = kind == "document"
@@ -70,7 +70,7 @@ def _documents(finance_log: DataFrame) -> DataFrame:
         finance_log.where(kind.isin("document", "review", "document_event"))
         .groupBy(document_id.alias("document_id"))
         .agg(
-            latest("document", "asset_id", "status", "detail", "created_at", "event_at").alias("own"),
+            latest("document", "asset_id", "status", "detail", *in_time).alias("own"),
             latest("review", "status", "detail", "event_at").alias("review"),
             latest("document_event", "status").alias("event"),
             F.min_by("actor", earliest_review).alias("first_reviewer"),

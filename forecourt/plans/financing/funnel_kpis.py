@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
+from forecourt.functions.logic import or_unknown
 from forecourt.functions.numbers import ratio
 from forecourt.operators.ranking import with_place
 from forecourt.operators.reshape import count_by_month, each_of
@@ -92,4 +93,4 @@ def manager_leaderboards(leads: DataFrame) -> DataFrame:
 
 
 def _with_named_project(leads: DataFrame) -> DataFrame:
-    return leads.withColumn("project", F.coalesce("project", F.lit("unknown")))
+    return leads.withColumn("project", or_unknown("project"))

@@ -19,6 +19,7 @@ SELECT row_id, sheet, vin, amounts[1] AS financed_amount, amounts[2] AS commissi
        dates[4] AS released_on, dates[5] AS requested_on, dates[6] AS received_on,
        dates[7] AS paid_on,
        nullif(file_status, 'nan') AS file_status, nullif(file_substatus, 'nan') AS file_substatus,
-       (len([cell FOR cell IN amount_cells || date_cells IF trim(cell, ' ') <> '' AND cell <> 'nan'])
+       (len([cell FOR cell IN amount_cells || date_cells
+             IF trim(cell, ' ') <> '' AND cell <> 'nan'])
         - list_count(amounts) - list_count(dates))::INTEGER AS bad_fields
 FROM parsed

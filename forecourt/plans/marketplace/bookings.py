@@ -11,7 +11,7 @@ from forecourt.functions.text import clean_email
 from forecourt.operators.lookup import flag_members, lookup
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.plans.marketplace import rules
-from forecourt.plans.marketplace.classification import with_category, with_dealer
+from forecourt.plans.marketplace.classification import core, with_category, with_dealer
 from forecourt.plans.marketplace.dealers import listed_vins
 from forecourt.plans.marketplace.origin import PURCHASE_FLAGS, stock_flags
 from forecourt.plans.marketplace.outcomes import opportunity_outcomes
@@ -130,15 +130,15 @@ def unique_bookings(src: Warehouse) -> DataFrame:
     )
 
 
-def effective_bookings(bookings: DataFrame) -> DataFrame:
+def effective_bookings(bookings: DataFrame, *keep: str) -> DataFrame:
     """One booking per client and stock, where only a client's latest of a car is ``effective``.
 
     A car that changes its stock id is booked anew, so the cancellation under the old id is not a
-    real one. Applied to its own result, this changes nothing.
+    real one. The columns ``keep`` are carried along. Applied to its own result, this changes
+    nothing.
     """
     attempts = bookings.select(
-        "reservation_id", "email", "stock_id", "vin", "booked_on", "won", "delivered_on",
-        "cancelled_on",
+        "email", "stock_id", "vin", "delivered_on", "cancelled_on", *ATTEMPT_PRIORITY, *keep
     )
     kept = materialize(greatest_per_key(attempts, ["email", "stock_id"], by=ATTEMPT_PRIORITY))
     spans = kept.groupBy("email", "vin").agg(
@@ -150,4 +150,11 @@ def effective_bookings(bookings: DataFrame) -> DataFrame:
         effective.alias("effective"),
         "first_booked_on", "delivered_on", "cancelled_on",
         (effective & F.isnotnull("cancelled_on")).alias("real_cancellation"),
+        *keep,
     )
+
+
+def effective_core_bookings(src: Warehouse) -> DataFrame:
+    """The core rows of ``effective_bookings``, with their returns, manual ones included."""
+    kept = effective_bookings(categorized_bookings(src), "bucket", "returned_on")
+    return with_manual_returns(core(kept), src.manual_returns)

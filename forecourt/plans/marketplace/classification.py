@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_fields import json_text
+from forecourt.functions.logic import or_unknown
 from forecourt.functions.text import clean_email, clean_vin
 from forecourt.operators.lookup import flag_members, join_matches, lookup
 from forecourt.plans.marketplace import rules
-from forecourt.plans.marketplace.dealers import RECENCY, third_party_listings
+from forecourt.plans.marketplace.dealers import RECENCY, listing_vins, third_party_listings
 from forecourt.plans.marketplace.origin import fleet_group
 from forecourt.sources.warehouse import Warehouse
 
@@ -15,13 +15,13 @@ from forecourt.sources.warehouse import Warehouse
 CORE_CATEGORIES = ("dealer", "buyback", "buyback_b2b")
 AFFILIATED_CATEGORIES = ("resale", "resale_b2b", "dealer_b2b")
 
-CHANNELS = ("fleet", "agencies")
-
 # The fleet dealer names its lots after their region; hubs at head office lie in the centre.
 FLEET_ZONE_PREFIX = "Outlet - "
 HEAD_OFFICE_HUB_PREFIX = "hq"
 HEAD_OFFICE_REGION = "Centro"
 
+_DEALER_COLUMNS = ("dealer_name", "dealer_region", "zone_name")
+
 
 def prior_client_pairs(src: Warehouse) -> DataFrame:
     """The distinct pairs of car and client that ever had a reservation as dealer stock."""
@@ -76,7 +76,7 @@ def with_dealer(categorized: DataFrame, src: Warehouse) -> DataFrame:
     Without a listing, the origin of the car stands in for the dealer.
     """
     candidates = third_party_listings(src).where(F.isnotnull("dealer_name"))
-    with_vin = candidates.withColumn("vin", json_text("details", "vin")).where(F.col("vin") != "")
+    with_vin = listing_vins(candidates, *RECENCY, *_DEALER_COLUMNS)
     matched = lookup(categorized, _latest_listing(with_vin, "vin", "by_vin"), "vin")
     matched = lookup(matched, _latest_listing(candidates, "stock_id", "by_stock"), "stock_id")
 
@@ -95,9 +95,9 @@ def with_dealer(categorized: DataFrame, src: Warehouse) -> DataFrame:
         {
             "listing_id": listing.listing_id,
             "dealer": dealer,
-            "channel": F.when(of_fleet, "fleet").otherwise("agencies"),
+            "channel": rules.channel(dealer),
             "hub_type": F.when(own_hub, "own").otherwise("partner"),
-            "region": F.coalesce(region, F.lit("unknown")),
+            "region": or_unknown(region),
         }
     ).drop("by_vin", "by_stock")
 
@@ -108,7 +108,7 @@ def core(bookings: DataFrame) -> DataFrame:
 
 
 def _latest_listing(listings: DataFrame, key: str, name: str) -> DataFrame:
-    listing = F.struct("listing_id", "dealer_name", "dealer_region", "zone_name")
+    listing = F.struct("listing_id", *_DEALER_COLUMNS)
     return listings.groupBy(key).agg(F.max_by(listing, F.struct(*RECENCY)).alias(name))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.json_fields import json_text
-from forecourt.functions.logic import holds
+from forecourt.operators.barrier import computed_once
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.plans.marketplace import rules
 from forecourt.sources.warehouse import Warehouse
@@ -24,15 +24,19 @@ def dealer_listings(src: Warehouse) -> DataFrame:
 
 
 def is_current() -> Column:
-    """Whether a third-party listing is a real dealer's and on sale now; never null."""
-    return F.col("published").eqNullSafe(True) & holds(rules.has_on_sale_status()) & ~_is_test_dealer()
+    """Whether a third-party listing is a real dealer's and on sale now."""
+    return F.col("published") & rules.has_on_sale_status() & ~_is_test_dealer()
 
 
 def listed_vins(src: Warehouse) -> DataFrame:
     """The non-empty ``vin`` of every third-party listing, with repeats."""
-    # An empty VIN becomes null instead of being filtered, which would parse the JSON again.
-    vin = F.regexp_substr(json_text("details", "vin"), F.lit("(?s).+"))
-    return third_party_listings(src).select(vin.alias("vin"))
+    return listing_vins(third_party_listings(src))
+
+
+def listing_vins(listings: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the ``vin`` of those listings whose details hold one."""
+    vins = listings.select(*keep, json_text("details", "vin").alias("vin"))
+    return computed_once(vins).where(F.col("vin") != "")
 
 
 def stock_dealers(src: Warehouse) -> DataFrame:

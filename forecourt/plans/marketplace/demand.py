@@ -71,8 +71,8 @@ def opportunity_interests(src: Warehouse, created: Period = ALL_DATES) -> DataFr
         item="interest",
         keep=["opportunity_id", "created_at", "stage", "email"],
     )
-    interests = interests.where(F.col("interest.ext_id") != "").withColumns(
-        {"vehicle_id": F.col("interest.vehicle_id"), "interest_on": F.to_date("interest.created_at")}
+    interests = interests.where(F.col("interest.ext_id") != "").select(
+        "*", "interest.vehicle_id", F.to_date("interest.created_at").alias("interest_on")
     )
     first_published_on = F.col("first_published_on")
     return (

@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.logic import decode
+from forecourt.functions.logic import decode, holds
 from forecourt.functions.numbers import total
-from forecourt.functions.text import contains_any, id_from_number, starts_with_any
-from forecourt.operators.lookup import flag_members, lookup
+from forecourt.functions.text import clean_email, contains_any, id_from_number, starts_with_any
+from forecourt.operators.lookup import flag_members, keep_members, lookup
 from forecourt.operators.reshape import explode_numbered
 from forecourt.plans.marketplace import rules
+from forecourt.plans.marketplace.bookings import effective_bookings, with_manual_returns
 from forecourt.plans.marketplace.origin import recent_rental_stocks
 from forecourt.sources.warehouse import Warehouse
 
@@ -46,7 +47,7 @@ def retail_history(src: Warehouse) -> DataFrame:
         decode("payment", PAYMENT_NAMES, otherwise=F.col("payment")).alias("payment"),
         F.coalesce("completed_on", "delivered_on", if_gained).alias("final_delivery"),
         F.coalesce("cancelled_on", if_lost).alias("final_cancel"),
-        "returned_on",
+        "returned_on", "gained",
     )
 
 
@@ -54,12 +55,11 @@ def booking_history_funnel(src: Warehouse) -> DataFrame:
     """The retail history with each car's purchase date and its region on the day of booking."""
     purchases = src["vehicles"].groupBy("stock_id").agg(F.min("supply_date").alias("purchased_on"))
     region = F.when(contains_any("region_name", ["CDMX"]), "CDMX").otherwise(F.col("region_name"))
-    regions = (
-        src["inventory_days"]
-        .where(F.col("inventory_date") >= HISTORY_START)
-        .select("stock_id", F.col("inventory_date").alias("booked_on"), "region_name")
-        .distinct()
-    )
+    days = src["inventory_days"].where(F.col("inventory_date") >= HISTORY_START)
+    days = days.select("stock_id", F.col("inventory_date").alias("booked_on"), "region_name")
+    # Few of the snapshot's rows are days of a booking; only those need their copies removed.
+    booking_days = _history_entries(src["opportunities"])
+    regions = keep_members(days, booking_days, "stock_id", "booked_on").distinct()
     entries = lookup(retail_history(src), regions, "stock_id", "booked_on")
     return lookup(entries, purchases, "stock_id").select(
         "opportunity_id", "entry_no", "booking_id", "stock_id", "email", "booked_on", "payment",
@@ -67,6 +67,28 @@ def booking_history_funnel(src: Warehouse) -> DataFrame:
     )
 
 
+def effective_history(src: Warehouse) -> DataFrame:
+    """The retail history as ``effective_bookings``, with its returns, manual ones included.
+
+    The history knows no VINs, so each stock takes that of its last vehicle record that has one.
+    """
+    vins = (
+        src["vehicles"]
+        .where(F.col("vin") != "")
+        .groupBy("stock_id")
+        .agg(F.max_by("vin", "vehicle_id").alias("vin"))
+    )
+    bookings = lookup(retail_history(src), vins, "stock_id").select(
+        F.format_string("%s/%09d", "opportunity_id", "entry_no").alias("reservation_id"),
+        clean_email("email").alias("email"),
+        "stock_id", "vin", "booked_on", "returned_on",
+        holds("gained").alias("won"),
+        F.col("final_delivery").alias("delivered_on"),
+        F.col("final_cancel").alias("cancelled_on"),
+    )
+    return with_manual_returns(effective_bookings(bookings, "returned_on"), src.manual_returns)
+
+
 def migrated_history(
     opportunities: DataFrame, renames: Mapping[str, str] = NEW_WAREHOUSE_NAMES
 ) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_fields import json_text
 from forecourt.functions.text import clean_vin
 from forecourt.operators.components import connected_components
 from forecourt.operators.lookup import lookup
 from forecourt.operators.reshape import stack
+from forecourt.plans.marketplace.dealers import listing_vins
 from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
 
@@ -36,13 +36,13 @@ def car_identity_groups(src: Warehouse) -> DataFrame:
     sizes = labelled.groupBy("car_id").agg(
         F.count("*").alias("stock_count"), F.sum("vins_anchored").alias("vin_count")
     )
-    return lookup(labelled, sizes, "car_id").select("stock_id", "car_id", "stock_count", "vin_count")
+    sized = lookup(labelled, sizes, "car_id")
+    return sized.select("stock_id", "car_id", "stock_count", "vin_count")
 
 
 def _stock_vin_links(src: Warehouse) -> DataFrame:
     recorded = stack(
-        src["vehicles"].select("stock_id", "vin"),
-        src["listings"].select("stock_id", json_text("details", "vin").alias("vin")),
+        src["vehicles"].select("stock_id", "vin"), listing_vins(src["listings"], "stock_id")
     )
     links = recorded.select(F.trim("stock_id").alias("stock_id"), clean_vin("vin").alias("vin"))
     return links.where((F.col("stock_id") != "") & (F.col("vin") != "")).distinct()

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_bit, month_of
+from forecourt.functions.logic import holds, or_unknown
 from forecourt.functions.numbers import ratio
-from forecourt.operators.lookup import flag_members, keep_members, lookup
+from forecourt.operators.lookup import flag_members, join_matches, keep_members, lookup
 from forecourt.operators.reshape import dated_events
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace import rules
-from forecourt.plans.marketplace.dealers import dealer_listings, is_current
+from forecourt.plans.marketplace.dealers import dealer_listings, is_current, stock_dealers
 from forecourt.sources.warehouse import Warehouse
 
-SOLD_STATUSES = ("SOLD", "SOLD_BY_DEALER")
 AGING_ALERT_DAYS = 120
 
 _DAY_COLUMNS = (
@@ -73,22 +73,13 @@ def daily_dealer_cars(dealer_days: DataFrame) -> DataFrame:
 
 def average_daily_inventory(src: Warehouse) -> DataFrame:
     """Cars on sale per day, averaged over the days of a month on which the unit had any."""
-    stock_months = (
-        home_days(src)
-        .where(is_on_sale())
-        .groupBy("stock_id", month_of("inventory_date").alias("month_start"))
-        .agg(F.bit_or(day_bit("inventory_date")).alias("days"))
-    )
-    return (
-        _with_business_unit(stock_months, src)
-        .groupBy("month_start", "business_unit")
-        .agg(
-            F.sum(F.bit_count("days")).alias("stock_days"),
-            F.bit_count(F.bit_or("days")).cast("bigint").alias("days_seen"),
-            F.count("*").alias("cars"),
-        )
-        .withColumn("avg_published", ratio("stock_days", "days_seen"))
-    )
+    return _daily_averages(_with_business_unit(_stock_months(src), src), "business_unit")
+
+
+def average_channel_inventory(src: Warehouse) -> DataFrame:
+    """The dealer part of ``average_daily_inventory``, split into fleet dealer and agencies."""
+    channels = stock_dealers(src).select("stock_id", rules.channel("dealer_name").alias("channel"))
+    return _daily_averages(join_matches(_stock_months(src), channels, "stock_id"), "channel")
 
 
 def with_avg_published(months: DataFrame, src: Warehouse) -> DataFrame:
@@ -103,11 +94,10 @@ def first_publications(src: Warehouse) -> DataFrame:
     return published.groupBy("stock_id").agg(F.min("inventory_date").alias("first_published_on"))
 
 
-def last_locations(days: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The ``hub`` and ``region_name`` on the latest of ``days``, for each of ``stocks``."""
+def last_locations(days: DataFrame) -> DataFrame:
+    """The ``hub`` and ``region_name`` of each stock on the latest of its ``days``."""
     located = days.select("stock_id", "inventory_date", "hub", "region_name")
-    wanted = keep_members(located, stocks, "stock_id")
-    return greatest_per_key(wanted, ["stock_id"], by=["inventory_date"]).drop("inventory_date")
+    return greatest_per_key(located, ["stock_id"], by=["inventory_date"]).drop("inventory_date")
 
 
 def listing_aging(src: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -130,7 +120,7 @@ def listing_aging(src: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     listings = lookup(dealer_listings(src), spans, "stock_id").withColumns(
         {
             "loaded_on": F.to_date("created_at"),
-            "sold_on": F.when(F.upper("status").isin(*SOLD_STATUSES), F.to_date("updated_at")),
+            "sold_on": F.when(rules.has_sold_status(), F.to_date("updated_at")),
         }
     )
     aging_days = F.datediff(
@@ -141,14 +131,14 @@ def listing_aging(src: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFrame:
         "listing_id", "stock_id", "dealer_name", "loaded_on", "first_available_on",
         "unpublished_on", "sold_on",
         aging_days.alias("aging_days"),
-        (is_current() & (aging_days > AGING_ALERT_DAYS)).alias("alert"),
+        holds(is_current() & (aging_days > AGING_ALERT_DAYS)).alias("alert"),
     )
 
 
 def inventory_flow(aging: DataFrame) -> DataFrame:
     """Per month and dealer: listings loaded and sold, stocks first published and taken down."""
     events = dated_events(
-        aging.withColumn("dealer", F.coalesce("dealer_name", F.lit("unknown"))),
+        aging.withColumn("dealer", or_unknown("dealer_name")),
         {
             "loaded": "loaded_on",
             "first_published": "first_available_on",
@@ -171,6 +161,25 @@ def inventory_flow(aging: DataFrame) -> DataFrame:
     )
 
 
+def _stock_months(src: Warehouse) -> DataFrame:
+    """One row per stock and month, with its ``days`` on sale as bits. Copies set no new bit."""
+    return (
+        home_days(src)
+        .where(is_on_sale())
+        .groupBy("stock_id", month_of("inventory_date").alias("month_start"))
+        .agg(F.bit_or(day_bit("inventory_date")).alias("days"))
+    )
+
+
+def _daily_averages(stock_months: DataFrame, by: str) -> DataFrame:
+    months = stock_months.groupBy("month_start", by).agg(
+        F.sum(F.bit_count("days")).alias("stock_days"),
+        F.bit_count(F.bit_or("days")).cast("bigint").alias("days_seen"),
+        F.count("*").alias("cars"),
+    )
+    return months.withColumn("avg_published", ratio("stock_days", "days_seen"))
+
+
 def _with_business_unit(stocks: DataFrame, src: Warehouse) -> DataFrame:
     flagged = flag_members(stocks, dealer_listings(src), "stock_id", flag="of_dealer")
     unit = F.when(F.col("of_dealer"), rules.THIRD_PARTY).otherwise("retail")

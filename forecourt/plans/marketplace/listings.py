@@ -4,13 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.json_fields import json_amount, json_text
+from forecourt.functions.logic import holds, or_unknown
 from forecourt.operators.lookup import lookup
 from forecourt.operators.top_row import greatest_per_key
-from forecourt.plans.marketplace import inventory
-from forecourt.plans.marketplace.dealers import RECENCY, is_current, third_party_listings
+from forecourt.plans.marketplace import inventory, rules
+from forecourt.plans.marketplace.dealers import (
+    RECENCY,
+    dealer_listings,
+    is_current,
+    third_party_listings,
+)
 from forecourt.plans.marketplace.guide import with_guide_prices
 from forecourt.sources.warehouse import Warehouse
 
+AWAITING_APPROVAL_STATUSES = ("PENDING", "PENDING_APPROVAL")
+
 
 def listings_on_sale(src: Warehouse) -> DataFrame:
     """The dealer listings that are on sale now, as the portal holds them."""
@@ -33,7 +41,7 @@ def priced_listings(src: Warehouse) -> DataFrame:
 def current_listings(src: Warehouse) -> DataFrame:
     """One row per listing on sale, with its prices, model, dates and last known location."""
     days_on_sale = inventory.home_days(src).where(inventory.is_on_sale())
-    locations = inventory.last_locations(days_on_sale, listings_on_sale(src))
+    locations = inventory.last_locations(days_on_sale)
     listings = lookup(with_guide_prices(priced_listings(src), src), locations, "stock_id")
     status, entered_on = F.col("status"), F.to_date("created_at")
     return listings.select(
@@ -56,7 +64,7 @@ def historical_stock_meta(src: Warehouse) -> DataFrame:
         json_amount("details", "km").alias("km"),
         "market_price",
         "published_on",
-        is_current().alias("current"),
+        holds(is_current()).alias("current"),
         *RECENCY,
     )
     stocks = greatest_per_key(
@@ -65,11 +73,29 @@ def historical_stock_meta(src: Warehouse) -> DataFrame:
     published_days = inventory.home_days(src).where(inventory.is_published())
     return (
         stocks.where(~F.col("on_sale"))
-        .join(inventory.last_locations(published_days, listings), "stock_id", "left")
+        .join(inventory.last_locations(published_days), "stock_id", "left")
         .select("stock_id", "km", "market_price", "published_on", "hub", "region_name")
     )
 
 
+def listing_states(src: Warehouse) -> DataFrame:
+    """How many listings each dealer has at each step from approval to sale."""
+    status = F.upper("status")
+    state = (
+        F.when(status.isin(*AWAITING_APPROVAL_STATUSES), "awaiting_approval")
+        .when((status == "AVAILABLE") & F.col("published"), "published")
+        .when(status == "AVAILABLE", "awaiting_publication")
+        .when(status == "BOOKED", "booked")
+        .when(rules.has_sold_status(), "sold")
+        .otherwise("inactive")
+    )
+    return (
+        dealer_listings(src)
+        .groupBy(or_unknown("dealer_name").alias("dealer"), state.alias("state"))
+        .agg(F.count("*").alias("listing_count"), F.count_if(is_current()).alias("on_sale"))
+    )
+
+
 def _latest_offer_details() -> Column:
     ranked = F.transform(
         "offers",

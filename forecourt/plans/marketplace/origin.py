@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
-from forecourt.functions.logic import holds
+from forecourt.functions.logic import holds, or_unknown
 from forecourt.functions.text import contains_any, id_from_number
 from forecourt.operators.reshape import stack
 from forecourt.operators.top_row import least_per_key
@@ -77,7 +77,7 @@ def fleet_purchases(src: Warehouse) -> DataFrame:
         .groupBy(
             month_of("supply_date").alias("month_start"),
             fleet_group(otherwise="other").alias("supplier"),
-            F.coalesce("supply_offer", F.lit("unknown")).alias("offer_type"),
+            or_unknown("supply_offer").alias("offer_type"),
         )
         .agg(F.count("*").alias("cars"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import local_day
 from forecourt.functions.logic import holds
 from forecourt.functions.text import clean_vin, contains_any
+from forecourt.operators.barrier import computed_once
 from forecourt.operators.lookup import join_matches
 from forecourt.operators.top_row import least_per_key, nulls_last
 from forecourt.plans.marketplace import rules
@@ -55,7 +56,7 @@ def deliveries_by_vin(src: Warehouse) -> DataFrame:
     vehicles = src["vehicles"].withColumn("vin", clean_vin("vin")).where(F.col("vin") != "")
     without_transfer = F.col("delivery_source") != "transfer"
     deliveries = (
-        opportunity_outcomes(src["opportunities"])
+        computed_once(opportunity_outcomes(src["opportunities"]))
         .where(F.isnotnull("delivered_on") & (F.col("won") | ~without_transfer))
         .select("opportunity_id", "delivered_on", "delivery_source")
     )

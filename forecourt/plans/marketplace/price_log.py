@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.json_fields import json_amount
 from forecourt.functions.numbers import percent_change
+from forecourt.operators.barrier import computed_once
 from forecourt.operators.lookup import drop_members, keep_members
 from forecourt.operators.reshape import explode_numbered, stack
 from forecourt.operators.running import count_so_far, first_so_far, last_so_far, with_running
@@ -81,4 +82,4 @@ def _priced_offers(listings: DataFrame) -> DataFrame:
         json_amount("offer.details", "amount").alias("price"),
         F.col("offer.updated_at").alias("priced_at"),
     )
-    return priced.where(F.isnotnull("price"))
+    return computed_once(priced).where(F.isnotnull("price"))

@@ -22,8 +22,8 @@ GREATEST_AGE = 30
 # Makes are hashed into a fixed number of columns, so the model stays small whatever the data.
 MAKE_COLUMNS = 256
 
-# How many listings' worth of evidence it takes to move a coefficient halfway off zero.
-PRIOR_WEIGHT = 1.0
+# The penalty that keeps rare makes near the average. It fades as the training rows grow in number.
+RIDGE_PENALTY = 0.1
 
 # Training prices and estimates are held within this many interquartile ranges of the quartiles.
 OUTLIER_FENCE = 3.0
@@ -67,7 +67,8 @@ def _with_log_ratio(cars: DataFrame) -> DataFrame:
     cars = cars.withColumns(wear)
     training = cars.where(F.col("fold") == "train")
     observed = F.log(F.col("market_price") / F.col("guide_price"))
-    size, quartiles = training.agg(F.count("*"), F.percentile_approx(observed, [0.25, 0.75])).first()
+    summary = training.agg(F.count("*"), F.percentile_approx(observed, [0.25, 0.75]))
+    size, quartiles = summary.first()
     if not size:
         return cars.withColumn("log_ratio", F.lit(0.0))
 
@@ -76,17 +77,12 @@ def _with_log_ratio(cars: DataFrame) -> DataFrame:
     stages = [
         FeatureHasher(inputCols=["make"], outputCol="make_columns", numFeatures=MAKE_COLUMNS),
         VectorAssembler(inputCols=[*wear, "make_columns"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=_ridge(size, margin), standardization=False),
+        LinearRegression(solver="normal", regParam=RIDGE_PENALTY / size, standardization=False),
     ]
     model = Pipeline(stages=stages).fit(training.withColumn("label", _held(observed, *fences)))
     return model.transform(cars).withColumn("log_ratio", _held(F.col("prediction"), *fences))
 
 
-def _ridge(size: int, label_scale: float) -> float:
-    """Spark divides the penalty by the label's spread and weighs it against the mean loss."""
-    return PRIOR_WEIGHT * label_scale / OUTLIER_FENCE / size
-
-
 def _wear_features() -> dict[str, Column]:
     """A piecewise linear curve in mileage; where mileage is unknown, age stands in for it."""
     km_unknown = F.isnull("km").cast("double")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.logic import ColumnOrName, holds
+from forecourt.functions.logic import ColumnOrName, as_column, holds
 
 # Mexico, as the CRM and as the inventory and supply systems write it.
 CRM_COUNTRY = "484"
@@ -15,9 +15,11 @@ TEST_DEALER = "test dealer"
 # The dealer that sells off a rental fleet, and the name under which leased cars are reported.
 FLEET_DEALER = "Fleet Outlet"
 LEASE_DEALER = "Lease Fleet"
+CHANNELS = ("fleet", "agencies")
 
 # A booked car stays on the site, so it still counts as on sale.
 ON_SALE_STATUSES = ("AVAILABLE", "BOOKED")
+SOLD_STATUSES = ("SOLD", "SOLD_BY_DEALER")
 
 # Accounts of staff and testers.
 STAFF_DOMAIN = "@staff.example"
@@ -55,6 +57,16 @@ def has_on_sale_status() -> Column:
     return F.upper("status").isin(*ON_SALE_STATUSES)
 
 
+def has_sold_status() -> Column:
+    """Whether a listing's car was sold, through the marketplace or past it."""
+    return F.upper("status").isin(*SOLD_STATUSES)
+
+
+def channel(dealer: ColumnOrName) -> Column:
+    """The one of the ``CHANNELS`` that a dealer belongs to; an unknown dealer is an agency."""
+    return F.when(as_column(dealer) == FLEET_DEALER, "fleet").otherwise("agencies")
+
+
 def is_sales_opportunity() -> Column:
     """Whether an opportunity is a sale in the marketplace's country."""
     return (F.col("country") == CRM_COUNTRY) & F.col("record_type").isin(*SALES_RECORD_TYPES)

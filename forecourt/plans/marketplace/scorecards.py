@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import days_in_month, each_grain, month_of
 from forecourt.functions.numbers import percent, percent_change, ratio, total
 from forecourt.operators.lookup import lookup
-from forecourt.operators.reshape import dated_events, each_of, event_counts, stack
+from forecourt.operators.reshape import dated_events, event_counts, stack
 from forecourt.operators.totals import ALL
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace.bookings import LAUNCH_DATE, unique_bookings
-from forecourt.plans.marketplace.classification import CHANNELS, core
+from forecourt.plans.marketplace.classification import core
 from forecourt.plans.marketplace.demand import hub_appointments, opportunity_interests
 from forecourt.plans.marketplace.inventory import daily_dealer_cars, dealer_inventory
+from forecourt.plans.marketplace.rules import CHANNELS
 from forecourt.plans.marketplace.sell_through import (
     BOOKINGS_AND_OUTCOMES,
     OUTCOMES,
@@ -126,15 +127,17 @@ def board_figures(bookings: DataFrame, src: Warehouse, as_of: date = DEFAULT_AS_
         )
     )
     in_order = Window.partitionBy("channel").orderBy("month_start")
+    balance = F.sum(F.col("bookings") - F.col("closed")).over(in_order)
+    previous_net = F.lag(net_delivered()).over(in_order)
     return (
-        months.withColumn("open_at_close", F.sum(F.col("bookings") - F.col("closed")).over(in_order))
+        months.withColumn("open_at_close", balance)
         .where(reported.covers("month_start"))
         .select(
             "month_start",
             "channel",
             *OUTCOMES,
             net_delivered(),
-            percent_change(F.lag(net_delivered()).over(in_order), net_delivered()).alias("net_change"),
+            percent_change(previous_net, net_delivered()).alias("net_change"),
             net_rate(),
             "open_at_close",
             percent("financed", "bookings").alias("financed_pct"),

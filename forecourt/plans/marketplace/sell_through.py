@@ -2,7 +2,7 @@
 
 The event view counts each outcome in the month it happened and suits reports on a month. The
 cohort view counts it in the month of the first booking and shows how well bookings convert.
-All functions take ``unique_bookings``.
+Unless they say otherwise, the functions take ``unique_bookings``.
 """
 
 from datetime import date
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of, months_apart
-from forecourt.functions.logic import ColumnOrName
+from forecourt.functions.logic import ColumnOrName, or_unknown
 from forecourt.functions.numbers import mean_amount, percent, ratio
 from forecourt.operators.reshape import count_by_month, each_of
 from forecourt.period import DEFAULT_AS_OF
@@ -51,6 +51,20 @@ def by_event(bookings: DataFrame) -> DataFrame:
     )
 
 
+def by_effective_event(effective: DataFrame) -> DataFrame:
+    """The event view of ``effective_bookings`` that carry their ``returned_on``.
+
+    Every delivery counts, but only real cancellations do. The others are shown as ``technical``.
+    """
+    real = F.col("real_cancellation")
+    dates = {
+        **OUTCOMES,
+        "cancelled": F.when(real, F.col("cancelled_on")),
+        "technical": F.when(~real, F.col("cancelled_on")),
+    }
+    return count_by_month(effective, dates).select("*", net_delivered(), gross_rate(), net_rate())
+
+
 def by_cohort(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """What became of each month's core bookings, whenever it happened."""
     cohorts = (
@@ -78,7 +92,7 @@ def by_cohort(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 def breakdown(bookings: DataFrame) -> DataFrame:
     """The event view once for every value of each breakdown dimension, in a single pass."""
     labels = each_of(
-        {"dimension": dimension, "label": F.coalesce(dimension, F.lit("unknown"))}
+        {"dimension": dimension, "label": or_unknown(dimension)}
         for dimension in BREAKDOWN_DIMENSIONS
     )
     labelled = core(bookings).select(labels, *OUTCOMES.values())

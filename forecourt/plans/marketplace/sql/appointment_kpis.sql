@@ -2,7 +2,8 @@
 WITH visits AS (
     SELECT *, date_trunc('month', created_on)::DATE AS made_in,
            date_trunc('month', activity_on)::DATE AS held_in,
-           count(*) OVER (PARTITION BY opportunity_id, date_trunc('month', activity_on)) AS of_client
+           count(*) OVER (PARTITION BY opportunity_id, date_trunc('month', activity_on))
+               AS of_client
     FROM hub_appointments
 ), months AS (
     SELECT made_in AS month_start FROM visits UNION SELECT held_in FROM visits

@@ -1,6 +1,7 @@
 -- uses: stock_origin
 SELECT date_trunc('month', supply_date)::DATE AS month_start,
-       CASE WHEN from_rental THEN 'rental' WHEN from_lease THEN 'lease' ELSE 'other' END AS supplier,
+       CASE WHEN from_rental THEN 'rental' WHEN from_lease THEN 'lease' ELSE 'other' END
+           AS supplier,
        coalesce(supply_offer, 'unknown') AS offer_type,
        count(*) AS cars
 FROM (

@@ -9,7 +9,8 @@ FROM (
             WHERE i.stock_id = l.stock_id AND upper(i.status) = 'AVAILABLE') AS first_available_on,
            (SELECT max(inventory_date) FROM inventory_days i WHERE i.stock_id = l.stock_id
             HAVING max(inventory_date) < DATE '2026-04-11') AS unpublished_on,
-           CASE WHEN upper(status) IN ('SOLD', 'SOLD_BY_DEALER') THEN updated_at::DATE END AS sold_on
+           CASE WHEN upper(status) IN ('SOLD', 'SOLD_BY_DEALER') THEN updated_at::DATE END
+               AS sold_on
     FROM listing_facts l
     WHERE third_party AND NOT test_dealer
 )

@@ -8,7 +8,8 @@ SELECT date_trunc('month', inventory_date)::DATE AS month_start,
 FROM (
     SELECT *,
            CASE WHEN km IS NOT NULL AND model_year IS NOT NULL THEN
-               least(greatest(0.05 * (km - 15000 * greatest(2026 - model_year, 0)) / 20000, 0), 0.12)
+               least(greatest(0.05 * (km - 15000 * greatest(2026 - model_year, 0)) / 20000, 0),
+                     0.12)
            END AS km_factor
     FROM daily_inventory
     LEFT JOIN latest_guide_prices USING (sku)

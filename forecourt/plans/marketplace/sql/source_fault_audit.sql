@@ -8,7 +8,8 @@ UNION ALL
 SELECT 'delivery_before_booking', count(delivered_on), count(*) FILTER (delivered_on < booked_on)
 FROM booking_master
 UNION ALL
-SELECT 'won_without_transfer', count(*), count(*) FILTER (delivery_source IS DISTINCT FROM 'transfer')
+SELECT 'won_without_transfer', count(*),
+       count(*) FILTER (delivery_source IS DISTINCT FROM 'transfer')
 FROM opportunity_outcomes WHERE won
 UNION ALL
 SELECT 'vin_with_many_stocks', count(*), count(*) FILTER (stocks > 1)

@@ -1,9 +1,5 @@
--- uses: booking_master, booking_categories, booking_dealers
-WITH manual_returns (stock_id, email, returned_on) AS (
-    VALUES ('10000000001', 'buyer1@example.com', DATE '2026-01-27'),
-           ('10000000002', 'buyer2@example.com', DATE '2026-02-03'),
-           ('10000000003', 'other@example.com', DATE '2026-03-09')
-), kept AS (
+-- uses: booking_master, booking_categories, booking_dealers, manual_returns
+WITH kept AS (
     SELECT b.* REPLACE (coalesce(m.returned_on, b.returned_on) AS returned_on),
            count(*) OVER (PARTITION BY b.email, vin) AS attempts,
            min(booked_on) OVER (PARTITION BY b.email, vin) AS first_booked_on

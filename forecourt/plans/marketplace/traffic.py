@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_bit, each_grain, month_of, week_of
-from forecourt.functions.logic import decode
+from forecourt.functions.logic import ColumnOrName, decode, or_unknown
 from forecourt.functions.numbers import percent, ratio, total
 from forecourt.operators.lookup import flag_members, join_matches, keep_members
 from forecourt.operators.reshape import stack
@@ -71,8 +71,7 @@ def stock_traffic_totals(src: Warehouse, period: Period) -> DataFrame:
     stocks = stack(dealer_listings(src).select("stock_id"), recent_rental_stocks(src))
     days = src["inventory_days"].where(is_published() & period.covers("inventory_date"))
     locations = (
-        keep_members(days, stocks, "stock_id")
-        .groupBy("stock_id", "region_name", "hub", month_of("inventory_date").alias("month"))
+        days.groupBy("stock_id", "region_name", "hub", month_of("inventory_date").alias("month"))
         .agg(
             F.bit_or(day_bit("inventory_date")).alias("days"),
             F.max("flag_visitable").alias("visitable"),
@@ -83,8 +82,13 @@ def stock_traffic_totals(src: Warehouse, period: Period) -> DataFrame:
             F.max("visitable").alias("visitable"),
         )
     )
-    viewers = _unique_viewers(_views_of(stocks, src).where(period.covers("view_date")), "stock_id")
-    return locations.join(viewers, "stock_id", "left").fillna(0, ["unique_viewers"])
+    views = site_views(src["page_views"]).where(period.covers("view_date"))
+    viewers = keep_members(_unique_viewers(views, "stock_id"), stocks, "stock_id")
+    return (
+        keep_members(locations, stocks, "stock_id")
+        .join(viewers, "stock_id", "left")
+        .fillna(0, ["unique_viewers"])
+    )
 
 
 def dealer_daily_traffic(src: Warehouse, period: Period) -> DataFrame:
@@ -94,13 +98,20 @@ def dealer_daily_traffic(src: Warehouse, period: Period) -> DataFrame:
     """
     listings = dealer_listings(src).where(F.isnotnull("dealer_name"))
     days = src["inventory_days"].where(is_published() & period.covers("inventory_date"))
-    views = _views_of(listings, src).where(period.covers("view_date"))
-    viewers = _unique_viewers(views, "stock_id", F.col("view_date").alias("inventory_date"))
-    stock_days = once_per_day(keep_members(days, listings, "stock_id")).join(
-        viewers, ["stock_id", "inventory_date"], "left"
+    views = site_views(src["page_views"]).where(period.covers("view_date"))
+    viewers = views.select("stock_id", F.col("view_date").alias("inventory_date"), "viewer")
+    stock_days = (
+        stack(days, viewers.distinct())
+        .groupBy("stock_id", "inventory_date")
+        .agg(
+            F.bool_or(is_published()).alias("published"),
+            F.max("view_count").alias("view_count"),
+            F.count("viewer").alias("unique_viewers"),
+        )
     )
+    dealers = listings.select("stock_id", "dealer_name").distinct()
     return (
-        join_matches(stock_days, listings.select("stock_id", "dealer_name").distinct(), "stock_id")
+        join_matches(stock_days.where("published"), dealers, "stock_id")
         .groupBy("inventory_date", "dealer_name")
         .agg(
             F.count("*").alias("published_cars"),
@@ -124,7 +135,7 @@ def traffic_kpis(src: Warehouse) -> DataFrame:
             F.bit_or(F.when(is_on_sale(), day_bit("inventory_date"))).alias("days_on_sale"),
         )
     )
-    views = _views_of(dealer_listings(src), src)
+    views = keep_members(site_views(src["page_views"]), dealer_listings(src), "stock_id")
     viewers = _unique_viewers(views, month_of("view_date").alias("month_start"))
     avg_published = ratio("stock_days_on_sale", F.bit_count("days_on_sale"))
     return months.join(viewers, "month_start", "left").select(
@@ -171,7 +182,7 @@ def approx_unique_viewers(src: Warehouse) -> DataFrame:
     Weeks, months and totals are unions of those sketches, so no viewer id is ever shuffled twice.
     """
     dealers = stock_dealers(src).select(
-        "stock_id", F.coalesce("dealer_name", F.lit("unknown")).alias("dealer")
+        "stock_id", or_unknown("dealer_name").alias("dealer")
     )
     views = site_views(src["page_views"]).where(F.isnotnull("viewer"))
     stretch_start = F.greatest(week_of("view_date"), month_of("view_date"))
@@ -189,12 +200,8 @@ def _dealer_days(src: Warehouse) -> DataFrame:
     return once_per_day(keep_members(home_days(src), dealer_listings(src), "stock_id"))
 
 
-def _views_of(stocks: DataFrame, src: Warehouse) -> DataFrame:
-    return keep_members(site_views(src["page_views"]), stocks, "stock_id")
-
-
-def _unique_viewers(views: DataFrame, *by: Column | str) -> DataFrame:
-    return views.groupBy(*by).agg(F.count_distinct("viewer").alias("unique_viewers"))
+def _unique_viewers(views: DataFrame, by: ColumnOrName) -> DataFrame:
+    return views.groupBy(by).agg(F.count_distinct("viewer").alias("unique_viewers"))
 
 
 def _report_region() -> Column:

@@ -10,6 +10,12 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a single file, rather than a folder or nothing, at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> set[str]:
     """The names of the entries of a folder; empty if it does not exist."""
     file_system, path = _locate(spark, folder)

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Rows arranged to give each partition few files, while a large one still gets many tasks."""
+    return rows.hint("rebalance", partition_by)
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path``."""
     _write_parquet(rows, path, partition_by, "static")
@@ -36,6 +41,7 @@ def write_dates(rows: DataFrame, path: str, day: str, period: Period) -> DataFra
 
     Other dates are left alone. A stored date of the period that no longer has rows is emptied.
     """
+    rows = gathered(rows.where(period.covers(day)), day)
     if period == ALL_DATES:
         return write_table(rows, path, day)
     spark = rows.sparkSession
@@ -45,7 +51,7 @@ def write_dates(rows: DataFrame, path: str, day: str, period: Period) -> DataFra
         if name.startswith(f"{day}=") and date.fromisoformat(name.partition("=")[2]) in period
     ]
     files_before = {folder: files.list_names(spark, folder) for folder in folders}
-    write_partitions(rows.where(period.covers(day)), path, day)
+    write_partitions(rows, path, day)
     for folder, names in files_before.items():
         if files.list_names(spark, folder) == names:
             write_table(rows.drop(day).limit(0), folder)
@@ -91,18 +97,18 @@ class Bundle:
 
     def write(self, data_sets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent data sets side by side, so that small ones leave no executor idle."""
-
-        @inheritable_thread_target(self._spark)
-        def write_one(name: str) -> DataFrame:
-            return self._writer(data_sets[name], files.join(self._folder, name))
-
         with ThreadPoolExecutor(len(data_sets)) as pool:
-            return dict(zip(data_sets, pool.map(write_one, data_sets), strict=True))
+            writes = {
+                name: pool.submit(
+                    inheritable_thread_target(self._spark)(self._writer),
+                    rows,
+                    files.join(self._folder, name),
+                )
+                for name, rows in data_sets.items()
+            }
+        return {name: write.result() for name, write in writes.items()}
 
 
 def _write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...], scope: str) -> None:
-    if partition_by:
-        # Gathers each partition into few files, yet spreads a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.option("partitionOverwriteMode", scope)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)

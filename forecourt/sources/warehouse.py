@@ -1,6 +1,5 @@
 """The source tables under their logical names, read with declared schemas."""
 
-import re
 from collections.abc import Mapping
 from functools import cached_property
 from importlib import resources
@@ -43,8 +42,7 @@ class Warehouse:
         self._returns_file = returns_file
         self._outside = frozenset(tables)
         self._opened = {
-            name: table.withColumnsRenamed(dict(renames.get(name, {}))).to(_declared(name))
-            for name, table in tables.items()
+            name: _conformed(name, table, renames.get(name, {})) for name, table in tables.items()
         }
 
     @classmethod
@@ -60,8 +58,8 @@ class Warehouse:
         """List these tables' files now, so that files which arrive later are not seen."""
         for name in names:
             if name not in self._opened:
-                path = files.join(self.location, f"{name}.parquet")
-                self._opened[name] = self.spark.read.schema(_declared(name)).parquet(path)
+                reader = self.spark.read.schema(_declared(name))
+                self._opened[name] = reader.parquet(self._path(name))
 
     def empty(self, name: str) -> DataFrame:
         """A table's declared columns without any rows."""
@@ -74,9 +72,10 @@ class Warehouse:
         reader = self.spark.readStream.schema(_declared(name))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path has to be a folder. As a pattern it may also be a table of a single file.
-        folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.location)
-        return reader.parquet(files.join(folder, f"{{{name}.parquet}}"))
+        if files.is_file(self.spark, self._path(name)):
+            # The file source takes a folder or a pattern, so a single file is given as a pattern.
+            return reader.parquet(self._path(f"{{{name}}}"))
+        return reader.parquet(self._path(name))
 
     @cached_property
     def manual_returns(self) -> DataFrame:
@@ -84,6 +83,9 @@ class Warehouse:
         file = self._returns_file or _share_packaged_file(self.spark, _MANUAL_RETURNS_FILE)
         return read_csv(self.spark, file, schemas.MANUAL_RETURNS)
 
+    def _path(self, name: str) -> str:
+        return files.join(self.location, f"{name}.parquet")
+
 
 Source = str | Warehouse
 
@@ -101,6 +103,15 @@ def _declared(name: str) -> StructType:
     return StructType.fromDDL(schemas.TABLES[name])
 
 
+def _conformed(name: str, table: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """A table from elsewhere with the declared names and types, and without other columns."""
+    renamed, schema = table.withColumnsRenamed(dict(renames)), _declared(name)
+    present = {column.lower() for column in renamed.columns}
+    if missing := [column for column in schema.names if column not in present]:
+        raise ValueError(f"the table given for {name} lacks the columns {missing}")
+    return renamed.to(schema)
+
+
 def _share_packaged_file(spark: SparkSession, name: str) -> str:
     """Copy a file of this package to the shared folder; executors cannot see the package."""
     copy = files.join(scratch.fresh_dir(spark), name)

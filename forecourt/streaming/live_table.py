@@ -83,8 +83,8 @@ class LiveTable(ABC):
         """Add a batch's new facts to the table. Applying the same batch again changes nothing."""
         log = files.join(self._state_dir, "facts")
         new_facts = first_sightings(facts, batch_id, log, self.fact_keys, self.fact_day)
-        staging = files.join(self._state_dir, "staged")
-        upsert(self.summaries(new_facts), batch_id, self._path, staging, self.merge, self.partition())
+        changes, staging = self.summaries(new_facts), files.join(self._state_dir, "staged")
+        upsert(changes, batch_id, self._path, staging, self.merge, self.partition())
 
     def read(self) -> DataFrame:
         """The table as it stands; empty before the first file has arrived."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import week_of
 from forecourt.sources import files
-from forecourt.sources.sinks import read_table, write_partitions, write_table
+from forecourt.sources.sinks import gathered, read_table, write_partitions, write_table
 
 PARTITION = "part"
 _WEEK = "week"
@@ -52,12 +52,12 @@ def upsert(
     The merged partitions are staged and stamped with the batch before the table is touched. A
     replay that finds its stamp only copies them again, and so never adds its changes twice.
     """
+    on_their_own = merge(changes).withColumn(PARTITION, partition)
     if batch_id == 0:
-        write_table(merge(changes).withColumn(PARTITION, partition), path, PARTITION)
+        write_table(gathered(on_their_own, PARTITION), path, PARTITION)
         return
 
-    spark = changes.sparkSession
-    schema = merge(changes).withColumn(PARTITION, partition).schema
+    spark, schema = changes.sparkSession, on_their_own.schema
     stamp_file = files.join(staging_path, "_BATCH")
     if files.read_text(spark, stamp_file) != str(batch_id):
         touched = F.col(PARTITION).isin(_partition_values(changes, partition))
@@ -65,7 +65,7 @@ def upsert(
         merged = merge(current.unionByName(changes))
         write_table(merged.withColumn(PARTITION, partition), staging_path)
         files.write_text(spark, stamp_file, str(batch_id))
-    write_partitions(read_table(spark, staging_path, schema), path, PARTITION)
+    write_partitions(gathered(read_table(spark, staging_path, schema), PARTITION), path, PARTITION)
 
 
 def _partition_values(rows: DataFrame, partition: Column) -> list:

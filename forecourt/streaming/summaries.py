@@ -98,7 +98,7 @@ class ClientBookings(LiveTable):
 
     def facts(self, arrived: DataFrame) -> DataFrame:
         reservations = client_reservations(arrived).where(F.col("email") != "")
-        return reservations.select("reservation_id", "email", "vehicle_id", "stock_id", "created_at")
+        return reservations.select(*self.fact_keys, "email", "vehicle_id", "stock_id", "created_at")
 
     def summaries(self, facts: DataFrame) -> DataFrame:
         cars = self.src["vehicles"].select("vehicle_id", clean_vin("vin").alias("vin"))

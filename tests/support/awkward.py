@@ -73,9 +73,11 @@ POOLS = {
     "b2b": TEXT_FLAGS,
     "country": ["484"] * 8 + ["76"],
     "published": [True] * 4 + [False],
-    "listings.status": ["AVAILABLE", "available", "BOOKED", "Booked", "sold", "SOLD_BY_DEALER", "X"],
+    "listings.status": ["AVAILABLE", "available", "BOOKED", "Booked", "sold", "PENDING", "X"],
+    "offers.created_at": MOMENTS[:2],
+    "offers.updated_at": MOMENTS[20::40],
     "business_unit": ["third_party", "THIRD_PARTY", "third_party", "retail"],
-    "dealer_name": ["Fleet Outlet"] * 3 + ["Fleet Outlet 2", "TEST Dealer", "all", "unknown", "Año"],
+    "dealer_name": ["Fleet Outlet"] * 3 + ["Fleet Outlet 2", "TEST Dealer", "all", "unknown", "Ñu"],
     "zone_name": ["Outlet - Norte", "Outlet - Sur", "outlet - Sur", "Lote"],
     "dealer_region": ["Norte", "unknown", ""],
     "guide_price": [0, 10_000, "10000.01", 100_000, 100_000, 110_000],
@@ -83,7 +85,7 @@ POOLS = {
     "inventory_days.country": ["MX"] * 8 + ["BR"],
     "inventory_days.status": ["AVAILABLE", "available", "BOOKED", "SOLD"],
     "flag_published": [1, 1, 1, 0],
-    "region_name": ["CDMX Sur", "Gran cdmx", "cuerna-puebla", "MONTERREY", "Monterrey", "Querétaro"],
+    "region_name": ["CDMX Sur", "Gran cdmx", "cuerna-puebla", "MONTERREY", "Monterrey", "León"],
     "view_count": [0, 1, 2, 7],
     "path_prefix": ["/mx"] * 6 + ["/MX", "/br"],
     "visitor_id": range(6),
@@ -108,12 +110,12 @@ POOLS = {
     "history.b2b": [0, 0, 1, 2],
     "car_type": ["THIRD_PARTY", "third_party", "OWNED"],
     "payment": ["Financing", "Cash payment", "Swap"],
-    **{f"history.{step}_on": [*DAYS, *[None] * 150] for step in ("delivered", "completed", "returned")},
-    **{f"history.{step}_on": [*DAYS, *[None] * 30] for step in ("declared", "cancelled", "sale_cancelled")},
+    **dict.fromkeys(["delivered_on", "completed_on", "returned_on"], DAYS + [None] * 150),
+    **dict.fromkeys(["declared_on", "cancelled_on", "sale_cancelled_on"], DAYS + [None] * 30),
     "subsidiary": ["MX MAIN"] * 6 + ["BR"],
     "account_number": ["116-001", "401-001", "401-001"],
     "transaction_type": ["Item Receipt", "Invoice", "Credit Memo"],
-    "item_name": [f"AUTO {stock}{rest}" for stock in STOCK_TEXTS for rest in ("", " X")] + ["auto 1"],
+    "item_name": [f"AUTO {s}{rest}" for s in STOCK_TEXTS for rest in ("", " X")] + ["auto 1"],
     "stock_number": STOCK_NUMBERS,
     "entity_name": ["A RENTAL Fleet SA", "lease fleet", "rental  fleet", "Other"],
     "agency_id": [*AGENCIES, "unknown", "A99"],
