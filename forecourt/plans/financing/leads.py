@@ -33,26 +33,11 @@ def funnel_leads(src: Warehouse) -> DataFrame:
     """One row per lead of the funnel, with everything that the other plans ask about a lead.
 
     ``agency_id`` is the corrected id, and the agency's directory columns are that id's. The
-    contract's fields are columns of their own, null if the lead was cancelled. Spark reads only
-    the columns that a plan goes on to use.
+    contract's fields are columns of their own, null if the lead was cancelled.
     """
-    agencies = src["agencies"]
-    corrections = agencies.where(F.isnotnull("correct_id")).select("agency_id", "correct_id")
-    directory = agencies.select(
-        "agency_id", "agency_name", "account_manager", "priority", "always_included"
-    )
-    corrected = lookup(src["leads"], corrections, "agency_id").withColumn(
-        "agency_id", corrected_agency_id()
-    )
-    project = F.col("project")
-    leads = lookup(corrected, directory, "agency_id").where(
-        project.isin(*FUNNEL_PROJECTS)
-        | F.col("asset_id").isin(*INCLUDED_ASSETS)
-        | (F.col("always_included") & (project != BROKER))
-    )
-    return leads.withColumns(
+    # Flattened before the joins, so that unused fields of the contract are not read or shuffled.
+    leads = src["leads"].withColumns(
         {
-            "priority": F.coalesce("priority", F.lit("none")),
             "client_name": F.concat("first_name", F.lit(" "), "last_name"),
             "consulted": F.isnotnull("profile"),
             "preapproved": holds(~F.col("profile").endswith("R")),
@@ -62,6 +47,22 @@ def funnel_leads(src: Warehouse) -> DataFrame:
             **_contract_fields(),
         }
     )
+    agencies = src["agencies"]
+    corrections = agencies.where(F.isnotnull("correct_id")).select("agency_id", "correct_id")
+    directory = agencies.select(
+        "agency_id", "agency_name", "account_manager", "priority", "always_included"
+    )
+    leads = lookup(leads, corrections, "agency_id").withColumn("agency_id", corrected_agency_id())
+    project = F.col("project")
+    return (
+        lookup(leads, directory, "agency_id")
+        .where(
+            project.isin(*FUNNEL_PROJECTS)
+            | F.col("asset_id").isin(*INCLUDED_ASSETS)
+            | (F.col("always_included") & (project != BROKER))
+        )
+        .withColumn("priority", F.coalesce("priority", F.lit("none")))
+    )
 
 
 def corrected_agency_id() -> Column:

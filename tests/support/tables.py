@@ -32,8 +32,10 @@ def add_file(folder: Path | str, table: str, rows: Iterable[dict]) -> None:
     table_dir = Path(folder) / f"{table}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     typed = [_typed(row, pa.struct(schema)) for row in rows]
-    file = table_dir / f"part-{len(list(table_dir.iterdir())):04}.parquet"
-    pq.write_table(pa.Table.from_pylist(typed, schema), file)
+    name = f"part-{len(list(table_dir.iterdir())):04}.parquet"
+    # Spark ignores names that start with "_", so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(typed, schema), table_dir / f"_{name}")
+    (table_dir / f"_{name}").rename(table_dir / name)
 
 
 def _typed(value: object, kind: pa.DataType) -> object:
