@@ -15,6 +15,8 @@ from forecourt.session import build_session
 from forecourt.sources.outputs import publish
 from forecourt.sources.warehouse import Warehouse
 
+_ROWS_SHOWN = 50
+
 # How an option of each type is read from text, and how the help names its value.
 _OPTION_TYPES = {
     str: (str, "TEXT"),
@@ -27,9 +29,11 @@ _OPTION_TYPES = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show the first rows of its result."""
+    """Run the job that the arguments name. A result that is not asked to be stored is shown."""
     args = build_parser().parse_args(argv)
-    run_job(build_session(args.master), args).show(args.show, truncate=False)
+    result = run_job(build_session(args.master), args)
+    if args.show or not args.output_dir:
+        result.orderBy(*result.columns).show(args.show or _ROWS_SHOWN, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -73,7 +77,7 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
     add("--output-dir", metavar="FOLDER", help="where to store the result, under the job's name")
     add("--returns-file", metavar="CSV", help="the manual returns, instead of the packaged file")
     add("--master", metavar="URL", help="Spark master, unless spark-submit sets one")
-    add("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
+    add("--show", type=int, metavar="N", help="print the first N rows, in order of their columns")
     for option, purpose in {
         "--tables": 'sources to read from the catalog: {"leads": "finance.crm.leads"}',
         "--table-renames": 'their column names: {"leads": {"id": "lead_id"}}',

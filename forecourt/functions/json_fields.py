@@ -9,20 +9,21 @@ from forecourt.functions.numbers import MONEY, PLAIN_DECIMAL
 # The digits of any JSON number, or of a JSON text that holds a plain decimal number.
 _READABLE_AMOUNT = rf'^{PLAIN_DECIMAL}(?:E-?\d+)?$|(?<=^"){PLAIN_DECIMAL}(?="$)'
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_text(document: ColumnOrName, key: str) -> Column:
     """The value of a top-level key as text, unchanged."""
-    return _field(document, key, "string")
+    return _field(document, key).try_cast("string")
 
 
 def json_amount(document: ColumnOrName, key: str) -> Column:
     """The value of a top-level key as money, rounded to cents; null if it is no number."""
-    literal = F.to_json(_field(document, key, "variant"))
-    return F.regexp_extract(literal, _READABLE_AMOUNT, 0).try_cast(MONEY)
+    return F.regexp_extract(F.to_json(_field(document, key)), _READABLE_AMOUNT, 0).try_cast(MONEY)
 
 
-def _field(document: ColumnOrName, key: str, data_type: str) -> Column:
-    # Variants keep every digit of a number, where get_json_object goes through a double. The
+def _field(document: ColumnOrName, key: str) -> Column:
+    # A variant keeps every digit of a number, where get_json_object goes through a double. The
     # parser stops at the end of the first value; the brackets make it notice rubbish after it.
-    parsed = F.try_parse_json(F.concat(F.lit("["), document, F.lit("]")))
-    return F.try_variant_get(parsed, f"$[0].{key}", data_type)
+    bracketed = F.concat(F.lit("["), document, F.lit("]"))
+    return F.get(F.from_json(bracketed, f"array<struct<`{key}`: variant>>", _STRICT), 0)[key]

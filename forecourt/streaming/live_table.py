@@ -1,24 +1,19 @@
 """Keeping a summary table up to date from a stream of files.
 
 No row may be dropped for lateness, so there is no watermark by which a state store could ever
-forget an id. The state is kept in two Parquet tables instead, of which a batch reads only the
-partitions that it touches: the log of facts counted so far, and the summary itself. Both are
-written so that replaying a batch after a stop gives the same result.
+forget an id, and a stream's own ``dropDuplicates`` would send all copies of a row to one task. The
+state is kept in two Parquet tables instead: the log of facts counted so far, and the summary.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources import files
 from forecourt.sources.sinks import read_table
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.state import PARTITION, first_sightings, upsert
-
-# A batch rewrites the buckets that its keys fall into. Changing the number needs a new table.
-KEY_BUCKETS = 32
+from forecourt.streaming.state import FactLog, KeyedTable
 
 
 class LiveTable(ABC):
@@ -27,21 +22,26 @@ class LiveTable(ABC):
     Attributes:
         name: The table's folder. Its checkpoint and log lie beside it in ``<name>_state``.
         source: The source table whose files are followed.
-        keys: The columns that identify a row of the summary.
-        fact_keys: The columns, never null, that identify a fact.
-        fact_day: The column that dates a fact, the same in all its copies.
+        fact_keys: The columns that identify a fact.
+        fact_day: The column that dates a fact.
+        keys: The columns that identify a row of the table.
+        home_day: The column of the table by whose week a new row is filed.
     """
 
     name: str
     source: str
-    keys: tuple[str, ...]
     fact_keys: tuple[str, ...]
     fact_day: str
+    keys: tuple[str, ...]
+    home_day: str
 
     def __init__(self, src: Warehouse, output_dir: str) -> None:
+        path = files.join(output_dir, self.name)
+        state_dir = f"{path}_state"
         self.src = src
-        self._path = files.join(output_dir, self.name)
-        self._state_dir = files.join(output_dir, f"{self.name}_state")
+        self._checkpoint = files.join(state_dir, "checkpoint")
+        self._log = FactLog(files.join(state_dir, "facts"), self.fact_keys, self.fact_day)
+        self._table = KeyedTable(path, files.join(state_dir, "staged"), self.keys, self.home_day)
 
     @abstractmethod
     def facts(self, arrived: DataFrame) -> DataFrame:
@@ -52,12 +52,8 @@ class LiveTable(ABC):
         """For each fact, the row that the table would hold if its key had no other fact."""
 
     @abstractmethod
-    def merge(self, summaries: DataFrame) -> DataFrame:
-        """Fold the summaries of each key into one. Their order and grouping must not matter."""
-
-    def partition(self) -> Column:
-        """The partition of a summary row, which follows from its keys."""
-        return F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS))
+    def merge(self) -> list[Column]:
+        """The aggregates that fold a key's summaries into one, in any order and grouping."""
 
     def present(self, table: DataFrame) -> DataFrame:
         """The table without the columns that only merging needs."""
@@ -68,8 +64,8 @@ class LiveTable(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.facts(self.src.stream(self.source, files_per_batch))
-            .writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", files.join(self._state_dir, "checkpoint"))
+            .writeStream.foreachBatch(self._apply_batch)
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -79,17 +75,14 @@ class LiveTable(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.read()
 
-    def apply_batch(self, facts: DataFrame, batch_id: int) -> None:
-        """Add a batch's new facts to the table. Applying the same batch again changes nothing."""
-        log = files.join(self._state_dir, "facts")
-        new_facts = first_sightings(facts, batch_id, log, self.fact_keys, self.fact_day)
-        changes, staging = self.summaries(new_facts), files.join(self._state_dir, "staged")
-        upsert(changes, batch_id, self._path, staging, self.merge, self.partition())
-
     def read(self) -> DataFrame:
         """The table as it stands; empty before the first file has arrived."""
-        empty = self.merge(self.summaries(self.facts(self.src.empty(self.source))))
-        if not files.list_names(self.src.spark, self._path):
-            return self.present(empty)
-        schema = empty.withColumn(PARTITION, self.partition()).schema
-        return self.present(read_table(self.src.spark, self._path, schema).drop(PARTITION))
+        no_summaries = self.summaries(self.facts(self.src.empty(self.source)))
+        table = no_summaries.groupBy(*self.keys).agg(*self.merge())
+        if files.list_names(self.src.spark, self._table.path):
+            table = read_table(self.src.spark, self._table.path, table.schema)
+        return self.present(table)
+
+    def _apply_batch(self, facts: DataFrame, batch_id: int) -> None:
+        new_facts = self._log.add(facts, batch_id)
+        self._table.upsert(self.summaries(new_facts), self.merge(), batch_id)

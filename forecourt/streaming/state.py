@@ -1,6 +1,11 @@
-"""The two writes of a micro-batch. Either can stop at any point and be replayed."""
+"""The two tables that a micro-batch writes. Either write can stop at any point and be replayed.
 
-from collections.abc import Callable, Sequence
+Both are partitioned by week, so a batch works on recent weeks and leaves settled ones alone.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,65 +14,92 @@ from forecourt.functions.dates import week_of
 from forecourt.sources import files
 from forecourt.sources.sinks import gathered, read_table, write_partitions, write_table
 
-PARTITION = "part"
-_WEEK = "week"
+WEEK = "week"
 _BATCH = "batch"
 
 
-def first_sightings(
-    facts: DataFrame, batch_id: int, log_path: str, keys: Sequence[str], day: str
-) -> DataFrame:
-    """Log the facts that no earlier batch has brought, and return them, once each.
+@dataclass(frozen=True)
+class FactLog:
+    """Every fact that has been counted, under its week and the batch that first brought it.
 
-    The log is partitioned by the week of the fact and by batch. Copies of a fact share its week,
-    so only the weeks in this batch are searched, and a replay overwrites its own partitions.
+    Attributes:
+        keys: The columns, never null, that identify a fact.
+        day: The column, never null, that dates a fact. It is the same in all copies of the fact.
     """
-    distinct = facts.distinct().withColumns({_WEEK: week_of(day), _BATCH: F.lit(batch_id)})
-    if batch_id == 0:
-        return write_table(distinct, log_path, _WEEK, _BATCH).select(facts.columns)
-
-    spark = facts.sparkSession
-    weeks = _partition_values(facts, week_of(day))
-
-    def logged(batches: Column) -> DataFrame:
-        log = read_table(spark, log_path, distinct.schema)
-        return log.where(F.col(_WEEK).isin(weeks) & batches)
-
-    # The semi-join lets a small batch filter the log, which then need not be shuffled.
-    repeats = logged(F.col(_BATCH) < batch_id).join(distinct, list(keys), "left_semi")
-    write_partitions(distinct.join(repeats, list(keys), "left_anti"), log_path, _WEEK, _BATCH)
-    return logged(F.col(_BATCH) == batch_id).select(facts.columns)
-
-
-def upsert(
-    changes: DataFrame,
-    batch_id: int,
-    path: str,
-    staging_path: str,
-    merge: Callable[[DataFrame], DataFrame],
-    partition: Column,
-) -> None:
-    """Merge ``changes`` into the partitions of the table that they touch, exactly once.
-
-    The merged partitions are staged and stamped with the batch before the table is touched. A
-    replay that finds its stamp only copies them again, and so never adds its changes twice.
+
+    path: str
+    keys: Sequence[str]
+    day: str
+
+    def add(self, facts: DataFrame, batch_id: int) -> DataFrame:
+        """Log the facts that no earlier batch has brought, and return them, once each."""
+        arrived = facts.distinct().withColumns({WEEK: week_of(self.day), _BATCH: F.lit(batch_id)})
+        if batch_id == 0:
+            return write_table(arrived, self.path, WEEK, _BATCH).select(facts.columns)
+
+        keys, weeks = list(self.keys), _distinct_weeks(facts.select(week_of(self.day)))
+        earlier = _read_weeks(self.path, weeks, like=arrived).where(F.col(_BATCH) < batch_id)
+        # The semi-join lets a small batch filter the log, which then need not be shuffled.
+        repeats = earlier.join(arrived, keys, "left_semi")
+        write_partitions(arrived.join(repeats, keys, "left_anti"), self.path, WEEK, _BATCH)
+        logged = _read_weeks(self.path, weeks, like=arrived)
+        return logged.where(F.col(_BATCH) == batch_id).select(facts.columns)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key.
+
+    Attributes:
+        staging_path: Where the next state of the touched weeks is put before it is copied in.
+        home_day: The column whose week a new row is filed under. The row then stays there.
     """
-    on_their_own = merge(changes).withColumn(PARTITION, partition)
-    if batch_id == 0:
-        write_table(gathered(on_their_own, PARTITION), path, PARTITION)
-        return
-
-    spark, schema = changes.sparkSession, on_their_own.schema
-    stamp_file = files.join(staging_path, "_BATCH")
-    if files.read_text(spark, stamp_file) != str(batch_id):
-        touched = F.col(PARTITION).isin(_partition_values(changes, partition))
-        current = read_table(spark, path, schema).where(touched).drop(PARTITION)
-        merged = merge(current.unionByName(changes))
-        write_table(merged.withColumn(PARTITION, partition), staging_path)
-        files.write_text(spark, stamp_file, str(batch_id))
-    write_partitions(gathered(read_table(spark, staging_path, schema), PARTITION), path, PARTITION)
-
-
-def _partition_values(rows: DataFrame, partition: Column) -> list:
-    """The weeks or buckets that rows fall into; there are few, however many rows there are."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+
+    path: str
+    staging_path: str
+    keys: Sequence[str]
+    home_day: str
+
+    def upsert(self, summaries: DataFrame, merge: Sequence[Column], batch_id: int) -> None:
+        """Fold ``summaries`` into their keys' rows by the aggregates ``merge``, exactly once.
+
+        The merged weeks are staged and stamped with the batch before the table is touched. A
+        replay that finds its stamp only copies them again, and so never adds anything twice.
+        """
+        changes = summaries.groupBy(*self.keys).agg(*merge).withColumn(WEEK, week_of(self.home_day))
+        if batch_id == 0:
+            write_table(gathered(changes, WEEK), self.path, WEEK)
+            return
+
+        spark, stamp_file = changes.sparkSession, files.join(self.staging_path, "_BATCH")
+        if files.read_text(spark, stamp_file) != str(batch_id):
+            filed = self._filed_with_their_rows(changes)
+            current = _read_weeks(self.path, _distinct_weeks(filed.select(WEEK)), like=filed)
+            merged = current.unionByName(filed).groupBy(*self.keys, WEEK).agg(*merge)
+            write_table(merged, self.staging_path)
+            files.write_text(spark, stamp_file, str(batch_id))
+        staged = read_table(spark, self.staging_path, changes.schema)
+        write_partitions(gathered(staged, WEEK), self.path, WEEK)
+
+    def _filed_with_their_rows(self, changes: DataFrame) -> DataFrame:
+        """Move the change of a known key to its row's week. Only the table's keys are read."""
+        if self.home_day in self.keys:
+            return changes
+        keys = list(self.keys)
+        table = read_table(changes.sparkSession, self.path, changes.schema)
+        homes = table.select(*keys, F.col(WEEK).alias("home")).join(changes, keys, "left_semi")
+        filed = changes.join(homes, keys, "left").withColumn(WEEK, F.coalesce("home", WEEK))
+        return filed.drop("home")
+
+
+def _distinct_weeks(weeks: DataFrame) -> list[date]:
+    """The calendar bounds this list, however many rows there are."""
+    return [row[0] for row in weeks.distinct().collect()]
+
+
+def _read_weeks(path: str, weeks: Sequence[date], like: DataFrame) -> DataFrame:
+    """Some weeks of a table with the columns of ``like``, without listing the files of others."""
+    spark = like.sparkSession
+    stored = files.list_names(spark, path) & {f"{WEEK}={week}" for week in weeks}
+    folders = [files.join(path, name) for name in sorted(stored)]
+    return spark.read.schema(like.schema).option("basePath", path).parquet(*folders)

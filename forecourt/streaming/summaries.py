@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import backwards, local_day, week_of
+from forecourt.functions.dates import backwards, local_day
 from forecourt.functions.logic import decode
 from forecourt.functions.text import clean_vin
 from forecourt.operators.lookup import join_matches, keep_members
@@ -24,9 +24,10 @@ class DailyViewers(LiveTable):
 
     name = "stream_daily_viewers"
     source = "page_views"
-    keys = ("stock_id", "view_date")
-    fact_keys = (*keys, "is_viewer", "id")
+    fact_keys = ("stock_id", "view_date", "is_viewer", "id")
     fact_day = "view_date"
+    keys = ("stock_id", "view_date")
+    home_day = "view_date"
 
     def facts(self, arrived: DataFrame) -> DataFrame:
         sightings = each_of(
@@ -43,14 +44,8 @@ class DailyViewers(LiveTable):
             *self.keys, (1 - viewers).alias("view_count"), viewers.alias("unique_viewers")
         )
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy(*self.keys).agg(
-            F.sum("view_count").alias("view_count"),
-            F.sum("unique_viewers").alias("unique_viewers"),
-        )
-
-    def partition(self) -> Column:
-        return week_of("view_date")
+    def merge(self) -> list[Column]:
+        return [F.sum(count).alias(count) for count in ("view_count", "unique_viewers")]
 
 
 class StockState(LiveTable):
@@ -58,9 +53,10 @@ class StockState(LiveTable):
 
     name = "stream_stock_state"
     source = "inventory_days"
-    keys = ("stock_id",)
     fact_keys = ("stock_id", "inventory_date")
     fact_day = "inventory_date"
+    keys = ("stock_id",)
+    home_day = "first_published_on"
 
     _LAST_KNOWN = ("status", "hub", "region_name", "published_price")
 
@@ -77,14 +73,14 @@ class StockState(LiveTable):
             *self._LAST_KNOWN,
         )
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
+    def merge(self) -> list[Column]:
         latest = F.max_by(F.struct(*self._LAST_KNOWN), "last_published_on")
-        return summaries.groupBy("stock_id").agg(
+        return [
             F.min("first_published_on").alias("first_published_on"),
             F.max("last_published_on").alias("last_published_on"),
             F.sum("published_days").alias("published_days"),
             *(latest[name].alias(name) for name in self._LAST_KNOWN),
-        )
+        ]
 
 
 class ClientBookings(LiveTable):
@@ -92,9 +88,10 @@ class ClientBookings(LiveTable):
 
     name = "stream_client_bookings"
     source = "reservations"
-    keys = ("email", "vin")
     fact_keys = ("reservation_id",)
     fact_day = "created_at"
+    keys = ("email", "vin")
+    home_day = "first_booked_on"
 
     def facts(self, arrived: DataFrame) -> DataFrame:
         reservations = client_reservations(arrived).where(F.col("email") != "")
@@ -109,15 +106,15 @@ class ClientBookings(LiveTable):
             local_day("created_at").alias("last_booked_on"),
         )
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
+    def merge(self) -> list[Column]:
         in_order = ("created_at", "reservation_id", "stock_id")
         latest = F.max(F.struct(*in_order))
-        return summaries.groupBy(*self.keys).agg(
+        return [
             *(latest[name].alias(name) for name in in_order),
             F.sum("attempts").alias("attempts"),
             F.min("first_booked_on").alias("first_booked_on"),
             F.max("last_booked_on").alias("last_booked_on"),
-        )
+        ]
 
     def present(self, table: DataFrame) -> DataFrame:
         return table.drop("created_at")
@@ -128,9 +125,10 @@ class ConversationProgress(LiveTable):
 
     name = "stream_conversation_progress"
     source = "finance_log"
-    keys = ("lead_id",)
     fact_keys = ("record_id",)
     fact_day = "created_at"
+    keys = ("lead_id",)
+    home_day = "first_event_at"
 
     def facts(self, arrived: DataFrame) -> DataFrame:
         numbers = {step: number for number, step in enumerate(assistant.STEPS, start=1)}
@@ -148,12 +146,12 @@ class ConversationProgress(LiveTable):
             F.col("created_at").alias("reached_at"),
         )
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
+    def merge(self) -> list[Column]:
         furthest_then_earliest = F.struct("furthest_step", backwards("reached_at"))
-        return summaries.groupBy("lead_id").agg(
+        return [
             F.sum("event_count").alias("event_count"),
             F.min("first_event_at").alias("first_event_at"),
             F.max("last_event_at").alias("last_event_at"),
             F.max("furthest_step").alias("furthest_step"),
             F.max_by("reached_at", furthest_then_earliest).alias("reached_at"),
-        )
+        ]

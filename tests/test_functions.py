@@ -58,6 +58,7 @@ def test_json_text_is_null_unless_the_whole_document_is_sound(check):
         {
             '{"vin": " a\\u00f1o "}': " año ",
             '{"vin": "null"}': "null",
+            '{"vin": "A", "note": 1, "note": 2}': "A",
             '{"vin": null}': None,
             '{"vin": "A", "km": ': None,
             '{"vin": "A"} rubbish': None,

@@ -96,4 +96,4 @@ def test_outcomes_are_settled_without_a_shuffle(src):
 def test_figures_without_dealers_skip_the_dealer_lookups_and_parse_json_once(src):
     plan = plan_of(sell_through.by_event(bookings.unique_bookings(src)))
     assert "zone_name" not in plan
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1

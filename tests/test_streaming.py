@@ -78,11 +78,23 @@ def test_a_late_snapshot_counts_but_does_not_overwrite(spark, warehouse, output_
     assert rows_of(table.read(), "published_days", "hub") == [(2, None)]
 
 
-def test_a_batch_rewrites_only_the_weeks_it_touches(spark, warehouse, tmp_path):
-    source = warehouse(page_views=[page_view(1, "1001", "2026-01-05", 1)])
-    table = summaries.DailyViewers(Warehouse(spark, source), str(tmp_path))
-    old_files = set(table.catch_up().inputFiles())
+def test_a_batch_rewrites_only_the_weeks_that_hold_its_keys(spark, warehouse, output_dir):
+    days = [stock_day("sold", "2026-01-05"), stock_day("on sale", "2026-02-02")]
+    source = warehouse(inventory_days=days)
+    table = summaries.StockState(Warehouse(spark, source), output_dir)
+    files_before = set(table.catch_up().inputFiles())
+
+    add_file(source, "inventory_days", [stock_day("on sale", "2026-03-02")])
+    updated = table.catch_up()
 
-    add_file(source, "page_views", [page_view(2, "1001", "2026-02-05", 1)])
+    (untouched,) = files_before & set(updated.inputFiles())
+    assert "week=2026-01-05" in untouched
+    assert rows_of(updated, "stock_id", "published_days") == [("on sale", 2), ("sold", 1)]
 
-    assert old_files < set(table.catch_up().inputFiles())
+
+def test_a_file_without_any_fact_changes_nothing(spark, warehouse, output_dir):
+    source = warehouse(inventory_days=[stock_day("1001", "2026-01-05")])
+    table = summaries.StockState(Warehouse(spark, source), output_dir)
+    before = fetch(table.catch_up())
+    add_file(source, "inventory_days", [stock_day("1001", "2026-01-06", country="BR")])
+    assert fetch(table.catch_up()) == before
