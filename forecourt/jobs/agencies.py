@@ -11,14 +11,14 @@ from forecourt.sources.warehouse import Source, Warehouse
 
 
 def ticket_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """Load the onboarding tickets, reading their month-first and day-first text dates."""
+    """The onboarding tickets with real timestamps, and a count of the dates that need fixing."""
     return agencies.ticket_dates(Warehouse.of(spark, source))
 
 
 def agency_activity(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Summarize each agency's leads and contracts, and flag inactive and lost agencies."""
+    """Which agencies still send business, which have gone quiet and which are lost."""
     return agencies.agency_activity(Warehouse.of(spark, source), as_of)
 
 
@@ -29,7 +29,10 @@ def agency_onboarding(
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store each agency's onboarding and recent activity. The table also holds the durations."""
+    """Store one row per partner agency: how it was admitted and what it has brought since.
+
+    The stored table also has the columns of ``onboarding_durations``.
+    """
     src = Warehouse.of(spark, source)
     onboarding = agencies.agency_onboarding(src, as_of)
     timed = onboarding.withColumns(agencies.durations())
@@ -37,15 +40,15 @@ def agency_onboarding(
 
 
 def onboarding_durations(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how long each onboarding step took per agency, in fractional days."""
+    """The time that each agency spent in each step of admission, to find the slow steps."""
     return agencies.onboarding_durations(agencies.agency_onboarding(Warehouse.of(spark, source)))
 
 
 def onboarding_funnel(spark: SparkSession, source: Source) -> DataFrame:
-    """Count how many agencies of each starting month reached each onboarding milestone."""
+    """How far each month's new agencies got, from the first ticket to the first lead."""
     return agencies.onboarding_funnel(agencies.agency_onboarding(Warehouse.of(spark, source)))
 
 
 def agency_cohort_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how many contracts the agencies trained in each month bring in every month."""
+    """Whether training pays off: each training month's agencies and their later contracts."""
     return agencies.agency_cohort_matrix(Warehouse.of(spark, source))

@@ -10,7 +10,7 @@ from forecourt.sources.warehouse import Source, Warehouse
 def assistant_events(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the assistant's events for partner leads whose credit was consulted."""
+    """Store the assistant's chat log, once per record and only for the leads it serves."""
     src = Warehouse.of(spark, source)
     return publish(assistant.assistant_events(src), src, output_dir, "assistant_events")
 
@@ -18,11 +18,11 @@ def assistant_events(
 def channel_messages(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the delivery states of messages to users with a consulted partner lead."""
+    """Store what became of the messages sent to the clients that the assistant serves."""
     src = Warehouse.of(spark, source)
     return publish(assistant.channel_messages(src), src, output_dir, "channel_messages")
 
 
 def conversation_funnel(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each month's consulted partner leads through the steps of the assistant."""
+    """At which step of the chat each month's leads stop, from first message to credit decision."""
     return assistant.conversation_funnel(Warehouse.of(spark, source))

@@ -17,19 +17,19 @@ from forecourt.sources.warehouse import Source, Warehouse, read_csv
 
 
 def source_fault_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the known faults of the sources that distort marketplace figures."""
+    """Measure how far seven known data problems reach, to judge how much figures can be trusted."""
     return audit.source_fault_audit(Warehouse.of(spark, source))
 
 
 def booking_source_parity(
     spark: SparkSession, source: Source, *, allowed_difference: int = audit.ALLOWED_COUNT_DIFFERENCE
 ) -> DataFrame:
-    """Reconcile monthly booking counts between the reservations and the booking history."""
+    """Find the months in which the CRM and the booking history tell different stories."""
     return audit.booking_source_parity(Warehouse.of(spark, source), allowed_difference)
 
 
 def booking_financing_match(spark: SparkSession, source: Source) -> DataFrame:
-    """Match marketplace bookings with financing contracts by VIN."""
+    """Look up each booked car in the financing arm, which reveals cash sales that were financed."""
     src = Warehouse.of(spark, source)
     return overview.booking_financing_match(reservation_outcomes(src), funnel_leads(src))
 
@@ -51,7 +51,11 @@ def signed_off_figures_check(
     signed_off_file: str,
     allowed_drift_pct: float = audit.ALLOWED_DRIFT_PCT,
 ) -> DataFrame:
-    """Compare today's headline figures with a CSV file of signed-off ones, and flag deviations."""
+    """Find published figures that the sources no longer bear out.
+
+    ``signed_off_file`` is a CSV file of ``month_start``, ``metric`` and ``value``, as written by
+    ``headline_figures``.
+    """
     figures = audit.headline_figures(monthly_figures(Warehouse.of(spark, source)))
     signed_off = read_csv(spark, signed_off_file, schemas.SIGNED_OFF_FIGURES)
     return audit.compare_with_signed_off(figures, signed_off, allowed_drift_pct)

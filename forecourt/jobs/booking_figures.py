@@ -16,19 +16,19 @@ from forecourt.sources.warehouse import Source, Warehouse
 
 
 def sell_through_by_event(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly deliveries, returns, cancellations and sell-through, each when it happened."""
+    """How many of the bookings that closed in a month were delivered; the view for management."""
     return sell_through.by_event(unique_bookings(Warehouse.of(spark, source)))
 
 
 def sell_through_by_cohort(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Follow each month's bookings to their outcomes."""
+    """How well the bookings of each month converted, and whether that figure has settled yet."""
     return sell_through.by_cohort(unique_bookings(Warehouse.of(spark, source)), as_of)
 
 
 def sell_through_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly sell-through by category, dealer, channel, hub type, payment and region."""
+    """Where a month's sell-through comes from: the event view split along six dimensions."""
     return sell_through.breakdown(unique_bookings(Warehouse.of(spark, source)))
 
 
@@ -43,44 +43,44 @@ def history_sell_through(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def booking_to_delivery_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Show in which months each month's bookings were delivered."""
+    """Cross booking months with delivery months, to explain why cohort and event figures differ."""
     return sell_through.booking_to_delivery_matrix(unique_bookings(Warehouse.of(spark, source)))
 
 
 def category_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Bookings and deliveries by bucket, category and dealer group, with subtotals."""
+    """Total the bookings and deliveries at every level from dealer group up to the whole."""
     return booking_kpis.category_report(unique_bookings(Warehouse.of(spark, source)))
 
 
 def dealer_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank dealers by deliveries, with their share and a total row."""
+    """A league table of dealers by cars delivered, to show on whom the business depends."""
     return booking_kpis.dealer_ranking(unique_bookings(Warehouse.of(spark, source)))
 
 
 def booking_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Gross and unique bookings per month, with the financed share and the rate per car on sale."""
+    """Monthly booking volume with and without repeated attempts, and relative to the stock."""
     src = Warehouse.of(spark, source)
     return booking_kpis.booking_counts(categorized_bookings(src), src)
 
 
 def booking_sla_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Summarize the days from booking to delivery or cancellation, overall and per dealer."""
+    """How long clients wait for a delivery or a cancellation, to single out slow dealers."""
     return booking_kpis.booking_sla_stats(unique_bookings(Warehouse.of(spark, source)))
 
 
 def month_to_date_comparison(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Compare the running month with last month and with the same days of last month."""
+    """Whether the month so far is ahead of the last one, in full and up to the same day."""
     return scorecards.month_to_date_comparison(unique_bookings(Warehouse.of(spark, source)), as_of)
 
 
 def board_figures(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The monthly figures of the board letter, per channel."""
+    """One line per month and channel for the letter to the board, quiet months included."""
     src = Warehouse.of(spark, source)
     return scorecards.board_figures(unique_bookings(src), src, as_of)
 
 
 def funnel_conversion(spark: SparkSession, source: Source) -> DataFrame:
-    """The monthly funnel from cars on sale through views, demand and bookings to deliveries."""
+    """Where buyers drop out each month, between viewing a car and taking delivery of it."""
     return scorecards.funnel_conversion(scorecards.monthly_figures(Warehouse.of(spark, source)))

@@ -12,7 +12,11 @@ from forecourt.sources.warehouse import Source, Warehouse
 def booking_master(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every marketplace reservation with its car, outcome and origin flags."""
+    """Store each marketplace reservation with its VIN, how it ended and where the car came from.
+
+    This is the one place that decides which reservations are the marketplace's. It still holds
+    every attempt; count clients and cars from ``unique_bookings``.
+    """
     src = Warehouse.of(spark, source)
     return publish(bookings.booking_master(src), src, output_dir, "booking_master")
 
@@ -20,49 +24,60 @@ def booking_master(
 def unique_bookings(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one classified booking per client and car, with dealer, manual returns and outcome."""
+    """Store the bookings that figures are counted from: one for each client and car.
+
+    Each carries its category, dealer and final dates, manual returns included. It is always built
+    from the sources, because a later purchase of the car can change a booking's category.
+    """
     src = Warehouse.of(spark, source)
     return publish(bookings.unique_bookings(src), src, output_dir, "unique_bookings")
 
 
 def effective_bookings(spark: SparkSession, source: Source) -> DataFrame:
-    """One booking per client and stock, with real bookings told from technical ones."""
+    """Reduce bookings to one for each client and stock, and mark which of them are real.
+
+    Start from this for one-off questions: a rebooking under a new stock id would otherwise look
+    like a lost sale.
+    """
     src = Warehouse.of(spark, source)
     return bookings.effective_bookings(bookings.reservation_outcomes(src))
 
 
 def booking_categories(spark: SparkSession, source: Source) -> DataFrame:
-    """Classify each booking by who owned the car, who had reserved it and who bought it."""
+    """Say of each reservation whether it is a dealer sale, a buyback or a resale.
+
+    The category decides whether it counts as the marketplace's own business.
+    """
     return bookings.booking_categories(Warehouse.of(spark, source))
 
 
 def booking_dealers(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each booking a dealer, channel, hub type and region."""
+    """Attribute each reservation to a dealer and a region, even where its listing is gone."""
     return bookings.booking_dealers(Warehouse.of(spark, source))
 
 
 def prior_client_pairs(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the pairs of car and client that ever had a reservation as dealer stock."""
+    """Store which client has reserved which dealer car, the evidence that marks a buyback."""
     src = Warehouse.of(spark, source)
     return publish(classification.prior_client_pairs(src), src, output_dir, "prior_client_pairs")
 
 
 def opportunity_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """Settle the delivery, cancellation and return dates of each opportunity."""
+    """Decide how and when each opportunity ended, where the CRM's records leave gaps."""
     return outcomes.opportunity_outcomes(Warehouse.of(spark, source)["opportunities"])
 
 
 def deliveries_by_vin(spark: SparkSession, source: Source) -> DataFrame:
-    """Recover the deliveries of fleet cars that were sold under a new stock id."""
+    """Trace the fleet dealer's stocks to their sale by VIN, since a buy-in changes the stock id."""
     return outcomes.deliveries_by_vin(Warehouse.of(spark, source))
 
 
 def booking_history_funnel(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the retail bookings of the booking-history system, with their final dates."""
+    """Store retail bookings as the history system knows them, a second view beside the CRM's."""
     src = Warehouse.of(spark, source)
     return publish(history.booking_history_funnel(src), src, output_dir, "booking_history_funnel")
 
@@ -74,7 +89,10 @@ def booking_history_migration(
     renames: Mapping[str, str] = history.NEW_WAREHOUSE_NAMES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the booking history in the new warehouse's layout, and check that no row was lost."""
+    """Copy the booking history into the new warehouse's layout, without plain emails.
+
+    The run fails if the stored table does not have exactly one row per history entry.
+    """
     src = Warehouse.of(spark, source)
     entries = history.migrated_history(src["opportunities"], renames)
     stored = publish(entries, src, output_dir, "booking_history_migration")

@@ -17,7 +17,7 @@ def opportunities_per_stock_day(
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store twelve months of distinct retail opportunities per dealer stock and day."""
+    """Store how many private buyers asked about each dealer car per day, over the last year."""
     src = Warehouse.of(spark, source)
     counts = demand.opportunities_per_stock_day(src, as_of)
     return publish(counts, src, output_dir, "opportunities_per_stock_day")
@@ -31,7 +31,10 @@ def opportunity_interests(
     end: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the marketplace cars asked about by the retail opportunities created in a period."""
+    """Store who asked about which marketplace car, the base of all demand figures.
+
+    ``start`` and ``end`` limit the dates on which the opportunities were created.
+    """
     src = Warehouse.of(spark, source)
     interests = demand.opportunity_interests(src, Period(start, end))
     return publish(interests, src, output_dir, "opportunity_interests")
@@ -45,24 +48,27 @@ def hub_appointments(
     end: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the hub visits created in a period, one per opportunity and marketplace stock."""
+    """Store one visit for each buyer and car to be seen, however often it was rescheduled.
+
+    ``start`` and ``end`` limit the dates on which the visits were arranged.
+    """
     src = Warehouse.of(spark, source)
     visits = demand.hub_appointments(src, demand.opportunity_interests(src), Period(start, end))
     return publish(visits, src, output_dir, "hub_appointments")
 
 
 def opportunity_origin_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """Put the origin flags of bookings on the cars that opportunities ask about."""
+    """Mark the fleet and dealer cars that buyers ask about, so demand splits as bookings do."""
     return demand.opportunity_origin_flags(Warehouse.of(spark, source))
 
 
 def opportunity_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly demand for marketplace cars, as cars asked about and as distinct opportunities."""
+    """Monthly demand counted twice, by buyer and by car, since one buyer asks about several."""
     return demand.opportunity_kpis(demand.opportunity_interests(Warehouse.of(spark, source)))
 
 
 def appointment_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly hub visits by creation and by calendar date, related to the cars on sale."""
+    """How many hub visits were arranged and due each month, and how many cars they reached."""
     src = Warehouse.of(spark, source)
     visits = demand.hub_appointments(src, demand.opportunity_interests(src))
     return demand.appointment_kpis(visits, src)

@@ -12,7 +12,7 @@ from forecourt.sources.warehouse import Source, Warehouse
 
 
 def lead_milestones(spark: SparkSession, source: Source) -> DataFrame:
-    """The leads of the funnel, with corrected agency ids and the steps they reached."""
+    """The financing requests that count, each under its right agency and with its progress."""
     return leads.lead_milestones(funnel_leads(Warehouse.of(spark, source)))
 
 
@@ -25,53 +25,56 @@ def lead_funnel(
     agency_name: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store each lead's agency, stages and tier, optionally for some origin dates or one agency."""
+    """Store the working list of financing requests: who brought each one and what it waits for.
+
+    ``start`` and ``end`` limit the origin dates, and ``agency_name`` picks one agency.
+    """
     src = Warehouse.of(spark, source)
     funnel = leads.lead_funnel(funnel_leads(src), Period(start, end), agency_name)
     return publish(funnel, src, output_dir, "lead_funnel")
 
 
 def lead_overview(spark: SparkSession, source: Source) -> DataFrame:
-    """Each lead's stage, commission, document file, chat activity and agency training."""
+    """Everything known about a lead in one row, so that a case needs no search of four systems."""
     return overview.lead_overview(Warehouse.of(spark, source))
 
 
 def lead_stages_by_event(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the six funnel stages per month and project, each on the date it happened."""
+    """What the financing funnel did in each month, from requests received to contracts signed."""
     return funnel_kpis.stages_by_event(funnel_leads(Warehouse.of(spark, source)))
 
 
 def lead_stages_by_cohort(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each month's new leads through the six funnel stages."""
+    """How far the requests of each month got in the end, which shows their quality."""
     return funnel_kpis.stages_by_cohort(funnel_leads(Warehouse.of(spark, source)))
 
 
 def formalization_backlog(spark: SparkSession, source: Source) -> DataFrame:
-    """Count leads by the step of contract formalization at which they stand."""
+    """Where approved credits pile up in paperwork, and how old the oldest of them is."""
     return funnel_kpis.formalization_backlog(funnel_leads(Warehouse.of(spark, source)))
 
 
 def tier_conversion(spark: SparkSession, source: Source) -> DataFrame:
-    """Approvals and contracts per credit tier and agency priority."""
+    """How well each grade of credit converts, at priority agencies and at the others."""
     return funnel_kpis.tier_conversion(funnel_leads(Warehouse.of(spark, source)))
 
 
 def manager_leaderboards(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank account managers by contracts and finance managers by hand-offs, month by month."""
+    """Monthly league tables of account managers and finance managers, without test leads."""
     return funnel_kpis.manager_leaderboards(funnel_leads(Warehouse.of(spark, source)))
 
 
 def open_approvals(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List approvals without a contract as still in flight or expired."""
+    """The approved credits that nobody has signed for, and whether there is still time."""
     return approvals.open_approvals(funnel_leads(Warehouse.of(spark, source)), as_of)
 
 
 def contract_ratio(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Compare, per agency, the contracts signed with the approvals left to expire."""
+    """How many of its approvals each agency turns into contracts before they run out."""
     return approvals.contract_ratio(funnel_leads(Warehouse.of(spark, source)), as_of)
 
 
@@ -83,7 +86,7 @@ def monthly_contract_ratio(
 
 
 def restarted_leads(spark: SparkSession, source: Source) -> DataFrame:
-    """List leads that entered the funnel again on an approval from an earlier month."""
+    """Requests that reuse an approval of an earlier month, and so are no new approvals."""
     return approvals.restarted_leads(funnel_leads(Warehouse.of(spark, source)))
 
 
@@ -94,6 +97,6 @@ def approval_contract_score(
     as_of: date = DEFAULT_AS_OF,
     training_cutoff: date = contract_model.DEFAULT_TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Learn which approvals end in a contract, so that managers know which to chase."""
+    """Score each approval by its chance of being signed, so that managers know which to chase."""
     funnel = funnel_leads(Warehouse.of(spark, source))
     return contract_model.approval_contract_score(funnel, as_of, training_cutoff)

@@ -8,14 +8,17 @@ from forecourt.sources.warehouse import Source, Warehouse
 
 
 def commission_sheet_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn the hand-kept commission sheets into typed rows."""
+    """The commission spreadsheets with real dates and amounts, and a count of cells to fix."""
     return commissions.sheet_load(Warehouse.of(spark, source)["commissions"])
 
 
 def commission_status(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each commission's file and payment status. The table also holds the service times."""
+    """Store what each commission waits for before the agency can be paid.
+
+    The stored table also has the columns of ``commission_slas``.
+    """
     src = Warehouse.of(spark, source)
     status = commissions.commission_status(src["commissions"])
     timed = status.withColumns(commissions.service_times())
@@ -23,20 +26,20 @@ def commission_status(
 
 
 def commission_slas(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure the days between the steps from contract to payment of each commission."""
+    """Where each commission lost time on its way from the contract to the payment."""
     status = commissions.commission_status(Warehouse.of(spark, source)["commissions"])
     return commissions.commission_slas(status)
 
 
 def document_reviews(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach to each document its first review, latest review and latest event."""
+    """The review history of each document in one row: who began it and where it stands."""
     return documents.document_reviews(Warehouse.of(spark, source)["finance_log"])
 
 
 def vehicle_file_status(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each financed car's latest document file and its state."""
+    """Store whether the papers of each financed car are in order, going by its newest file."""
     src = Warehouse.of(spark, source)
     status = documents.vehicle_file_status(src["finance_log"])
     return publish(status, src, output_dir, "vehicle_file_status")

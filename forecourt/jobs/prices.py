@@ -13,7 +13,7 @@ from forecourt.sources.warehouse import Source, Warehouse
 
 
 def latest_guide_prices(spark: SparkSession, source: Source) -> DataFrame:
-    """Each SKU's description and latest valid guide prices, passing over corrupt loads."""
+    """The guide prices to use for each SKU. A faulty edition of the guide never wins."""
     return guide.latest_guide_prices(Warehouse.of(spark, source))
 
 
@@ -24,7 +24,10 @@ def price_log_published(
     stocks: DataFrame | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the price history of the stocks now on sale, or of a table of ``stocks``."""
+    """Store every price step of the cars on sale, to show how dealers adjust their prices.
+
+    ``stocks``, a table of any length with a ``stock_id`` column, selects other cars instead.
+    """
     src = Warehouse.of(spark, source)
     log = price_log.price_log(src, listings_on_sale(src) if stocks is None else stocks)
     return publish(log, src, output_dir, "price_log_published")
@@ -37,14 +40,17 @@ def price_log_reserved(
     stocks: DataFrame | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the price history of booked stocks no longer on sale, or of a table of ``stocks``."""
+    """Store every price step of the cars that found a buyer and have left the site.
+
+    ``stocks``, a table of any length with a ``stock_id`` column, selects other cars instead.
+    """
     src = Warehouse.of(spark, source)
     log = price_log.price_log(src, price_log.reserved_stocks(src) if stocks is None else stocks)
     return publish(log, src, output_dir, "price_log_reserved")
 
 
 def price_at_booking(spark: SparkSession, source: Source) -> DataFrame:
-    """The list price in force when each booking was made, and its change since the first offer."""
+    """The price that each client saw when booking, and the discount it took to get there."""
     return price_log.price_at_booking(Warehouse.of(spark, source))
 
 
@@ -55,13 +61,13 @@ def price_index_snapshot(
     as_of: date = DEFAULT_AS_OF,
     km_per_year: int = EXPECTED_KM_PER_YEAR,
 ) -> DataFrame:
-    """Rate the price of each car on sale against market and guide prices."""
+    """Find overpriced cars: four price indexes and a traffic light for every listing on sale."""
     norm = MileageNorm(as_of.year, km_per_year)
     return pricing.price_index_snapshot(Warehouse.of(spark, source), norm)
 
 
 def price_buckets(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how the cars on sale spread over ranges of price and of the market index."""
+    """Two histograms of the current offer: by price, and by price relative to the market."""
     return pricing.price_buckets(priced_listings(Warehouse.of(spark, source)))
 
 
@@ -72,13 +78,13 @@ def monthly_pricing(
     as_of: date = DEFAULT_AS_OF,
     km_per_year: int = EXPECTED_KM_PER_YEAR,
 ) -> DataFrame:
-    """The mean price, market price and price indexes of dealer cars on sale, month by month."""
+    """Whether dealer prices drift away from the market and the guide over the months."""
     norm = MileageNorm(as_of.year, km_per_year)
     return pricing.monthly_pricing(Warehouse.of(spark, source), norm)
 
 
 def approx_price_index_quartiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the quartiles of the market index per month and business unit."""
+    """The monthly spread of prices around the market price, from a sketch of all days on sale."""
     days = inventory.daily_inventory(Warehouse.of(spark, source))
     return pricing.approx_price_index_quartiles(days)
 
@@ -89,5 +95,5 @@ def market_price_estimate(
     *,
     training_cutoff: date = price_model.DEFAULT_TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Learn market prices from guide prices and mileage, for listings that have none."""
+    """Predict a market price for each listing, so that none has to go without a price index."""
     return price_model.market_price_estimate(Warehouse.of(spark, source), training_cutoff)

@@ -19,28 +19,28 @@ def dealer_fees(
     as_of: date = DEFAULT_AS_OF,
     km_per_year: int = EXPECTED_KM_PER_YEAR,
 ) -> DataFrame:
-    """The service fee owed for each delivery: flat for agencies, tiered for the fleet dealer."""
+    """What to bill the dealer for each delivered car, or the reason why nothing is owed."""
     src, norm = Warehouse.of(spark, source), MileageNorm(as_of.year, km_per_year)
     return fees.dealer_fees(unique_bookings(src), funnel_leads(src), src, norm)
 
 
 def cancellation_fee_chains(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow a client's bookings after a cancellation to decide who keeps the fee."""
+    """Whether a cancellation fee stays with the marketplace, given what the client did next."""
     return fees.cancellation_fee_chains(unique_bookings(Warehouse.of(spark, source)))
 
 
 def sales_types(spark: SparkSession, source: Source) -> DataFrame:
-    """Type each delivered booking by how the car was sourced and how long it was held."""
+    """Label each sale for the accounts by the car's supply deal or by its time in stock."""
     return revenue.sales_types(Warehouse.of(spark, source))
 
 
 def revenue_recognition(spark: SparkSession, source: Source) -> DataFrame:
-    """Date each delivered booking for the accounts: the later of delivery and invoice."""
+    """The day on which each sale enters the books, which needs the car to be delivered."""
     src = Warehouse.of(spark, source)
     return revenue.revenue_recognition(unique_bookings(src), src)
 
 
 def net_unit_movement(spark: SparkSession, source: Source) -> DataFrame:
-    """Net invoices against credit memos per car and month."""
+    """Whether each car adds a unit to a month's sales, takes one back, or cancels out."""
     src = Warehouse.of(spark, source)
     return revenue.net_unit_movement(unique_bookings(src), src)

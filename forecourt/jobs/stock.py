@@ -12,29 +12,29 @@ from forecourt.sources.warehouse import Source, Warehouse
 
 
 def stock_origin(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell for each stock whether it was bought, from which fleet, and whether a dealer had it."""
+    """Gather what ledger, CRM and portal know of each stock's origin; categories rest on it."""
     return origin.stock_origin(Warehouse.of(spark, source))
 
 
 def fleet_purchases(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the cars bought per month, kind of supplier and type of offer."""
+    """The marketplace's own monthly buying, split into rental, lease and other suppliers."""
     return origin.fleet_purchases(Warehouse.of(spark, source))
 
 
 def stock_dealers(spark: SparkSession, source: Source) -> DataFrame:
-    """Find all dealer stocks and the dealer behind each."""
+    """Name one dealer for each dealer stock, and show where several listings or dealers claim it."""
     return dealers.stock_dealers(Warehouse.of(spark, source))
 
 
 def car_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the stock ids that are one physical car."""
+    """Give all stock ids of one physical car a common id, so that it is counted as one car."""
     return identity.car_identity_groups(Warehouse.of(spark, source))
 
 
 def current_listings(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the dealer cars now on sale, with price, dealer, model, guide prices and last hub."""
+    """Store what dealers offer right now, with all that is needed to judge each price."""
     src = Warehouse.of(spark, source)
     return publish(listings.current_listings(src), src, output_dir, "current_listings")
 
@@ -42,7 +42,7 @@ def current_listings(
 def historical_stock_meta(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store mileage, last location and market price of dealer stocks no longer on sale."""
+    """Store the last known facts of dealer cars that have left the site, for studying past sales."""
     src = Warehouse.of(spark, source)
     return publish(listings.historical_stock_meta(src), src, output_dir, "historical_stock_meta")
 
@@ -55,14 +55,17 @@ def daily_inventory(
     end: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the day-by-day history of cars on sale. A range replaces and returns only its dates."""
+    """Store which cars were on sale on which day, the base of all per-car rates.
+
+    With ``start`` or ``end``, only those dates are replaced and returned.
+    """
     src, period = Warehouse.of(spark, source), Period(start, end)
     path = output_path(src, output_dir, "daily_inventory")
     return write_dates(inventory.daily_inventory(src, period), path, "inventory_date", period)
 
 
 def average_daily_inventory(spark: SparkSession, source: Source) -> DataFrame:
-    """The average number of cars on sale per day, by month and business unit."""
+    """The size of the offer on a typical day of each month, for dealer stock and own stock."""
     return inventory.average_daily_inventory(Warehouse.of(spark, source))
 
 
@@ -77,12 +80,12 @@ def listing_states(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def listing_aging(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Measure how long each dealer car was on offer, and flag those on sale for too long."""
+    """The days that each dealer listing has spent on offer, with an alert for slow movers."""
     return inventory.listing_aging(Warehouse.of(spark, source), as_of)
 
 
 def inventory_flow(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Count dealer cars loaded, first published, taken down and sold, per month and dealer."""
+    """How each dealer's stock turns over: what came in and what went out, month by month."""
     return inventory.inventory_flow(listing_aging(spark, source, as_of=as_of))

@@ -18,7 +18,7 @@ def daily_stock_traffic(
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store six months of daily views for every dealer stock."""
+    """Store the view counter of each dealer car by day, for the half year up to ``as_of``."""
     src = Warehouse.of(spark, source)
     return publish(traffic.daily_stock_traffic(src, as_of), src, output_dir, "daily_stock_traffic")
 
@@ -31,7 +31,7 @@ def stock_traffic_totals(
     end: date | None = traffic.DEFAULT_QUARTER.end,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the days on the site and the unique viewers of each marketplace car over a period."""
+    """Store how long each car was shown in a period and how many people looked at it."""
     src = Warehouse.of(spark, source)
     totals = traffic.stock_traffic_totals(src, Period(start, end))
     return publish(totals, src, output_dir, "stock_traffic_totals")
@@ -45,7 +45,7 @@ def dealer_daily_traffic(
     end: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store each dealer's daily cars on the site, views and unique viewers as JSON files."""
+    """Store the attention that each dealer's cars got day by day, as JSON for charts."""
     src = Warehouse.of(spark, source)
     series = traffic.dealer_daily_traffic(src, Period(start, end))
     return write_json(series, output_path(src, output_dir, "dealer_daily_traffic"))
@@ -57,15 +57,15 @@ def daily_dealer_cars(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def traffic_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly views, views per published day, cars viewed and unique viewers of dealer cars."""
+    """How much attention dealer cars get each month, and from how many different people."""
     return traffic.traffic_kpis(Warehouse.of(spark, source))
 
 
 def traffic_share(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the monthly traffic on dealer cars with that of the whole site."""
+    """Whether dealer cars get their fair share of the site's views."""
     return traffic.traffic_share(Warehouse.of(spark, source))
 
 
 def approx_unique_viewers(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate unique viewers per dealer and overall, by week and month."""
+    """Each dealer's weekly and monthly audience, from sketches that are cheap to combine."""
     return traffic.approx_unique_viewers(Warehouse.of(spark, source))

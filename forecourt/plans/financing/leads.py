@@ -23,6 +23,7 @@ CANCELLED = "CANCELLED"
 # The first letters of the credit grades that have a tier of their own.
 TIER_LETTERS = ("A", "B", "C", "D", "E", "F")
 
+_AGENCY_COLUMNS = ("agency_name", "account_manager", "priority", "always_included")
 _CONTRACT_STEPS = (
     "down_payment_on", "last_signed_on", "inspected_on", "disbursed_on", "second_key_on", "gps_on",
     "signoff_on",
@@ -47,15 +48,10 @@ def funnel_leads(src: Warehouse) -> DataFrame:
             **_contract_fields(),
         }
     )
-    agencies = src["agencies"]
-    corrections = agencies.where(F.isnotnull("correct_id")).select("agency_id", "correct_id")
-    directory = agencies.select(
-        "agency_id", "agency_name", "account_manager", "priority", "always_included"
-    )
-    leads = lookup(leads, corrections, "agency_id").withColumn("agency_id", corrected_agency_id())
     project = F.col("project")
     return (
-        lookup(leads, directory, "agency_id")
+        lookup(leads, _agency_directory(src["agencies"]), "agency_id")
+        .withColumn("agency_id", corrected_agency_id())
         .where(
             project.isin(*FUNNEL_PROJECTS)
             | F.col("asset_id").isin(*INCLUDED_ASSETS)
@@ -157,6 +153,19 @@ def credit_tier() -> Column:
     )
 
 
+def _agency_directory(agencies: DataFrame) -> DataFrame:
+    """For every id, right or wrong, the ``correct_id`` and the columns of the agency behind it.
+
+    Following the corrections here, on the small table, saves a second shuffle of the leads.
+    """
+    ids = agencies.select("agency_id", corrected_agency_id().alias("correct_id"))
+    # Ids are unique. Grouping tells Spark so, which keeps its estimate of the join's size honest.
+    details = agencies.groupBy(F.col("agency_id").alias("correct_id")).agg(
+        *(F.any_value(name).alias(name) for name in _AGENCY_COLUMNS)
+    )
+    return lookup(ids, details, "correct_id")
+
+
 def _contract_fields() -> dict[str, Column]:
     contract, dash = F.col("contract"), F.lit("-")
     fields = {

@@ -154,16 +154,12 @@ def traffic_share(src: Warehouse) -> DataFrame:
     days = flag_members(
         once_per_day(home_days(src)), dealer_listings(src), "stock_id", flag="of_dealer"
     )
-    segments = {"dealer": F.col("of_dealer"), "site": F.col("flag_special") == 0}
+    of_dealer, of_site, views = F.col("of_dealer"), F.col("flag_special") == 0, F.col("view_count")
     months = days.groupBy(month_of("inventory_date").alias("month_start")).agg(
-        *(
-            aggregate
-            for name, inside in segments.items()
-            for aggregate in (
-                total(F.when(inside, F.col("view_count"))).alias(f"{name}_views"),
-                F.count_if(inside & is_published()).alias(f"{name}_days"),
-            )
-        )
+        total(F.when(of_dealer, views)).alias("dealer_views"),
+        total(F.when(of_site, views)).alias("site_views"),
+        F.count_if(of_dealer & is_published()).alias("dealer_days"),
+        F.count_if(of_site & is_published()).alias("site_days"),
     )
     return months.select(
         "month_start",
@@ -179,11 +175,9 @@ def approx_unique_viewers(src: Warehouse) -> DataFrame:
     """Estimated unique viewers per dealer and over all dealers, by week and by month.
 
     Views are sketched once, per dealer and stretch of days that lies in one week and one month.
-    Weeks, months and totals are unions of those sketches, so no viewer id is ever shuffled twice.
+    Weeks, months and totals are unions of those sketches, so the page views are read only once.
     """
-    dealers = stock_dealers(src).select(
-        "stock_id", or_unknown("dealer_name").alias("dealer")
-    )
+    dealers = stock_dealers(src).select("stock_id", or_unknown("dealer_name").alias("dealer"))
     views = site_views(src["page_views"]).where(F.isnotnull("viewer"))
     stretch_start = F.greatest(week_of("view_date"), month_of("view_date"))
     sketches = (
