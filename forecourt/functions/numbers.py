@@ -49,6 +49,12 @@ def mean_amount(amount: ColumnOrName) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
+def weighted_mean(value: ColumnOrName, weight: str) -> Column:
+    """The aggregate mean as a double, in which a row counts ``weight`` times. Nulls are skipped."""
+    column = as_column(value)
+    return ratio(F.sum(column * F.col(weight)), F.sum(F.when(column.isNotNull(), F.col(weight))))
+
+
 def quartile_columns(quartiles: Column) -> list[Column]:
     """An array of the ``QUARTILES`` as the columns ``p25``, ``p50`` and ``p75``."""
     return [quartiles[index].alias(f"p{share * 100:.0f}") for index, share in enumerate(QUARTILES)]

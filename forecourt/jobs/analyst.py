@@ -7,23 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.dates import LOCAL_ZONE
 from forecourt.plans import ad_hoc
-from forecourt.plans.financing import agencies, leads
-from forecourt.plans.marketplace import bookings, demand, history, inventory, listings, traffic
+from forecourt.plans.extracts import EXTRACTS
 from forecourt.sources.outputs import output_path, publish
 from forecourt.sources.snapshots import SnapshotStore
 from forecourt.sources.warehouse import Source, Warehouse
 
-EXTRACTS = {
-    "daily_inventory": inventory.daily_inventory,
-    "current_listings": listings.current_listings,
-    "daily_stock_traffic": traffic.daily_stock_traffic,
-    "opportunity_interests": demand.opportunity_interests,
-    "booking_master": bookings.booking_master,
-    "booking_history_funnel": history.booking_history_funnel,
-    "lead_funnel": lambda src: leads.lead_funnel(leads.funnel_leads(src)),
-    "agency_onboarding": agencies.agency_onboarding,
-}
-
 
 def ad_hoc_query(
     spark: SparkSession,
@@ -33,7 +21,11 @@ def ad_hoc_query(
     name: str = "ad_hoc_query",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run a SQL query over the source tables, by their logical names, and store it as ``name``."""
+    """Run a SQL query over the source tables, by their logical names, and store it as ``name``.
+
+    The query may also select from extracts such as ``unique_bookings`` or ``lead_funnel``, and so
+    need not repeat their clean-up.
+    """
     src = Warehouse.of(spark, source)
     return publish(ad_hoc.run_query(src, sql), src, output_dir, name)
 

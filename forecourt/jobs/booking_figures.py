@@ -63,9 +63,12 @@ def booking_counts(spark: SparkSession, source: Source) -> DataFrame:
     return booking_kpis.booking_counts(categorized_bookings(src), src)
 
 
-def booking_sla_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """How long clients wait for a delivery or a cancellation, to single out slow dealers."""
-    return booking_kpis.booking_sla_stats(unique_bookings(Warehouse.of(spark, source)))
+def booking_sla_stats(spark: SparkSession, source: Source, *, by: str = "dealer") -> DataFrame:
+    """How long clients wait for a delivery or a cancellation, to single out slow dealers.
+
+    ``by`` compares along another column of the bookings instead, such as 'hub_type' or 'payment'.
+    """
+    return booking_kpis.booking_sla_stats(unique_bookings(Warehouse.of(spark, source)), by)
 
 
 def month_to_date_comparison(
@@ -81,6 +84,12 @@ def board_figures(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_
     return scorecards.board_figures(unique_bookings(src), src, as_of)
 
 
+def performance_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """How each week and month went for fleet dealer and agencies: offer, prices and bookings."""
+    src = Warehouse.of(spark, source)
+    return scorecards.performance_summary(unique_bookings(src), src)
+
+
 def funnel_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Where buyers drop out each month, between viewing a car and taking delivery of it."""
     return scorecards.funnel_conversion(scorecards.monthly_figures(Warehouse.of(spark, source)))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.period import DEFAULT_AS_OF
-from forecourt.plans.marketplace import guide, inventory, price_log, price_model, pricing
+from forecourt.plans.marketplace import guide, price_log, price_model, pricing
 from forecourt.plans.marketplace.guide import EXPECTED_KM_PER_YEAR, MileageNorm
 from forecourt.plans.marketplace.listings import listings_on_sale, priced_listings
 from forecourt.sources.outputs import publish
@@ -85,8 +85,7 @@ def monthly_pricing(
 
 def approx_price_index_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly spread of prices around the market price, from a sketch of all days on sale."""
-    days = inventory.daily_inventory(Warehouse.of(spark, source))
-    return pricing.approx_price_index_quartiles(days)
+    return pricing.approx_price_index_quartiles(Warehouse.of(spark, source))
 
 
 def market_price_estimate(

@@ -5,6 +5,7 @@ computed once, stored and read back, so figures always agree with the details be
 """
 
 import operator
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -13,14 +14,24 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.reshape import stack
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
-from forecourt.plans.marketplace import demand, inventory, rules, sell_through, traffic
-from forecourt.plans.marketplace.booking_kpis import booking_sla_stats
+from forecourt.plans.financing import approvals, funnel_kpis
+from forecourt.plans.financing.leads import funnel_leads, lead_funnel
+from forecourt.plans.marketplace import (
+    booking_kpis,
+    demand,
+    fees,
+    inventory,
+    revenue,
+    rules,
+    scorecards,
+    sell_through,
+    traffic,
+)
 from forecourt.plans.marketplace.bookings import unique_bookings
 from forecourt.plans.marketplace.guide import MileageNorm
 from forecourt.plans.marketplace.listings import current_listings
 from forecourt.plans.marketplace.origin import fleet_purchases
 from forecourt.plans.marketplace.pricing import price_index_snapshot, price_indexes
-from forecourt.plans.marketplace.scorecards import period_figures
 from forecourt.sources.outputs import output_path
 from forecourt.sources.scratch import materialize
 from forecourt.sources.sinks import Bundle, write_json
@@ -74,7 +85,9 @@ def kpi_report(
         )
         dealer_days = details["daily_inventory"].where(F.col("business_unit") == rules.THIRD_PARTY)
         visits, bookings = details["hub_appointments"], details["unique_bookings"]
-        figures = materialize(period_figures(dealer_days, interests, visits, bookings, period))
+        figures = materialize(
+            scorecards.period_figures(dealer_days, interests, visits, bookings, period)
+        )
         by_grain = report.write(
             {
                 "monthly": figures.where(F.col("grain") == "month"),
@@ -114,5 +127,86 @@ def dashboard_export(
             section: figures.where(F.col("section") == section)
             for section in sell_through.DASHBOARD_SECTIONS
         }
-        stored = export.write({**sections, "booking_sla_stats": booking_sla_stats(bookings)})
+        service_times = booking_kpis.booking_sla_stats(bookings)
+        stored = export.write({**sections, "booking_sla_stats": service_times})
     return stack(*(stored[section] for section in sections))
+
+
+def booking_report(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the booking, fee and revenue tables together, classifying the bookings only once.
+
+    Each table equals the result of the job of its name. Returns the number of rows of each.
+    """
+    src, norm = Warehouse.of(spark, source), MileageNorm(as_of.year)
+    src.pin("guide_prices", "leads", "agencies")
+    classified = unique_bookings(src)
+
+    with Bundle(spark, output_path(src, output_dir, "booking_report")) as report:
+        stored = report.write({"unique_bookings": classified})
+        bookings = stored["unique_bookings"]
+        stored |= report.write(
+            {
+                "sell_through_by_event": sell_through.by_event(bookings),
+                "sell_through_by_cohort": sell_through.by_cohort(bookings, as_of),
+                "sell_through_breakdown": sell_through.breakdown(bookings),
+                "booking_to_delivery_matrix": sell_through.booking_to_delivery_matrix(bookings),
+                "category_report": booking_kpis.category_report(bookings),
+                "dealer_ranking": booking_kpis.dealer_ranking(bookings),
+                "booking_sla_stats": booking_kpis.booking_sla_stats(bookings),
+                "month_to_date_comparison": scorecards.month_to_date_comparison(bookings, as_of),
+                "board_figures": scorecards.board_figures(bookings, src, as_of),
+                "dealer_fees": fees.dealer_fees(bookings, funnel_leads(src), src, norm),
+                "cancellation_fee_chains": fees.cancellation_fee_chains(bookings),
+                "revenue_recognition": revenue.revenue_recognition(bookings, src),
+                "net_unit_movement": revenue.net_unit_movement(bookings, src),
+            }
+        )
+    return _row_counts(stored)
+
+
+def financing_report(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the tables of the financing funnel together, selecting its leads only once.
+
+    Beside ``funnel_leads``, on which they rest, each table equals the result of the job of its
+    name. Returns the number of rows of each.
+    """
+    src = Warehouse.of(spark, source)
+    selected = funnel_leads(src)
+
+    with Bundle(spark, output_path(src, output_dir, "financing_report")) as report:
+        leads = report.write({"funnel_leads": selected})["funnel_leads"]
+        stored = report.write(
+            {
+                "lead_funnel": lead_funnel(leads),
+                "lead_stages_by_event": funnel_kpis.stages_by_event(leads),
+                "lead_stages_by_cohort": funnel_kpis.stages_by_cohort(leads),
+                "formalization_backlog": funnel_kpis.formalization_backlog(leads),
+                "tier_conversion": funnel_kpis.tier_conversion(leads),
+                "manager_leaderboards": funnel_kpis.manager_leaderboards(leads),
+                "open_approvals": approvals.open_approvals(leads, as_of),
+                "contract_ratio": approvals.contract_ratio(leads, as_of),
+                "monthly_contract_ratio": approvals.monthly_contract_ratio(leads, as_of),
+                "restarted_leads": approvals.restarted_leads(leads),
+            }
+        )
+    return _row_counts(stored)
+
+
+def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    counts = (
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+    return stack(*counts)

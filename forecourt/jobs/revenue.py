@@ -9,6 +9,7 @@ from forecourt.plans.financing.leads import funnel_leads
 from forecourt.plans.marketplace import fees, revenue
 from forecourt.plans.marketplace.bookings import unique_bookings
 from forecourt.plans.marketplace.guide import EXPECTED_KM_PER_YEAR, MileageNorm
+from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Source, Warehouse
 
 
@@ -29,6 +30,19 @@ def cancellation_fee_chains(spark: SparkSession, source: Source) -> DataFrame:
     return fees.cancellation_fee_chains(unique_bookings(Warehouse.of(spark, source)))
 
 
+def monthly_income(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    km_per_year: int = EXPECTED_KM_PER_YEAR,
+) -> DataFrame:
+    """The marketplace's income from service and cancellation fees, by month and dealer."""
+    src, norm = Warehouse.of(spark, source), MileageNorm(as_of.year, km_per_year)
+    bookings = materialize(unique_bookings(src))
+    return fees.monthly_income(bookings, fees.dealer_fees(bookings, funnel_leads(src), src, norm))
+
+
 def sales_types(spark: SparkSession, source: Source) -> DataFrame:
     """Label each sale for the accounts by the car's supply deal or by its time in stock."""
     return revenue.sales_types(Warehouse.of(spark, source))

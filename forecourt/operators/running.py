@@ -1,8 +1,8 @@
-"""Running aggregates within a key, without sending all rows of a key to one task.
+"""Running aggregates within a key, without sending all rows of a large key to one task.
 
-A plain window sorts each key in a single task. Here the rows are range-partitioned by key and
-order, which cuts a hot key into consecutive slices of even size. Every slice is scanned on its
-own, and then takes over the totals of the key's earlier slices.
+A plain window sorts each key in a single task, which suits most keys. The rows of the large ones
+are range-partitioned by key and order instead, which cuts them into consecutive slices of even
+size. Every slice is scanned on its own, and then takes over the totals of the key's earlier slices.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,8 +12,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.lookup import drop_members, keep_members
 from forecourt.sources.scratch import materialize
 
+# A key with more rows than this is cut into slices.
+LARGE_KEY_ROWS = 10_000
+
 _SLICE = "_slice"
 _GROUP = "_group"
 _CARRIED = "_carried"
@@ -64,29 +68,51 @@ def last_so_far(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    large_key_rows: int = LARGE_KEY_ROWS,
+    **aggregates: Running,
 ) -> DataFrame:
     """Add running aggregates within ``keys``, along ``order`` (ascending, nulls first).
 
     ``order`` has to tell a key's rows apart. Null keys form a group of their own.
     """
+    stored = materialize(rows)
+    group = F.struct(*keys).alias(_GROUP)
+    large = stored.groupBy(*keys).count().where(F.col("count") > large_key_rows).select(group)
+    large = materialize(large)
+    if large.isEmpty():
+        return _scan_whole(stored, keys, order, aggregates)
+
+    grouped, columns = stored.select("*", group), [*rows.columns, *aggregates]
+    whole = _scan_whole(drop_members(grouped, large, _GROUP), keys, order, aggregates)
+    in_slices = _scan_in_slices(keep_members(grouped, large, _GROUP), keys, order, aggregates)
+    return whole.select(columns).union(in_slices.select(columns))
+
+
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Running]
+) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {name: each.scan(each.value).over(so_far) for name, each in aggregates.items()}
+    )
+
+
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Running]
+) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    ).withColumn(_GROUP, F.struct(*keys))
-    so_far = (
-        Window.partitionBy(_SLICE, *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # Only a slice's first key can have begun earlier, so this holds at most one row per slice.
     carried = F.broadcast(_carried_totals(sliced, order, aggregates))
-    return sliced.join(carried, [_SLICE, _GROUP], "left").select(
-        *rows.columns,
-        *(
-            each.extend(F.col(_CARRIED)[name], each.scan(each.value).over(so_far)).alias(name)
-            for name, each in aggregates.items()
-        ),
+    scanned = _scan_whole(sliced, [_SLICE, *keys], order, aggregates)
+    return scanned.join(carried, [_SLICE, _GROUP], "left").withColumns(
+        {name: each.extend(F.col(_CARRIED)[name], F.col(name)) for name, each in aggregates.items()}
     )
 
 

@@ -1,7 +1,10 @@
-"""An analyst's own SQL over the source tables."""
+"""An analyst's own SQL over the source tables and the extracts made from them."""
+
+import re
 
 from pyspark.sql import DataFrame
 
+from forecourt.plans.extracts import EXTRACTS
 from forecourt.sources import schemas
 from forecourt.sources.warehouse import Warehouse
 
@@ -29,12 +32,14 @@ GROUP BY ALL
 
 
 def run_query(src: Warehouse, sql: str) -> DataFrame:
-    """The result of one SQL query in which the source tables go by their logical names.
+    """The result of one SQL query in which the source tables and ``EXTRACTS`` go by their names.
 
-    The names are bound for this query alone, so the session's own views stay as they are. The text
-    runs as a subquery, which also rules out statements that change data.
+    The names that occur in the text are bound for this query alone, so the session's own views stay
+    as they are. The text runs as a subquery, which also rules out statements that change data.
     """
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in schemas.TABLES)
+    words = set(re.findall(r"\w+", sql.lower()))
+    tables = {name: src[name] for name in schemas.TABLES if name in words}
+    tables |= {name: build(src) for name, build in EXTRACTS.items() if name in words}
     query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    tables = {name: src[name] for name in schemas.TABLES}
-    return src.spark.sql(f"WITH {bindings} SELECT * FROM (\n{query}\n)", **tables)
+    steps = [*(f"{name} AS (TABLE {{{name}}})" for name in tables), f"_answer AS (\n{query}\n)"]
+    return src.spark.sql(f"WITH {', '.join(steps)} TABLE _answer", **tables)

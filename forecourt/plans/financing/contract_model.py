@@ -2,12 +2,14 @@
 
 from datetime import date, timedelta
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.lookup import lookup
 from forecourt.operators.reshape import stack
 from forecourt.period import DEFAULT_AS_OF
 from forecourt.plans.financing.approvals import APPROVAL_VALID_DAYS
@@ -16,15 +18,15 @@ from forecourt.sources.scratch import materialize
 
 DEFAULT_TRAINING_CUTOFF = date(2026, 2, 1)
 
-# What is known at the time of approval. The lead's status and its contract would give the answer
-# away. The tier lets rare grades borrow from their neighbours.
-PREDICTORS = ("tier", "profile", "project", "agency_id")
+# What is known of a lead at the time of approval; its status and its contract would give the
+# answer away. The tier lets rare grades borrow from their neighbours.
+PREDICTORS = ("tier", "profile", "project")
 
-# Values are hashed into a fixed number of columns, so the model stays small whatever the data.
-FEATURE_COLUMNS = 2**16
+# Their values are hashed into a fixed number of columns, so the model stays small on any data.
+FEATURE_COLUMNS = 2**12
 
-# The expected size of one value's effect on the log odds. It keeps agencies with few approvals
-# close to the average.
+# The expected size of one value's or one agency's effect on the log odds. It keeps those with few
+# approvals close to the average.
 EFFECT_SCALE = 0.4
 
 
@@ -34,7 +36,8 @@ def approval_contract_score(
     """Score every dated approval among ``funnel_leads`` with its chance of a contract.
 
     A logistic regression learns from approvals before ``training_cutoff`` (fold 'train'). Later
-    ones show how good it is (fold 'test') or are still valid on ``as_of`` (fold 'open').
+    ones show how good it is (fold 'test') or are still valid on ``as_of`` (fold 'open'). Agencies
+    grow in number with the data, so their effects are kept in a table and not in the model.
     """
     decided_on = F.to_date("decided_at")
     fold = (
@@ -42,27 +45,49 @@ def approval_contract_score(
         .when(decided_on < as_of - timedelta(days=APPROVAL_VALID_DAYS), "test")
         .otherwise("open")
     )
-    approvals = leads.where(F.col("approved") & decided_on.isNotNull()).withColumns(
-        {"fold": fold, "has_contract": F.isnotnull("signed_on"), "tier": credit_tier()}
+    approvals = materialize(
+        leads.where(F.col("approved") & decided_on.isNotNull()).select(
+            "lead_id", "agency_id", "profile", "project",
+            credit_tier().alias("tier"),
+            fold.alias("fold"),
+            F.isnotnull("signed_on").alias("has_contract"),
+        )
     )
-    cases = materialize(_weighted_cases(approvals.where(F.col("fold") == "train")))
-    size = cases.agg(F.sum("weight")).first()[0]
-
-    hasher = FeatureHasher(inputCols=PREDICTORS, outputCol="features", numFeatures=FEATURE_COLUMNS)
-    model = LogisticRegression(
-        weightCol="weight", regParam=1 / (EFFECT_SCALE**2 * size), standardization=False, tol=1e-4
-    ).fit(hasher.transform(cases))
-    return model.transform(hasher.transform(approvals)).select(
-        "lead_id", "fold", "has_contract", vector_to_array("probability")[1].alias("score")
+    in_training = F.col("fold") == "train"
+    model = _fit(approvals.where(in_training))
+    rated = model.transform(approvals).withColumn("log_odds", vector_to_array("rawPrediction")[1])
+    score = _chance(F.col("log_odds") + F.zeroifnull("agency_effect"))
+    return lookup(rated, _agency_effects(rated.where(in_training)), "agency_id").select(
+        "lead_id", "fold", "has_contract", score.alias("score")
     )
 
 
-def _weighted_cases(training: DataFrame) -> DataFrame:
-    """Alike approvals as one weighted row, so that the solver's passes read little.
+def _fit(training: DataFrame) -> PipelineModel:
+    """Fit on alike approvals as one weighted row each, so that the solver's passes read little.
 
     One blank case of each outcome is added, as in Laplace's rule. It keeps scores off 0 and 1
     where all approvals ended alike, and makes them 0.5 where there are none.
     """
-    cases = training.groupBy(*PREDICTORS, F.col("has_contract").cast("bigint").alias("label"))
+    alike = training.groupBy(*PREDICTORS, F.col("has_contract").cast("bigint").alias("label"))
     blanks = training.sparkSession.range(2, numPartitions=1).toDF("label")
-    return stack(cases.agg(F.count("*").alias("weight")), blanks.withColumn("weight", F.lit(1)))
+    cases = materialize(
+        stack(alike.agg(F.count("*").alias("weight")), blanks.withColumn("weight", F.lit(1)))
+    )
+    penalty = 1 / (EFFECT_SCALE**2 * cases.agg(F.sum("weight")).first()[0])
+    stages = [
+        FeatureHasher(inputCols=PREDICTORS, outputCol="features", numFeatures=FEATURE_COLUMNS),
+        LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4),
+    ]
+    return Pipeline(stages=stages).fit(cases)
+
+
+def _agency_effects(rated: DataFrame) -> DataFrame:
+    """How far each agency's log odds lie above the model's: one penalized Newton step from zero."""
+    chance = _chance(F.col("log_odds"))
+    surplus = F.sum(F.col("has_contract").cast("double") - chance)
+    evidence = F.sum(chance * (1 - chance)) + 1 / EFFECT_SCALE**2
+    return rated.groupBy("agency_id").agg((surplus / evidence).alias("agency_effect"))
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

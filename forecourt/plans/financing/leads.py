@@ -58,6 +58,7 @@ def funnel_leads(src: Warehouse) -> DataFrame:
             | (F.col("always_included") & (project != BROKER))
         )
         .withColumn("priority", F.coalesce("priority", F.lit("none")))
+        .drop("contract", "first_name", "last_name", "correct_id", "always_included")
     )
 
 

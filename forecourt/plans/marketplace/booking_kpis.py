@@ -83,8 +83,8 @@ def booking_counts(categorized: DataFrame, src: Warehouse) -> DataFrame:
     )
 
 
-def booking_sla_stats(bookings: DataFrame) -> DataFrame:
-    """Exact statistics of the days from booking to each end, per dealer and overall.
+def booking_sla_stats(bookings: DataFrame, by: str = "dealer") -> DataFrame:
+    """Exact statistics of the days from booking to each end, per value of ``by`` and overall.
 
     An end before its booking is a data error and is left out. The exact percentile keeps one
     counter per distinct number of days, so its state is bounded by the calendar.
@@ -93,8 +93,8 @@ def booking_sla_stats(bookings: DataFrame) -> DataFrame:
         {"metric": metric, "days": F.datediff(end, "booked_on")} for metric, end in SLA_ENDS.items()
     )
     return with_total(
-        core(bookings).select("dealer", metrics).where(F.col("days") >= 0),
-        "dealer",
+        core(bookings).select(by, metrics).where(F.col("days") >= 0),
+        by,
         F.count("*").alias("n"),
         F.avg("days").alias("mean_days"),
         *quartile_columns(F.percentile("days", QUARTILES)),

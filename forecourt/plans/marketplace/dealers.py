@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.json_fields import json_text
 from forecourt.operators.barrier import computed_once
+from forecourt.operators.lookup import join_matches, keep_members
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.plans.marketplace import rules
 from forecourt.sources.warehouse import Warehouse
@@ -23,6 +24,11 @@ def dealer_listings(src: Warehouse) -> DataFrame:
     return third_party_listings(src).where(~_is_test_dealer())
 
 
+def of_dealer_stock(rows: DataFrame, src: Warehouse) -> DataFrame:
+    """The rows whose ``stock_id`` a real dealer has listed."""
+    return keep_members(rows, dealer_listings(src), "stock_id")
+
+
 def is_current() -> Column:
     """Whether a third-party listing is a real dealer's and on sale now."""
     return F.col("published") & rules.has_on_sale_status() & ~_is_test_dealer()
@@ -49,13 +55,26 @@ def stock_dealers(src: Warehouse) -> DataFrame:
         F.count("*").alias("listing_count"),
         F.count_distinct("dealer_name").alias("dealer_count"),
     ]
-    chosen = greatest_per_key(
-        described, ["stock_id"], by=[F.isnotnull("dealer_name"), *RECENCY], also=counts
-    )
-    return chosen.select(
+    return greatest_per_key(described, ["stock_id"], by=[_claim()], also=counts).select(
         "stock_id", "listing_id", "dealer_name", "zone_name", "vin", "listing_count", "dealer_count"
     )
 
 
+def with_dealer_name(rows: DataFrame, src: Warehouse) -> DataFrame:
+    """The rows of dealer stock, with the ``dealer_name`` that ``stock_dealers`` gives it."""
+    dealer_name = F.max_by("dealer_name", _claim()).alias("dealer_name")
+    return join_matches(rows, dealer_listings(src).groupBy("stock_id").agg(dealer_name), "stock_id")
+
+
+def with_channel(rows: DataFrame, src: Warehouse) -> DataFrame:
+    """The rows of dealer stock, with the ``channel`` of its dealer."""
+    return with_dealer_name(rows, src).withColumn("channel", rules.channel("dealer_name"))
+
+
+def _claim() -> Column:
+    """A sort key that is greatest for the listing whose dealer a stock is credited to."""
+    return F.struct(F.isnotnull("dealer_name"), *RECENCY)
+
+
 def _is_test_dealer() -> Column:
     return F.lower("dealer_name").eqNullSafe(rules.TEST_DEALER)

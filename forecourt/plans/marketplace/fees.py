@@ -5,12 +5,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import month_of
 from forecourt.functions.json_fields import json_amount
 from forecourt.functions.logic import decode
-from forecourt.functions.numbers import MONEY
+from forecourt.functions.numbers import MONEY, total
 from forecourt.operators.lookup import flag_members, lookup
+from forecourt.operators.reshape import stack
 from forecourt.operators.running import count_so_far, with_running
 from forecourt.operators.top_row import greatest_per_key
+from forecourt.operators.totals import with_total
 from forecourt.plans.marketplace.classification import core
 from forecourt.plans.marketplace.guide import MileageNorm, mileage_adjusted, with_guide_prices
 from forecourt.sources.warehouse import Warehouse
@@ -58,12 +61,13 @@ def dealer_fees(
     )
 
 
-def cancellation_fee_chains(bookings: DataFrame) -> DataFrame:
+def cancellation_fee_chains(bookings: DataFrame, *keep: str) -> DataFrame:
     """For each lapsed core booking, where the client's later bookings lead and who keeps the fee.
 
     The fee is carried over from booking to booking, so it is marketplace income only if the chain
     ends in a core delivery or in a final cancellation. A client's bookings fall into chains by the
-    number of earlier bookings that did not lapse, so chains of any length need no iteration.
+    number of earlier bookings that did not lapse, so chains of any length need no iteration. The
+    booking's columns ``keep`` are carried along.
     """
     delivered = F.isnotnull("delivered_on")
     state = (
@@ -73,7 +77,7 @@ def cancellation_fee_chains(bookings: DataFrame) -> DataFrame:
         .otherwise("open")
     )
     of_clients = bookings.where(F.col("email") != "").select(
-        "email", "booked_on", "reservation_id", "bucket", state.alias("state")
+        "email", "booked_on", "reservation_id", "bucket", state.alias("state"), *keep
     )
     ends_chain = F.col("state") != "cancelled"
     numbered = with_running(
@@ -100,6 +104,29 @@ def cancellation_fee_chains(bookings: DataFrame) -> DataFrame:
         (F.col("last_place") - F.col("place")).cast("int").alias("links"),
         "ending",
         F.when(keeps_fee, CANCELLATION_FEE).otherwise(0).cast(MONEY).alias("income"),
+        *keep,
+    )
+
+
+def monthly_income(bookings: DataFrame, service_fees: DataFrame) -> DataFrame:
+    """What each dealer's bookings earned per month, with a total row for the month.
+
+    ``service_fees`` are the ``dealer_fees`` of the bookings and count in the month of delivery. A
+    cancellation fee that is kept counts in the month of the cancellation. ``unpriced`` counts the
+    deliveries whose fee lacks an input and is therefore missing from the sums.
+    """
+    kept = cancellation_fee_chains(bookings, "dealer", "cancelled_on").where(F.col("income") > 0)
+    earned_on = F.coalesce("delivered_on", "cancelled_on")
+    return with_total(
+        stack(service_fees, kept).withColumn("month_start", month_of(earned_on)),
+        "dealer",
+        F.count("basis").alias("delivered"),
+        F.count_if(F.col("basis").isin("flat", "tiered")).alias("billable"),
+        (F.count("basis") - F.count("fee")).alias("unpriced"),
+        total("fee").alias("service_fees"),
+        total("income").alias("cancellation_fees"),
+        (total("fee") + total("income")).alias("income"),
+        within=["month_start"],
     )
 
 

@@ -6,21 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_bit, month_of
-from forecourt.functions.logic import holds, or_unknown
-from forecourt.functions.numbers import ratio
-from forecourt.operators.lookup import flag_members, join_matches, keep_members, lookup
+from forecourt.functions.logic import ColumnOrName, holds, or_unknown
+from forecourt.functions.numbers import ratio, total
+from forecourt.operators.lookup import flag_members, lookup
 from forecourt.operators.reshape import dated_events
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace import rules
-from forecourt.plans.marketplace.dealers import dealer_listings, is_current, stock_dealers
+from forecourt.plans.marketplace.dealers import (
+    dealer_listings,
+    is_current,
+    of_dealer_stock,
+    with_channel,
+)
 from forecourt.sources.warehouse import Warehouse
 
 AGING_ALERT_DAYS = 120
 
-_DAY_COLUMNS = (
-    "inventory_date", "stock_id", "status", "hub", "region_name", "sku", "km", "market_price",
-    "published_price", "view_count",
+_CAR_COLUMNS = (
+    "status", "hub", "region_name", "sku", "km", "market_price", "published_price", "view_count",
 )
 
 
@@ -44,42 +48,67 @@ def is_on_sale() -> Column:
     return is_published() & rules.has_on_sale_status()
 
 
-def once_per_day(days: DataFrame) -> DataFrame:
-    """Snapshot rows without their copies. After this the calendar bounds a stock's rows."""
-    return days.dropDuplicates(["stock_id", "inventory_date"])
+def days_on_sale(src: Warehouse) -> DataFrame:
+    """The ``home_days`` on which the car was on sale, copies included."""
+    return home_days(src).where(is_on_sale())
+
+
+def once_per_day(days: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """One row per ``inventory_date`` and ``stock_id`` of the snapshot rows, with ``columns``.
+
+    Copies agree in every column, so ``distinct`` removes them. It hashes, where ``dropDuplicates``
+    would sort the whole table on both sides of the shuffle.
+    """
+    return days.select("inventory_date", "stock_id", *columns).distinct()
+
+
+def spells(days: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """One row per stock, month and values of ``columns``, with the days on which they held.
+
+    A car seldom changes from one day to the next, so this is far smaller than the snapshot, and
+    monthly figures weigh its rows by ``day_count``. ``days`` has a bit for each day of the month;
+    copies set no new one.
+    """
+    days_seen = F.bit_or(day_bit("inventory_date"))
+    return days.groupBy("stock_id", month_of("inventory_date").alias("month_start"), *columns).agg(
+        days_seen.alias("days"), F.bit_count(days_seen).alias("day_count")
+    )
+
+
+def with_business_unit(stocks: DataFrame, src: Warehouse) -> DataFrame:
+    """Add ``business_unit``: 'third_party' for a dealer's stock, else 'retail'."""
+    flagged = flag_members(stocks, dealer_listings(src), "stock_id", flag="of_dealer")
+    unit = F.when(F.col("of_dealer"), rules.THIRD_PARTY).otherwise("retail")
+    return flagged.select(*stocks.columns, unit.alias("business_unit"))
 
 
 def daily_inventory(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
-    """One row per stock and day on sale, tagged as dealer ('third_party') or own ('retail')."""
-    days = home_days(src).where(is_on_sale() & period.covers("inventory_date"))
-    tagged = _with_business_unit(once_per_day(days), src)
-    return tagged.select(*_DAY_COLUMNS, "business_unit")
+    """One row per stock and day on sale, tagged as dealer or own stock."""
+    days = days_on_sale(src).where(period.covers("inventory_date"))
+    return with_business_unit(once_per_day(days, *_CAR_COLUMNS), src)
 
 
 def dealer_inventory(src: Warehouse) -> DataFrame:
-    """The dealer rows of ``daily_inventory``; own stock is dropped before copies are."""
-    days = keep_members(home_days(src).where(is_on_sale()), dealer_listings(src), "stock_id")
-    return once_per_day(days).select(*_DAY_COLUMNS)
+    """One row per dealer stock and day on sale, with its ``view_count``."""
+    return once_per_day(of_dealer_stock(days_on_sale(src), src), "view_count")
 
 
 def daily_dealer_cars(dealer_days: DataFrame) -> DataFrame:
     """The number of dealer cars on sale on each day, with their views."""
     days = dealer_days.groupBy("inventory_date").agg(
-        F.count("*").alias("published_cars"),
-        F.sum(F.coalesce("view_count", F.lit(0))).alias("total_views"),
+        F.count("*").alias("published_cars"), total("view_count").alias("total_views")
     )
     return days.withColumn("views_per_car", ratio("total_views", "published_cars"))
 
 
 def average_daily_inventory(src: Warehouse) -> DataFrame:
     """Cars on sale per day, averaged over the days of a month on which the unit had any."""
-    return _daily_averages(_with_business_unit(_stock_months(src), src), "business_unit")
+    return _daily_averages(with_business_unit(spells(days_on_sale(src)), src), "business_unit")
 
 
 def average_channel_inventory(src: Warehouse) -> DataFrame:
     """The dealer part of ``average_daily_inventory``, split into fleet dealer and agencies."""
-    channels = stock_dealers(src).select("stock_id", rules.channel("dealer_name").alias("channel"))
-    return _daily_averages(join_matches(_stock_months(src), channels, "stock_id"), "channel")
+    return _daily_averages(with_channel(spells(days_on_sale(src)), src), "channel")
 
 
 def with_avg_published(months: DataFrame, src: Warehouse) -> DataFrame:
@@ -96,8 +125,11 @@ def first_publications(src: Warehouse) -> DataFrame:
 
 def last_locations(days: DataFrame) -> DataFrame:
     """The ``hub`` and ``region_name`` of each stock on the latest of its ``days``."""
-    located = days.select("stock_id", "inventory_date", "hub", "region_name")
-    return greatest_per_key(located, ["stock_id"], by=["inventory_date"]).drop("inventory_date")
+    # Choosing a row takes a sort, so the days are first reduced to each stock's few stays.
+    stays = days.groupBy("stock_id", "hub", "region_name").agg(
+        F.max("inventory_date").alias("last_day")
+    )
+    return greatest_per_key(stays, ["stock_id"], by=["last_day"]).drop("last_day")
 
 
 def listing_aging(src: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -161,26 +193,10 @@ def inventory_flow(aging: DataFrame) -> DataFrame:
     )
 
 
-def _stock_months(src: Warehouse) -> DataFrame:
-    """One row per stock and month, with its ``days`` on sale as bits. Copies set no new bit."""
-    return (
-        home_days(src)
-        .where(is_on_sale())
-        .groupBy("stock_id", month_of("inventory_date").alias("month_start"))
-        .agg(F.bit_or(day_bit("inventory_date")).alias("days"))
-    )
-
-
 def _daily_averages(stock_months: DataFrame, by: str) -> DataFrame:
     months = stock_months.groupBy("month_start", by).agg(
-        F.sum(F.bit_count("days")).alias("stock_days"),
+        F.sum("day_count").alias("stock_days"),
         F.bit_count(F.bit_or("days")).cast("bigint").alias("days_seen"),
         F.count("*").alias("cars"),
     )
     return months.withColumn("avg_published", ratio("stock_days", "days_seen"))
-
-
-def _with_business_unit(stocks: DataFrame, src: Warehouse) -> DataFrame:
-    flagged = flag_members(stocks, dealer_listings(src), "stock_id", flag="of_dealer")
-    unit = F.when(F.col("of_dealer"), rules.THIRD_PARTY).otherwise("retail")
-    return flagged.withColumn("business_unit", unit)

@@ -40,8 +40,7 @@ def priced_listings(src: Warehouse) -> DataFrame:
 
 def current_listings(src: Warehouse) -> DataFrame:
     """One row per listing on sale, with its prices, model, dates and last known location."""
-    days_on_sale = inventory.home_days(src).where(inventory.is_on_sale())
-    locations = inventory.last_locations(days_on_sale)
+    locations = inventory.last_locations(inventory.days_on_sale(src))
     listings = lookup(with_guide_prices(priced_listings(src), src), locations, "stock_id")
     status, entered_on = F.col("status"), F.to_date("created_at")
     return listings.select(

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import month_of
 from forecourt.functions.numbers import (
     QUARTILES,
     bucket_number,
-    mean_amount,
     percent,
     quartile_columns,
     rounded_percent,
+    weighted_mean,
 )
 from forecourt.operators.reshape import each_of
+from forecourt.plans.marketplace.dealers import of_dealer_stock
 from forecourt.plans.marketplace.guide import MileageNorm, mileage_adjusted, with_guide_prices
-from forecourt.plans.marketplace.inventory import dealer_inventory
+from forecourt.plans.marketplace.inventory import days_on_sale, spells, with_business_unit
 from forecourt.plans.marketplace.listings import priced_listings
 from forecourt.sources.warehouse import Warehouse
 
@@ -70,22 +70,33 @@ def price_buckets(listings: DataFrame) -> DataFrame:
 
 def monthly_pricing(src: Warehouse, norm: MileageNorm) -> DataFrame:
     """Monthly mean prices and indexes of dealer cars; every day on sale weighs the same."""
-    days = with_guide_prices(dealer_inventory(src), src).withColumn("km_factor", norm.km_factor())
-    return days.groupBy(month_of("inventory_date").alias("month_start")).agg(
-        F.count_distinct("stock_id").alias("cars"),
-        mean_amount("published_price").alias("avg_price"),
-        mean_amount("market_price").alias("avg_market_price"),
-        F.avg(percent("published_price", "market_price")).alias("market_index"),
-        F.avg(percent("published_price", mileage_adjusted("guide_price"))).alias("guide_km_index"),
+    prices = spells(days_on_sale(src), "sku", "km", "published_price", "market_price")
+    means = {
+        "avg_price": "published_price",
+        "avg_market_price": "market_price",
+        "market_index": percent("published_price", "market_price"),
+        "guide_km_index": percent("published_price", mileage_adjusted("guide_price")),
+    }
+    return (
+        with_guide_prices(of_dealer_stock(prices, src), src)
+        .withColumn("km_factor", norm.km_factor())
+        .groupBy("month_start")
+        .agg(
+            F.count_distinct("stock_id").alias("cars"),
+            *(weighted_mean(value, "day_count").alias(name) for name, value in means.items()),
+        )
     )
 
 
-def approx_price_index_quartiles(days: DataFrame) -> DataFrame:
-    """Estimated quartiles of the market index over ``daily_inventory``, per month and unit."""
-    index = percent("published_price", "market_price")
-    quartiles = F.percentile_approx(index, QUARTILES, QUANTILE_ACCURACY)
+def approx_price_index_quartiles(src: Warehouse) -> DataFrame:
+    """Estimated quartiles of the market index over all days on sale, per month and unit."""
+    priced = days_on_sale(src).where(F.isnotnull("published_price") & (F.col("market_price") > 0))
+    # The sketch takes no weights, so it is fed a spell's index once for each of its days.
+    daily_indexes = F.array_repeat(percent("published_price", "market_price"), "day_count")
+    quartiles = F.percentile_approx("index", QUARTILES, QUANTILE_ACCURACY)
     return (
-        days.where(F.isnotnull("published_price") & (F.col("market_price") > 0))
-        .groupBy(month_of("inventory_date").alias("month_start"), "business_unit")
+        with_business_unit(spells(priced, "published_price", "market_price"), src)
+        .withColumn("index", F.explode(daily_indexes))
+        .groupBy("month_start", "business_unit")
         .agg(F.count("*").alias("n"), *quartile_columns(quartiles))
     )

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import days_in_month, each_grain, month_of
@@ -13,12 +13,19 @@ from forecourt.operators.totals import ALL
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace.bookings import LAUNCH_DATE, unique_bookings
 from forecourt.plans.marketplace.classification import core
+from forecourt.plans.marketplace.dealers import with_channel
 from forecourt.plans.marketplace.demand import hub_appointments, opportunity_interests
-from forecourt.plans.marketplace.inventory import daily_dealer_cars, dealer_inventory
+from forecourt.plans.marketplace.inventory import (
+    daily_dealer_cars,
+    days_on_sale,
+    dealer_inventory,
+    once_per_day,
+)
 from forecourt.plans.marketplace.rules import CHANNELS
 from forecourt.plans.marketplace.sell_through import (
     BOOKINGS_AND_OUTCOMES,
     OUTCOMES,
+    gross_rate,
     net_delivered,
     net_rate,
 )
@@ -99,16 +106,10 @@ def board_figures(bookings: DataFrame, src: Warehouse, as_of: date = DEFAULT_AS_
     with the months it stays open. The windows run over one row per channel and month.
     """
     market_prices = src["listings"].select("listing_id", "market_price")
-    first_outcome_on = F.least("delivered_on", "ended_on")
-    described = lookup(core(bookings), market_prices, "listing_id").withColumns(
-        {
-            "index": percent("price", "market_price"),
-            "closed_on": F.when(
-                first_outcome_on.isNotNull(), F.greatest("first_booked_on", first_outcome_on)
-            ),
-        }
+    described = lookup(core(bookings), market_prices, "listing_id").withColumn(
+        "index", percent("price", "market_price")
     )
-    dates = {**BOOKINGS_AND_OUTCOMES, "closed": "closed_on"}
+    dates = {**BOOKINGS_AND_OUTCOMES, "closed": _closed_on()}
     events = dated_events(described, dates, keep=["channel", "payment", "index"])
 
     reported = Period(LAUNCH_DATE, as_of)
@@ -146,6 +147,37 @@ def board_figures(bookings: DataFrame, src: Warehouse, as_of: date = DEFAULT_AS_
     )
 
 
+def performance_summary(bookings: DataFrame, src: Warehouse) -> DataFrame:
+    """The offer, its prices and the core bookings by week and month, per channel and over both.
+
+    Offer and bookings are reduced to one row per day and channel first. All that follows, the
+    running balance of open bookings included, works on those few rows.
+    """
+    dates = {**BOOKINGS_AND_OUTCOMES, "closed": _closed_on()}
+    events = dated_events(core(bookings), dates, keep=["channel"])
+    days = stack(_daily_offer(src), events.groupBy("day", "channel").agg(*event_counts(dates)))
+    days_with_cars = F.count_distinct(F.when(F.isnotnull("cars"), F.col("day")))
+    periods = (
+        days.withColumn("channel", _own_channel_and_all())
+        .select("*", each_grain("day"))
+        .groupBy("grain", "period_start", "channel")
+        .agg(
+            ratio(F.sum("cars"), days_with_cars).alias("avg_published"),
+            ratio(F.sum("price_sum"), F.sum("priced")).alias("avg_price"),
+            ratio(F.sum("index_sum"), F.sum("indexed")).alias("market_index"),
+            *(total(event).alias(event) for event in dates),
+        )
+    )
+    in_order = Window.partitionBy("grain", "channel").orderBy("period_start")
+    return periods.select(
+        "*",
+        net_delivered(),
+        F.sum(F.col("bookings") - F.col("closed")).over(in_order).alias("open_at_close"),
+        gross_rate(),
+        net_rate(),
+    ).drop("closed")
+
+
 def month_to_date_comparison(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The month up to ``as_of`` against all of last month and against the same days of it."""
     last_month_end = as_of.replace(day=1) - timedelta(days=1)
@@ -164,7 +196,7 @@ def month_to_date_comparison(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -
     )
     counts = (
         stack(dated_events(core(bookings), dates, keep=["channel"]), every_line)
-        .withColumn("channel", F.explode(F.array("channel", F.lit(ALL))))
+        .withColumn("channel", _own_channel_and_all())
         .groupBy("channel", F.col("event").alias("metric"))
         .agg(*(F.count_if(days.covers("day")).alias(name) for name, days in ranges.items()))
     )
@@ -173,3 +205,30 @@ def month_to_date_comparison(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -
         percent_change("last_month", "this_month").alias("vs_last_month"),
         percent_change("last_month_to_date", "this_month").alias("vs_last_month_to_date"),
     )
+
+
+def _closed_on() -> Column:
+    """The day on which a booking stopped being open: its first outcome, but not before it began."""
+    first_outcome_on = F.least("delivered_on", "ended_on")
+    return F.when(first_outcome_on.isNotNull(), F.greatest("first_booked_on", first_outcome_on))
+
+
+def _own_channel_and_all() -> Column:
+    return F.explode(F.array("channel", F.lit(ALL)))
+
+
+def _daily_offer(src: Warehouse) -> DataFrame:
+    """Per day and channel, the dealer cars on sale and the sums behind their mean prices."""
+    days = with_channel(days_on_sale(src), src)
+    index = percent("published_price", "market_price").alias("index")
+    return (
+        once_per_day(days, "channel", "published_price", index)
+        .groupBy(F.col("inventory_date").alias("day"), "channel")
+        .agg(
+            F.count("*").alias("cars"),
+            F.count("published_price").alias("priced"),
+            F.sum("published_price").alias("price_sum"),
+            F.count("index").alias("indexed"),
+            F.sum("index").alias("index_sum"),
+        )
+    )

@@ -10,15 +10,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import day_bit, each_grain, month_of, week_of
+from forecourt.functions.dates import each_grain, month_of, week_of
 from forecourt.functions.logic import ColumnOrName, decode, or_unknown
 from forecourt.functions.numbers import percent, ratio, total
 from forecourt.operators.lookup import flag_members, join_matches, keep_members
 from forecourt.operators.reshape import stack
 from forecourt.operators.totals import with_total
 from forecourt.period import DEFAULT_AS_OF, Period
-from forecourt.plans.marketplace.dealers import dealer_listings, stock_dealers
-from forecourt.plans.marketplace.inventory import home_days, is_on_sale, is_published, once_per_day
+from forecourt.plans.marketplace.dealers import dealer_listings, of_dealer_stock, with_dealer_name
+from forecourt.plans.marketplace.inventory import (
+    home_days,
+    is_on_sale,
+    is_published,
+    once_per_day,
+    spells,
+)
 from forecourt.plans.marketplace.origin import recent_rental_stocks
 from forecourt.sources.warehouse import Warehouse
 
@@ -58,12 +64,9 @@ def site_views(page_views: DataFrame) -> DataFrame:
 def daily_stock_traffic(src: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The daily views of every dealer stock over six months, unpublished days included."""
     since = F.add_months(F.lit(as_of), -TRAFFIC_HISTORY_MONTHS)
-    return (
-        _dealer_days(src)
-        .where(F.col("inventory_date") >= since)
-        .select("stock_id", "inventory_date", "view_count", "flag_published")
-        .fillna(0)
-    )
+    days = of_dealer_stock(home_days(src).where(F.col("inventory_date") >= since), src)
+    counters = ["view_count", "flag_published"]
+    return once_per_day(days, *counters).select("stock_id", "inventory_date", *counters).fillna(0)
 
 
 def stock_traffic_totals(src: Warehouse, period: Period) -> DataFrame:
@@ -71,16 +74,9 @@ def stock_traffic_totals(src: Warehouse, period: Period) -> DataFrame:
     stocks = stack(dealer_listings(src).select("stock_id"), recent_rental_stocks(src))
     days = src["inventory_days"].where(is_published() & period.covers("inventory_date"))
     locations = (
-        days.groupBy("stock_id", "region_name", "hub", month_of("inventory_date").alias("month"))
-        .agg(
-            F.bit_or(day_bit("inventory_date")).alias("days"),
-            F.max("flag_visitable").alias("visitable"),
-        )
+        spells(days, "region_name", "hub", "flag_visitable")
         .groupBy("stock_id", _report_region().alias("region"), "hub")
-        .agg(
-            F.sum(F.bit_count("days")).alias("published_days"),
-            F.max("visitable").alias("visitable"),
-        )
+        .agg(F.sum("day_count").alias("published_days"), F.max("flag_visitable").alias("visitable"))
     )
     views = site_views(src["page_views"]).where(period.covers("view_date"))
     viewers = keep_members(_unique_viewers(views, "stock_id"), stocks, "stock_id")
@@ -124,18 +120,20 @@ def dealer_daily_traffic(src: Warehouse, period: Period) -> DataFrame:
 
 def traffic_kpis(src: Warehouse) -> DataFrame:
     """Monthly views of dealer cars, per day on the site and per car, with exact unique viewers."""
+    states = is_published().alias("published"), is_on_sale().alias("on_sale")
+    on_sale = F.col("on_sale")
     months = (
-        _dealer_days(src)
-        .groupBy(month_of("inventory_date").alias("month_start"))
+        spells(of_dealer_stock(home_days(src), src), "view_count", *states)
+        .groupBy("month_start")
         .agg(
-            total("view_count").alias("total_views"),
+            total(_spell_views()).alias("total_views"),
             F.count_distinct(F.when(F.col("view_count") > 0, F.col("stock_id"))).alias("viewed"),
-            F.count_if(is_published()).alias("published_days"),
-            F.count_if(is_on_sale()).alias("stock_days_on_sale"),
-            F.bit_or(F.when(is_on_sale(), day_bit("inventory_date"))).alias("days_on_sale"),
+            _days_where(F.col("published")).alias("published_days"),
+            _days_where(on_sale).alias("stock_days_on_sale"),
+            F.bit_or(F.when(on_sale, F.col("days"))).alias("days_on_sale"),
         )
     )
-    views = keep_members(site_views(src["page_views"]), dealer_listings(src), "stock_id")
+    views = of_dealer_stock(site_views(src["page_views"]), src)
     viewers = _unique_viewers(views, month_of("view_date").alias("month_start"))
     avg_published = ratio("stock_days_on_sale", F.bit_count("days_on_sale"))
     return months.join(viewers, "month_start", "left").select(
@@ -151,15 +149,17 @@ def traffic_kpis(src: Warehouse) -> DataFrame:
 
 def traffic_share(src: Warehouse) -> DataFrame:
     """Monthly views of dealer cars against those of the whole site without its special cars."""
-    days = flag_members(
-        once_per_day(home_days(src)), dealer_listings(src), "stock_id", flag="of_dealer"
-    )
-    of_dealer, of_site, views = F.col("of_dealer"), F.col("flag_special") == 0, F.col("view_count")
-    months = days.groupBy(month_of("inventory_date").alias("month_start")).agg(
-        total(F.when(of_dealer, views)).alias("dealer_views"),
-        total(F.when(of_site, views)).alias("site_views"),
-        F.count_if(of_dealer & is_published()).alias("dealer_days"),
-        F.count_if(of_site & is_published()).alias("site_days"),
+    stocks = spells(home_days(src), "view_count", "flag_published", "flag_special")
+    of_dealer, of_site = F.col("of_dealer"), F.col("flag_special") == 0
+    months = (
+        flag_members(stocks, dealer_listings(src), "stock_id", flag="of_dealer")
+        .groupBy("month_start")
+        .agg(
+            total(F.when(of_dealer, _spell_views())).alias("dealer_views"),
+            total(F.when(of_site, _spell_views())).alias("site_views"),
+            _days_where(of_dealer & is_published()).alias("dealer_days"),
+            _days_where(of_site & is_published()).alias("site_days"),
+        )
     )
     return months.select(
         "month_start",
@@ -177,12 +177,11 @@ def approx_unique_viewers(src: Warehouse) -> DataFrame:
     Views are sketched once, per dealer and stretch of days that lies in one week and one month.
     Weeks, months and totals are unions of those sketches, so the page views are read only once.
     """
-    dealers = stock_dealers(src).select("stock_id", or_unknown("dealer_name").alias("dealer"))
     views = site_views(src["page_views"]).where(F.isnotnull("viewer"))
     stretch_start = F.greatest(week_of("view_date"), month_of("view_date"))
     sketches = (
-        join_matches(views, dealers, "stock_id")
-        .groupBy("dealer", stretch_start.alias("stretch_start"))
+        with_dealer_name(views, src)
+        .groupBy(or_unknown("dealer_name").alias("dealer"), stretch_start.alias("stretch_start"))
         .agg(F.hll_sketch_agg("viewer", VIEWER_SKETCH_BITS).alias("sketch"))
         .select("dealer", "sketch", each_grain("stretch_start"))
     )
@@ -190,8 +189,12 @@ def approx_unique_viewers(src: Warehouse) -> DataFrame:
     return with_total(sketches, "dealer", viewers, within=["grain", "period_start"])
 
 
-def _dealer_days(src: Warehouse) -> DataFrame:
-    return once_per_day(keep_members(home_days(src), dealer_listings(src), "stock_id"))
+def _spell_views() -> Column:
+    return F.col("view_count") * F.col("day_count")
+
+
+def _days_where(condition: Column) -> Column:
+    return total(F.when(condition, F.col("day_count")))
 
 
 def _unique_viewers(views: DataFrame, by: ColumnOrName) -> DataFrame:

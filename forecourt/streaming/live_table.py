@@ -49,7 +49,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def summaries(self, facts: DataFrame) -> DataFrame:
-        """For each fact, the row that the table would hold if its key had no other fact."""
+        """New facts as rows of the table. A key may get several, which ``merge`` folds."""
 
     @abstractmethod
     def merge(self) -> list[Column]:

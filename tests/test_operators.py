@@ -49,12 +49,14 @@ def test_top_rows_put_nulls_last_in_both_directions(frame, records):
     }
 
 
-def test_running_aggregates_continue_across_the_slices_of_a_key(frame, records):
+@pytest.mark.parametrize("large_key_rows", [0, 50, 600], ids=["all", "some", "none"])
+def test_running_aggregates_whichever_keys_are_sliced(frame, records, large_key_rows):
     value = F.col("value")
     scanned = running.with_running(
         frame,
         keys=["key"],
         order=["id"],
+        large_key_rows=large_key_rows,
         number=running.count_so_far(),
         twos=running.count_so_far(value == 2),
         first=running.first_so_far(value),

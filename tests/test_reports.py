@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs import audits, reports
 from forecourt.sources.sinks import Bundle
-from tests.support.results import assert_same, by_key, defined_result, fetch
+from tests.support.results import assert_same, by_key, defined_result, fetch, rows_of
 from tests.support.rows import booking_tables
 
 DETAIL_TABLES = [
