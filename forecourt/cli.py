@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
@@ -31,7 +32,9 @@ _OPTION_TYPES = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. A result that is not asked to be stored is shown."""
     args = build_parser().parse_args(argv)
-    result = run_job(build_session(args.master), args)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
+    result = run_job(build_session(args.master, args.settings), args)
     if args.show or not args.output_dir:
         result.orderBy(*result.columns).show(args.show or _ROWS_SHOWN, truncate=False)
 
@@ -59,6 +62,7 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         tables={name: spark.table(table) for name, table in args.tables.items()},
         renames=args.table_renames,
         returns_file=args.returns_file,
+        check_columns=True,
     )
     options = {}
     for name, parameter in _options_of(job).items():
@@ -81,6 +85,7 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
     for option, purpose in {
         "--tables": 'sources to read from the catalog: {"leads": "finance.crm.leads"}',
         "--table-renames": 'their column names: {"leads": {"id": "lead_id"}}',
+        "--settings": 'overriding Spark settings: {"spark.sql.shuffle.partitions": "4000"}',
     }.items():
         add(option, type=json.loads, default={}, metavar="JSON", help=purpose)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.functions.dates import LOCAL_ZONE
 from forecourt.plans import ad_hoc
 from forecourt.plans.extracts import EXTRACTS
-from forecourt.sources.outputs import output_path, publish
+from forecourt.sources.outputs import output_path
+from forecourt.sources.sinks import write_table
 from forecourt.sources.snapshots import SnapshotStore
 from forecourt.sources.warehouse import Source, Warehouse
 
@@ -18,16 +19,18 @@ def ad_hoc_query(
     source: Source,
     *,
     sql: str = ad_hoc.SOURCE_ACTIVITY,
-    name: str = "ad_hoc_query",
+    name: str = "result",
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run a SQL query over the source tables, by their logical names, and store it as ``name``.
 
     The query may also select from extracts such as ``unique_bookings`` or ``lead_funnel``, and so
-    need not repeat their clean-up.
+    need not repeat their clean-up. Results lie together in this job's folder, so that no choice of
+    ``name`` can replace another job's table.
     """
     src = Warehouse.of(spark, source)
-    return publish(ad_hoc.run_query(src, sql), src, output_dir, name)
+    path = output_path(src, output_dir, "ad_hoc_query", name)
+    return write_table(ad_hoc.run_query(src, sql), path)
 
 
 def cached_extract(

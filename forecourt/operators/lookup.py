@@ -6,6 +6,10 @@ the join key fails the first condition and a later grouping by it fails the seco
 "aggregate, then join" sends all rows of a hot key, or all null keys, to one task. Joining on the
 key's hash as well as on the key gives the join a partitioning of its own and meets both.
 
+Skew is judged by compressed bytes, and identical rows compress to almost nothing. Where ``rows``
+can hold copies, aggregate them before the join. That costs nothing for ``keep_members`` with a
+small table, since Spark then moves the filter back below the aggregate.
+
 Nothing is hinted: Spark broadcasts the table if its size is under the session's threshold.
 """
 
@@ -41,11 +45,16 @@ def flag_members(rows: DataFrame, members: DataFrame, *keys: str, flag: str) ->
     return lookup(rows, marked, *keys).withColumn(flag, F.isnotnull(flag))
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+def require_same_types(rows: DataFrame, table: DataFrame, keys: tuple[str, ...]) -> None:
+    """Refuse keys that differ in type, since equal values would then hash differently."""
     for key in keys:
         left, right = rows.schema[key].dataType, table.schema[key].dataType
         if left != right:
             raise TypeError(f"{key} is {left} on one side and {right} on the other")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+    require_same_types(rows, table, keys)
     key_hash = F.hash(*keys).alias(_KEY_HASH)
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)

@@ -12,12 +12,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.lookup import drop_members, keep_members
+from forecourt.operators.screen import flag_candidates
 from forecourt.sources.scratch import materialize
 
 # A key with more rows than this is cut into slices.
 LARGE_KEY_ROWS = 10_000
 
+_LARGE = "_large"
 _SLICE = "_slice"
 _GROUP = "_group"
 _CARRIED = "_carried"
@@ -79,16 +80,15 @@ def with_running(
     ``order`` has to tell a key's rows apart. Null keys form a group of their own.
     """
     stored = materialize(rows)
-    group = F.struct(*keys).alias(_GROUP)
-    large = stored.groupBy(*keys).count().where(F.col("count") > large_key_rows).select(group)
-    large = materialize(large)
-    if large.isEmpty():
+    large_keys = materialize(stored.groupBy(*keys).count().where(F.col("count") > large_key_rows))
+    if large_keys.isEmpty():
         return _scan_whole(stored, keys, order, aggregates)
 
-    grouped, columns = stored.select("*", group), [*rows.columns, *aggregates]
-    whole = _scan_whole(drop_members(grouped, large, _GROUP), keys, order, aggregates)
-    in_slices = _scan_in_slices(keep_members(grouped, large, _GROUP), keys, order, aggregates)
-    return whole.select(columns).union(in_slices.select(columns))
+    # Both ways are exact, so it does no harm that a few small keys are taken for large ones.
+    flagged = flag_candidates(stored, large_keys, *keys, flag=_LARGE)
+    whole = _scan_whole(flagged.where(~F.col(_LARGE)), keys, order, aggregates)
+    in_slices = _scan_in_slices(flagged.where(_LARGE), keys, order, aggregates)
+    return whole.union(in_slices.select(whole.columns)).drop(_LARGE)
 
 
 def _scan_whole(
@@ -107,7 +107,7 @@ def _scan_in_slices(
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
+    ).withColumn(_GROUP, F.struct(*keys))
     # Only a slice's first key can have begun earlier, so this holds at most one row per slice.
     carried = F.broadcast(_carried_totals(sliced, order, aggregates))
     scanned = _scan_whole(sliced, [_SLICE, *keys], order, aggregates)

@@ -38,14 +38,14 @@ def chat_records(finance_log: DataFrame) -> DataFrame:
 
 def assistant_events(src: Warehouse) -> DataFrame:
     """The assistant's events for assisted leads, once each."""
-    records = chat_records(src["finance_log"])
-    return keep_members(records, assisted_leads(src), "lead_id").select(records.columns).distinct()
+    records = chat_records(src["finance_log"]).distinct()
+    return keep_members(records, assisted_leads(src), "lead_id").select(records.columns)
 
 
 def channel_messages(src: Warehouse) -> DataFrame:
     """The tracked messages to users with an assisted lead, once each."""
-    records = _message_records(src)
-    return keep_members(records, assisted_leads(src), "user_id").select(records.columns).distinct()
+    records = _message_records(src).distinct()
+    return keep_members(records, assisted_leads(src), "user_id").select(records.columns)
 
 
 def conversation_funnel(src: Warehouse) -> DataFrame:

@@ -60,15 +60,16 @@ def stock_dealers(src: Warehouse) -> DataFrame:
     )
 
 
-def with_dealer_name(rows: DataFrame, src: Warehouse) -> DataFrame:
-    """The rows of dealer stock, with the ``dealer_name`` that ``stock_dealers`` gives it."""
-    dealer_name = F.max_by("dealer_name", _claim()).alias("dealer_name")
-    return join_matches(rows, dealer_listings(src).groupBy("stock_id").agg(dealer_name), "stock_id")
+def dealer_names(src: Warehouse) -> DataFrame:
+    """Only the ``stock_id`` and ``dealer_name`` of ``stock_dealers``, which take less to find."""
+    listings = dealer_listings(src).where(F.isnotnull("stock_id"))
+    return listings.groupBy("stock_id").agg(F.max_by("dealer_name", _claim()).alias("dealer_name"))
 
 
 def with_channel(rows: DataFrame, src: Warehouse) -> DataFrame:
     """The rows of dealer stock, with the ``channel`` of its dealer."""
-    return with_dealer_name(rows, src).withColumn("channel", rules.channel("dealer_name"))
+    channels = dealer_names(src).select("stock_id", rules.channel("dealer_name").alias("channel"))
+    return join_matches(rows, channels, "stock_id")
 
 
 def _claim() -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.logic import decode, holds
 from forecourt.functions.numbers import total
 from forecourt.functions.text import clean_email, contains_any, id_from_number, starts_with_any
-from forecourt.operators.lookup import flag_members, keep_members, lookup
+from forecourt.operators.lookup import flag_members, lookup
 from forecourt.operators.reshape import explode_numbered
+from forecourt.operators.screen import screened
 from forecourt.plans.marketplace import rules
 from forecourt.plans.marketplace.bookings import effective_bookings, with_manual_returns
 from forecourt.plans.marketplace.origin import recent_rental_stocks
@@ -57,9 +58,9 @@ def booking_history_funnel(src: Warehouse) -> DataFrame:
     region = F.when(contains_any("region_name", ["CDMX"]), "CDMX").otherwise(F.col("region_name"))
     days = src["inventory_days"].where(F.col("inventory_date") >= HISTORY_START)
     days = days.select("stock_id", F.col("inventory_date").alias("booked_on"), "region_name")
-    # Few of the snapshot's rows are days of a booking; only those need their copies removed.
+    # Few of the snapshot's rows are days of a booking; the others need not be shuffled.
     booking_days = _history_entries(src["opportunities"])
-    regions = keep_members(days, booking_days, "stock_id", "booked_on").distinct()
+    regions = screened(days, booking_days, "stock_id", "booked_on").distinct()
     entries = lookup(retail_history(src), regions, "stock_id", "booked_on")
     return lookup(entries, purchases, "stock_id").select(
         "opportunity_id", "entry_no", "booking_id", "stock_id", "email", "booked_on", "payment",

@@ -75,6 +75,15 @@ def spells(days: DataFrame, *columns: ColumnOrName) -> DataFrame:
     )
 
 
+def each_day(stock_spells: DataFrame) -> DataFrame:
+    """The rows of ``spells`` once for each of their days, which is their ``inventory_date``."""
+    return (
+        stock_spells.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit("days", "bit") == 1)
+        .select(*stock_spells.columns, F.date_add("month_start", "bit").alias("inventory_date"))
+    )
+
+
 def with_business_unit(stocks: DataFrame, src: Warehouse) -> DataFrame:
     """Add ``business_unit``: 'third_party' for a dealer's stock, else 'retail'."""
     flagged = flag_members(stocks, dealer_listings(src), "stock_id", flag="of_dealer")
@@ -90,7 +99,7 @@ def daily_inventory(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
 
 def dealer_inventory(src: Warehouse) -> DataFrame:
     """One row per dealer stock and day on sale, with its ``view_count``."""
-    return once_per_day(of_dealer_stock(days_on_sale(src), src), "view_count")
+    return of_dealer_stock(once_per_day(days_on_sale(src), "view_count"), src)
 
 
 def daily_dealer_cars(dealer_days: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.json_fields import json_amount, json_text
 from forecourt.functions.logic import holds, or_unknown
 from forecourt.operators.lookup import lookup
+from forecourt.operators.screen import screened
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.plans.marketplace import inventory, rules
 from forecourt.plans.marketplace.dealers import (
@@ -40,7 +41,8 @@ def priced_listings(src: Warehouse) -> DataFrame:
 
 def current_listings(src: Warehouse) -> DataFrame:
     """One row per listing on sale, with its prices, model, dates and last known location."""
-    locations = inventory.last_locations(inventory.days_on_sale(src))
+    days = screened(inventory.days_on_sale(src), listings_on_sale(src), "stock_id")
+    locations = inventory.last_locations(days)
     listings = lookup(with_guide_prices(priced_listings(src), src), locations, "stock_id")
     status, entered_on = F.col("status"), F.to_date("created_at")
     return listings.select(

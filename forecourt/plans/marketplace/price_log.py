@@ -15,8 +15,8 @@ from forecourt.sources.warehouse import Warehouse
 
 
 def reserved_stocks(src: Warehouse) -> DataFrame:
-    """The ``stock_id`` of every car that was booked and is no longer on sale, with repeats."""
-    booked = marketplace_reservations(src).select("stock_id")
+    """The ``stock_id`` of every car that was booked and is no longer on sale."""
+    booked = marketplace_reservations(src).select("stock_id").distinct()
     return drop_members(booked, listings_on_sale(src), "stock_id")
 
 

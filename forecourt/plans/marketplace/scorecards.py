@@ -19,7 +19,8 @@ from forecourt.plans.marketplace.inventory import (
     daily_dealer_cars,
     days_on_sale,
     dealer_inventory,
-    once_per_day,
+    each_day,
+    spells,
 )
 from forecourt.plans.marketplace.rules import CHANNELS
 from forecourt.plans.marketplace.sell_through import (
@@ -219,10 +220,9 @@ def _own_channel_and_all() -> Column:
 
 def _daily_offer(src: Warehouse) -> DataFrame:
     """Per day and channel, the dealer cars on sale and the sums behind their mean prices."""
-    days = with_channel(days_on_sale(src), src)
-    index = percent("published_price", "market_price").alias("index")
+    prices = with_channel(spells(days_on_sale(src), "published_price", "market_price"), src)
     return (
-        once_per_day(days, "channel", "published_price", index)
+        each_day(prices.withColumn("index", percent("published_price", "market_price")))
         .groupBy(F.col("inventory_date").alias("day"), "channel")
         .agg(
             F.count("*").alias("cars"),

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import each_grain, month_of, week_of
-from forecourt.functions.logic import ColumnOrName, decode, or_unknown
+from forecourt.functions.logic import decode, or_unknown
 from forecourt.functions.numbers import percent, ratio, total
 from forecourt.operators.lookup import flag_members, join_matches, keep_members
 from forecourt.operators.reshape import stack
+from forecourt.operators.screen import screened
 from forecourt.operators.totals import with_total
-from forecourt.period import DEFAULT_AS_OF, Period
-from forecourt.plans.marketplace.dealers import dealer_listings, of_dealer_stock, with_dealer_name
+from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
+from forecourt.plans.marketplace.dealers import dealer_listings, dealer_names, of_dealer_stock
 from forecourt.plans.marketplace.inventory import (
     home_days,
     is_on_sale,
@@ -26,6 +27,8 @@ from forecourt.plans.marketplace.inventory import (
     spells,
 )
 from forecourt.plans.marketplace.origin import recent_rental_stocks
+from forecourt.sources.schemas import PAGE_VIEW_PARTITION
+from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
 
 SITE_PATH = "/mx"
@@ -44,15 +47,24 @@ REGION_NAMES = {
 # A sketch of 2^14 buckets has a standard error of 0.8%, and is exact for small counts.
 VIEWER_SKETCH_BITS = 14
 
+# The list of stocks and their dealers is broadcast up to this size, counting each row's overhead.
+DEALER_LIST_BROADCAST_BYTES = 128 * 2**20
+_ROW_OVERHEAD_BYTES = 64
 
-def site_views(page_views: DataFrame) -> DataFrame:
-    """The dated views of cars on the marketplace's site, copies included.
+
+def site_views(page_views: DataFrame, period: Period = ALL_DATES) -> DataFrame:
+    """The views of cars on the marketplace's site that are dated in ``period``, copies included.
 
     The ``viewer`` is the person if the visitor was recognized, else the device; it may be null.
     """
     on_site = page_views.where(
-        (F.col("path_prefix") == SITE_PATH) & F.isnotnull("stock_id") & F.isnotnull("event_time")
+        (F.col("path_prefix") == SITE_PATH)
+        & F.isnotnull("stock_id")
+        & F.isnotnull("event_time")
+        & period.covers("event_time")
     )
+    if PAGE_VIEW_PARTITION in page_views.columns:
+        on_site = on_site.where(period.covers(PAGE_VIEW_PARTITION))
     return on_site.select(
         "view_id",
         "stock_id",
@@ -64,9 +76,13 @@ def site_views(page_views: DataFrame) -> DataFrame:
 def daily_stock_traffic(src: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The daily views of every dealer stock over six months, unpublished days included."""
     since = F.add_months(F.lit(as_of), -TRAFFIC_HISTORY_MONTHS)
-    days = of_dealer_stock(home_days(src).where(F.col("inventory_date") >= since), src)
-    counters = ["view_count", "flag_published"]
-    return once_per_day(days, *counters).select("stock_id", "inventory_date", *counters).fillna(0)
+    days = home_days(src).where(F.col("inventory_date") >= since)
+    return of_dealer_stock(once_per_day(days, "view_count", "flag_published"), src).select(
+        "stock_id",
+        "inventory_date",
+        F.zeroifnull("view_count").alias("view_count"),
+        F.zeroifnull("flag_published").alias("flag_published"),
+    )
 
 
 def stock_traffic_totals(src: Warehouse, period: Period) -> DataFrame:
@@ -78,7 +94,7 @@ def stock_traffic_totals(src: Warehouse, period: Period) -> DataFrame:
         .groupBy("stock_id", _report_region().alias("region"), "hub")
         .agg(F.sum("day_count").alias("published_days"), F.max("flag_visitable").alias("visitable"))
     )
-    views = site_views(src["page_views"]).where(period.covers("view_date"))
+    views = site_views(src["page_views"], period)
     viewers = keep_members(_unique_viewers(views, "stock_id"), stocks, "stock_id")
     return (
         keep_members(locations, stocks, "stock_id")
@@ -94,7 +110,8 @@ def dealer_daily_traffic(src: Warehouse, period: Period) -> DataFrame:
     """
     listings = dealer_listings(src).where(F.isnotnull("dealer_name"))
     days = src["inventory_days"].where(is_published() & period.covers("inventory_date"))
-    views = site_views(src["page_views"]).where(period.covers("view_date"))
+    views = site_views(src["page_views"], period)
+    days, views = (screened(rows, listings, "stock_id") for rows in (days, views))
     viewers = views.select("stock_id", F.col("view_date").alias("inventory_date"), "viewer")
     stock_days = (
         stack(days, viewers.distinct())
@@ -123,7 +140,7 @@ def traffic_kpis(src: Warehouse) -> DataFrame:
     states = is_published().alias("published"), is_on_sale().alias("on_sale")
     on_sale = F.col("on_sale")
     months = (
-        spells(of_dealer_stock(home_days(src), src), "view_count", *states)
+        of_dealer_stock(spells(home_days(src), "view_count", *states), src)
         .groupBy("month_start")
         .agg(
             total(_spell_views()).alias("total_views"),
@@ -133,8 +150,10 @@ def traffic_kpis(src: Warehouse) -> DataFrame:
             F.bit_or(F.when(on_sale, F.col("days"))).alias("days_on_sale"),
         )
     )
-    views = of_dealer_stock(site_views(src["page_views"]), src)
-    viewers = _unique_viewers(views, month_of("view_date").alias("month_start"))
+    sightings = site_views(src["page_views"]).select(
+        "stock_id", month_of("view_date").alias("month_start"), "viewer"
+    )
+    viewers = _unique_viewers(of_dealer_stock(sightings.distinct(), src), "month_start")
     avg_published = ratio("stock_days_on_sale", F.bit_count("days_on_sale"))
     return months.join(viewers, "month_start", "left").select(
         "month_start",
@@ -171,22 +190,41 @@ def traffic_share(src: Warehouse) -> DataFrame:
     )
 
 
-def approx_unique_viewers(src: Warehouse) -> DataFrame:
+def approx_unique_viewers(
+    src: Warehouse, broadcast_bytes: int = DEALER_LIST_BROADCAST_BYTES
+) -> DataFrame:
     """Estimated unique viewers per dealer and over all dealers, by week and by month.
 
-    Views are sketched once, per dealer and stretch of days that lies in one week and one month.
-    Weeks, months and totals are unions of those sketches, so the page views are read only once.
+    Views are sketched where they are read, per stretch of days that lies in one week and one month.
+    Weeks, months and totals are unions of those sketches, so no view is ever shuffled. If the list
+    of dealer stocks is too large to broadcast, views are sketched per car and joined afterwards.
     """
-    views = site_views(src["page_views"]).where(F.isnotnull("viewer"))
-    stretch_start = F.greatest(week_of("view_date"), month_of("view_date"))
-    sketches = (
-        with_dealer_name(views, src)
-        .groupBy(or_unknown("dealer_name").alias("dealer"), stretch_start.alias("stretch_start"))
-        .agg(F.hll_sketch_agg("viewer", VIEWER_SKETCH_BITS).alias("sketch"))
-        .select("dealer", "sketch", each_grain("stretch_start"))
+    dealers = materialize(
+        dealer_names(src).select("stock_id", or_unknown("dealer_name").alias("dealer"))
+    )
+    views = (
+        site_views(src["page_views"])
+        .where(F.isnotnull("viewer"))
+        .withColumn("stretch_start", F.greatest(week_of("view_date"), month_of("view_date")))
+    )
+    sketch = F.hll_sketch_agg("viewer", VIEWER_SKETCH_BITS).alias("sketch")
+    union = F.hll_union_agg("sketch").alias("sketch")
+
+    row_bytes = F.octet_length(F.concat("stock_id", "dealer")) + _ROW_OVERHEAD_BYTES
+    if dealers.agg(total(row_bytes)).first()[0] <= broadcast_bytes:
+        named = views.join(F.broadcast(dealers), "stock_id")
+        stretches = named.groupBy("dealer", "stretch_start").agg(sketch)
+    else:
+        cars = screened(views, dealers, "stock_id").groupBy("stock_id", "stretch_start").agg(sketch)
+        named = join_matches(cars, dealers, "stock_id")
+        stretches = named.groupBy("dealer", "stretch_start").agg(union)
+
+    return with_total(
+        stretches.select("dealer", "sketch", each_grain("stretch_start")),
+        "dealer",
+        F.hll_sketch_estimate(union).alias("unique_viewers"),
+        within=["grain", "period_start"],
     )
-    viewers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_viewers")
-    return with_total(sketches, "dealer", viewers, within=["grain", "period_start"])
 
 
 def _spell_views() -> Column:
@@ -197,7 +235,7 @@ def _days_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("day_count")))
 
 
-def _unique_viewers(views: DataFrame, by: ColumnOrName) -> DataFrame:
+def _unique_viewers(views: DataFrame, by: str) -> DataFrame:
     return views.groupBy(by).agg(F.count_distinct("viewer").alias("unique_viewers"))
 
 

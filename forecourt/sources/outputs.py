@@ -9,17 +9,18 @@ from forecourt.sources.sinks import write_table
 from forecourt.sources.warehouse import Warehouse
 
 
-def output_path(src: Warehouse, output_dir: str | None, name: str) -> str:
-    """The folder ``name`` inside ``output_dir``. Nothing else in ``output_dir`` is ever replaced.
+def output_path(src: Warehouse, output_dir: str | None, *names: str) -> str:
+    """A job's own folder inside ``output_dir``. Nothing else in ``output_dir`` is ever replaced.
 
     Without ``output_dir``, results go to the cluster's shared folder, in one place per warehouse.
     """
-    if not name.isidentifier():
-        raise ValueError(f"a result's name consists of letters, digits and _, not {name!r}")
+    for name in names:
+        if not name.isidentifier():
+            raise ValueError(f"a result's name consists of letters, digits and _, not {name!r}")
     if output_dir is None:
         warehouse_id = hashlib.sha256(src.location.encode()).hexdigest()[:16]
         output_dir = scratch.work_dir(src.spark, "results", warehouse_id)
-    return files.join(str(output_dir), name)
+    return files.join(str(output_dir), *names)
 
 
 def publish(rows: DataFrame, src: Warehouse, output_dir: str | None, name: str) -> DataFrame:

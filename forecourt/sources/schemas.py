@@ -28,6 +28,10 @@ PAGE_VIEWS = """
     visitor_id bigint, merged_id bigint, referrer string
 """
 
+# Page views may be partitioned by the day of ``event_time`` under this name. Jobs about a period
+# then read only its days, which a filter on a zoneless timestamp cannot achieve in Parquet.
+PAGE_VIEW_PARTITION = "event_date"
+
 # One row per car record in the CRM, with its purchase if the marketplace bought the car.
 VEHICLES = """
     vehicle_id string, stock_id string, vin string, vehicle_type string, make string, model string,

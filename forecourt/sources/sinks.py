@@ -1,5 +1,6 @@
 """Writers whose reruns replace their earlier output. Each returns the rows as it stored them."""
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -14,6 +15,8 @@ from forecourt.sources.warehouse import read_csv
 
 Writer = Callable[[DataFrame, str], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table, with its partition columns back in their declared places."""
@@ -27,12 +30,14 @@ def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path``."""
+    _log.info("Replacing %s", path)
     _write_parquet(rows, path, partition_by, "static")
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace those partitions of a Parquet table that ``rows`` fall into, and keep the others."""
+    _log.info("Replacing partitions of %s", path)
     _write_parquet(rows, path, partition_by, "dynamic")
 
 
@@ -41,17 +46,16 @@ def write_dates(rows: DataFrame, path: str, day: str, period: Period) -> DataFra
 
     Other dates are left alone. A stored date of the period that no longer has rows is emptied.
     """
-    rows = gathered(rows.where(period.covers(day)), day)
     if period == ALL_DATES:
-        return write_table(rows, path, day)
-    spark = rows.sparkSession
+        return write_table(gathered(rows, day), path, day)
+    spark, rows = rows.sparkSession, rows.where(period.covers(day))
     folders = [
         files.join(path, name)
         for name in files.list_names(spark, path)
         if name.startswith(f"{day}=") and date.fromisoformat(name.partition("=")[2]) in period
     ]
     files_before = {folder: files.list_names(spark, folder) for folder in folders}
-    write_partitions(rows, path, day)
+    write_partitions(rows if period.start == period.end else gathered(rows, day), path, day)
     for folder, names in files_before.items():
         if files.list_names(spark, folder) == names:
             write_table(rows.drop(day).limit(0), folder)
@@ -60,12 +64,14 @@ def write_dates(rows: DataFrame, path: str, day: str, period: Period) -> DataFra
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Replace the JSON Lines data set at ``path``. Missing values are written as ``null``."""
+    _log.info("Replacing %s", path)
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV data set at ``path``."""
+    _log.info("Replacing %s", path)
     rows.write.csv(path, mode="overwrite", header=True)
     return read_csv(rows.sparkSession, path, rows.schema.toDDL())
 

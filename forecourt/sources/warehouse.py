@@ -23,6 +23,8 @@ class Warehouse:
         tables: Tables that live elsewhere, such as in a catalog or a second warehouse.
         renames: For each of ``tables``, a map from its column names to the declared ones.
         returns_file: The CSV file of manual returns, instead of the one kept with the library.
+        check_columns: Whether to fail on a Parquet table that lacks a declared column, which would
+            otherwise read as null. It costs a second listing of each table's files.
     """
 
     def __init__(
@@ -33,6 +35,7 @@ class Warehouse:
         tables: Mapping[str, DataFrame] | None = None,
         renames: Mapping[str, Mapping[str, str]] | None = None,
         returns_file: str | None = None,
+        check_columns: bool = False,
     ) -> None:
         tables, renames = tables or {}, renames or {}
         if unknown := sorted(renames.keys() - tables.keys()):
@@ -40,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.location = str(location)
         self._returns_file = returns_file
+        self._check_columns = check_columns
         self._outside = frozenset(tables)
         self._opened = {
             name: _conformed(name, table, renames.get(name, {})) for name, table in tables.items()
@@ -58,8 +62,7 @@ class Warehouse:
         """List these tables' files now, so that files which arrive later are not seen."""
         for name in names:
             if name not in self._opened:
-                reader = self.spark.read.schema(_declared(name))
-                self._opened[name] = reader.parquet(self._path(name))
+                self._opened[name] = self._open(name)
 
     def empty(self, name: str) -> DataFrame:
         """A table's declared columns without any rows."""
@@ -83,6 +86,12 @@ class Warehouse:
         file = self._returns_file or _share_packaged_file(self.spark, _MANUAL_RETURNS_FILE)
         return read_csv(self.spark, file, schemas.MANUAL_RETURNS)
 
+    def _open(self, name: str) -> DataFrame:
+        schema, path = _declared(name), self._path(name)
+        if self._check_columns:
+            _require_columns(name, self.spark.read.parquet(path))
+        return self.spark.read.schema(schema).parquet(path)
+
     def _path(self, name: str) -> str:
         return files.join(self.location, f"{name}.parquet")
 
@@ -103,12 +112,18 @@ def _declared(name: str) -> StructType:
     return StructType.fromDDL(schemas.TABLES[name])
 
 
+def _require_columns(name: str, table: DataFrame) -> None:
+    present = {column.lower() for column in table.columns}
+    if missing := [column for column in _declared(name).names if column not in present]:
+        raise ValueError(f"the table given for {name} lacks the columns {missing}")
+
+
 def _conformed(name: str, table: DataFrame, renames: Mapping[str, str]) -> DataFrame:
-    """A table from elsewhere with the declared names and types, and without other columns."""
+    """A table from elsewhere with the declared names and types, and no other data columns."""
     renamed, schema = table.withColumnsRenamed(dict(renames)), _declared(name)
-    present = {column.lower() for column in renamed.columns}
-    if missing := [column for column in schema.names if column not in present]:
-        raise ValueError(f"the table given for {name} lacks the columns {missing}")
+    _require_columns(name, renamed)
+    if name == "page_views" and schemas.PAGE_VIEW_PARTITION in renamed.columns:
+        schema.add(renamed.schema[schemas.PAGE_VIEW_PARTITION])
     return renamed.to(schema)
 
 

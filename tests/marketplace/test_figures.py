@@ -6,7 +6,7 @@ from decimal import Decimal
 from forecourt.jobs import booking_figures as figures
 from forecourt.jobs import revenue
 from tests.support.results import by_key, rows_of
-from tests.support.rows import booking_tables, lead, listing, posting
+from tests.support.rows import booking_tables, lead, listing, posting, stock_day
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
 
@@ -62,6 +62,22 @@ def test_a_booking_is_open_at_every_close_until_its_first_outcome(spark, warehou
     assert {month: n for month, n in open_at_close.items() if n} == {JANUARY: 1, FEBRUARY: 1}
 
 
+def test_the_summary_averages_both_channels_over_the_days_of_either(spark, warehouse):
+    agency_car = stock_day("1001", "2026-01-05", published_price=90, market_price=100)
+    fleet_days = [stock_day("1002", f"2026-01-0{n}", published_price=300) for n in (5, 6)]
+    source = warehouse(
+        **booking_tables(a={"delivered_on": "2026-01-12"}),
+        listings=[listing("1"), listing("2", stock_id="1002", dealer_name="Fleet Outlet")],
+        inventory_days=[agency_car, agency_car, *fleet_days],
+    )
+    weeks = figures.performance_summary(spark, source).where("grain = 'week' AND channel = 'all'")
+    columns = ["avg_published", "avg_price", "market_index", "open_at_close", "net_rate"]
+    assert by_key(weeks, "period_start", *columns) == {
+        date(2026, 1, 5): (1.5, 230.0, 90.0, 1, None),
+        date(2026, 1, 12): (None, None, None, 0, 100.0),
+    }
+
+
 def test_fee_tiers_are_exact_at_their_limits_and_exemptions_come_first(spark, warehouse):
     delivered = {"delivered_on": "2026-01-20"}
     source = warehouse(
@@ -110,6 +126,27 @@ def test_a_fee_chain_ends_at_the_first_booking_that_did_not_lapse(cluster_like,
     }
 
 
+def test_income_adds_kept_cancellation_fees_and_counts_fees_it_cannot_price(spark, warehouse):
+    source = warehouse(
+        **booking_tables(
+            a={"cancelled_on": "2026-01-11"},
+            b={"delivered_on": "2026-02-01"},
+            c={"delivered_on": "2026-02-02", "stock_id": "1002"},
+            d={"cancelled_on": "2026-03-01"},
+            e={},
+        ),
+        listings=[
+            listing("1", dealer_fee=12_000),
+            listing("2", stock_id="1002", dealer_name="Fleet Outlet"),
+        ],
+    )
+    totals = revenue.monthly_income(spark, source).where("is_total")
+    assert by_key(totals, "month_start", "billable", "unpriced", "income") == {
+        JANUARY: (0, 0, 3500),
+        FEBRUARY: (2, 1, 12_000),
+    }
+
+
 def test_revenue_waits_for_both_delivery_and_invoice(spark, warehouse):
     invoice = posting(2, "1001", "Invoice", transaction_date="2026-03-05", amount=100)
     source = warehouse(

@@ -44,6 +44,13 @@ def test_a_source_can_come_from_the_catalog_under_other_column_names(spark, run,
     assert rows_of(milestones, "lead_id") == [(7,)]
 
 
+def test_a_source_that_lost_a_column_stops_the_job(spark, run, warehouse, tmp_path):
+    guide = Warehouse(spark, warehouse())["guide_prices"]
+    guide.drop("guide_price").write.parquet(str(tmp_path / "guide_prices.parquet"))
+    with pytest.raises(ValueError, match="guide_prices lacks the columns .'guide_price'."):
+        run("latest_guide_prices", str(tmp_path))
+
+
 def test_a_required_option_cannot_be_left_out(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["signed_off_figures_check", "anywhere"])

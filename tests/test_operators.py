@@ -11,6 +11,7 @@ from forecourt.operators.components import connected_components
 from forecourt.operators.ranking import with_place
 from forecourt.operators.reconcile import reconcile
 from forecourt.operators.reshape import explode_numbered
+from forecourt.operators.screen import flag_candidates, screened
 from forecourt.operators.top_row import greatest_per_key, least_per_key
 from forecourt.operators.totals import with_total
 from tests.support.results import by_key, rows_of
@@ -92,6 +93,19 @@ def test_membership_neither_multiplies_rows_nor_matches_nulls(spark):
     assert by_key(flagged, "id", "known") == {1: True, 2: False, 3: False}
 
 
+def test_a_screen_lets_all_members_pass_and_few_others(spark):
+    rows = spark.range(200_000).select(F.col("id").cast("string").alias("key"), "id")
+    passed = screened(rows, rows.where("id % 2 = 0"), "key")
+    members, others = passed.selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
+    assert members == 100_000
+    assert others < 300
+
+
+def test_a_full_screen_flags_every_row_once(spark):
+    flagged = flag_candidates(spark.range(-50, 0), spark.range(5_000), "id", flag="maybe", words=2)
+    assert rows_of(flagged, "maybe") == [(True,)] * 50
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError, match="id is"):
         lookup.lookup(spark.range(1), spark.sql("SELECT 0 AS id"), "id")

@@ -2,8 +2,10 @@
 
 import inspect
 import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,16 +15,30 @@ from forecourt import Period, Warehouse
 from forecourt.jobs.catalog import JOBS
 from forecourt.operators.lookup import lookup
 from forecourt.operators.running import count_so_far, with_running
+from forecourt.plans.extracts import EXTRACTS
 from forecourt.plans.financing import funnel_kpis, leads
-from forecourt.plans.marketplace import bookings, inventory, outcomes, sell_through
+from forecourt.plans.marketplace import bookings, inventory, outcomes, sell_through, traffic
+from tests.support.results import rows_of
+from tests.support.rows import page_view
 
 ROWS = 300_000
+JANUARY = Period(date(2026, 1, 1), date(2026, 1, 31))
 
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_after(plan: str, scan: str) -> Iterator[list[str]]:
+    """For each scan in a printed plan that matches ``scan``, the operators its rows go through."""
+    above = {}
+    for indent, operator, details in re.findall(r"^([ :+-]*)(\w+)(.*)", plan, re.MULTILINE):
+        above = {depth: name for depth, name in above.items() if depth < len(indent)}
+        if operator == "FileScan" and re.search(scan, details):
+            yield list(reversed(above.values()))
+        above[len(indent)] = operator
+
+
 def largest_task(frame: DataFrame) -> int:
     sizes = frame.withColumn("task", F.spark_partition_id()).groupBy("task")
     counted = sizes.agg(F.count("*").alias("n"), F.max(F.hash("*")))
@@ -36,6 +52,28 @@ def src(spark, data_dir):
     return Warehouse(session, str(data_dir / "sf0.001"))
 
 
+@pytest.fixture(scope="module")
+def large_table_plans(spark, data_dir) -> dict[str, str]:
+    """The plans of the extracts and of the jobs that store nothing, if no table is small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    src = Warehouse(session, str(data_dir / "sf0.001"))
+    builders = {
+        **EXTRACTS,
+        "stock_traffic_totals": partial(traffic.stock_traffic_totals, period=JANUARY),
+        "dealer_daily_traffic": partial(traffic.dealer_daily_traffic, period=JANUARY),
+        **{
+            name: partial(job, session)
+            for name, job in JOBS.items()
+            if not {"output_dir", "signed_off_file"} & set(inspect.signature(job).parameters)
+        },
+    }
+    with ThreadPoolExecutor(4) as pool:
+        plans = pool.map(lambda build: plan_of(build(src)), builders.values())
+    return dict(zip(builders, plans, strict=True))
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Rows of which a third share a key and a third have none, with Spark's limits scaled down."""
@@ -65,24 +103,43 @@ def test_running_aggregates_spread_a_hot_key(skewed):
     assert largest_task(numbered) < ROWS / 8
 
 
-def test_no_job_runs_python_per_row_or_joins_without_keys(src):
-    lazy_jobs = {
-        name: job
-        for name, job in JOBS.items()
-        if not {"output_dir", "signed_off_file"} & set(inspect.signature(job).parameters)
-    }
-    with ThreadPoolExecutor(4) as pool:
-        plans = pool.map(lambda job: plan_of(job(src.spark, src)), lazy_jobs.values())
+def test_no_job_runs_python_per_row_or_joins_without_keys(large_table_plans):
     forbidden = re.compile("EvalPython|InPandas|CartesianProduct|NestedLoopJoin")
-    assert not [name for name, plan in zip(lazy_jobs, plans, strict=True) if forbidden.search(plan)]
+    assert not [name for name, plan in large_table_plans.items() if forbidden.search(plan)]
+
+
+def test_tables_with_copies_are_aggregated_before_they_are_shuffled(large_table_plans):
+    with_copies = r"(inventory_days|page_views|ledger_entries|finance_log|guide_prices)\.parquet"
+    first_stages = [
+        (name, " ".join(steps[: steps.index("Exchange")]))
+        for name, plan in large_table_plans.items()
+        for steps in steps_after(plan, with_copies)
+    ]
+    assert len(first_stages) > 50
+    assert not [name for name, stage in first_stages if "Aggregate" not in stage]
 
 
 def test_a_date_range_reaches_the_scan(src):
-    plan = plan_of(inventory.daily_inventory(src, Period(date(2026, 1, 1), date(2026, 1, 31))))
+    plan = plan_of(inventory.daily_inventory(src, JANUARY))
     assert "GreaterThanOrEqual(inventory_date,2026-01-01)" in plan
     assert "LessThanOrEqual(inventory_date,2026-01-31)" in plan
 
 
+def test_a_period_prunes_page_views_that_are_partitioned_by_day(src, warehouse, tmp_path):
+    moments = ["2025-12-31 23:59", "2026-01-01 00:00", "2026-01-31 23:59", "2026-02-01", None]
+    rows = [page_view(n, "1001", moment, n) for n, moment in enumerate(moments)]
+    views = Warehouse(src.spark, warehouse(page_views=rows))["page_views"]
+    dated = views.withColumn("event_date", F.to_date("event_time"))
+    dated.write.parquet(str(tmp_path / "page_views.parquet"), partitionBy="event_date")
+
+    in_folder = Warehouse(src.spark, str(tmp_path))
+    elsewhere = Warehouse(src.spark, "nowhere", tables={"page_views": in_folder["page_views"]})
+    for source in (in_folder, elsewhere):
+        january = traffic.site_views(source["page_views"], JANUARY)
+        assert re.search(r"PartitionFilters: \[[^]]*>= 2026-01-01", plan_of(january))
+        assert rows_of(january, "view_id") == [(1,), (2,)]
+
+
 def test_a_figure_reads_only_the_contract_fields_it_uses(src):
     plan = plan_of(funnel_kpis.tier_conversion(leads.funnel_leads(src)))
     assert "contract:struct<first_signed_on:date>" in plan

@@ -62,6 +62,20 @@ def test_dashboard_export_writes_every_data_set_as_json(spark, data_dir, output_
         assert nulls == sum(row.count(None) for row in expected.rows)
 
 
+@pytest.mark.parametrize("report", [reports.booking_report, reports.financing_report])
+def test_each_table_of_a_report_equals_the_job_of_its_name(spark, data_dir, output_dir, report):
+    source, folder = str(data_dir / "sf0.01"), Path(output_dir, report.__name__)
+
+    row_counts = by_key(report(spark, source, output_dir=output_dir), "table_name", "row_count")
+
+    assert Bundle(spark, str(folder)).is_complete()
+    assert folders_in(folder) - {"funnel_leads"} == set(row_counts)
+    for table, row_count in row_counts.items():
+        expected = defined_result(source, table)
+        assert row_count == len(expected.rows) > 0
+        assert_same(fetch(spark.read.parquet(str(folder / table))), expected)
+
+
 def test_a_stopped_bundle_is_marked_and_a_rerun_completes_it(spark, output_dir):
     failing = spark.range(1).where("assert_true(id > 0, 'stopped') IS NULL")
     bundle = Bundle(spark, output_dir)

@@ -10,11 +10,12 @@ from py4j.protocol import Py4JJavaError
 
 from forecourt import Warehouse
 from forecourt.jobs import analyst, stock
+from forecourt.plans.extracts import EXTRACTS
 from forecourt.sources import scratch, sinks
 from forecourt.sources.outputs import output_path
 from forecourt.sources.snapshots import SnapshotStore
-from tests.support.results import by_key, rows_of
-from tests.support.rows import stock_day, vehicle
+from tests.support.results import assert_same, by_key, defined_result, fetch, rows_of
+from tests.support.rows import lead, log_record, stock_day, vehicle
 from tests.support.tables import add_file
 
 
@@ -102,6 +103,13 @@ class TestReruns:
         }
         assert rerun.count() == 2
 
+    def test_a_daily_run_adds_its_date(self, spark, warehouse, output_dir):
+        source = warehouse(inventory_days=[stock_day("1", f"2026-01-0{n}") for n in (1, 2, 2, 3)])
+        for day in (date(2026, 1, 1), date(2026, 1, 2), date(2026, 1, 2)):
+            stock.daily_inventory(spark, source, start=day, end=day, output_dir=output_dir)
+        table = spark.read.parquet(f"{output_dir}/daily_inventory")
+        assert rows_of(table, "inventory_date") == [(date(2026, 1, 1),), (date(2026, 1, 2),)]
+
     def test_json_spells_a_missing_date_as_null(self, spark, tmp_path):
         sinks.write_json(spark.sql("SELECT date(NULL) AS day"), str(tmp_path / "set"))
         (file,) = (tmp_path / "set").glob("*.json")
@@ -136,10 +144,13 @@ class TestSnapshots:
             store.serve("extract", lambda: failing, now, force=True)
         assert store.serve("extract", lambda: spark.range(3), now).rows.count() == 3
 
-    @pytest.mark.parametrize("extract", analyst.EXTRACTS)
-    def test_every_extract_can_be_served(self, spark, data_dir, output_dir, extract):
+    @pytest.mark.parametrize("extract", EXTRACTS)
+    def test_every_extract_equals_the_job_of_its_name(self, spark, data_dir, output_dir, extract):
         source = str(data_dir / "sf0.001")
-        assert analyst.cached_extract(spark, source, extract=extract, output_dir=output_dir).count()
+        served = analyst.cached_extract(spark, source, extract=extract, output_dir=output_dir)
+        expected = defined_result(source, extract)
+        assert expected.rows
+        assert_same(fetch(served), expected)
 
 
 class TestAdHocSql:
@@ -147,9 +158,28 @@ class TestAdHocSql:
         sql = "WITH v AS (SELECT * FROM vehicles) SELECT vin FROM v WHERE vin RLIKE 'V{2}';"
         source = warehouse(vehicles=[vehicle("V"), vehicle("VV")])
         analyst.ad_hoc_query(spark, source, sql=sql, name="doubles", output_dir=output_dir)
-        assert rows_of(spark.read.parquet(f"{output_dir}/doubles")) == [("VIN-VV",)]
+        assert rows_of(spark.read.parquet(f"{output_dir}/ad_hoc_query/doubles")) == [("VIN-VV",)]
         assert not spark.catalog.tableExists("vehicles")
 
+    def test_extracts_and_sources_can_be_joined(self, spark, warehouse, output_dir):
+        source = warehouse(
+            leads=[lead(1, asset_id="7"), lead(2, asset_id="8"), lead(3, project="DIRECT")],
+            finance_log=[log_record(1, "document", "OPEN", asset_id="7")],
+        )
+        sql = """
+            SELECT lead_id, stage, file_state
+            FROM Lead_Funnel JOIN leads USING (lead_id)
+            LEFT JOIN vehicle_file_status USING (asset_id) -- a comment may end the query
+        """
+        assert rows_of(analyst.ad_hoc_query(spark, source, sql=sql, output_dir=output_dir)) == [
+            (1, "awaiting_documents", "in_review"),
+            (2, "awaiting_documents", None),
+        ]
+
+    def test_tables_that_are_not_named_need_not_exist(self, spark, output_dir):
+        answer = analyst.ad_hoc_query(spark, "nowhere", sql="SELECT 1 AS n", output_dir=output_dir)
+        assert rows_of(answer) == [(1,)]
+
     def test_the_default_query_covers_all_sources(self, spark, data_dir, output_dir):
         src = Warehouse(spark, str(data_dir / "sf0.001"))
         activity = analyst.ad_hoc_query(spark, src, output_dir=output_dir)

@@ -70,12 +70,14 @@ def test_empty_tables(on_empty, job):
     assert_same(*on_empty[job].result())
 
 
-def test_only_estimates_and_open_ended_jobs_lack_a_definition():
+def test_only_estimates_bundles_and_open_ended_jobs_lack_a_definition():
     assert set(JOBS) - set(DEFINED_JOBS) == {
         "approx_unique_viewers",
         "approx_price_index_quartiles",
         "approval_contract_score",
         "market_price_estimate",
+        "booking_report",
+        "financing_report",
         "ad_hoc_query",
         "cached_extract",
         "signed_off_figures_check",
