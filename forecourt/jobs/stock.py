@@ -22,7 +22,7 @@ def fleet_purchases(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stock_dealers(spark: SparkSession, source: Source) -> DataFrame:
-    """Name one dealer for each dealer stock, and show where several listings or dealers claim it."""
+    """Name one dealer for each dealer stock, and show how many listings and dealers claim it."""
     return dealers.stock_dealers(Warehouse.of(spark, source))
 
 
@@ -42,7 +42,7 @@ def current_listings(
 def historical_stock_meta(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the last known facts of dealer cars that have left the site, for studying past sales."""
+    """Store the last known facts of dealer cars that have left the site, to study past sales."""
     src = Warehouse.of(spark, source)
     return publish(listings.historical_stock_meta(src), src, output_dir, "historical_stock_meta")
 

@@ -13,6 +13,14 @@ from forecourt.functions.logic import ColumnOrName, as_column
 EventDates = Mapping[str, ColumnOrName]
 
 
+def fields_of(items: str, *fields: str) -> Column:
+    """The list of structs ``items`` with only these fields, so that the others are not read.
+
+    Spark reads every field of a list that is exploded or transformed as it is stored.
+    """
+    return F.arrays_zip(*(F.col(items)[field].alias(field) for field in fields))
+
+
 def explode_numbered(
     rows: DataFrame, items: str, *, number: str, item: str, keep: Sequence[str]
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from forecourt.functions.logic import decode, holds
 from forecourt.functions.numbers import total
 from forecourt.functions.text import clean_email, contains_any, id_from_number, starts_with_any
 from forecourt.operators.lookup import flag_members, lookup
-from forecourt.operators.reshape import explode_numbered
+from forecourt.operators.reshape import explode_numbered, fields_of
 from forecourt.operators.screen import screened
 from forecourt.plans.marketplace import rules
 from forecourt.plans.marketplace.bookings import effective_bookings, with_manual_returns
@@ -59,7 +59,8 @@ def booking_history_funnel(src: Warehouse) -> DataFrame:
     days = src["inventory_days"].where(F.col("inventory_date") >= HISTORY_START)
     days = days.select("stock_id", F.col("inventory_date").alias("booked_on"), "region_name")
     # Few of the snapshot's rows are days of a booking; the others need not be shuffled.
-    booking_days = _history_entries(src["opportunities"])
+    booked = src["opportunities"].select(F.inline(fields_of("history", "stock", "booked_on")))
+    booking_days = booked.withColumn("stock_id", id_from_number("stock"))
     regions = screened(days, booking_days, "stock_id", "booked_on").distinct()
     entries = lookup(retail_history(src), regions, "stock_id", "booked_on")
     return lookup(entries, purchases, "stock_id").select(

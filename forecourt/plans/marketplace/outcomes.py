@@ -8,6 +8,7 @@ from forecourt.functions.logic import holds
 from forecourt.functions.text import clean_vin, contains_any
 from forecourt.operators.barrier import computed_once
 from forecourt.operators.lookup import join_matches
+from forecourt.operators.reshape import fields_of
 from forecourt.operators.top_row import least_per_key, nulls_last
 from forecourt.plans.marketplace import rules
 from forecourt.plans.marketplace.origin import stock_flags
@@ -100,12 +101,13 @@ def _first_complete_transfer() -> Column:
 
 
 def _latest_history_entry() -> Column:
+    dates = ("completed_on", "delivered_on", "cancelled_on", "returned_on")
+
     def candidate(entry: Column, position: Column) -> Column:
-        dates = ("completed_on", "delivered_on", "cancelled_on", "returned_on")
         return F.struct(
             F.coalesce(entry.completed_on, entry.delivered_on),
             position,
             *(entry[name].alias(name) for name in dates),
         )
 
-    return F.array_max(F.transform("history", candidate))
+    return F.array_max(F.transform(fields_of("history", *dates), candidate))

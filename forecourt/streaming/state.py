@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import week_of
+from forecourt.operators.screen import screened
 from forecourt.sources import files
 from forecourt.sources.sinks import gathered, read_table, write_partitions, write_table
 
@@ -39,8 +40,8 @@ class FactLog:
 
         keys, weeks = list(self.keys), _distinct_weeks(facts.select(week_of(self.day)))
         earlier = _read_weeks(self.path, weeks, like=arrived).where(F.col(_BATCH) < batch_id)
-        # The semi-join lets a small batch filter the log, which then need not be shuffled.
-        repeats = earlier.join(arrived, keys, "left_semi")
+        # The log is far larger than a batch, and only its likely repeats need to be shuffled.
+        repeats = screened(earlier, facts, *keys)
         write_partitions(arrived.join(repeats, keys, "left_anti"), self.path, WEEK, _BATCH)
         logged = _read_weeks(self.path, weeks, like=arrived)
         return logged.where(F.col(_BATCH) == batch_id).select(facts.columns)
@@ -87,7 +88,7 @@ class KeyedTable:
             return changes
         keys = list(self.keys)
         table = read_table(changes.sparkSession, self.path, changes.schema)
-        homes = table.select(*keys, F.col(WEEK).alias("home")).join(changes, keys, "left_semi")
+        homes = screened(table.select(*keys, F.col(WEEK).alias("home")), changes, *keys)
         filed = changes.join(homes, keys, "left").withColumn(WEEK, F.coalesce("home", WEEK))
         return filed.drop("home")
 

@@ -146,8 +146,11 @@ def test_a_figure_reads_only_the_contract_fields_it_uses(src):
     assert "first_name" not in plan
 
 
-def test_outcomes_are_settled_without_a_shuffle(src):
-    assert "Exchange" not in plan_of(outcomes.opportunity_outcomes(src["opportunities"]))
+def test_outcomes_are_settled_without_a_shuffle_and_from_the_history_dates_alone(src):
+    plan = plan_of(outcomes.opportunity_outcomes(src["opportunities"]))
+    assert "Exchange" not in plan
+    assert "returned_on:date" in plan
+    assert "email" not in plan
 
 
 def test_figures_without_dealers_skip_the_dealer_lookups_and_parse_json_once(src):
