@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from forecourt import Warehouse
@@ -18,6 +21,11 @@ def test_the_help_lists_every_job():
     assert set(JOBS) <= set(build_parser().format_help().split())
 
 
+def test_the_documentation_lists_every_job():
+    table = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", table, re.MULTILINE) == list(JOBS)
+
+
 def test_options_reach_the_job_and_any_result_can_be_stored(spark, run, warehouse, output_dir):
     source = warehouse(leads=[lead(1, lead_status="APPROVED", decided_at="2026-01-01")])
     run("open_approvals", source, "--as-of", "2026-01-04", "--output-dir", output_dir)
