@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.json_fields import json_text
 from forecourt.operators.barrier import computed_once
 from forecourt.operators.lookup import join_matches, keep_members
+from forecourt.operators.screen import screened
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.plans.marketplace import rules
 from forecourt.sources.warehouse import Warehouse
@@ -24,6 +25,14 @@ def dealer_listings(src: Warehouse) -> DataFrame:
     return third_party_listings(src).where(~_is_test_dealer())
 
 
+def likely_dealer_stock(rows: DataFrame, src: Warehouse) -> DataFrame:
+    """The rows of dealer stock and a few others, found without a shuffle.
+
+    Aggregate these, and let ``of_dealer_stock`` or another join on the listings drop the others.
+    """
+    return screened(rows, dealer_listings(src), "stock_id")
+
+
 def of_dealer_stock(rows: DataFrame, src: Warehouse) -> DataFrame:
     """The rows whose ``stock_id`` a real dealer has listed."""
     return keep_members(rows, dealer_listings(src), "stock_id")

@@ -16,6 +16,7 @@ from forecourt.plans.marketplace import rules
 from forecourt.plans.marketplace.dealers import (
     dealer_listings,
     is_current,
+    likely_dealer_stock,
     of_dealer_stock,
     with_channel,
 )
@@ -99,7 +100,8 @@ def daily_inventory(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
 
 def dealer_inventory(src: Warehouse) -> DataFrame:
     """One row per dealer stock and day on sale, with its ``view_count``."""
-    return of_dealer_stock(once_per_day(days_on_sale(src), "view_count"), src)
+    days = likely_dealer_stock(days_on_sale(src), src)
+    return of_dealer_stock(once_per_day(days, "view_count"), src)
 
 
 def daily_dealer_cars(dealer_days: DataFrame) -> DataFrame:
@@ -117,7 +119,8 @@ def average_daily_inventory(src: Warehouse) -> DataFrame:
 
 def average_channel_inventory(src: Warehouse) -> DataFrame:
     """The dealer part of ``average_daily_inventory``, split into fleet dealer and agencies."""
-    return _daily_averages(with_channel(spells(days_on_sale(src)), src), "channel")
+    days = likely_dealer_stock(days_on_sale(src), src)
+    return _daily_averages(with_channel(spells(days), src), "channel")
 
 
 def with_avg_published(months: DataFrame, src: Warehouse) -> DataFrame:
@@ -151,7 +154,7 @@ def listing_aging(src: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     available_on = F.when(F.upper("status") == "AVAILABLE", F.col("inventory_date"))
     last_seen = F.max("inventory_date")
     spans = (
-        src["inventory_days"]
+        likely_dealer_stock(src["inventory_days"], src)
         .groupBy("stock_id")
         .agg(
             F.min(available_on).alias("first_available_on"),

@@ -72,9 +72,10 @@ def historical_stock_meta(src: Warehouse) -> DataFrame:
         described, ["stock_id"], by=RECENCY, also=[F.bool_or("current").alias("on_sale")]
     )
     published_days = inventory.home_days(src).where(inventory.is_published())
+    locations = inventory.last_locations(screened(published_days, listings, "stock_id"))
     return (
         stocks.where(~F.col("on_sale"))
-        .join(inventory.last_locations(published_days), "stock_id", "left")
+        .join(locations, "stock_id", "left")
         .select("stock_id", "km", "market_price", "published_on", "hub", "region_name")
     )
 

@@ -12,7 +12,7 @@ from forecourt.functions.numbers import (
     weighted_mean,
 )
 from forecourt.operators.reshape import each_of
-from forecourt.plans.marketplace.dealers import of_dealer_stock
+from forecourt.plans.marketplace.dealers import likely_dealer_stock, of_dealer_stock
 from forecourt.plans.marketplace.guide import MileageNorm, mileage_adjusted, with_guide_prices
 from forecourt.plans.marketplace.inventory import days_on_sale, spells, with_business_unit
 from forecourt.plans.marketplace.listings import priced_listings
@@ -70,7 +70,8 @@ def price_buckets(listings: DataFrame) -> DataFrame:
 
 def monthly_pricing(src: Warehouse, norm: MileageNorm) -> DataFrame:
     """Monthly mean prices and indexes of dealer cars; every day on sale weighs the same."""
-    prices = spells(days_on_sale(src), "sku", "km", "published_price", "market_price")
+    days = likely_dealer_stock(days_on_sale(src), src)
+    prices = spells(days, "sku", "km", "published_price", "market_price")
     means = {
         "avg_price": "published_price",
         "avg_market_price": "market_price",

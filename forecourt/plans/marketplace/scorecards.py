@@ -13,7 +13,7 @@ from forecourt.operators.totals import ALL
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace.bookings import LAUNCH_DATE, unique_bookings
 from forecourt.plans.marketplace.classification import core
-from forecourt.plans.marketplace.dealers import with_channel
+from forecourt.plans.marketplace.dealers import likely_dealer_stock, with_channel
 from forecourt.plans.marketplace.demand import hub_appointments, opportunity_interests
 from forecourt.plans.marketplace.inventory import (
     daily_dealer_cars,
@@ -220,7 +220,8 @@ def _own_channel_and_all() -> Column:
 
 def _daily_offer(src: Warehouse) -> DataFrame:
     """Per day and channel, the dealer cars on sale and the sums behind their mean prices."""
-    prices = with_channel(spells(days_on_sale(src), "published_price", "market_price"), src)
+    days = likely_dealer_stock(days_on_sale(src), src)
+    prices = with_channel(spells(days, "published_price", "market_price"), src)
     return (
         each_day(prices.withColumn("index", percent("published_price", "market_price")))
         .groupBy(F.col("inventory_date").alias("day"), "channel")

@@ -18,7 +18,12 @@ from forecourt.operators.reshape import stack
 from forecourt.operators.screen import screened
 from forecourt.operators.totals import with_total
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
-from forecourt.plans.marketplace.dealers import dealer_listings, dealer_names, of_dealer_stock
+from forecourt.plans.marketplace.dealers import (
+    dealer_listings,
+    dealer_names,
+    likely_dealer_stock,
+    of_dealer_stock,
+)
 from forecourt.plans.marketplace.inventory import (
     home_days,
     is_on_sale,
@@ -76,7 +81,7 @@ def site_views(page_views: DataFrame, period: Period = ALL_DATES) -> DataFrame:
 def daily_stock_traffic(src: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The daily views of every dealer stock over six months, unpublished days included."""
     since = F.add_months(F.lit(as_of), -TRAFFIC_HISTORY_MONTHS)
-    days = home_days(src).where(F.col("inventory_date") >= since)
+    days = likely_dealer_stock(home_days(src).where(F.col("inventory_date") >= since), src)
     return of_dealer_stock(once_per_day(days, "view_count", "flag_published"), src).select(
         "stock_id",
         "inventory_date",
@@ -89,16 +94,16 @@ def stock_traffic_totals(src: Warehouse, period: Period) -> DataFrame:
     """Days on the site per marketplace car and location, with the car's unique viewers."""
     stocks = stack(dealer_listings(src).select("stock_id"), recent_rental_stocks(src))
     days = src["inventory_days"].where(is_published() & period.covers("inventory_date"))
+    views = site_views(src["page_views"], period)
+    days, views = (screened(rows, stocks, "stock_id") for rows in (days, views))
     locations = (
         spells(days, "region_name", "hub", "flag_visitable")
         .groupBy("stock_id", _report_region().alias("region"), "hub")
         .agg(F.sum("day_count").alias("published_days"), F.max("flag_visitable").alias("visitable"))
     )
-    views = site_views(src["page_views"], period)
-    viewers = keep_members(_unique_viewers(views, "stock_id"), stocks, "stock_id")
     return (
         keep_members(locations, stocks, "stock_id")
-        .join(viewers, "stock_id", "left")
+        .join(_unique_viewers(views, "stock_id"), "stock_id", "left")
         .fillna(0, ["unique_viewers"])
     )
 
@@ -137,10 +142,12 @@ def dealer_daily_traffic(src: Warehouse, period: Period) -> DataFrame:
 
 def traffic_kpis(src: Warehouse) -> DataFrame:
     """Monthly views of dealer cars, per day on the site and per car, with exact unique viewers."""
+    days = likely_dealer_stock(home_days(src), src)
+    views = likely_dealer_stock(site_views(src["page_views"]), src)
     states = is_published().alias("published"), is_on_sale().alias("on_sale")
     on_sale = F.col("on_sale")
     months = (
-        of_dealer_stock(spells(home_days(src), "view_count", *states), src)
+        of_dealer_stock(spells(days, "view_count", *states), src)
         .groupBy("month_start")
         .agg(
             total(_spell_views()).alias("total_views"),
@@ -150,9 +157,7 @@ def traffic_kpis(src: Warehouse) -> DataFrame:
             F.bit_or(F.when(on_sale, F.col("days"))).alias("days_on_sale"),
         )
     )
-    sightings = site_views(src["page_views"]).select(
-        "stock_id", month_of("view_date").alias("month_start"), "viewer"
-    )
+    sightings = views.select("stock_id", month_of("view_date").alias("month_start"), "viewer")
     viewers = _unique_viewers(of_dealer_stock(sightings.distinct(), src), "month_start")
     avg_published = ratio("stock_days_on_sale", F.bit_count("days_on_sale"))
     return months.join(viewers, "month_start", "left").select(

@@ -7,9 +7,14 @@ from pyspark.sql import SparkSession
 # No result depends on these settings; they only make the jobs faster and tidier.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # The rows of a hot key compress well, so its partition is split sooner than by default.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A lookup table whose partitions were measured to be small is hashed, and nothing is sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One report generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

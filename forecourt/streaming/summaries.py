@@ -65,10 +65,12 @@ class StockState(LiveTable):
         return published.select(*self.fact_keys, *self._LAST_KNOWN)
 
     def summaries(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy("stock_id", *self._LAST_KNOWN).agg(
-            F.min("inventory_date").alias("first_published_on"),
-            F.max("inventory_date").alias("last_published_on"),
-            F.count("*").alias("published_days"),
+        return facts.select(
+            "stock_id",
+            F.col("inventory_date").alias("first_published_on"),
+            F.col("inventory_date").alias("last_published_on"),
+            F.lit(1).alias("published_days"),
+            *self._LAST_KNOWN,
         )
 
     def merge(self) -> list[Column]:
