@@ -144,7 +144,7 @@ def booking_report(
     Each table equals the result of the job of its name. Returns the number of rows of each.
     """
     src, norm = Warehouse.of(spark, source), MileageNorm(as_of.year)
-    src.pin("guide_prices", "leads", "agencies")
+    src.pin("inventory_days", "guide_prices", "leads", "agencies")
     classified = unique_bookings(src)
 
     with Bundle(spark, output_path(src, output_dir, "booking_report")) as report:
@@ -161,12 +161,15 @@ def booking_report(
                 "booking_sla_stats": booking_kpis.booking_sla_stats(bookings),
                 "month_to_date_comparison": scorecards.month_to_date_comparison(bookings, as_of),
                 "board_figures": scorecards.board_figures(bookings, src, as_of),
+                "performance_summary": scorecards.performance_summary(bookings, src),
                 "dealer_fees": fees.dealer_fees(bookings, funnel_leads(src), src, norm),
                 "cancellation_fee_chains": fees.cancellation_fee_chains(bookings),
                 "revenue_recognition": revenue.revenue_recognition(bookings, src),
                 "net_unit_movement": revenue.net_unit_movement(bookings, src),
             }
         )
+        income = fees.monthly_income(bookings, stored["dealer_fees"])
+        stored |= report.write({"monthly_income": income})
     return _row_counts(stored)
 
 

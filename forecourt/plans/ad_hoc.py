@@ -40,6 +40,7 @@ def run_query(src: Warehouse, sql: str) -> DataFrame:
     words = set(re.findall(r"\w+", sql.lower()))
     tables = {name: src[name] for name in schemas.TABLES if name in words}
     tables |= {name: build(src) for name, build in EXTRACTS.items() if name in words}
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    with_clause = f"WITH {bindings}" if tables else ""
     query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    steps = [*(f"{name} AS (TABLE {{{name}}})" for name in tables), f"_answer AS (\n{query}\n)"]
-    return src.spark.sql(f"WITH {', '.join(steps)} TABLE _answer", **tables)
+    return src.spark.sql(f"{with_clause} SELECT * FROM (\n{query}\n)", **tables)

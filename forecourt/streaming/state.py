@@ -68,11 +68,13 @@ class KeyedTable:
         replay that finds its stamp only copies them again, and so never adds anything twice.
         """
         changes = summaries.groupBy(*self.keys).agg(*merge).withColumn(WEEK, week_of(self.home_day))
+        spark, stamp_file = changes.sparkSession, files.join(self.staging_path, "_BATCH")
         if batch_id == 0:
             write_table(gathered(changes, WEEK), self.path, WEEK)
+            # A stream that starts over must not take a stamp of its former life for its own.
+            files.write_text(spark, stamp_file, str(batch_id))
             return
 
-        spark, stamp_file = changes.sparkSession, files.join(self.staging_path, "_BATCH")
         if files.read_text(spark, stamp_file) != str(batch_id):
             filed = self._filed_with_their_rows(changes)
             current = _read_weeks(self.path, _distinct_weeks(filed.select(WEEK)), like=filed)

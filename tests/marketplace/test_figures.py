@@ -5,12 +5,26 @@ from decimal import Decimal
 
 from forecourt.jobs import booking_figures as figures
 from forecourt.jobs import revenue
+from forecourt.plans.marketplace.sell_through import gross_rate, net_rate
 from tests.support.results import by_key, rows_of
 from tests.support.rows import booking_tables, lead, listing, posting, stock_day
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
 
 
+def test_both_rates_share_one_divisor_and_halves_go_away_from_zero(spark):
+    rates = {
+        (48, 0, 71): (40.3, 40.3),
+        (36, 1, 54): (40.0, 38.9),
+        (26, 1, 49): (34.7, 33.3),
+        (1, 2, 15): (6.3, -6.3),
+        (0, 1, 0): (None, None),
+    }
+    counts = spark.createDataFrame(list(rates), "delivered long, returned long, cancelled long")
+    rated = rows_of(counts.select("*", gross_rate(), net_rate()))
+    assert {row[:3]: row[3:] for row in rated} == rates
+
+
 def test_a_return_counts_in_its_own_month_but_in_its_bookings_cohort(spark, warehouse):
     source = warehouse(
         **booking_tables(

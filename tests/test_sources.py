@@ -187,8 +187,7 @@ class TestAdHocSql:
         assert len(counts) == 12
         assert counts == {table: src[table].count() for table in counts}
 
-    def test_only_queries_are_run(self, spark, warehouse, output_dir):
+    @pytest.mark.parametrize("sql", ["INSERT INTO leads VALUES (1)", "SELECT 1) INSERT INTO t (a"])
+    def test_only_queries_are_run(self, spark, warehouse, output_dir, sql):
         with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
-            analyst.ad_hoc_query(
-                spark, warehouse(), sql="INSERT INTO leads VALUES (1)", output_dir=output_dir
-            )
+            analyst.ad_hoc_query(spark, warehouse(), sql=sql, output_dir=output_dir)

@@ -1,5 +1,6 @@
 """Live tables end up the same whatever the order of arrival, the batch cuts and the stops."""
 
+import shutil
 from unittest.mock import patch
 
 import pytest
@@ -63,6 +64,19 @@ def test_a_stop_after_any_write_loses_nothing_and_counts_nothing_twice(
     assert rows_of(table.catch_up(), "view_count", "unique_viewers") == [(3, 2)]
 
 
+def test_a_table_that_lost_its_checkpoint_is_rebuilt_and_carries_on(spark, warehouse, output_dir):
+    source = warehouse(inventory_days=[stock_day("1001", "2026-01-05")])
+    table = summaries.StockState(Warehouse(spark, source), output_dir)
+    table.catch_up()
+    add_file(source, "inventory_days", [stock_day("1001", "2026-01-06")])
+    table.catch_up()
+
+    shutil.rmtree(f"{output_dir}/{table.name}_state/checkpoint")
+    assert rows_of(table.catch_up(), "published_days") == [(2,)]
+    add_file(source, "inventory_days", [stock_day("1001", "2026-01-07")])
+    assert rows_of(table.catch_up(), "published_days") == [(3,)]
+
+
 def test_a_late_snapshot_counts_but_does_not_overwrite(spark, warehouse, output_dir):
     source = warehouse()
     table = summaries.StockState(Warehouse(spark, source), output_dir)
