@@ -53,7 +53,7 @@ def hub_appointments(
     ``start`` and ``end`` limit the dates on which the visits were arranged.
     """
     src = Warehouse.of(spark, source)
-    visits = demand.hub_appointments(src, demand.opportunity_interests(src), Period(start, end))
+    visits = demand.hub_appointments(src, Period(start, end))
     return publish(visits, src, output_dir, "hub_appointments")
 
 
@@ -70,5 +70,4 @@ def opportunity_kpis(spark: SparkSession, source: Source) -> DataFrame:
 def appointment_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """How many hub visits were arranged and due each month, and how many cars they reached."""
     src = Warehouse.of(spark, source)
-    visits = demand.hub_appointments(src, demand.opportunity_interests(src))
-    return demand.appointment_kpis(visits, src)
+    return demand.appointment_kpis(demand.hub_appointments(src), src)

@@ -75,11 +75,11 @@ def kpi_report(
         )
         interests = details["opportunity_interests"]
         # A visit within the period may follow from an interest that is older than the period.
-        all_interests = interests if period == ALL_DATES else demand.opportunity_interests(src)
+        all_interests = interests if period == ALL_DATES else None
         on_sale = details["current_listings"]
         details |= report.write(
             {
-                "hub_appointments": demand.hub_appointments(src, all_interests, period),
+                "hub_appointments": demand.hub_appointments(src, period, all_interests),
                 "price_index_snapshot": price_indexes(on_sale, MileageNorm(as_of.year)),
             }
         )
@@ -108,7 +108,6 @@ def dashboard_export(
     src = Warehouse.of(spark, source)
     src.pin(*_MARKETPLACE_TABLES)
     last_quarter = Period.quarter_before(as_of)
-    visits = demand.hub_appointments(src, demand.opportunity_interests(src))
 
     with Bundle(spark, output_path(src, output_dir, "dashboard_export"), write_json) as export:
         details = export.write(
@@ -117,7 +116,7 @@ def dashboard_export(
                 "price_index_snapshot": price_index_snapshot(src, MileageNorm(as_of.year)),
                 "daily_dealer_cars": inventory.daily_dealer_cars(inventory.dealer_inventory(src)),
                 "stock_traffic_totals": traffic.stock_traffic_totals(src, last_quarter),
-                "appointment_kpis": demand.appointment_kpis(visits, src),
+                "appointment_kpis": demand.appointment_kpis(demand.hub_appointments(src), src),
                 "fleet_purchases": fleet_purchases(src),
             }
         )

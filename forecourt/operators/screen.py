@@ -36,5 +36,6 @@ def flag_candidates(
     word, bit = F.shiftright(position, 6).alias(_WORD), position % 64
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bitmap = members.groupBy(word).agg(F.bit_or(own_bit).alias(_BITS))
+    # The bitmap has at most ``words`` rows, whatever the size of ``members``.
     probed = rows.select("*", word).join(F.broadcast(bitmap), _WORD, "left")
     return probed.select(*rows.columns, F.getbit(_BITS, bit).eqNullSafe(1).alias(flag))

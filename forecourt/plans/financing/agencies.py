@@ -221,7 +221,7 @@ def _total_days() -> Column:
 
 def _waivers(agencies: DataFrame) -> DataFrame:
     """A stand-in ticket for each agency that was admitted without one."""
-    with_ticket = agencies.where(F.array_size("tickets") > 0).select(
+    with_ticket = agencies.where(F.array_size("tickets.status") > 0).select(
         corrected_agency_id().alias("agency_id")
     )
     return drop_members(agencies.where("ticket_waived"), with_ticket, "agency_id").select(

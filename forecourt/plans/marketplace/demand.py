@@ -64,26 +64,7 @@ def opportunity_interests(src: Warehouse, created: Period = ALL_DATES) -> DataFr
     An interest from before the car's first publication is left out: it cannot have come from the
     marketplace.
     """
-    interests = explode_numbered(
-        retail_opportunities(src).where(created.covers("created_at")),
-        "interests",
-        number="interest_no",
-        item="interest",
-        keep=["opportunity_id", "created_at", "stage", "email"],
-    )
-    interests = interests.where(F.col("interest.ext_id") != "").select(
-        "*", "interest.vehicle_id", F.to_date("interest.created_at").alias("interest_on")
-    )
-    first_published_on = F.col("first_published_on")
-    return (
-        join_matches(interests, _marketplace_cars(src), "vehicle_id")
-        .where(first_published_on.isNull() | (F.col("interest_on") >= first_published_on))
-        .select(
-            "opportunity_id", "interest_no", "stock_id",
-            F.to_date("created_at").alias("created_on"),
-            "interest_on", "first_published_on", "stage", "email",
-        )
-    )
+    return _interests_of(retail_opportunities(src).where(created.covers("created_at")), src)
 
 
 def opportunity_origin_flags(src: Warehouse) -> DataFrame:
@@ -103,15 +84,19 @@ def opportunity_origin_flags(src: Warehouse) -> DataFrame:
 
 
 def hub_appointments(
-    src: Warehouse, interests: DataFrame, created: Period = ALL_DATES
+    src: Warehouse, created: Period = ALL_DATES, interests: DataFrame | None = None
 ) -> DataFrame:
-    """One hub visit per opportunity and stock of ``interests``: a confirmed one, else the latest.
+    """One hub visit per opportunity and stock it asked about: a confirmed one, else the latest.
 
     The visit is chosen among all dates and only then held against ``created``, so the results for
-    adjoining periods add up to the whole.
+    adjoining periods add up to the whole. A caller that has stored the ``opportunity_interests`` of
+    all dates can pass them as ``interests``.
     """
+    opportunities = retail_opportunities(src).where(F.array_size("appointments.status") > 0)
+    if interests is None:
+        interests = _interests_of(opportunities, src)
     appointments = explode_numbered(
-        retail_opportunities(src),
+        opportunities,
         "appointments",
         number="appointment_no",
         item="appointment",
@@ -179,6 +164,29 @@ def appointment_kpis(appointments: DataFrame, src: Warehouse) -> DataFrame:
     )
 
 
+def _interests_of(opportunities: DataFrame, src: Warehouse) -> DataFrame:
+    interests = explode_numbered(
+        opportunities,
+        "interests",
+        number="interest_no",
+        item="interest",
+        keep=["opportunity_id", "created_at", "stage", "email"],
+    )
+    interests = interests.where(F.col("interest.ext_id") != "").select(
+        "*", "interest.vehicle_id", F.to_date("interest.created_at").alias("interest_on")
+    )
+    first_published_on = F.col("first_published_on")
+    return (
+        join_matches(interests, _marketplace_cars(src), "vehicle_id")
+        .where(first_published_on.isNull() | (F.col("interest_on") >= first_published_on))
+        .select(
+            "opportunity_id", "interest_no", "stock_id",
+            F.to_date("created_at").alias("created_on"),
+            "interest_on", "first_published_on", "stage", "email",
+        )
+    )
+
+
 def _marketplace_cars(src: Warehouse) -> DataFrame:
     """The vehicles of dealers or from the rental fleet, with their first publication."""
     rentals = stock_flags(src, "from_rental").select(F.col("stock_id").alias("trimmed_id"))

@@ -108,7 +108,7 @@ def migrated_history(
 
 def count_history_entries(opportunities: DataFrame) -> int:
     """The number of history entries, from the lengths of the lists rather than their rows."""
-    return opportunities.agg(total(F.array_size("history"))).first()[0]
+    return opportunities.agg(total(F.array_size("history.booked_on"))).first()[0]
 
 
 def _history_entries(opportunities: DataFrame, *keep: str) -> DataFrame:

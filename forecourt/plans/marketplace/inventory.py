@@ -55,11 +55,7 @@ def days_on_sale(src: Warehouse) -> DataFrame:
 
 
 def once_per_day(days: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """One row per ``inventory_date`` and ``stock_id`` of the snapshot rows, with ``columns``.
-
-    Copies agree in every column, so ``distinct`` removes them. It hashes, where ``dropDuplicates``
-    would sort the whole table on both sides of the shuffle.
-    """
+    """One row per ``inventory_date`` and ``stock_id``, with ``columns``, in which copies agree."""
     return days.select("inventory_date", "stock_id", *columns).distinct()
 
 

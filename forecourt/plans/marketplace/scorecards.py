@@ -75,9 +75,8 @@ def monthly_figures(src: Warehouse) -> DataFrame:
     interests = materialize(
         opportunity_interests(src).select("opportunity_id", "stock_id", "created_on")
     )
-    figures = period_figures(
-        dealer_inventory(src), interests, hub_appointments(src, interests), unique_bookings(src)
-    )
+    visits = hub_appointments(src, interests=interests)
+    figures = period_figures(dealer_inventory(src), interests, visits, unique_bookings(src))
     months = figures.where(F.col("grain") == "month").drop("grain")
     return months.withColumnRenamed("period_start", "month_start")
 
