@@ -24,9 +24,9 @@ REACHED_STATUSES = ("sent", "delivered", "read")
 YES_SPELLINGS = ("true", "TRUE", "1")
 
 
-def assisted_leads(src: Warehouse) -> DataFrame:
+def assisted(leads: DataFrame) -> DataFrame:
     """The leads that the assistant talks to: those of partners whose credit was consulted."""
-    return src["leads"].where((F.col("project") == PARTNERS) & F.isnotnull("profile"))
+    return leads.where((F.col("project") == PARTNERS) & F.isnotnull("profile"))
 
 
 def chat_records(finance_log: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def chat_records(finance_log: DataFrame) -> DataFrame:
 def assistant_events(src: Warehouse) -> DataFrame:
     """The assistant's events for assisted leads, once each."""
     records = chat_records(src["finance_log"]).distinct()
-    return keep_members(records, assisted_leads(src), "lead_id").select(records.columns)
+    return keep_members(records, assisted(src["leads"]), "lead_id").select(records.columns)
 
 
 def channel_messages(src: Warehouse) -> DataFrame:
     """The tracked messages to users with an assisted lead, once each."""
     records = _message_records(src).distinct()
-    return keep_members(records, assisted_leads(src), "user_id").select(records.columns)
+    return keep_members(records, assisted(src["leads"]), "user_id").select(records.columns)
 
 
 def conversation_funnel(src: Warehouse) -> DataFrame:
@@ -62,7 +62,7 @@ def conversation_funnel(src: Warehouse) -> DataFrame:
         )
     )
     reached = _message_records(src).where(F.col("channel_status").isin(*REACHED_STATUSES))
-    leads = assisted_leads(src).where(F.isnotnull("origin_date"))
+    leads = assisted(src["leads"]).where(F.isnotnull("origin_date"))
     return (
         flag_members(leads, reached, "user_id", flag="messaged")
         .join(progress, "lead_id", "left")

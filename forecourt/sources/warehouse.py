@@ -64,6 +64,10 @@ class Warehouse:
             if name not in self._opened:
                 self._opened[name] = self._open(name)
 
+    def latest(self, name: str) -> DataFrame:
+        """A table with the files that it has now, for a stream that outlives one state of it."""
+        return self._opened[name] if name in self._outside else self._open(name)
+
     def empty(self, name: str) -> DataFrame:
         """A table's declared columns without any rows."""
         return self.spark.createDataFrame([], _declared(name))

@@ -98,7 +98,7 @@ class ClientBookings(LiveTable):
         return reservations.select(*self.fact_keys, "email", "vehicle_id", "stock_id", "created_at")
 
     def summaries(self, facts: DataFrame) -> DataFrame:
-        cars = self.src["vehicles"].select("vehicle_id", clean_vin("vin").alias("vin"))
+        cars = self.src.latest("vehicles").select("vehicle_id", clean_vin("vin").alias("vin"))
         return join_matches(facts, cars.where(F.col("vin") != ""), "vehicle_id").select(
             *self.keys, "reservation_id", "stock_id", "created_at",
             F.lit(1).alias("attempts"),
@@ -137,7 +137,8 @@ class ConversationProgress(LiveTable):
         return records.select("record_id", "lead_id", "created_at", step.alias("step"))
 
     def summaries(self, facts: DataFrame) -> DataFrame:
-        return keep_members(facts, assistant.assisted_leads(self.src), "lead_id").select(
+        leads = assistant.assisted(self.src.latest("leads"))
+        return keep_members(facts, leads, "lead_id").select(
             "lead_id",
             F.lit(1).alias("event_count"),
             F.col("created_at").alias("first_event_at"),

@@ -10,7 +10,7 @@ from forecourt import Warehouse
 from forecourt.streaming import state, summaries
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same, defined_result, fetch, rows_of
-from tests.support.rows import page_view, stock_day
+from tests.support.rows import page_view, reservation, stock_day, vehicle
 from tests.support.tables import add_file
 
 LIVE_TABLES = [
@@ -92,6 +92,15 @@ def test_a_late_snapshot_counts_but_does_not_overwrite(spark, warehouse, output_
     assert rows_of(table.read(), "published_days", "hub") == [(2, None)]
 
 
+def test_a_later_batch_sees_cars_that_were_added_in_between(spark, warehouse, output_dir):
+    source = warehouse(vehicles=[vehicle("a")], reservations=[reservation("a")])
+    table = summaries.ClientBookings(Warehouse(spark, source), output_dir)
+    table.catch_up()
+    add_file(source, "vehicles", [vehicle("b")])
+    add_file(source, "reservations", [reservation("b")])
+    assert rows_of(table.catch_up(), "vin") == [("VIN-A",), ("VIN-B",)]
+
+
 def test_a_batch_rewrites_only_the_weeks_that_hold_its_keys(spark, warehouse, output_dir):
     days = [stock_day("sold", "2026-01-05"), stock_day("on sale", "2026-02-02")]
     source = warehouse(inventory_days=days)
