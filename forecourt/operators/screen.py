@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import require_same_types
 
-# The bitmap has this many 64-bit words, which bounds the broadcast at as many rows of two numbers.
+# The size of the bitmap in 64-bit words.
 BITMAP_WORDS = 2**20
 
 _WORD = "_word"
@@ -24,18 +24,16 @@ def screened(rows: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
     return flag_candidates(rows, members, *keys, flag=_PASSES).where(_PASSES).drop(_PASSES)
 
 
-def flag_candidates(
-    rows: DataFrame, members: DataFrame, *keys: str, flag: str, words: int = BITMAP_WORDS
-) -> DataFrame:
+def flag_candidates(rows: DataFrame, members: DataFrame, *keys: str, flag: str) -> DataFrame:
     """Add a ``flag`` that is true if the row's key may occur in ``members``.
 
     All rows of one key get the same flag. Null counts as a value.
     """
     require_same_types(rows, members, keys)
-    position = F.pmod(F.hash(*keys), F.lit(words * 64))
+    position = F.pmod(F.hash(*keys), F.lit(BITMAP_WORDS * 64))
     word, bit = F.shiftright(position, 6).alias(_WORD), position % 64
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bitmap = members.groupBy(word).agg(F.bit_or(own_bit).alias(_BITS))
-    # The bitmap has at most ``words`` rows, whatever the size of ``members``.
+    # The bitmap has at most BITMAP_WORDS rows, however many members there are.
     probed = rows.select("*", word).join(F.broadcast(bitmap), _WORD, "left")
     return probed.select(*rows.columns, F.getbit(_BITS, bit).eqNullSafe(1).alias(flag))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import each_grain, month_of, week_of
 from forecourt.functions.logic import decode, or_unknown
 from forecourt.functions.numbers import percent, ratio, total
+from forecourt.operators.broadcast import BROADCAST_LIMIT_BYTES, fits_broadcast
 from forecourt.operators.lookup import flag_members, join_matches, keep_members
 from forecourt.operators.reshape import stack
 from forecourt.operators.screen import screened
@@ -52,10 +53,6 @@ REGION_NAMES = {
 # A sketch of 2^14 buckets has a standard error of 0.8%, and is exact for small counts.
 VIEWER_SKETCH_BITS = 14
 
-# The list of stocks and their dealers is broadcast up to this size, counting each row's overhead.
-DEALER_LIST_BROADCAST_BYTES = 128 * 2**20
-_ROW_OVERHEAD_BYTES = 64
-
 
 def site_views(page_views: DataFrame, period: Period = ALL_DATES) -> DataFrame:
     """The views of cars on the marketplace's site that are dated in ``period``, copies included.
@@ -140,10 +137,9 @@ def dealer_daily_traffic(src: Warehouse, period: Period) -> DataFrame:
     )
 
 
-def traffic_kpis(src: Warehouse) -> DataFrame:
+def traffic_kpis(src: Warehouse, broadcast_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Monthly views of dealer cars, per day on the site and per car, with exact unique viewers."""
     days = likely_dealer_stock(home_days(src), src)
-    views = likely_dealer_stock(site_views(src["page_views"]), src)
     states = is_published().alias("published"), is_on_sale().alias("on_sale")
     on_sale = F.col("on_sale")
     months = (
@@ -157,8 +153,7 @@ def traffic_kpis(src: Warehouse) -> DataFrame:
             F.bit_or(F.when(on_sale, F.col("days"))).alias("days_on_sale"),
         )
     )
-    sightings = views.select("stock_id", month_of("view_date").alias("month_start"), "viewer")
-    viewers = _unique_viewers(of_dealer_stock(sightings.distinct(), src), "month_start")
+    viewers = _monthly_viewers(src, broadcast_bytes)
     avg_published = ratio("stock_days_on_sale", F.bit_count("days_on_sale"))
     return months.join(viewers, "month_start", "left").select(
         "month_start",
@@ -196,7 +191,7 @@ def traffic_share(src: Warehouse) -> DataFrame:
 
 
 def approx_unique_viewers(
-    src: Warehouse, broadcast_bytes: int = DEALER_LIST_BROADCAST_BYTES
+    src: Warehouse, broadcast_bytes: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
     """Estimated unique viewers per dealer and over all dealers, by week and by month.
 
@@ -215,8 +210,7 @@ def approx_unique_viewers(
     sketch = F.hll_sketch_agg("viewer", VIEWER_SKETCH_BITS).alias("sketch")
     union = F.hll_union_agg("sketch").alias("sketch")
 
-    row_bytes = F.octet_length(F.concat("stock_id", "dealer")) + _ROW_OVERHEAD_BYTES
-    if dealers.agg(total(row_bytes)).first()[0] <= broadcast_bytes:
+    if fits_broadcast(dealers, broadcast_bytes):
         named = views.join(F.broadcast(dealers), "stock_id")
         stretches = named.groupBy("dealer", "stretch_start").agg(sketch)
     else:
@@ -232,6 +226,19 @@ def approx_unique_viewers(
     )
 
 
+def _monthly_viewers(src: Warehouse, broadcast_bytes: int) -> DataFrame:
+    """The exact ``unique_viewers`` of all dealer cars together, per month."""
+    stocks = dealer_listings(src).select("stock_id")
+    sightings = site_views(src["page_views"]).select(
+        "stock_id", month_of("view_date").alias("month_start"), "viewer"
+    )
+    if fits_broadcast(stocks, broadcast_bytes):
+        sightings = sightings.join(F.broadcast(stocks), "stock_id", "left_semi")
+    else:
+        sightings = of_dealer_stock(likely_dealer_stock(sightings, src).distinct(), src)
+    return _unique_viewers(sightings, "month_start")
+
+
 def _spell_views() -> Column:
     return F.col("view_count") * F.col("day_count")
 

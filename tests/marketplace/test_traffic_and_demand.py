@@ -4,8 +4,11 @@ from datetime import date
 
 import pytest
 
+from forecourt import Warehouse
 from forecourt.jobs import demand, traffic
-from tests.support.results import by_key, rows_of
+from forecourt.plans.marketplace.traffic import traffic_kpis
+from tests.support.awkward import awkward_tables
+from tests.support.results import assert_same, by_key, defined_result, fetch, rows_of
 from tests.support.rows import listing, opportunity, page_view, stock_day, vehicle
 
 
@@ -38,6 +41,14 @@ def test_a_viewer_counts_once_per_car_in_a_day_but_once_in_a_month(
     assert rows_of(traffic.traffic_kpis(spark, two_cars_one_viewer), "unique_viewers") == [(1,)]
 
 
+def test_monthly_traffic_is_exact_when_the_stocks_are_too_many_to_broadcast(
+    cluster_like, warehouse
+):
+    source = warehouse(**awkward_tables(seed=5))
+    months = traffic_kpis(Warehouse(cluster_like, source), broadcast_bytes=0)
+    assert_same(fetch(months), defined_result(source, "traffic_kpis"))
+
+
 def test_traffic_totals_merge_spellings_of_a_region(spark, two_cars_one_viewer, output_dir):
     totals = traffic.stock_traffic_totals(spark, two_cars_one_viewer, output_dir=output_dir)
     assert by_key(totals, "stock_id", "region", "published_days") == {

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators import lookup, running
+from forecourt.operators.broadcast import fits_broadcast
 from forecourt.operators.components import connected_components
 from forecourt.operators.ranking import with_place
 from forecourt.operators.reconcile import reconcile
@@ -101,11 +102,22 @@ def test_a_screen_lets_all_members_pass_and_few_others(spark):
     assert others < 300
 
 
-def test_a_full_screen_flags_every_row_once(spark):
-    flagged = flag_candidates(spark.range(-50, 0), spark.range(5_000), "id", flag="maybe", words=2)
+def test_a_full_screen_flags_every_row_once(spark, monkeypatch):
+    monkeypatch.setattr("forecourt.operators.screen.BITMAP_WORDS", 2)
+    flagged = flag_candidates(spark.range(-50, 0), spark.range(5_000), "id", flag="maybe")
     assert rows_of(flagged, "maybe") == [(True,)] * 50
 
 
+def test_a_broadcast_is_judged_by_bytes_and_by_rows(spark):
+    def texts(rows: int, length: int):
+        return spark.range(rows).select(F.lit("x" * length).alias("text"))
+
+    assert fits_broadcast(texts(0, 0), limit_bytes=0)
+    assert fits_broadcast(texts(10, 10), limit_bytes=1_000)
+    assert not fits_broadcast(texts(10, 100), limit_bytes=1_000)
+    assert not fits_broadcast(texts(100, 0), limit_bytes=1_000)
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError, match="id is"):
         lookup.lookup(spark.range(1), spark.sql("SELECT 0 AS id"), "id")

@@ -63,6 +63,8 @@ def large_table_plans(spark, data_dir) -> dict[str, str]:
         **EXTRACTS,
         "stock_traffic_totals": partial(traffic.stock_traffic_totals, period=JANUARY),
         "dealer_daily_traffic": partial(traffic.dealer_daily_traffic, period=JANUARY),
+        "exact_viewers": partial(traffic.traffic_kpis, broadcast_bytes=0),
+        "sketched_viewers": partial(traffic.approx_unique_viewers, broadcast_bytes=0),
         **{
             name: partial(job, session)
             for name, job in JOBS.items()

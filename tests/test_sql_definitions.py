@@ -16,17 +16,26 @@ from tests.support.tables import write_warehouse
 
 DEFINED_JOBS = [name for name in JOBS if name in sql_definitions.names()]
 
+# The jobs that screen a large table before they join it.
+SCREENED_JOBS = (
+    "booking_history_funnel", "current_listings", "historical_stock_meta", "listing_aging",
+    "average_channel_inventory", "monthly_pricing", "performance_summary", "daily_dealer_cars",
+    "daily_stock_traffic", "stock_traffic_totals", "dealer_daily_traffic", "traffic_kpis",
+)
 
-def run_all(spark: SparkSession, source: str, output_dir: Path) -> Iterator[dict[str, Future]]:
-    """Run the jobs side by side, since small ones spend most of their time being planned."""
 
-    def both_results(name: str) -> tuple[Result, Result]:
-        stores = "output_dir" in inspect.signature(JOBS[name]).parameters
-        options = {"output_dir": str(output_dir)} if stores else {}
-        return fetch(JOBS[name](spark, source, **options)), defined_result(source, name)
+def both_results(
+    spark: SparkSession, name: str, source: str, output_dir: Path
+) -> tuple[Result, Result]:
+    stores = "output_dir" in inspect.signature(JOBS[name]).parameters
+    options = {"output_dir": str(output_dir)} if stores else {}
+    return fetch(JOBS[name](spark, source, **options)), defined_result(source, name)
 
+
+def run_all(spark: SparkSession, source: str, output_dir: Path) -> Iterator[dict[str, Future]]:
+    """Run the jobs side by side, since small ones spend most of their time being planned."""
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(both_results, name) for name in DEFINED_JOBS}
+    yield {job: pool.submit(both_results, spark, job, source, output_dir) for job in DEFINED_JOBS}
     pool.shutdown(cancel_futures=True)
 
 
@@ -70,6 +79,12 @@ def test_empty_tables(on_empty, job):
     assert_same(*on_empty[job].result())
 
 
+@pytest.mark.parametrize("job", SCREENED_JOBS)
+def test_a_screen_that_lets_most_rows_pass(spark, data_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("forecourt.operators.screen.BITMAP_WORDS", 1)
+    assert_same(*both_results(spark, job, str(data_dir / "sf0.01"), tmp_path))
+
+
 def test_only_estimates_bundles_and_open_ended_jobs_lack_a_definition():
     assert set(JOBS) - set(DEFINED_JOBS) == {
         "approx_unique_viewers",
