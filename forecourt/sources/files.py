@@ -38,14 +38,25 @@ def read_text(spark: SparkSession, file: str) -> str | None:
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create or replace a short text file."""
+    write_bytes(spark, file, text.encode())
+
+
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, path = _locate(spark, file)
     stream = file_system.create(path, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, for callers that would take a bare path for a local one."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
