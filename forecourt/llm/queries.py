@@ -9,11 +9,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import bpe, quality_classifier, quality_rules, sharding
+from forecourt.llm import (
+    bpe,
+    decontamination,
+    language_model,
+    licenses,
+    near_duplicates,
+    page_differencing,
+    quality_classifier,
+    quality_rules,
+    sanitisation,
+    sharding,
+)
+from forecourt.llm.identifiers import IDENTIFIERS
+from forecourt.llm.sketches import Similarity
 from forecourt.llm.tables import read_table
 from forecourt.sources import scratch
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+DUPLICATE_SIMILARITY = Similarity(threshold=0.85)
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_RULE_QUALITY = 0.5
@@ -21,17 +35,107 @@ MIN_CLASSIFIER_SCORE = 0.7
 N_SHARDS = 64
 
 
+def license_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The licenses that each document names (``base``), and those whose notices it holds as well.
+
+    ``score`` is the best containment of a notice that earned a label, or 0 without one.
+    """
+    scanned = licenses.scan_licenses(read_table(spark, source, "documents"))
+    notices = F.filter("notices", lambda notice: notice["label"].isNotNull())
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        _length(F.col("mentions")).alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", notices["label"])).alias("labels"),
+        F.coalesce(F.array_max(notices["containment"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
     docs = read_table(spark, source, "documents")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.encode(docs, load_tokenizer(tokenizer_dir), and_decode=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        _length(F.col("token_ids")).alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability by word counts (``base_score``) and by the trained model.
+
+    A tenth of the documents is held out from both, to measure them by.
+    """
+    docs, held_out = read_table(spark, source, "documents"), _in_fold(0, of=10)
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their spans, and all spans to be sanitised."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[n] for n in fields)))
+        return F.array_join(texts, ",")
+
+    kinds = [detector.kind for detector in IDENTIFIERS]
+    return sanitisation.sanitise(_ids_and_texts(spark, source)).select(
+        "doc_id",
+        *(_length(of_kind(kind)).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(written(of_kind(*kinds)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        _length(of_kind(sanitisation.TERM_KIND)).alias("n_terms"),
+    )
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = page_differencing.extract_main_text(read_table(spark, source, "pages"))
+    n_chars = F.length("text").cast("bigint")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    docs = read_table(spark, source, "documents")
+    groups = near_duplicates.group_near_duplicates(docs, DUPLICATE_SIMILARITY)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and how much of the best-covered."""
+    benchmark = read_table(spark, source, "benchmark")
+    return decontamination.flag_contamination(_ids_and_texts(spark, source), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        _length(F.col("leaks")).alias("n_items"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_contains("leaks.reparameterised", True).alias("reparameterised"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def rule_quality(spark: SparkSession, source: str) -> DataFrame:
     """Each document's basic counts, the quality that the rules' votes give it, and if it is kept.
 
@@ -86,6 +190,14 @@ def train_quality_model(spark: SparkSession, source: str) -> quality_classifier.
     return quality_classifier.train_classifier(read_table(spark, source, "documents"), labels)
 
 
+def _ids_and_texts(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "documents").select("doc_id", "text")
+
+
+def _length(values: Column) -> Column:
+    return F.size(values).cast("bigint")
+
+
 def _label_held_out() -> Column:
     return _in_fold(2, of=4)
 

@@ -35,9 +35,9 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def spare_name(rows: DataFrame) -> str:
-    """A name for a working column that ``rows`` do not use."""
-    taken = {name.lower() for name in rows.columns}
+def spare_name(*tables: DataFrame) -> str:
+    """A name for a working column that none of the tables uses."""
+    taken = {name.lower() for table in tables for name in table.columns}
     return next(name for n in count() if (name := f"_work{n}") not in taken)
 
 
@@ -64,6 +64,6 @@ def with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> DataFram
     """Add the columns of ``findings`` by its column ``key``; null where a row has no finding."""
     others, joined = split_by_findings(rows, key, findings)
     both = joined.unionByName(others, allowMissingColumns=True)
-    finding = spare_name(rows)
+    finding = spare_name(rows, findings)
     added = F.struct(*findings.drop("key").columns).alias(finding)
     return with_fields(both.select("row.*", added), finding)

@@ -6,6 +6,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -77,6 +78,11 @@ def split_words(texts: pa.Array, alphabet: bytes = NON_SPACE) -> Words:
     return Words(encoded.dictionary, codes, np.searchsorted(starts, offsets), starts)
 
 
+def blank_wide_punctuation(texts: pa.Array) -> pa.Array:
+    """A space for each character beyond ASCII that ``ALPHANUMERIC`` would wrongly take for a letter."""
+    return pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets that bound each text in them."""
     _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()
