@@ -106,8 +106,9 @@ def train_language_model(
     by_shape = counts.groupBy("shape").agg(F.sum("count"), F.count("*")).toArrow()
     shapes, shape_tokens, shape_distinct = (column.to_numpy() for column in by_shape.columns)
     hashes, own_counts, own_shapes = _most_frequent(counts, settings.n_word_vectors)
-    weights = np.concatenate([np.bincount(shapes, shape_tokens, _N_SHAPES), own_counts])
-    weights[:_N_SHAPES] -= np.bincount(own_shapes, own_counts, _N_SHAPES)
+    shared = np.bincount(shapes, shape_tokens + SMOOTHING * shape_distinct, _N_SHAPES)
+    shared -= np.bincount(own_shapes, own_counts + SMOOTHING, _N_SHAPES)
+    weights = np.concatenate([shared.clip(min=0), own_counts + SMOOTHING])
     weights[_START_VECTOR] = not weights.any()
     frequencies = weights / weights.sum()
 
