@@ -38,6 +38,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 # A class such as "has-sidebar" or "tag-social" describes an element instead of naming it.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
@@ -120,7 +121,7 @@ class _OpenElements:
         self._n_open: Counter[str] = Counter()
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in VOID_TAGS or (attributes.endswith("/") and tag not in BLOCK_TAGS):
+        if tag in VOID_TAGS or (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
             return
         if tag in BLOCK_TAGS:
             self.close("p")
