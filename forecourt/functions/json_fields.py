@@ -24,6 +24,12 @@ def json_amount(document: ColumnOrName, key: str) -> Column:
 
 def _field(document: ColumnOrName, key: str) -> Column:
     # A variant keeps every digit of a number, where get_json_object goes through a double. The
-    # parser stops at the end of the first value; the brackets make it notice rubbish after it.
-    bracketed = F.concat(F.lit("["), document, F.lit("]"))
-    return F.get(F.from_json(bracketed, f"array<struct<`{key}`: variant>>", _STRICT), 0)[key]
+    # parser ignores what follows the first value, so the document goes into a list before a seal.
+    # Only a document that is exactly one value leaves that seal as the second and last element.
+    seal = F.xxhash64(document)
+    sealed = F.concat(F.lit("["), document, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(sealed, f"array<struct<`{key}`: variant, _seal: bigint>>", _STRICT)
+    sound = F.filter(
+        F.array(parsed), lambda items: (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+    )
+    return F.get(F.flatten(sound), 0)[key]

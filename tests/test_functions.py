@@ -62,6 +62,10 @@ def test_json_text_is_null_unless_the_whole_document_is_sound(check):
             '{"vin": null}': None,
             '{"vin": "A", "km": ': None,
             '{"vin": "A"} rubbish': None,
+            '{"vin":"A","km":5}]': None,
+            '{"vin":"A","km":5}] junk': None,
+            '{"vin":"A","km":5},{"vin":"B"}': None,
+            '{"vin":"A"},{"_seal":0}]': None,
             "{'vin': 'A'}": None,
             "": None,
             None: None,
