@@ -1,6 +1,8 @@
 """An analyst's own SQL over the source tables and the extracts made from them."""
 
 import re
+from collections.abc import Iterator
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 
@@ -30,17 +32,36 @@ FROM dated
 GROUP BY ALL
 """
 
+# A semicolon before nothing but comments, or else a quoted text or comment, which is kept.
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_FINAL_SEMICOLON = re.compile(
+    rf""";(?=(?:[\s;]|{_COMMENT})*+\Z)|((['"`])(?:\\.|.)*?\2|{_COMMENT})""", re.DOTALL
+)
+
 
 def run_query(src: Warehouse, sql: str) -> DataFrame:
     """The result of one SQL query in which the source tables and ``EXTRACTS`` go by their names.
 
     The names that occur in the text are bound for this query alone, so the session's own views stay
     as they are. The text runs as a subquery, which also rules out statements that change data.
+    A column whose name is taken, as after a join, gets the suffix ``_2``, ``_3`` and so on.
     """
     words = set(re.findall(r"\w+", sql.lower()))
     tables = {name: src[name] for name in schemas.TABLES if name in words}
     tables |= {name: build(src) for name, build in EXTRACTS.items() if name in words}
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     with_clause = f"WITH {bindings}" if tables else ""
-    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return src.spark.sql(f"{with_clause} SELECT * FROM (\n{query}\n)", **tables)
+    query = _FINAL_SEMICOLON.sub(r"\1", sql)
+    if tables:
+        query = query.replace("{", "{{").replace("}", "}}")
+    result = src.spark.sql(f"{with_clause} SELECT * FROM (\n{query}\n)", **tables)
+    return result.toDF(*_unique_names(result.columns))
+
+
+def _unique_names(names: list[str]) -> Iterator[str]:
+    reserved, taken = {name.lower() for name in names}, set()
+    for name in names:
+        numbered = (f"{name}_{n}" for n in count(2) if f"{name}_{n}".lower() not in reserved)
+        unique = next(each for each in chain([name], numbered) if each.lower() not in taken)
+        taken.add(unique.lower())
+        yield unique

@@ -37,8 +37,14 @@ def read_text(spark: SparkSession, file: str) -> str | None:
 
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
-    """Create or replace a short text file."""
-    write_bytes(spark, file, text.encode())
+    """Create or replace a short text file in one step, so that nobody finds half of it."""
+    write_bytes(spark, draft := f"{file}.draft", text.encode())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, path = _locate(spark, file)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(draft), path, options)
 
 
 def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:

@@ -8,18 +8,22 @@ from forecourt.sources import files, scratch
 from forecourt.sources.sinks import write_table
 from forecourt.sources.warehouse import Warehouse
 
+RESULTS_DIR_SETTING = "spark.forecourt.results.dir"
+
 
 def output_path(src: Warehouse, output_dir: str | None, *names: str) -> str:
     """A job's own folder inside ``output_dir``. Nothing else in ``output_dir`` is ever replaced.
 
-    Without ``output_dir``, results go to the cluster's shared folder, in one place per warehouse.
+    Without ``output_dir``, each source has its place in the folder that ``RESULTS_DIR_SETTING``
+    names, or else in Spark's warehouse folder. Neither is touched when working space is cleared.
     """
     for name in names:
         if not name.isidentifier():
             raise ValueError(f"a result's name consists of letters, digits and _, not {name!r}")
     if output_dir is None:
         warehouse_id = hashlib.sha256(src.location.encode()).hexdigest()[:16]
-        output_dir = scratch.work_dir(src.spark, "results", warehouse_id)
+        default = files.join(src.spark.conf.get(scratch.WAREHOUSE_DIR_SETTING), "forecourt_results")
+        output_dir = files.join(src.spark.conf.get(RESULTS_DIR_SETTING, default), warehouse_id)
     return files.join(str(output_dir), *names)
 
 

@@ -1,6 +1,5 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.sources import files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_DIR_SETTING = "spark.sql.warehouse.dir"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,22 +18,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def work_dir(spark: SparkSession, *names: str) -> str:
-    """A path in this library's part of the shared folder."""
-    return files.join(_shared_dir(spark), "forecourt", *names)
-
-
 def fresh_dir(spark: SparkSession) -> str:
     """A path in the shared folder that no other run uses."""
-    return work_dir(spark, "runs", uuid.uuid4().hex)
+    return files.join(_shared_dir(spark), "forecourt", "runs", uuid.uuid4().hex)
 
 
 def _shared_dir(spark: SparkSession) -> str:
+    """A cluster has to name the folder. A local session falls back on Spark's warehouse folder."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-    return context.getCheckpointDir()
+    return files.join(spark.conf.get(WAREHOUSE_DIR_SETTING), "forecourt_scratch")

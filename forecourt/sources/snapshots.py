@@ -36,18 +36,20 @@ class SnapshotStore:
         """The stored snapshot if it was saved since today's load, else a rebuilt one.
 
         ``now`` is local time. ``build`` is called only for a rebuild, so a fresh snapshot is served
-        without touching the sources. The saving time is written last and inside the snapshot, so a
-        rebuild that stops halfway is never taken for a fresh one.
+        without touching the sources. A snapshot alternates between two folders, and its stamp is
+        switched last. A rebuild that fails thus leaves the previous snapshot in service.
         """
         if not name.isidentifier():
             raise ValueError(f"an extract name consists of letters, digits and _, not {name!r}")
         path = files.join(self._folder, name)
-        stamp_file = files.join(path, "_SAVED_AT")
-        stamp = files.read_text(self._spark, stamp_file)
+        stamp_file = files.join(path, "_CURRENT")
+        version, _, stamp = (files.read_text(self._spark, stamp_file) or "").partition(" ")
         if stamp and not force:
             saved_at = datetime.fromisoformat(stamp)
             if saved_at >= datetime.combine(now.date(), self._daily_load):
-                return Snapshot(self._spark.read.parquet(path), saved_at, rebuilt=False)
-        rows = write_table(build(), path)
-        files.write_text(self._spark, stamp_file, now.isoformat())
+                rows = self._spark.read.parquet(files.join(path, version))
+                return Snapshot(rows, saved_at, rebuilt=False)
+        version = "b" if version == "a" else "a"
+        rows = write_table(build(), files.join(path, version))
+        files.write_text(self._spark, stamp_file, f"{version} {now.isoformat()}")
         return Snapshot(rows, now, rebuilt=True)

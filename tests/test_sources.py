@@ -1,6 +1,9 @@
 """Reading sources, replacing results and keeping snapshots."""
 
 import json
+import subprocess
+import sys
+import textwrap
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,10 +15,10 @@ from forecourt import Warehouse
 from forecourt.jobs import analyst, stock
 from forecourt.plans.extracts import EXTRACTS
 from forecourt.sources import scratch, sinks
-from forecourt.sources.outputs import output_path
+from forecourt.sources.outputs import RESULTS_DIR_SETTING, output_path
 from forecourt.sources.snapshots import SnapshotStore
 from tests.support.results import assert_same, by_key, defined_result, fetch, rows_of
-from tests.support.rows import lead, log_record, stock_day, vehicle
+from tests.support.rows import lead, log_record, reservation, stock_day, vehicle
 from tests.support.tables import add_file
 
 
@@ -59,9 +62,9 @@ class TestWarehouse:
 
 
 class TestSharedFolder:
-    def test_default_outputs_lie_in_the_shared_folder_apart_per_warehouse(self, spark):
+    def test_default_outputs_lie_in_sparks_warehouse_folder_apart_per_source(self, spark):
         first, again, other = (output_path(Warehouse(spark, at), None, "t") for at in "aab")
-        assert first.startswith(scratch.work_dir(spark))
+        assert first.startswith(spark.conf.get(scratch.WAREHOUSE_DIR_SETTING))
         assert first == again != other
 
     def test_a_cluster_without_a_shared_folder_is_refused(self):
@@ -70,7 +73,7 @@ class TestSharedFolder:
         session.sparkContext.getCheckpointDir.return_value = None
         session.sparkContext.master = "yarn"
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            scratch.work_dir(session)
+            scratch.fresh_dir(session)
 
     @pytest.mark.parametrize("name", ["", "..", "/data", "a/b"])
     def test_a_result_name_cannot_point_outside_its_own_folder(self, spark, name):
@@ -136,13 +139,39 @@ class TestSnapshots:
         assert served.rebuilt == build.called == rebuilt
         assert (served.saved_at, served.rows.count()) == ((now, 2) if rebuilt else (saved_at, 1))
 
-    def test_a_failed_rebuild_is_not_served(self, spark, output_dir):
+    def test_a_failed_rebuild_leaves_the_previous_snapshot_in_service(self, spark, output_dir):
         store, now = SnapshotStore(spark, output_dir), datetime(2026, 4, 11, 12)
         store.serve("extract", lambda: spark.range(1), now)
         failing = spark.range(1).where("assert_true(id > 0, 'source down') IS NULL")
         with pytest.raises(Exception, match="source down"):
             store.serve("extract", lambda: failing, now, force=True)
-        assert store.serve("extract", lambda: spark.range(3), now).rows.count() == 3
+        kept = store.serve("extract", Mock(side_effect=AssertionError), now)
+        assert (kept.rebuilt, rows_of(kept.rows)) == (False, [(0,)])
+        assert store.serve("extract", lambda: spark.range(3), now, force=True).rows.count() == 3
+
+    def test_another_process_finds_the_snapshot_without_any_setting(self, spark):
+        folder = output_path(Warehouse(spark, "sources"), None, "snapshots")
+        SnapshotStore(spark, folder).serve("extract", lambda: spark.range(7), datetime.max)
+        script = f"""
+            from datetime import datetime
+            from forecourt import Warehouse, build_session
+            from forecourt.sources import outputs, snapshots
+
+            settings = {{"spark.sql.warehouse.dir": {spark.conf.get("spark.sql.warehouse.dir")!r}}}
+            spark = build_session("local[1]", settings)
+            folder = outputs.output_path(Warehouse(spark, "sources"), None, "snapshots")
+            served = snapshots.SnapshotStore(spark, folder).serve("extract", None, datetime.max)
+            assert served.rows.count() == 7
+        """
+        command = [sys.executable, "-c", textwrap.dedent(script)]
+        subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+
+    def test_results_have_a_setting_of_their_own_outside_the_working_space(self, spark, output_dir):
+        session = spark.newSession()
+        default = output_path(Warehouse(session, "sources"), None, "table")
+        assert session.conf.get(scratch.SHARED_DIR_SETTING) not in default
+        session.conf.set(RESULTS_DIR_SETTING, output_dir)
+        assert output_path(Warehouse(session, "sources"), None, "table").startswith(output_dir)
 
     @pytest.mark.parametrize("extract", EXTRACTS)
     def test_every_extract_equals_the_job_of_its_name(self, spark, data_dir, output_dir, extract):
@@ -176,6 +205,25 @@ class TestAdHocSql:
             (2, "awaiting_documents", None),
         ]
 
+    def test_a_join_may_repeat_column_names(self, spark, warehouse, output_dir):
+        source = warehouse(reservations=[reservation("V", stock_id="7")], vehicles=[vehicle("V")])
+        sql = "SELECT * FROM reservations r JOIN vehicles v ON r.vehicle_id = v.vehicle_id"
+        joined = analyst.ad_hoc_query(spark, source, sql=sql, output_dir=output_dir)
+        assert rows_of(joined, "stock_id", "stock_id_2", "vehicle_id_2") == [("7", "1001", "V")]
+
+    @pytest.mark.parametrize(
+        ("sql", "expected"),
+        [
+            ("SELECT count(*) FROM leads; -- all", {"count(1)": 1}),
+            ("SELECT '; -- {}' AS a /* it's ; */ ; /* done */\n;", {"a": "; -- {}"}),
+            ("SELECT 1 AS a, 2 AS A, 3 AS a_2", {"a": 1, "A_3": 2, "a_2": 3}),
+        ],
+    )
+    def test_ordinary_wordings(self, spark, warehouse, output_dir, sql, expected):
+        source = warehouse(leads=[lead(1)])
+        answer = analyst.ad_hoc_query(spark, source, sql=sql, output_dir=output_dir)
+        assert fetch(answer).dicts() == [expected]
+
     def test_tables_that_are_not_named_need_not_exist(self, spark, output_dir):
         answer = analyst.ad_hoc_query(spark, "nowhere", sql="SELECT 1 AS n", output_dir=output_dir)
         assert rows_of(answer) == [(1,)]
