@@ -8,6 +8,7 @@ from forecourt.period import DEFAULT_AS_OF
 from forecourt.plans.marketplace import guide, price_log, price_model, pricing
 from forecourt.plans.marketplace.guide import EXPECTED_KM_PER_YEAR, MileageNorm
 from forecourt.plans.marketplace.listings import listings_on_sale, priced_listings
+from forecourt.plans.marketplace.price_model import InputLimits
 from forecourt.sources.outputs import publish
 from forecourt.sources.warehouse import Source, Warehouse
 
@@ -93,6 +94,13 @@ def market_price_estimate(
     source: Source,
     *,
     training_cutoff: date = price_model.DEFAULT_TRAINING_CUTOFF,
+    greatest_km: int = InputLimits.greatest_km,
+    greatest_age: int = InputLimits.greatest_age,
+    outlier_fence: float = InputLimits.outlier_fence,
 ) -> DataFrame:
-    """Predict a market price for each listing, so that none has to go without a price index."""
-    return price_model.market_price_estimate(Warehouse.of(spark, source), training_cutoff)
+    """Predict a market price for each listing, so that none has to go without a price index.
+
+    The last three options limit how far a mistyped mileage, model year or price can pull the model.
+    """
+    limits = InputLimits(greatest_km, greatest_age, outlier_fence)
+    return price_model.market_price_estimate(Warehouse.of(spark, source), training_cutoff, limits)

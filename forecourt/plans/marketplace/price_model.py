@@ -1,5 +1,6 @@
 """A learned market price, for listings that have none."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -15,9 +16,8 @@ from forecourt.sources.warehouse import Warehouse
 
 DEFAULT_TRAINING_CUTOFF = date(2026, 2, 1)
 
-# The price curve may bend at these mileages and is flat beyond the last.
-KM_KNOTS = (50_000, 100_000, 200_000, 300_000, 500_000)
-GREATEST_AGE = 30
+# The price curve may bend at these mileages.
+KM_KNOTS = (50_000, 100_000, 200_000, 300_000)
 
 # Makes are hashed into a fixed number of columns, so the model stays small whatever the data.
 MAKE_COLUMNS = 256
@@ -25,12 +25,27 @@ MAKE_COLUMNS = 256
 # The penalty that keeps rare makes near the average. It fades as the training rows grow in number.
 RIDGE_PENALTY = 0.1
 
-# Training prices and estimates are held within this many interquartile ranges of the quartiles.
-OUTLIER_FENCE = 3.0
+
+@dataclass(frozen=True)
+class InputLimits:
+    """How far a mistyped value can pull the model. No row is dropped and no estimate is cut.
+
+    Attributes:
+        greatest_km: Mileage beyond this lowers the price no further.
+        greatest_age: Nor does age beyond so many years.
+        outlier_fence: Training prices are held within so many interquartile ranges of the
+            quartiles, unless these coincide.
+    """
+
+    greatest_km: int = 500_000
+    greatest_age: int = 30
+    outlier_fence: float = 3.0
 
 
 def market_price_estimate(
-    src: Warehouse, training_cutoff: date = DEFAULT_TRAINING_CUTOFF
+    src: Warehouse,
+    training_cutoff: date = DEFAULT_TRAINING_CUTOFF,
+    limits: InputLimits = InputLimits(),
 ) -> DataFrame:
     """An estimated market price for every listing whose SKU has a guide price.
 
@@ -57,13 +72,13 @@ def market_price_estimate(
         )
     )
     estimate = F.col("guide_price") * F.exp("log_ratio")
-    return _with_log_ratio(cars).select(
+    return _with_log_ratio(cars, limits).select(
         "listing_id", "fold", "market_price", estimate.alias("estimate")
     )
 
 
-def _with_log_ratio(cars: DataFrame) -> DataFrame:
-    wear = _wear_features()
+def _with_log_ratio(cars: DataFrame, limits: InputLimits) -> DataFrame:
+    wear = _wear_features(limits)
     cars = cars.withColumns(wear)
     training = cars.where(F.col("fold") == "train")
     observed = F.log(F.col("market_price") / F.col("guide_price"))
@@ -72,23 +87,24 @@ def _with_log_ratio(cars: DataFrame) -> DataFrame:
     if not size:
         return cars.withColumn("log_ratio", F.lit(0.0))
 
-    margin = OUTLIER_FENCE * (quartiles[1] - quartiles[0])
-    fences = quartiles[0] - margin, quartiles[1] + margin
+    if margin := limits.outlier_fence * (quartiles[1] - quartiles[0]):
+        observed = _held(observed, quartiles[0] - margin, quartiles[1] + margin)
     stages = [
         FeatureHasher(inputCols=["make"], outputCol="make_columns", numFeatures=MAKE_COLUMNS),
         VectorAssembler(inputCols=[*wear, "make_columns"], outputCol="features"),
         LinearRegression(solver="normal", regParam=RIDGE_PENALTY / size, standardization=False),
     ]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", _held(observed, *fences)))
-    return model.transform(cars).withColumn("log_ratio", _held(F.col("prediction"), *fences))
+    model = Pipeline(stages=stages).fit(training.withColumn("label", observed))
+    return model.transform(cars).withColumnRenamed("prediction", "log_ratio")
 
 
-def _wear_features() -> dict[str, Column]:
+def _wear_features(limits: InputLimits) -> dict[str, Column]:
     """A piecewise linear curve in mileage; where mileage is unknown, age stands in for it."""
     km_unknown = F.isnull("km").cast("double")
-    age = _held(F.zeroifnull("age"), 0, GREATEST_AGE)
+    age = _held(F.zeroifnull("age"), 0, limits.greatest_age)
+    knots = [*(knot for knot in KM_KNOTS if knot < limits.greatest_km), limits.greatest_km]
     return {
-        **{f"km_up_to_{knot}": _held(F.zeroifnull("km"), 0, knot) / 10_000 for knot in KM_KNOTS},
+        **{f"km_up_to_{knot}": _held(F.zeroifnull("km"), 0, knot) / 10_000 for knot in knots},
         "km_unknown": km_unknown,
         "age": age,
         "age_unknown": F.isnull("age").cast("double"),
