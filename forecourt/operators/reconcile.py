@@ -16,7 +16,7 @@ def reconcile(
     tolerance: Column | float,
     missing: int | None = None,
 ) -> DataFrame:
-    """One row per key that either side has, with both values, ``difference`` and ``agrees``.
+    """One row per key that either side has, with their columns, ``difference`` and ``agrees``.
 
     Args:
         values: The value column of the left side and that of the right side.
@@ -27,9 +27,6 @@ def reconcile(
     if missing is not None:
         both = both.fillna(missing, list(values))
     difference = F.col(values[0]) - F.col(values[1])
-    return both.select(
-        *keys,
-        *values,
-        difference.alias("difference"),
-        holds(F.abs(difference) <= tolerance).alias("agrees"),
+    return both.withColumns(
+        {"difference": difference, "agrees": holds(F.abs(difference) <= tolerance)}
     )

@@ -57,23 +57,30 @@ def compare_with_signed_off(
     """Hold current ``headline_figures`` against signed-off ones and give each a ``finding``.
 
     It is 'confirmed' within the allowed drift and 'deviates' beyond it; 'not_signed_off' for a
-    figure that is new, and 'vanished' for a signed-off one that the sources no longer give.
+    figure that is new, and 'vanished' for a signed-off one that the sources no longer give. One
+    that was signed off with different values is 'conflicting', and none of them is compared.
     """
-    signed = signed_off.where(F.isnotnull("value")).distinct()
+    conflict = F.min("value") != F.max("value")
+    signed = (
+        signed_off.where(F.isnotnull("value"))
+        .groupBy("month_start", "metric")
+        .agg(F.when(~conflict, F.min("value")).alias("signed_off"), conflict.alias("conflict"))
+    )
     compared = reconcile(
         figures.withColumnRenamed("value", "current"),
-        signed.withColumnRenamed("value", "signed_off"),
+        signed,
         keys=["month_start", "metric"],
         values=("current", "signed_off"),
         tolerance=F.abs("signed_off") * allowed_drift_pct / 100,
     )
     finding = (
-        F.when(F.isnull("signed_off"), "not_signed_off")
+        F.when(F.col("conflict"), "conflicting")
+        .when(F.isnull("signed_off"), "not_signed_off")
         .when(F.isnull("current"), "vanished")
         .when(F.col("agrees"), "confirmed")
         .otherwise("deviates")
     )
-    return compared.withColumn("finding", finding).drop("agrees")
+    return compared.withColumn("finding", finding).drop("agrees", "conflict")
 
 
 def source_fault_audit(src: Warehouse) -> DataFrame:
