@@ -18,6 +18,11 @@ def holds(test: ColumnOrName) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def any_row_has(flag: str) -> Column:
+    """The aggregate, never null and named like ``flag``, that tells whether it is ever true."""
+    return F.bool_or(holds(flag)).alias(flag)
+
+
 def or_unknown(label: ColumnOrName) -> Column:
     """A label for a report, in which a missing value reads 'unknown'."""
     return F.coalesce(label, F.lit("unknown"))

@@ -1,13 +1,18 @@
-"""Jobs that report on bookings and deliveries."""
+"""Jobs that report on bookings and deliveries.
+
+With ``start`` or ``end``, a booking, delivery, cancellation or return counts if its own date lies
+in that period. The cohort views instead take the bookings first made in it, with all outcomes.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.period import DEFAULT_AS_OF
+from forecourt.period import DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace import booking_kpis, scorecards, sell_through
 from forecourt.plans.marketplace.bookings import (
     categorized_bookings,
+    dated_within,
     effective_core_bookings,
     unique_bookings,
 )
@@ -15,31 +20,65 @@ from forecourt.plans.marketplace.history import effective_history
 from forecourt.sources.warehouse import Source, Warehouse
 
 
-def sell_through_by_event(spark: SparkSession, source: Source) -> DataFrame:
+def sell_through_by_event(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """How many of the bookings that closed in a month were delivered; the view for management."""
-    return sell_through.by_event(unique_bookings(Warehouse.of(spark, source)))
+    return sell_through.by_event(_events(spark, source, Period(start, end)))
 
 
 def sell_through_by_cohort(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """How well the bookings of each month converted, and whether that figure has settled yet."""
-    return sell_through.by_cohort(unique_bookings(Warehouse.of(spark, source)), as_of)
+    return sell_through.by_cohort(_cohorts(spark, source, Period(start, end)), as_of)
 
 
-def sell_through_breakdown(spark: SparkSession, source: Source) -> DataFrame:
+def sell_through_breakdown(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Where a month's sell-through comes from: the event view split along six dimensions."""
-    return sell_through.breakdown(unique_bookings(Warehouse.of(spark, source)))
+    return sell_through.breakdown(_events(spark, source, Period(start, end)))
+
 
+def cohort_sell_through_breakdown(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Whose bookings convert best: the cohort view split along the same six dimensions."""
+    return sell_through.cohort_breakdown(_cohorts(spark, source, Period(start, end)), as_of)
 
-def effective_sell_through(spark: SparkSession, source: Source) -> DataFrame:
+
+def period_sell_through(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The sell-through of any period as a whole, such as a quarter or a campaign, per channel."""
+    return sell_through.by_channel(_events(spark, source, Period(start, end)))
+
+
+def effective_sell_through(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Monthly sell-through per client and stock, with technical cancellations shown apart."""
-    return sell_through.by_effective_event(effective_core_bookings(Warehouse.of(spark, source)))
+    bookings = effective_core_bookings(Warehouse.of(spark, source))
+    return sell_through.by_effective_event(dated_within(bookings, Period(start, end)))
 
 
-def history_sell_through(spark: SparkSession, source: Source) -> DataFrame:
+def history_sell_through(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Monthly sell-through from the booking history, for when the reservations are in doubt."""
-    return sell_through.by_effective_event(effective_history(Warehouse.of(spark, source)))
+    bookings = effective_history(Warehouse.of(spark, source))
+    return sell_through.by_effective_event(dated_within(bookings, Period(start, end)))
 
 
 def booking_to_delivery_matrix(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,14 +86,18 @@ def booking_to_delivery_matrix(spark: SparkSession, source: Source) -> DataFrame
     return sell_through.booking_to_delivery_matrix(unique_bookings(Warehouse.of(spark, source)))
 
 
-def category_report(spark: SparkSession, source: Source) -> DataFrame:
+def category_report(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Total the bookings and deliveries at every level from dealer group up to the whole."""
-    return booking_kpis.category_report(unique_bookings(Warehouse.of(spark, source)))
+    return booking_kpis.category_report(_events(spark, source, Period(start, end)))
 
 
-def dealer_ranking(spark: SparkSession, source: Source) -> DataFrame:
+def dealer_ranking(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """A league table of dealers by cars delivered, to show on whom the business depends."""
-    return booking_kpis.dealer_ranking(unique_bookings(Warehouse.of(spark, source)))
+    return booking_kpis.dealer_ranking(_events(spark, source, Period(start, end)))
 
 
 def booking_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,12 +106,19 @@ def booking_counts(spark: SparkSession, source: Source) -> DataFrame:
     return booking_kpis.booking_counts(categorized_bookings(src), src)
 
 
-def booking_sla_stats(spark: SparkSession, source: Source, *, by: str = "dealer") -> DataFrame:
+def booking_sla_stats(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    by: str = "dealer",
+) -> DataFrame:
     """How long clients wait for a delivery or a cancellation, to single out slow dealers.
 
     ``by`` compares along another column of the bookings instead, such as 'hub_type' or 'payment'.
     """
-    return booking_kpis.booking_sla_stats(unique_bookings(Warehouse.of(spark, source)), by)
+    return booking_kpis.booking_sla_stats(_events(spark, source, Period(start, end)), by)
 
 
 def month_to_date_comparison(
@@ -90,6 +140,19 @@ def performance_summary(spark: SparkSession, source: Source) -> DataFrame:
     return scorecards.performance_summary(unique_bookings(src), src)
 
 
+def monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """One line per month with the offer, its views, demand, bookings and deliveries."""
+    return scorecards.monthly_summary(scorecards.monthly_figures(Warehouse.of(spark, source)))
+
+
 def funnel_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Where buyers drop out each month, between viewing a car and taking delivery of it."""
     return scorecards.funnel_conversion(scorecards.monthly_figures(Warehouse.of(spark, source)))
+
+
+def _events(spark: SparkSession, source: Source, period: Period) -> DataFrame:
+    return dated_within(unique_bookings(Warehouse.of(spark, source)), period)
+
+
+def _cohorts(spark: SparkSession, source: Source, period: Period) -> DataFrame:
+    return unique_bookings(Warehouse.of(spark, source)).where(period.covers("first_booked_on"))

@@ -21,6 +21,11 @@ def booking_master(
     return publish(bookings.booking_master(src), src, output_dir, "booking_master")
 
 
+def booking_details(spark: SparkSession, source: Source) -> DataFrame:
+    """Each marketplace reservation with make, model, year, origin and stage, to look up cases."""
+    return bookings.booking_details(Warehouse.of(spark, source))
+
+
 def unique_bookings(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.period import DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace import demand
+from forecourt.plans.marketplace.inventory import dealer_car_averages
 from forecourt.sources.outputs import publish
 from forecourt.sources.warehouse import Source, Warehouse
 
@@ -70,4 +71,4 @@ def opportunity_kpis(spark: SparkSession, source: Source) -> DataFrame:
 def appointment_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """How many hub visits were arranged and due each month, and how many cars they reached."""
     src = Warehouse.of(spark, source)
-    return demand.appointment_kpis(demand.hub_appointments(src), src)
+    return demand.appointment_kpis(demand.hub_appointments(src), dealer_car_averages(src))

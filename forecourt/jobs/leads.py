@@ -1,4 +1,8 @@
-"""Jobs about the financing funnel."""
+"""Jobs about the financing funnel.
+
+``without_test_agency`` leaves out the leads that staff enter to try the system, as commercial
+reports should.
+"""
 
 from datetime import date
 
@@ -39,14 +43,30 @@ def lead_overview(spark: SparkSession, source: Source) -> DataFrame:
     return overview.lead_overview(Warehouse.of(spark, source))
 
 
-def lead_stages_by_event(spark: SparkSession, source: Source) -> DataFrame:
+def lead_stages_by_event(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    without_test_agency: bool = False,
+) -> DataFrame:
     """What the financing funnel did in each month, from requests received to contracts signed."""
-    return funnel_kpis.stages_by_event(funnel_leads(Warehouse.of(spark, source)))
+    funnel = _funnel(spark, source, without_test_agency)
+    return funnel_kpis.stages_by_event(funnel, Period(start, end))
 
 
-def lead_stages_by_cohort(spark: SparkSession, source: Source) -> DataFrame:
+def lead_stages_by_cohort(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    without_test_agency: bool = False,
+) -> DataFrame:
     """How far the requests of each month got in the end, which shows their quality."""
-    return funnel_kpis.stages_by_cohort(funnel_leads(Warehouse.of(spark, source)))
+    funnel = _funnel(spark, source, without_test_agency)
+    return funnel_kpis.stages_by_cohort(funnel, Period(start, end))
 
 
 def formalization_backlog(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,9 +74,11 @@ def formalization_backlog(spark: SparkSession, source: Source) -> DataFrame:
     return funnel_kpis.formalization_backlog(funnel_leads(Warehouse.of(spark, source)))
 
 
-def tier_conversion(spark: SparkSession, source: Source) -> DataFrame:
+def tier_conversion(
+    spark: SparkSession, source: Source, *, without_test_agency: bool = False
+) -> DataFrame:
     """How well each grade of credit converts, at priority agencies and at the others."""
-    return funnel_kpis.tier_conversion(funnel_leads(Warehouse.of(spark, source)))
+    return funnel_kpis.tier_conversion(_funnel(spark, source, without_test_agency))
 
 
 def manager_leaderboards(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,17 +94,25 @@ def open_approvals(
 
 
 def contract_ratio(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    without_test_agency: bool = False,
 ) -> DataFrame:
     """How many of its approvals each agency turns into contracts before they run out."""
-    return approvals.contract_ratio(funnel_leads(Warehouse.of(spark, source)), as_of)
+    return approvals.contract_ratio(_funnel(spark, source, without_test_agency), as_of)
 
 
 def monthly_contract_ratio(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    without_test_agency: bool = False,
 ) -> DataFrame:
     """Compare contracts with expired approvals by the month of the credit decision."""
-    return approvals.monthly_contract_ratio(funnel_leads(Warehouse.of(spark, source)), as_of)
+    return approvals.monthly_contract_ratio(_funnel(spark, source, without_test_agency), as_of)
 
 
 def restarted_leads(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,3 +130,8 @@ def approval_contract_score(
     """Score each approval by its chance of being signed, so that managers know which to chase."""
     funnel = funnel_leads(Warehouse.of(spark, source))
     return contract_model.approval_contract_score(funnel, as_of, training_cutoff)
+
+
+def _funnel(spark: SparkSession, source: Source, without_test_agency: bool) -> DataFrame:
+    funnel = funnel_leads(Warehouse.of(spark, source))
+    return funnel_kpis.commercial(funnel) if without_test_agency else funnel

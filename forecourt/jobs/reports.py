@@ -29,11 +29,11 @@ from forecourt.plans.marketplace import (
 )
 from forecourt.plans.marketplace.bookings import unique_bookings
 from forecourt.plans.marketplace.guide import MileageNorm
-from forecourt.plans.marketplace.listings import current_listings
+from forecourt.plans.marketplace.listings import current_listings, listing_regions
 from forecourt.plans.marketplace.origin import fleet_purchases
 from forecourt.plans.marketplace.pricing import price_index_snapshot, price_indexes
 from forecourt.sources.outputs import output_path
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import fresh_dir, materialize
 from forecourt.sources.sinks import Bundle, write_json
 from forecourt.sources.warehouse import Source, Warehouse
 
@@ -71,7 +71,8 @@ def kpi_report(
                 "current_listings": current_listings(src),
                 "stock_traffic_totals": traffic.stock_traffic_totals(src, traffic_period),
                 "opportunity_interests": demand.opportunity_interests(src, period),
-            }
+            },
+            daily_inventory=["business_unit"],
         )
         interests = details["opportunity_interests"]
         # A visit within the period may follow from an interest that is older than the period.
@@ -84,9 +85,10 @@ def kpi_report(
             }
         )
         dealer_days = details["daily_inventory"].where(F.col("business_unit") == rules.THIRD_PARTY)
+        daily_cars = inventory.daily_dealer_cars(dealer_days)
         visits, bookings = details["hub_appointments"], details["unique_bookings"]
         figures = materialize(
-            scorecards.period_figures(dealer_days, interests, visits, bookings, period)
+            scorecards.period_figures(daily_cars, interests, visits, bookings, period)
         )
         by_grain = report.write(
             {
@@ -104,30 +106,40 @@ def dashboard_export(
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the dashboard's data sets as JSON, and return its pre-aggregated booking figures."""
+    """Store the dashboard's data sets as JSON, and return its pre-aggregated booking figures.
+
+    What several data sets rest on is computed once, as Parquet. No figure is made from JSON.
+    """
     src = Warehouse.of(spark, source)
     src.pin(*_MARKETPLACE_TABLES)
-    last_quarter = Period.quarter_before(as_of)
-
+    shared = {
+        "bookings": unique_bookings(src),
+        "daily_cars": inventory.daily_dealer_cars(inventory.dealer_inventory(src)),
+        "interests": demand.opportunity_interests(src),
+    }
+    bookings, daily_cars, interests = Bundle(spark, fresh_dir(spark)).write(shared).values()
+    visits = materialize(demand.hub_appointments(src, interests=interests))
+    periods = scorecards.period_figures(daily_cars, interests, visits, bookings)
+    months = materialize(scorecards.months_of(periods))
+    figures = materialize(sell_through.dashboard_figures(bookings))
+    sections = {
+        section: figures.where(F.col("section") == section)
+        for section in sell_through.DASHBOARD_SECTIONS
+    }
+    others = {
+        "monthly_summary": scorecards.monthly_summary(months),
+        "unique_bookings": bookings,
+        "booking_sla_stats": booking_kpis.booking_sla_stats(bookings),
+        "price_index_snapshot": price_index_snapshot(src, MileageNorm(as_of.year)),
+        "listing_regions": listing_regions(src),
+        "daily_dealer_cars": daily_cars,
+        "stock_view_totals": traffic.stock_view_totals(src),
+        "stock_traffic_totals": traffic.stock_traffic_totals(src, Period.quarter_before(as_of)),
+        "appointment_kpis": demand.appointment_kpis(visits, months),
+        "fleet_purchases": fleet_purchases(src),
+    }
     with Bundle(spark, output_path(src, output_dir, "dashboard_export"), write_json) as export:
-        details = export.write(
-            {
-                "unique_bookings": unique_bookings(src),
-                "price_index_snapshot": price_index_snapshot(src, MileageNorm(as_of.year)),
-                "daily_dealer_cars": inventory.daily_dealer_cars(inventory.dealer_inventory(src)),
-                "stock_traffic_totals": traffic.stock_traffic_totals(src, last_quarter),
-                "appointment_kpis": demand.appointment_kpis(demand.hub_appointments(src), src),
-                "fleet_purchases": fleet_purchases(src),
-            }
-        )
-        bookings = details["unique_bookings"]
-        figures = materialize(sell_through.dashboard_figures(bookings))
-        sections = {
-            section: figures.where(F.col("section") == section)
-            for section in sell_through.DASHBOARD_SECTIONS
-        }
-        service_times = booking_kpis.booking_sla_stats(bookings)
-        stored = export.write({**sections, "booking_sla_stats": service_times})
+        stored = export.write(sections | others)
     return stack(*(stored[section] for section in sections))
 
 

@@ -61,7 +61,8 @@ def daily_inventory(
     """
     src, period = Warehouse.of(spark, source), Period(start, end)
     path = output_path(src, output_dir, "daily_inventory")
-    return write_dates(inventory.daily_inventory(src, period), path, "inventory_date", period)
+    days = inventory.daily_inventory_by_date(src, period)
+    return write_dates(days, path, "inventory_date", period)
 
 
 def average_daily_inventory(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,6 +80,11 @@ def listing_states(spark: SparkSession, source: Source) -> DataFrame:
     return listings.listing_states(Warehouse.of(spark, source))
 
 
+def listing_regions(spark: SparkSession, source: Source) -> DataFrame:
+    """Where the dealer cars on sale are, by the same regions and channels as the bookings."""
+    return listings.listing_regions(Warehouse.of(spark, source))
+
+
 def listing_aging(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The days that each dealer listing has spent on offer, with an alert for slow movers."""
     return inventory.listing_aging(Warehouse.of(spark, source), as_of)

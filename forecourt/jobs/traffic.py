@@ -56,9 +56,25 @@ def daily_dealer_cars(spark: SparkSession, source: Source) -> DataFrame:
     return inventory.daily_dealer_cars(inventory.dealer_inventory(Warehouse.of(spark, source)))
 
 
-def traffic_kpis(spark: SparkSession, source: Source) -> DataFrame:
+def stock_view_totals(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """How often each dealer car was viewed, in all and per day on the site, with its dealer."""
+    return traffic.stock_view_totals(Warehouse.of(spark, source), Period(start, end))
+
+
+def period_viewers(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Each dealer's exact audience over any period, which monthly counts do not add up to."""
+    return traffic.period_viewers(Warehouse.of(spark, source), Period(start, end))
+
+
+def traffic_kpis(
+    spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """How much attention dealer cars get each month, and from how many different people."""
-    return traffic.traffic_kpis(Warehouse.of(spark, source))
+    return traffic.traffic_kpis(Warehouse.of(spark, source), Period(start, end))
 
 
 def traffic_share(spark: SparkSession, source: Source) -> DataFrame:

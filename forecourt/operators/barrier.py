@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, for columns that are costly to compute and get filtered or joined on.
+def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
+    """The same rows, for ``costly`` columns, by default all, that get filtered or joined on.
 
     Spark copies a column's expression into each filter that it pushes towards the scan, so one JSON
     text can end up being parsed three times. No filter moves below a generator that makes the
     column, and a generator of a single row costs next to nothing.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    costly = costly or rows.columns
+    others = (name for name in rows.columns if name not in costly)
+    return rows.select(*others, F.inline(F.array(F.struct(*costly)))).select(rows.columns)

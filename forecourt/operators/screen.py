@@ -24,6 +24,14 @@ def screened(rows: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
     return flag_candidates(rows, members, *keys, flag=_PASSES).where(_PASSES).drop(_PASSES)
 
 
+def split_candidates(
+    rows: DataFrame, members: DataFrame, *keys: str
+) -> tuple[DataFrame, DataFrame]:
+    """The ``screened`` rows, and the rest, whose keys certainly do not occur in ``members``."""
+    flagged = flag_candidates(rows, members, *keys, flag=_PASSES)
+    return flagged.where(_PASSES).drop(_PASSES), flagged.where(~F.col(_PASSES)).drop(_PASSES)
+
+
 def flag_candidates(rows: DataFrame, members: DataFrame, *keys: str, flag: str) -> DataFrame:
     """Add a ``flag`` that is true if the row's key may occur in ``members``.
 

@@ -1,9 +1,11 @@
 """Reporting dates and date ranges."""
 
+import operator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.logic import ColumnOrName, as_column
@@ -48,5 +50,12 @@ class Period:
             inside &= day <= self.end
         return inside
 
+    def mask(self, rows: DataFrame, *moments: str) -> DataFrame:
+        """The rows with any of ``moments`` in the period, and null for those outside it."""
+        if self == ALL_DATES:
+            return rows
+        touching = rows.where(reduce(operator.or_, map(self.covers, moments)))
+        return touching.withColumns({at: F.when(self.covers(at), F.col(at)) for at in moments})
+
 
 ALL_DATES = Period()

@@ -8,6 +8,7 @@ from forecourt.functions.logic import or_unknown
 from forecourt.functions.numbers import ratio
 from forecourt.operators.ranking import with_place
 from forecourt.operators.reshape import count_by_month, each_of
+from forecourt.period import ALL_DATES, Period
 from forecourt.plans.financing.leads import credit_tier, formalization_stage
 
 TEST_AGENCY = "TEST AGENCY"
@@ -16,8 +17,14 @@ TEST_AGENCY = "TEST AGENCY"
 _UNDATED_STAGES = {"consulted": "consulted", "preapproved": "preapproved", "handoffs": "handed_off"}
 
 
-def stages_by_event(leads: DataFrame) -> DataFrame:
-    """The six stages per month and project, each counted on the date it happened."""
+def commercial(leads: DataFrame) -> DataFrame:
+    """The leads that are not the test agency's; those of an unknown agency stay."""
+    return leads.where(~F.col("agency_name").eqNullSafe(TEST_AGENCY))
+
+
+def stages_by_event(leads: DataFrame, period: Period = ALL_DATES) -> DataFrame:
+    """The six stages per month and project, each counted on its own date within ``period``."""
+    leads = period.mask(leads, "origin_date", "decided_at", "signed_on")
     origin = F.col("origin_date")
     dates = {
         "received": origin,
@@ -29,15 +36,15 @@ def stages_by_event(leads: DataFrame) -> DataFrame:
     return months.select("month_start", "project", *dates)
 
 
-def stages_by_cohort(leads: DataFrame) -> DataFrame:
-    """The six stages that each month's new leads reached, whenever they did.
+def stages_by_cohort(leads: DataFrame, period: Period = ALL_DATES) -> DataFrame:
+    """The six stages that each month's new leads of ``period`` reached, whenever they did.
 
     An approval from before the lead's origin belongs to an earlier request and is not counted.
     """
     approved_since = F.col("approved") & (F.to_date("decided_at") >= F.col("origin_date"))
     return (
         _with_named_project(leads)
-        .where(F.isnotnull("origin_date"))
+        .where(F.isnotnull("origin_date") & period.covers("origin_date"))
         .groupBy(month_of("origin_date").alias("month_start"), "project")
         .agg(
             F.count("*").alias("received"),
@@ -82,7 +89,7 @@ def manager_leaderboards(leads: DataFrame) -> DataFrame:
         ]
     )
     scores = (
-        leads.where(~F.col("agency_name").eqNullSafe(TEST_AGENCY))
+        commercial(leads)
         .select(points)
         .dropna()
         .groupBy("board", month_of("day").alias("month_start"), "manager")

@@ -10,7 +10,7 @@ from forecourt.operators.reshape import each_of, stack
 from forecourt.operators.totals import ALL, with_total
 from forecourt.plans.marketplace.bookings import ATTEMPT_PRIORITY, one_per_client_and_car
 from forecourt.plans.marketplace.classification import core
-from forecourt.plans.marketplace.inventory import with_avg_published
+from forecourt.plans.marketplace.inventory import dealer_car_averages, with_avg_published
 from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def category_report(bookings: DataFrame) -> DataFrame:
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("bookings"),
+            F.count("first_booked_on").alias("bookings"),
             F.count("delivered_on").alias("delivered"),
             F.count_if(F.isnotnull("delivered_on") & F.isnull("returned_on")).alias("kept"),
         )
@@ -39,7 +39,7 @@ def dealer_ranking(bookings: DataFrame) -> DataFrame:
     dealers = with_total(
         core(bookings),
         "dealer",
-        F.count("*").alias("bookings"),
+        F.count("first_booked_on").alias("bookings"),
         F.count("delivered_on").alias("delivered"),
         F.count("returned_on").alias("returned"),
     )
@@ -74,7 +74,7 @@ def booking_counts(categorized: DataFrame, src: Warehouse) -> DataFrame:
         F.count_if(F.col("payment") == "financed").alias("financed"),
     )
     car_days = F.col("avg_published") * days_in_month("month_start")
-    return with_avg_published(months, src).select(
+    return with_avg_published(months, dealer_car_averages(src)).select(
         *months.columns,
         percent("financed", "unique_count").alias("financed_pct"),
         "avg_published",

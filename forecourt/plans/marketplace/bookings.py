@@ -2,18 +2,25 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import local_day
-from forecourt.functions.logic import decode, holds
-from forecourt.functions.text import clean_email
-from forecourt.operators.lookup import flag_members, lookup
+from forecourt.functions.logic import any_row_has, decode, holds
+from forecourt.functions.text import clean_email, clean_vin
+from forecourt.operators.lookup import lookup
 from forecourt.operators.top_row import greatest_per_key
+from forecourt.period import Period
 from forecourt.plans.marketplace import rules
-from forecourt.plans.marketplace.classification import core, with_category, with_dealer
-from forecourt.plans.marketplace.dealers import listed_vins
-from forecourt.plans.marketplace.origin import PURCHASE_FLAGS, stock_flags
+from forecourt.plans.marketplace.classification import (
+    core,
+    is_dealer_car,
+    with_category,
+    with_dealer,
+    with_origin,
+    with_same_client,
+)
+from forecourt.plans.marketplace.origin import PURCHASE_FLAGS
 from forecourt.plans.marketplace.outcomes import opportunity_outcomes
 from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
@@ -31,6 +38,8 @@ _MASTER_COLUMNS = (
     "payment", "won", "delivered_on", "hub", "cancelled_on", "returned_on", "typed", "vin_listed",
     *PURCHASE_FLAGS,
 )
+_EVENT_DATES = ("first_booked_on", "delivered_on", "cancelled_on", "returned_on", "ended_on")
+_MODEL_COLUMNS = ("make", "model", "model_year")
 
 
 def client_reservations(reservations: DataFrame) -> DataFrame:
@@ -42,31 +51,15 @@ def client_reservations(reservations: DataFrame) -> DataFrame:
 def marketplace_reservations(src: Warehouse, *origin_flags: str) -> DataFrame:
     """Client reservations since the launch whose car is, or once was, dealer stock.
 
-    Each keeps its own columns and gains ``vin``, ``booked_on``, ``typed``, ``vin_listed`` and the
-    further ``origin_flags`` of its stock.
+    Each keeps its own columns and gains ``vin``, ``booked_on``, ``typed``, ``vin_listed``, the
+    ``listing`` of its car and the further ``origin_flags`` of its stock.
     """
-    flags = ("typed", *origin_flags)
-    rows = client_reservations(src["reservations"]).where(F.col("created_at") >= LAUNCH_DATE)
-    rows = lookup(rows, src["vehicles"].select("vehicle_id", "vin"), "vehicle_id")
-    rows = lookup(rows, stock_flags(src, *flags), "stock_id")
-    rows = flag_members(rows, listed_vins(src), "vin", flag="vin_listed")
-    rows = rows.withColumns(
-        {"booked_on": local_day("created_at"), **{flag: holds(flag) for flag in flags}}
-    )
-    return rows.where(
-        F.col("typed") | F.col("vin_listed") | F.col("stock_id").startswith(DEALER_STOCK_PREFIX)
-    )
+    return _live_reservations(src, *origin_flags).where("of_marketplace")
 
 
 def reservation_outcomes(src: Warehouse, *origin_flags: str) -> DataFrame:
     """The ``marketplace_reservations`` with outcome, ``payment`` and ``b2b`` of the opportunity."""
-    outcomes = opportunity_outcomes(
-        src["opportunities"],
-        rules.is_set("b2b").alias("b2b"),
-        decode("payment_code", PAYMENT_CODES).alias("payment"),
-    )
-    joined = lookup(marketplace_reservations(src, *origin_flags), outcomes, "opportunity_id")
-    return joined.withColumns({"b2b": holds("b2b"), "won": holds("won")})
+    return _with_outcomes(marketplace_reservations(src, *origin_flags), src)
 
 
 def booking_master(src: Warehouse) -> DataFrame:
@@ -74,9 +67,16 @@ def booking_master(src: Warehouse) -> DataFrame:
     return reservation_outcomes(src, *PURCHASE_FLAGS).select(*_MASTER_COLUMNS)
 
 
+def booking_details(src: Warehouse) -> DataFrame:
+    """The ``booking_master`` with the car's model, the booking's origin and the sales stage."""
+    details = *_MODEL_COLUMNS, "origin", "stage"
+    return reservation_outcomes(src, *PURCHASE_FLAGS).select(*_MASTER_COLUMNS, *details)
+
+
 def categorized_bookings(src: Warehouse) -> DataFrame:
-    """The ``booking_master`` with each booking's category."""
-    return with_category(booking_master(src), src)
+    """The ``booking_master`` with each booking's category and ``listing``."""
+    bookings = reservation_outcomes(src, *PURCHASE_FLAGS).select(*_MASTER_COLUMNS, "listing")
+    return with_category(with_same_client(bookings, src))
 
 
 def booking_categories(src: Warehouse) -> DataFrame:
@@ -88,7 +88,7 @@ def booking_categories(src: Warehouse) -> DataFrame:
 
 def booking_dealers(src: Warehouse) -> DataFrame:
     """The dealer, channel, hub type and region of every marketplace reservation."""
-    return with_dealer(categorized_bookings(src), src).select(
+    return with_dealer(categorized_bookings(src)).select(
         "reservation_id", "listing_id", "dealer", "channel", "hub_type", "region"
     )
 
@@ -118,8 +118,7 @@ def with_manual_returns(bookings: DataFrame, returns: DataFrame) -> DataFrame:
 
 def unique_bookings(src: Warehouse) -> DataFrame:
     """One classified booking per client and car, with its dealer and final outcome."""
-    bookings = one_per_client_and_car(booking_master(src))
-    bookings = with_dealer(with_category(bookings, src), src)
+    bookings = with_dealer(with_category(_counted_bookings(src)))
     ended_on = F.coalesce("cancelled_on", "returned_on")
     return with_manual_returns(bookings, src.manual_returns).select(
         "reservation_id", "email", "vin", "stock_id", "attempts", "first_booked_on", "booked_on",
@@ -130,6 +129,14 @@ def unique_bookings(src: Warehouse) -> DataFrame:
     )
 
 
+def dated_within(bookings: DataFrame, period: Period) -> DataFrame:
+    """The bookings as a report on ``period`` sees them: what happened outside it has no date.
+
+    A booking of January that was delivered in February thus counts as a delivery of February only.
+    """
+    return period.mask(bookings, *(name for name in _EVENT_DATES if name in bookings.columns))
+
+
 def effective_bookings(bookings: DataFrame, *keep: str) -> DataFrame:
     """One booking per client and stock, where only a client's latest of a car is ``effective``.
 
@@ -158,3 +165,58 @@ def effective_core_bookings(src: Warehouse) -> DataFrame:
     """The core rows of ``effective_bookings``, with their returns, manual ones included."""
     kept = effective_bookings(categorized_bookings(src), "bucket", "returned_on")
     return with_manual_returns(core(kept), src.manual_returns)
+
+
+def _counted_bookings(src: Warehouse) -> DataFrame:
+    """The ``one_per_client_and_car`` of the marketplace's reservations, with ``same_client``.
+
+    Reservations that merely prove a prior pair travel along with the bookings, so the pairs take
+    no second pass. The window holds one row per spelling of a VIN.
+    """
+    counts, keys = F.col("of_marketplace"), ("email", "vin")
+    rows = _live_reservations(src, *PURCHASE_FLAGS).where(counts | F.col("proves_pair"))
+    priority = F.struct(counts, *ATTEMPT_PRIORITY)
+    booking = F.struct(*(name for name in _MASTER_COLUMNS if name not in keys))
+    pairs = _with_outcomes(rows, src).groupBy(*keys).agg(
+        F.max_by(booking, priority).alias("booking"),
+        # An aggregate of its own, so that figures which need no dealer do not read its columns.
+        F.max_by("listing", priority).alias("listing"),
+        F.count_if(counts).alias("attempts"),
+        F.min(F.when(counts, F.col("booked_on"))).alias("first_booked_on"),
+        any_row_has("proves_pair"),
+    )
+    same_client = F.bool_or("proves_pair").over(Window.partitionBy("email", clean_vin("vin")))
+    return pairs.select(
+        *keys, "booking.*", "listing", "attempts", "first_booked_on",
+        same_client.alias("same_client"),
+    ).where(F.col("attempts") > 0)
+
+
+def _live_reservations(src: Warehouse, *origin_flags: str) -> DataFrame:
+    """All live reservations with their cars, and which are ``of_marketplace`` or a prior pair's."""
+    dealer_car = is_dealer_car().alias("dealer_car")
+    cars = src["vehicles"].select("vehicle_id", "vin", dealer_car, *_MODEL_COLUMNS)
+    rows = lookup(src["reservations"].where(rules.is_live_reservation()), cars, "vehicle_id")
+    of_client = ~rules.is_internal("email") & (F.col("created_at") >= LAUNCH_DATE)
+    of_dealer = (
+        F.col("typed") | F.col("vin_listed") | F.col("stock_id").startswith(DEALER_STOCK_PREFIX)
+    )
+    return with_origin(rows, src, "typed", *origin_flags).withColumns(
+        {
+            "of_marketplace": of_client & of_dealer,
+            "proves_pair": F.col("dealer_car") & (F.col("email") != ""),
+            "email": clean_email("email"),
+            "booked_on": local_day("created_at"),
+        }
+    )
+
+
+def _with_outcomes(reservations: DataFrame, src: Warehouse) -> DataFrame:
+    outcomes = opportunity_outcomes(
+        src["opportunities"],
+        F.col("stage"),
+        rules.is_set("b2b").alias("b2b"),
+        decode("payment_code", PAYMENT_CODES).alias("payment"),
+    )
+    joined = lookup(reservations, outcomes, "opportunity_id")
+    return joined.withColumns({"b2b": holds("b2b"), "won": holds("won")})

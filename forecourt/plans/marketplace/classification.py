@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.logic import or_unknown
+from forecourt.functions.logic import any_row_has, holds, or_unknown
 from forecourt.functions.text import clean_email, clean_vin
 from forecourt.operators.lookup import flag_members, join_matches, lookup
+from forecourt.operators.reshape import stack
 from forecourt.plans.marketplace import rules
 from forecourt.plans.marketplace.dealers import RECENCY, listing_vins, third_party_listings
-from forecourt.plans.marketplace.origin import fleet_group
+from forecourt.plans.marketplace.origin import flag_evidence, fleet_group
 from forecourt.sources.warehouse import Warehouse
 
 # Categories that count as the marketplace's own business, and those it only helped along.
@@ -23,13 +24,15 @@ HEAD_OFFICE_REGION = "Centro"
 _DEALER_COLUMNS = ("dealer_name", "dealer_region", "zone_name")
 
 
+def is_dealer_car() -> Column:
+    """Whether a vehicle record is of dealer stock and has a VIN to know the car again by."""
+    return rules.is_third_party("vehicle_type") & (F.col("vin") != "")
+
+
 def prior_client_pairs(src: Warehouse) -> DataFrame:
     """The distinct pairs of car and client that ever had a reservation as dealer stock."""
-    cars = (
-        src["vehicles"]
-        .where(rules.is_third_party("vehicle_type") & (F.col("vin") != ""))
-        .select("vehicle_id", clean_vin("vin").alias("vin"))
-    )
+    vin = clean_vin("vin").alias("vin")
+    cars = src["vehicles"].where(is_dealer_car()).select("vehicle_id", vin)
     reservations = (
         src["reservations"]
         .where(rules.is_live_reservation() & (F.col("email") != ""))
@@ -38,16 +41,43 @@ def prior_client_pairs(src: Warehouse) -> DataFrame:
     return join_matches(reservations, cars, "vehicle_id").select("vin", "email").distinct()
 
 
-def with_category(bookings: DataFrame, src: Warehouse) -> DataFrame:
-    """Add ``same_client``, ``category``, ``bucket``, ``dealer_group`` and ``strict_universe``.
+def with_same_client(bookings: DataFrame, src: Warehouse) -> DataFrame:
+    """Add ``same_client``: whether a booking's car and client are among the prior pairs."""
+    pairs = prior_client_pairs(src).withColumnRenamed("vin", "clean_vin")
+    keyed = bookings.withColumn("clean_vin", clean_vin("vin"))
+    return flag_members(keyed, pairs, "clean_vin", "email", flag="same_client").drop("clean_vin")
+
+
+def with_origin(rows: DataFrame, src: Warehouse, *flags: str) -> DataFrame:
+    """Add the origin ``flags`` of a row's stock, ``vin_listed``, and the car's dealer ``listing``.
+
+    The listing is found by VIN, which survives a change of stock id, and failing that by stock.
+    All that is known of a stock comes in one join, and all that is known of a VIN in another.
+    """
+    listings, described = third_party_listings(src), (*RECENCY, *_DEALER_COLUMNS)
+    recency = F.when(F.isnotnull("dealer_name"), F.struct(*RECENCY))
+    latest = F.max_by(F.struct("listing_id", *_DEALER_COLUMNS), recency)
+    stocks = (
+        stack(flag_evidence(src, *flags), listings.select("stock_id", *described))
+        .groupBy("stock_id")
+        .agg(*map(any_row_has, flags), latest.alias("by_stock"))
+    )
+    vins = listing_vins(listings, *described).groupBy("vin").agg(latest.alias("by_vin"))
+    rows = lookup(rows, stocks, "stock_id")
+    rows = lookup(rows, vins.withColumn("vin_listed", F.lit(True)), "vin")
+    known = {flag: holds(flag) for flag in (*flags, "vin_listed")}
+    listing = F.coalesce("by_vin", "by_stock")
+    return rows.withColumns({**known, "listing": listing}).drop("by_vin", "by_stock")
+
+
+def with_category(bookings: DataFrame) -> DataFrame:
+    """From the origin flags and ``same_client``, add the category and what follows from it.
+
+    These are ``category``, ``bucket``, ``dealer_group`` and ``strict_universe``.
 
     A dealer's car that the marketplace bought in to sell to the very client who had reserved it
     is a buyback and stays marketplace business. Sold to anybody else, it is a resale.
     """
-    pairs = prior_client_pairs(src).withColumnRenamed("vin", "clean_vin")
-    keyed = bookings.withColumn("clean_vin", clean_vin("vin"))
-    flagged = flag_members(keyed, pairs, "clean_vin", "email", flag="same_client")
-
     bought, typed, vin_listed, b2b = map(F.col, ("bought", "typed", "vin_listed", "b2b"))
     ownership = (
         F.when(bought & F.col("same_client"), "buyback")
@@ -59,7 +89,7 @@ def with_category(bookings: DataFrame, src: Warehouse) -> DataFrame:
         category.isin(*AFFILIATED_CATEGORIES), "affiliated"
     )
     known_origin = F.col("from_rental") | F.col("from_lease") | typed
-    return flagged.drop("clean_vin").withColumns(
+    return bookings.withColumns(
         {
             "category": F.coalesce(category, F.lit("unclassified")),
             "bucket": bucket.otherwise("unclassified"),
@@ -69,18 +99,12 @@ def with_category(bookings: DataFrame, src: Warehouse) -> DataFrame:
     )
 
 
-def with_dealer(categorized: DataFrame, src: Warehouse) -> DataFrame:
-    """Add ``listing_id``, ``dealer``, ``channel``, ``hub_type`` and ``region``.
+def with_dealer(categorized: DataFrame) -> DataFrame:
+    """Turn ``listing`` into ``listing_id``, ``dealer``, ``channel``, ``hub_type`` and ``region``.
 
-    The listing is found by VIN, which survives a change of stock id, and failing that by stock.
     Without a listing, the origin of the car stands in for the dealer.
     """
-    candidates = third_party_listings(src).where(F.isnotnull("dealer_name"))
-    with_vin = listing_vins(candidates, *RECENCY, *_DEALER_COLUMNS)
-    matched = lookup(categorized, _latest_listing(with_vin, "vin", "by_vin"), "vin")
-    matched = lookup(matched, _latest_listing(candidates, "stock_id", "by_stock"), "stock_id")
-
-    listing = F.coalesce("by_vin", "by_stock")
+    listing = F.col("listing")
     bought_back = F.col("category").isin("buyback", "buyback_b2b")
     dealer = F.coalesce(
         listing.dealer_name,
@@ -88,18 +112,22 @@ def with_dealer(categorized: DataFrame, src: Warehouse) -> DataFrame:
         .when(F.col("from_rental") | bought_back, rules.FLEET_DEALER)
         .otherwise("unclassified"),
     )
-    of_fleet = dealer == rules.FLEET_DEALER
     own_hub = F.lower("hub").contains("hub") | _at_head_office()
-    region = F.when(of_fleet, _fleet_region(listing.zone_name)).otherwise(listing.dealer_region)
-    return matched.withColumns(
+    return categorized.withColumns(
         {
             "listing_id": listing.listing_id,
             "dealer": dealer,
             "channel": rules.channel(dealer),
             "hub_type": F.when(own_hub, "own").otherwise("partner"),
-            "region": or_unknown(region),
+            "region": dealer_region(dealer, listing.zone_name, listing.dealer_region),
         }
-    ).drop("by_vin", "by_stock")
+    ).drop("listing")
+
+
+def dealer_region(dealer: Column, zone: Column, own_region: Column) -> Column:
+    """An agency's own region; for the fleet dealer that of its lot, or else of the ``hub``."""
+    of_fleet = dealer == rules.FLEET_DEALER
+    return or_unknown(F.when(of_fleet, _fleet_region(zone)).otherwise(own_region))
 
 
 def core(bookings: DataFrame) -> DataFrame:
@@ -107,11 +135,6 @@ def core(bookings: DataFrame) -> DataFrame:
     return bookings.where(F.col("bucket") == "core")
 
 
-def _latest_listing(listings: DataFrame, key: str, name: str) -> DataFrame:
-    listing = F.struct("listing_id", *_DEALER_COLUMNS)
-    return listings.groupBy(key).agg(F.max_by(listing, F.struct(*RECENCY)).alias(name))
-
-
 def _at_head_office() -> Column:
     return F.lower("hub").startswith(HEAD_OFFICE_HUB_PREFIX)
 

@@ -51,7 +51,7 @@ def listed_vins(src: Warehouse) -> DataFrame:
 def listing_vins(listings: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` and the ``vin`` of those listings whose details hold one."""
     vins = listings.select(*keep, json_text("details", "vin").alias("vin"))
-    return computed_once(vins).where(F.col("vin") != "")
+    return computed_once(vins, "vin").where(F.col("vin") != "")
 
 
 def stock_dealers(src: Warehouse) -> DataFrame:

@@ -137,8 +137,8 @@ def opportunity_kpis(interests: DataFrame) -> DataFrame:
     return months.withColumn("opportunities_per_day", per_day)
 
 
-def appointment_kpis(appointments: DataFrame, src: Warehouse) -> DataFrame:
-    """Monthly hub visits by creation and by calendar date, set against the dealer cars on sale."""
+def appointment_kpis(appointments: DataFrame, averages: DataFrame) -> DataFrame:
+    """Monthly hub visits by creation and by calendar date, set against the cars on sale."""
     dates = {"created": "created_on", "scheduled": "activity_on"}
     visits = dated_events(appointments, dates, keep=["stock_id", "opportunity_id"])
     # One pass counts a month's visits both per car and per opportunity.
@@ -157,7 +157,7 @@ def appointment_kpis(appointments: DataFrame, src: Warehouse) -> DataFrame:
         F.count_if(~per_car & (scheduled > 1)).alias("multi_visit_opportunities"),
     )
     per_car_day = ratio("scheduled", "avg_published") / days_in_month("month_start")
-    return with_avg_published(months, src).select(
+    return with_avg_published(months, averages).select(
         *months.columns,
         percent("cars", "avg_published").alias("cars_pct"),
         per_car_day.alias("visits_per_car_day"),

@@ -14,7 +14,8 @@ from forecourt.operators.reshape import explode_numbered, fields_of
 from forecourt.operators.screen import screened
 from forecourt.plans.marketplace import rules
 from forecourt.plans.marketplace.bookings import effective_bookings, with_manual_returns
-from forecourt.plans.marketplace.origin import recent_rental_stocks
+from forecourt.plans.marketplace.classification import with_same_client
+from forecourt.plans.marketplace.origin import flag_evidence, recent_rental_stocks
 from forecourt.sources.warehouse import Warehouse
 
 HISTORY_START = date(2025, 9, 1)
@@ -70,9 +71,10 @@ def booking_history_funnel(src: Warehouse) -> DataFrame:
 
 
 def effective_history(src: Warehouse) -> DataFrame:
-    """The retail history as ``effective_bookings``, with its returns, manual ones included.
+    """The core of the retail history as ``effective_bookings``, with returns, manual ones included.
 
-    The history knows no VINs, so each stock takes that of its last vehicle record that has one.
+    The history knows no VINs, so each stock takes that of its last vehicle record that has one. As
+    among the reservations, a bought car is core only for the client who had reserved it before.
     """
     vins = (
         src["vehicles"]
@@ -88,7 +90,10 @@ def effective_history(src: Warehouse) -> DataFrame:
         F.col("final_delivery").alias("delivered_on"),
         F.col("final_cancel").alias("cancelled_on"),
     )
-    return with_manual_returns(effective_bookings(bookings, "returned_on"), src.manual_returns)
+    kept = with_same_client(effective_bookings(bookings, "returned_on"), src)
+    kept = flag_members(kept, flag_evidence(src, "bought"), "stock_id", flag="bought")
+    is_resale = F.col("bought") & ~F.col("same_client")
+    return with_manual_returns(kept.where(~is_resale), src.manual_returns)
 
 
 def migrated_history(

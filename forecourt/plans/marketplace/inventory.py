@@ -1,5 +1,6 @@
 """The cars on sale day by day, and how long dealer cars stay on offer."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,8 @@ from forecourt.functions.dates import day_bit, month_of
 from forecourt.functions.logic import ColumnOrName, holds, or_unknown
 from forecourt.functions.numbers import ratio, total
 from forecourt.operators.lookup import flag_members, lookup
-from forecourt.operators.reshape import dated_events
+from forecourt.operators.reshape import dated_events, stack
+from forecourt.operators.screen import split_candidates
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace import rules
@@ -23,6 +25,10 @@ from forecourt.plans.marketplace.dealers import (
 from forecourt.sources.warehouse import Warehouse
 
 AGING_ALERT_DAYS = 120
+RETAIL = "retail"
+
+# No car is on sale for so many days, so a stock with more rows consists mostly of copies.
+CROWDED_STOCK_ROWS = 10_000
 
 _CAR_COLUMNS = (
     "status", "hub", "region_name", "sku", "km", "market_price", "published_price", "view_count",
@@ -84,14 +90,39 @@ def each_day(stock_spells: DataFrame) -> DataFrame:
 def with_business_unit(stocks: DataFrame, src: Warehouse) -> DataFrame:
     """Add ``business_unit``: 'third_party' for a dealer's stock, else 'retail'."""
     flagged = flag_members(stocks, dealer_listings(src), "stock_id", flag="of_dealer")
-    unit = F.when(F.col("of_dealer"), rules.THIRD_PARTY).otherwise("retail")
+    unit = F.when(F.col("of_dealer"), rules.THIRD_PARTY).otherwise(RETAIL)
     return flagged.select(*stocks.columns, unit.alias("business_unit"))
 
 
 def daily_inventory(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
-    """One row per stock and day on sale, tagged as dealer or own stock."""
+    """One row per stock and day on sale, tagged as dealer or own stock.
+
+    Once the copies are gone, only the rows that may be a dealer's are shuffled again.
+    """
+    days = once_per_day(days_on_sale(src).where(period.covers("inventory_date")), *_CAR_COLUMNS)
+    likely, own = split_candidates(days, dealer_listings(src), "stock_id")
+    return stack(with_business_unit(likely, src), own.withColumn("business_unit", F.lit(RETAIL)))
+
+
+def daily_inventory_by_date(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
+    """The rows of ``daily_inventory``, arranged to be written in a few files per day.
+
+    One shuffle, by day and a bucket of the stock id, both drops the copies and gathers the files.
+    Only possible dealer stock goes through a join first, together with any stock that has so many
+    copies that they have to be reduced where they are read.
+    """
     days = days_on_sale(src).where(period.covers("inventory_date"))
-    return with_business_unit(once_per_day(days, *_CAR_COLUMNS), src)
+    days = days.select("inventory_date", "stock_id", *_CAR_COLUMNS)
+    crowded = days.groupBy("stock_id").count().where(F.col("count") > CROWDED_STOCK_ROWS)
+    stocks = stack(dealer_listings(src).select("stock_id"), crowded)
+    likely, own = split_candidates(days, stocks, "stock_id")
+    tagged = stack(
+        with_business_unit(likely.distinct(), src), own.withColumn("business_unit", F.lit(RETAIL))
+    )
+    n_days = (period.end - period.start).days + 1 if period.start and period.end else 365
+    n_buckets = math.ceil(int(src.spark.conf.get("spark.sql.shuffle.partitions")) / n_days)
+    bucketed = tagged.withColumn("bucket", F.pmod(F.xxhash64("stock_id"), F.lit(n_buckets)))
+    return bucketed.repartition("inventory_date", "bucket").distinct().drop("bucket")
 
 
 def dealer_inventory(src: Warehouse) -> DataFrame:
@@ -119,9 +150,13 @@ def average_channel_inventory(src: Warehouse) -> DataFrame:
     return _daily_averages(with_channel(spells(days), src), "channel")
 
 
-def with_avg_published(months: DataFrame, src: Warehouse) -> DataFrame:
-    """Add ``avg_published``, the average number of dealer cars on sale, to monthly figures."""
-    averages = average_daily_inventory(src).where(F.col("business_unit") == rules.THIRD_PARTY)
+def dealer_car_averages(src: Warehouse) -> DataFrame:
+    """Each month's ``avg_published``, the average number of dealer cars on sale."""
+    return average_daily_inventory(src).where(F.col("business_unit") == rules.THIRD_PARTY)
+
+
+def with_avg_published(months: DataFrame, averages: DataFrame) -> DataFrame:
+    """Add the ``avg_published`` of a table with one row per month to monthly figures."""
     return months.join(averages.select("month_start", "avg_published"), "month_start", "left")
 
 

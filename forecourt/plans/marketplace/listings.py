@@ -9,6 +9,7 @@ from forecourt.operators.lookup import lookup
 from forecourt.operators.screen import screened
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.plans.marketplace import inventory, rules
+from forecourt.plans.marketplace.classification import dealer_region
 from forecourt.plans.marketplace.dealers import (
     RECENCY,
     dealer_listings,
@@ -41,9 +42,7 @@ def priced_listings(src: Warehouse) -> DataFrame:
 
 def current_listings(src: Warehouse) -> DataFrame:
     """One row per listing on sale, with its prices, model, dates and last known location."""
-    days = screened(inventory.days_on_sale(src), listings_on_sale(src), "stock_id")
-    locations = inventory.last_locations(days)
-    listings = lookup(with_guide_prices(priced_listings(src), src), locations, "stock_id")
+    listings = _with_last_location(with_guide_prices(priced_listings(src), src), src)
     status, entered_on = F.col("status"), F.to_date("created_at")
     return listings.select(
         "listing_id", "stock_id", "dealer_name", "zone_name", "status", "sku", "make", "model",
@@ -57,6 +56,18 @@ def current_listings(src: Warehouse) -> DataFrame:
     )
 
 
+def listing_regions(src: Warehouse) -> DataFrame:
+    """Each listing on sale with its dealer, channel and region."""
+    dealer = or_unknown("dealer_name")
+    return _with_last_location(listings_on_sale(src), src).select(
+        "listing_id",
+        "stock_id",
+        dealer.alias("dealer"),
+        rules.channel(dealer).alias("channel"),
+        dealer_region(dealer, F.col("zone_name"), F.col("dealer_region")).alias("region"),
+    )
+
+
 def historical_stock_meta(src: Warehouse) -> DataFrame:
     """Mileage, market price and last location of third-party stocks that are not on sale now."""
     listings = third_party_listings(src).where(F.isnotnull("stock_id"))
@@ -98,6 +109,11 @@ def listing_states(src: Warehouse) -> DataFrame:
     )
 
 
+def _with_last_location(listings: DataFrame, src: Warehouse) -> DataFrame:
+    days = screened(inventory.days_on_sale(src), listings_on_sale(src), "stock_id")
+    return lookup(listings, inventory.last_locations(days), "stock_id")
+
+
 def _latest_offer_details() -> Column:
     ranked = F.transform(
         "offers",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
-from forecourt.functions.logic import holds, or_unknown
+from forecourt.functions.logic import any_row_has, or_unknown
 from forecourt.functions.text import contains_any, id_from_number
 from forecourt.operators.reshape import stack
 from forecourt.operators.top_row import least_per_key
@@ -39,17 +39,14 @@ def stock_origin(src: Warehouse) -> DataFrame:
 
 
 def stock_flags(src: Warehouse, *flags: str) -> DataFrame:
-    """One row per stock that has any of ``flags``, with all of them; they are never null.
+    """One row per stock that has any of ``flags``, with all of them; they are never null."""
+    return flag_evidence(src, *flags).groupBy("stock_id").agg(*map(any_row_has, flags))
 
-    Only the tables that bear on these flags are read, and their evidence meets in one shuffle.
-    """
+
+def flag_evidence(src: Warehouse, *flags: str) -> DataFrame:
+    """The rows that set any of ``flags`` for a stock. Only the tables that can do so are read."""
     readers = dict.fromkeys(_EVIDENCE[flag] for flag in flags)
-    return (
-        stack(*(read(src) for read in readers))
-        .where(F.isnotnull("stock_id") & _any_of(*flags))
-        .groupBy("stock_id")
-        .agg(*(F.bool_or(holds(flag)).alias(flag) for flag in flags))
-    )
+    return stack(*(read(src) for read in readers)).where(F.isnotnull("stock_id") & _any_of(*flags))
 
 
 def recent_rental_stocks(src: Warehouse) -> DataFrame:

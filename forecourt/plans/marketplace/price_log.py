@@ -9,8 +9,10 @@ from forecourt.operators.barrier import computed_once
 from forecourt.operators.lookup import drop_members, keep_members
 from forecourt.operators.reshape import explode_numbered, stack
 from forecourt.operators.running import count_so_far, first_so_far, last_so_far, with_running
+from forecourt.operators.screen import screened
 from forecourt.plans.marketplace.bookings import marketplace_reservations
 from forecourt.plans.marketplace.listings import listings_on_sale
+from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -45,8 +47,13 @@ def price_at_booking(src: Warehouse) -> DataFrame:
     This is an as-of join. Offers and reservations are merged into one timeline per stock, which
     is scanned once, so a reservation is never paired with each of the stock's offers.
     """
-    offers = _priced_offers(src["listings"]).where(F.isnotnull("priced_at"))
-    reservations = marketplace_reservations(src).select("stock_id", "reservation_id", "created_at")
+    reservations = materialize(
+        marketplace_reservations(src).select("stock_id", "reservation_id", "created_at")
+    )
+    # Screened rather than joined: the lists of offers stay where they were read, and the few that
+    # pass without a reservation reach no result.
+    listings = screened(src["listings"], reservations, "stock_id")
+    offers = _priced_offers(listings).where(F.isnotnull("priced_at"))
     timeline = stack(offers, reservations).withColumn(
         "moment", F.coalesce("priced_at", "created_at")
     )

@@ -11,8 +11,8 @@ from forecourt.operators.lookup import lookup
 from forecourt.operators.reshape import dated_events, event_counts, stack
 from forecourt.operators.totals import ALL
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
-from forecourt.plans.marketplace.bookings import LAUNCH_DATE, unique_bookings
-from forecourt.plans.marketplace.classification import core
+from forecourt.plans.marketplace.bookings import LAUNCH_DATE, categorized_bookings, unique_bookings
+from forecourt.plans.marketplace.classification import core, with_dealer
 from forecourt.plans.marketplace.dealers import likely_dealer_stock, with_channel
 from forecourt.plans.marketplace.demand import hub_appointments, opportunity_interests
 from forecourt.plans.marketplace.inventory import (
@@ -35,7 +35,7 @@ from forecourt.sources.warehouse import Warehouse
 
 
 def period_figures(
-    dealer_days: DataFrame,
+    daily_cars: DataFrame,
     interests: DataFrame,
     appointments: DataFrame,
     bookings: DataFrame,
@@ -44,9 +44,10 @@ def period_figures(
     """The funnel from cars on sale to deliveries, by month and by week, over ``period``.
 
     Each input is reduced to one row per day first, so both grains cost a single pass over it.
+    ``daily_cars``, from ``daily_dealer_cars``, comes that way already.
     """
     days = stack(
-        daily_dealer_cars(dealer_days).withColumnRenamed("inventory_date", "day"),
+        daily_cars.withColumnRenamed("inventory_date", "day"),
         interests.groupBy(F.col("created_on").alias("day")).agg(
             F.count_distinct("opportunity_id").alias("opportunity_count")
         ),
@@ -76,11 +77,23 @@ def monthly_figures(src: Warehouse) -> DataFrame:
         opportunity_interests(src).select("opportunity_id", "stock_id", "created_on")
     )
     visits = hub_appointments(src, interests=interests)
-    figures = period_figures(dealer_inventory(src), interests, visits, unique_bookings(src))
+    daily_cars = daily_dealer_cars(dealer_inventory(src))
+    return months_of(period_figures(daily_cars, interests, visits, unique_bookings(src)))
+
+
+def months_of(figures: DataFrame) -> DataFrame:
+    """The monthly rows of ``period_figures``, by ``month_start``."""
     months = figures.where(F.col("grain") == "month").drop("grain")
     return months.withColumnRenamed("period_start", "month_start")
 
 
+def monthly_summary(months: DataFrame) -> DataFrame:
+    """The ``monthly_figures`` with net deliveries and the views per car and day."""
+    car_days = F.col("avg_published") * days_in_month("month_start")
+    views = ratio("total_views", car_days).alias("views_per_car_day")
+    return months.select("*", net_delivered(), views)
+
+
 def funnel_conversion(months: DataFrame) -> DataFrame:
     """From ``monthly_figures``: each funnel step per car and day, and from step to step."""
     car_days = F.col("avg_published") * days_in_month("month_start")
@@ -152,9 +165,17 @@ def performance_summary(bookings: DataFrame, src: Warehouse) -> DataFrame:
 
     Offer and bookings are reduced to one row per day and channel first. All that follows, the
     running balance of open bookings included, works on those few rows.
+
+    ``gross_bookings`` counts every attempt, and ``gross_change`` is its change in percent against
+    the week or month before. ``cancel_rate`` is cancellations and returns in percent of bookings.
     """
-    dates = {**BOOKINGS_AND_OUTCOMES, "closed": _closed_on()}
-    events = dated_events(core(bookings), dates, keep=["channel"])
+    outcomes = {**BOOKINGS_AND_OUTCOMES, "ended": "ended_on", "closed": _closed_on()}
+    attempts = {"gross_bookings": "booked_on"}
+    events = stack(
+        dated_events(core(bookings), outcomes, keep=["channel"]),
+        dated_events(core(with_dealer(categorized_bookings(src))), attempts, keep=["channel"]),
+    )
+    dates = [*outcomes, *attempts]
     days = stack(_daily_offer(src), events.groupBy("day", "channel").agg(*event_counts(dates)))
     days_with_cars = F.count_distinct(F.when(F.isnotnull("cars"), F.col("day")))
     periods = (
@@ -169,13 +190,19 @@ def performance_summary(bookings: DataFrame, src: Warehouse) -> DataFrame:
         )
     )
     in_order = Window.partitionBy("grain", "channel").orderBy("period_start")
+    start = F.col("period_start")
+    start_before = F.when(F.col("grain") == "week", start - 7).otherwise(F.add_months(start, -1))
+    is_adjacent = F.lag(start).over(in_order) == start_before
+    gross_before = F.when(is_adjacent, F.lag("gross_bookings").over(in_order))
     return periods.select(
         "*",
         net_delivered(),
         F.sum(F.col("bookings") - F.col("closed")).over(in_order).alias("open_at_close"),
         gross_rate(),
         net_rate(),
-    ).drop("closed")
+        percent_change(gross_before, "gross_bookings").alias("gross_change"),
+        percent("ended", "bookings").alias("cancel_rate"),
+    ).drop("ended", "closed")
 
 
 def month_to_date_comparison(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:

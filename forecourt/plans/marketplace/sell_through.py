@@ -5,6 +5,7 @@ cohort view counts it in the month of the first booking and shows how well booki
 Unless they say otherwise, the functions take ``unique_bookings``.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from forecourt.functions.dates import month_of, months_apart
 from forecourt.functions.logic import ColumnOrName, or_unknown
 from forecourt.functions.numbers import mean_amount, percent, ratio
 from forecourt.operators.reshape import count_by_month, each_of
+from forecourt.operators.totals import with_total
 from forecourt.period import DEFAULT_AS_OF
 from forecourt.plans.marketplace.classification import core
 
@@ -51,25 +53,36 @@ def by_event(bookings: DataFrame) -> DataFrame:
     )
 
 
+def by_channel(bookings: DataFrame) -> DataFrame:
+    """The core bookings' dated events and rates in one line per channel and one over both."""
+    counts = (F.count(day).alias(event) for event, day in BOOKINGS_AND_OUTCOMES.items())
+    channels = with_total(core(bookings), "channel", *counts)
+    return channels.select("*", net_delivered(), gross_rate(), net_rate())
+
+
 def by_effective_event(effective: DataFrame) -> DataFrame:
     """The event view of ``effective_bookings`` that carry their ``returned_on``.
 
-    Every delivery counts, but only real cancellations do. The others are shown as ``technical``.
+    Every delivery counts, but only real cancellations do. One is ``technical`` if the client booked
+    the same car again later, and ``unidentified`` if a missing email or VIN leaves that open.
     """
-    real = F.col("real_cancellation")
+    real, identified = F.col("real_cancellation"), F.isnotnull("email") & F.isnotnull("vin")
     dates = {
         **OUTCOMES,
         "cancelled": F.when(real, F.col("cancelled_on")),
-        "technical": F.when(~real, F.col("cancelled_on")),
+        "technical": F.when(identified & ~real, F.col("cancelled_on")),
+        "unidentified": F.when(~identified, F.col("cancelled_on")),
     }
     return count_by_month(effective, dates).select("*", net_delivered(), gross_rate(), net_rate())
 
 
-def by_cohort(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def by_cohort(
+    bookings: DataFrame, as_of: date = DEFAULT_AS_OF, by: Sequence[str] = ()
+) -> DataFrame:
     """What became of each month's core bookings, whenever it happened."""
     cohorts = (
         core(bookings)
-        .groupBy(month_of("first_booked_on").alias("month_start"))
+        .groupBy(*by, month_of("first_booked_on").alias("month_start"))
         .agg(
             F.count("*").alias("bookings"),
             *(F.count(day).alias(outcome) for outcome, day in OUTCOMES.items()),
@@ -91,15 +104,15 @@ def by_cohort(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
 def breakdown(bookings: DataFrame) -> DataFrame:
     """The event view once for every value of each breakdown dimension, in a single pass."""
-    labels = each_of(
-        {"dimension": dimension, "label": or_unknown(dimension)}
-        for dimension in BREAKDOWN_DIMENSIONS
-    )
-    labelled = core(bookings).select(labels, *OUTCOMES.values())
-    counts = count_by_month(labelled, OUTCOMES, by=["dimension", "label"])
+    counts = count_by_month(_labelled(core(bookings)), OUTCOMES, by=["dimension", "label"])
     return counts.select("*", net_delivered(), gross_rate(), net_rate())
 
 
+def cohort_breakdown(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The cohort view once for every value of each breakdown dimension, in a single pass."""
+    return by_cohort(_labelled(bookings), as_of, by=["dimension", "label"])
+
+
 def dashboard_figures(bookings: DataFrame) -> DataFrame:
     """Monthly bookings and outcomes for each section of the dashboard, in a single pass."""
     in_core, affiliated = F.col("bucket") == "core", F.col("bucket") == "affiliated"
@@ -138,5 +151,10 @@ def booking_to_delivery_matrix(bookings: DataFrame) -> DataFrame:
     )
 
 
+def _labelled(bookings: DataFrame) -> DataFrame:
+    labels = ({"dimension": name, "label": or_unknown(name)} for name in BREAKDOWN_DIMENSIONS)
+    return bookings.select("*", each_of(labels))
+
+
 def _share_of_closed(deliveries: ColumnOrName) -> Column:
     return F.round(percent(deliveries, F.col("delivered") + F.col("cancelled")), 1)

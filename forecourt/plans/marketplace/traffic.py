@@ -34,7 +34,6 @@ from forecourt.plans.marketplace.inventory import (
 )
 from forecourt.plans.marketplace.origin import recent_rental_stocks
 from forecourt.sources.schemas import PAGE_VIEW_PARTITION
-from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
 
 SITE_PATH = "/mx"
@@ -137,9 +136,36 @@ def dealer_daily_traffic(src: Warehouse, period: Period) -> DataFrame:
     )
 
 
-def traffic_kpis(src: Warehouse, broadcast_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def stock_view_totals(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
+    """The catalogue's views of each dealer stock in ``period``, with its dealer and days shown."""
+    days = likely_dealer_stock(home_days(src).where(period.covers("inventory_date")), src)
+    stocks = (
+        spells(days, "view_count", "flag_published")
+        .groupBy("stock_id")
+        .agg(
+            total(_spell_views()).alias("total_views"),
+            _days_where(is_published()).alias("published_days"),
+        )
+    )
+    return join_matches(stocks, dealer_names(src), "stock_id").select(
+        "stock_id", or_unknown("dealer_name").alias("dealer"), "total_views", "published_days",
+        ratio("total_views", "published_days").alias("views_per_published_day"),
+    )
+
+
+def period_viewers(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
+    """The exact unique viewers over the whole of ``period``, per dealer and over all dealers."""
+    sightings = site_views(src["page_views"], period).select("stock_id", "viewer").dropna()
+    dealers = dealer_names(src).select("stock_id", or_unknown("dealer_name").alias("dealer"))
+    named = join_matches(likely_dealer_stock(sightings, src).distinct(), dealers, "stock_id")
+    return with_total(named, "dealer", F.count_distinct("viewer").alias("unique_viewers"))
+
+
+def traffic_kpis(
+    src: Warehouse, period: Period = ALL_DATES, broadcast_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """Monthly views of dealer cars, per day on the site and per car, with exact unique viewers."""
-    days = likely_dealer_stock(home_days(src), src)
+    days = likely_dealer_stock(home_days(src).where(period.covers("inventory_date")), src)
     states = is_published().alias("published"), is_on_sale().alias("on_sale")
     on_sale = F.col("on_sale")
     months = (
@@ -153,7 +179,7 @@ def traffic_kpis(src: Warehouse, broadcast_bytes: int = BROADCAST_LIMIT_BYTES) -
             F.bit_or(F.when(on_sale, F.col("days"))).alias("days_on_sale"),
         )
     )
-    viewers = _monthly_viewers(src, broadcast_bytes)
+    viewers = _monthly_viewers(src, period, broadcast_bytes)
     avg_published = ratio("stock_days_on_sale", F.bit_count("days_on_sale"))
     return months.join(viewers, "month_start", "left").select(
         "month_start",
@@ -190,18 +216,13 @@ def traffic_share(src: Warehouse) -> DataFrame:
     )
 
 
-def approx_unique_viewers(
-    src: Warehouse, broadcast_bytes: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
+def approx_unique_viewers(src: Warehouse) -> DataFrame:
     """Estimated unique viewers per dealer and over all dealers, by week and by month.
 
-    Views are sketched where they are read, per stretch of days that lies in one week and one month.
-    Weeks, months and totals are unions of those sketches, so no view is ever shuffled. If the list
-    of dealer stocks is too large to broadcast, views are sketched per car and joined afterwards.
+    Views are sketched where they are read, per car and stretch of days within one week and one
+    month. Dealers, weeks, months and totals are unions of those sketches, so no view is shuffled.
     """
-    dealers = materialize(
-        dealer_names(src).select("stock_id", or_unknown("dealer_name").alias("dealer"))
-    )
+    dealers = dealer_names(src).select("stock_id", or_unknown("dealer_name").alias("dealer"))
     views = (
         site_views(src["page_views"])
         .where(F.isnotnull("viewer"))
@@ -209,15 +230,9 @@ def approx_unique_viewers(
     )
     sketch = F.hll_sketch_agg("viewer", VIEWER_SKETCH_BITS).alias("sketch")
     union = F.hll_union_agg("sketch").alias("sketch")
-
-    if fits_broadcast(dealers, broadcast_bytes):
-        named = views.join(F.broadcast(dealers), "stock_id")
-        stretches = named.groupBy("dealer", "stretch_start").agg(sketch)
-    else:
-        cars = screened(views, dealers, "stock_id").groupBy("stock_id", "stretch_start").agg(sketch)
-        named = join_matches(cars, dealers, "stock_id")
-        stretches = named.groupBy("dealer", "stretch_start").agg(union)
-
+    cars = likely_dealer_stock(views, src).groupBy("stock_id", "stretch_start").agg(sketch)
+    named = join_matches(cars, dealers, "stock_id")
+    stretches = named.groupBy("dealer", "stretch_start").agg(union)
     return with_total(
         stretches.select("dealer", "sketch", each_grain("stretch_start")),
         "dealer",
@@ -226,10 +241,10 @@ def approx_unique_viewers(
     )
 
 
-def _monthly_viewers(src: Warehouse, broadcast_bytes: int) -> DataFrame:
+def _monthly_viewers(src: Warehouse, period: Period, broadcast_bytes: int) -> DataFrame:
     """The exact ``unique_viewers`` of all dealer cars together, per month."""
     stocks = dealer_listings(src).select("stock_id")
-    sightings = site_views(src["page_views"]).select(
+    sightings = site_views(src["page_views"], period).select(
         "stock_id", month_of("view_date").alias("month_start"), "viewer"
     )
     if fits_broadcast(stocks, broadcast_bytes):

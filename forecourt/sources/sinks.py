@@ -1,7 +1,7 @@
 """Writers whose reruns replace their earlier output. Each returns the rows as it stored them."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -13,7 +13,7 @@ from forecourt.period import ALL_DATES, Period
 from forecourt.sources import files
 from forecourt.sources.warehouse import read_csv
 
-Writer = Callable[[DataFrame, str], DataFrame]
+Writer = Callable[..., DataFrame]
 
 _log = logging.getLogger(__name__)
 
@@ -45,9 +45,10 @@ def write_dates(rows: DataFrame, path: str, day: str, period: Period) -> DataFra
     """Replace the dates of ``period`` in a table that is partitioned by the column ``day``.
 
     Other dates are left alone. A stored date of the period that no longer has rows is emptied.
+    Each task writes a file per date that it holds, so ``rows`` should come arranged by date.
     """
     if period == ALL_DATES:
-        return write_table(gathered(rows, day), path, day)
+        return write_table(rows, path, day)
     spark, rows = rows.sparkSession, rows.where(period.covers(day))
     folders = [
         files.join(path, name)
@@ -55,7 +56,7 @@ def write_dates(rows: DataFrame, path: str, day: str, period: Period) -> DataFra
         if name.startswith(f"{day}=") and date.fromisoformat(name.partition("=")[2]) in period
     ]
     files_before = {folder: files.list_names(spark, folder) for folder in folders}
-    write_partitions(rows if period.start == period.end else gathered(rows, day), path, day)
+    write_partitions(rows, path, day)
     for folder, names in files_before.items():
         if files.list_names(spark, folder) == names:
             write_table(rows.drop(day).limit(0), folder)
@@ -101,14 +102,20 @@ class Bundle:
         """Whether the last run wrote all of its data sets."""
         return files.read_text(self._spark, self._status_file) == "complete"
 
-    def write(self, data_sets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write independent data sets side by side, so that small ones leave no executor idle."""
+    def write(
+        self, data_sets: Mapping[str, DataFrame], **partition_by: Sequence[str]
+    ) -> dict[str, DataFrame]:
+        """Write independent data sets side by side, so that small ones leave no executor idle.
+
+        A keyword with the name of a Parquet table gives the columns to partition it by.
+        """
         with ThreadPoolExecutor(len(data_sets)) as pool:
             writes = {
                 name: pool.submit(
                     inheritable_thread_target(self._spark)(self._writer),
                     rows,
                     files.join(self._folder, name),
+                    *partition_by.get(name, ()),
                 )
                 for name, rows in data_sets.items()
             }

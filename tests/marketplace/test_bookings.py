@@ -11,7 +11,7 @@ from forecourt import Warehouse
 from forecourt.jobs import booking_figures
 from forecourt.jobs import bookings as jobs
 from forecourt.plans.marketplace import bookings, history
-from forecourt.plans.marketplace.classification import with_category
+from forecourt.plans.marketplace.classification import with_category, with_same_client
 from tests.support.awkward import awkward_tables
 from tests.support.results import by_key, fetch, rows_of
 from tests.support.rows import booking_tables, listing, opportunity, posting, reservation, vehicle
@@ -65,6 +65,40 @@ def test_the_cancellation_under_the_old_stock_id_is_technical(spark, bought_in_c
     }
 
 
+def test_a_cancellation_without_an_email_or_a_vin_is_counted_apart(spark, warehouse):
+    cancelled = {"cancelled_on": "2026-01-20"}
+    tables = booking_tables(
+        real=cancelled,
+        no_email={**cancelled, "email": None},
+        no_vin={**cancelled, "stock_id": "1002", "vehicle_id": None},
+    )
+    figures = booking_figures.effective_sell_through(spark, warehouse(**tables))
+    assert rows_of(figures, "cancelled", "technical", "unidentified") == [(1, 0, 2)]
+
+
+def test_a_reservation_that_is_no_booking_can_still_prove_a_buyback(spark, warehouse):
+    source = warehouse(
+        vehicles=[
+            vehicle("before launch", vin=" vin "),
+            vehicle("own", stock_id="4001", vin="VIN", vehicle_type="OWNED"),
+        ],
+        listings=[listing("L", vin="VIN")],
+        ledger_entries=[posting(1, "4001", "Item Receipt")],
+        reservations=[
+            reservation("before launch", created_at="2025-06-01"),
+            reservation("also early", vehicle_id="own", stock_id="4001", created_at="2025-06-02"),
+            reservation("own", stock_id="4001"),
+            reservation("stranger", vehicle_id="own", stock_id="4001", email="b@example.com"),
+        ],
+        opportunities=[opportunity("also early", stage="Closed Won")],
+    )
+    unique = bookings.unique_bookings(Warehouse(spark, source))
+    assert by_key(unique, "reservation_id", "category", "attempts", "first_booked_on") == {
+        "own": ("buyback", 1, date(2026, 1, 10)),
+        "stranger": ("resale", 1, date(2026, 1, 10)),
+    }
+
+
 def test_a_delivery_under_a_new_stock_id_is_found_by_vin(spark, bought_in_car):
     deliveries = jobs.deliveries_by_vin(spark, bought_in_car)
     assert by_key(deliveries, "stock_id", "sold_stock_id", "restocked") == {"1001": ("4001", True)}
@@ -130,7 +164,7 @@ def test_every_combination_of_flags_gets_its_category(spark, warehouse):
         ["email", *flags],
     ).selectExpr("*", "' vin-r' AS vin", "false AS from_rental", "false AS from_lease")
 
-    categorized = with_category(cases, src).collect()
+    categorized = with_category(with_same_client(cases, src)).collect()
 
     assert len(categorized) == 32
     for row in categorized:

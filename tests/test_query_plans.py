@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -19,7 +20,7 @@ from forecourt.plans.extracts import EXTRACTS
 from forecourt.plans.financing import funnel_kpis, leads
 from forecourt.plans.marketplace import bookings, inventory, outcomes, sell_through, traffic
 from tests.support.results import rows_of
-from tests.support.rows import page_view
+from tests.support.rows import page_view, stock_day
 
 ROWS = 300_000
 JANUARY = Period(date(2026, 1, 1), date(2026, 1, 31))
@@ -64,7 +65,6 @@ def large_table_plans(spark, data_dir) -> dict[str, str]:
         "stock_traffic_totals": partial(traffic.stock_traffic_totals, period=JANUARY),
         "dealer_daily_traffic": partial(traffic.dealer_daily_traffic, period=JANUARY),
         "exact_viewers": partial(traffic.traffic_kpis, broadcast_bytes=0),
-        "sketched_viewers": partial(traffic.approx_unique_viewers, broadcast_bytes=0),
         **{
             name: partial(job, session)
             for name, job in JOBS.items()
@@ -121,8 +121,11 @@ def test_tables_with_copies_are_aggregated_before_they_are_shuffled(large_table_
     assert not [name for name, stage in first_stages if "Aggregate" not in stage]
 
 
-def test_a_date_range_reaches_the_scan(src):
-    plan = plan_of(inventory.daily_inventory(src, JANUARY))
+@pytest.mark.parametrize(
+    "build", [inventory.daily_inventory, traffic.traffic_kpis, traffic.stock_view_totals]
+)
+def test_a_date_range_reaches_the_scan(src, build):
+    plan = plan_of(build(src, JANUARY))
     assert "GreaterThanOrEqual(inventory_date,2026-01-01)" in plan
     assert "LessThanOrEqual(inventory_date,2026-01-31)" in plan
 
@@ -141,6 +144,12 @@ def test_a_period_prunes_page_views_that_are_partitioned_by_day(src, warehouse,
         assert re.search(r"PartitionFilters: \[[^]]*>= 2026-01-01", plan_of(january))
         assert rows_of(january, "view_id") == [(1,), (2,)]
 
+    tables = {"page_views": in_folder["page_views"]}
+    with_listings = Warehouse(src.spark, src.location, tables=tables)
+    for build in (traffic.traffic_kpis, traffic.period_viewers):
+        plan = plan_of(build(with_listings, JANUARY))
+        assert re.search(r"PartitionFilters: \[[^]]*>= 2026-01-01", plan)
+
 
 def test_a_figure_reads_only_the_contract_fields_it_uses(src):
     plan = plan_of(funnel_kpis.tier_conversion(leads.funnel_leads(src)))
@@ -159,3 +168,29 @@ def test_figures_without_dealers_skip_the_dealer_lookups_and_parse_json_once(src
     plan = plan_of(sell_through.by_event(bookings.unique_bookings(src)))
     assert "zone_name" not in plan
     assert plan.count("from_json") == 1
+
+
+def test_unique_bookings_read_the_reservations_and_parse_the_listings_once(large_table_plans):
+    plan = large_table_plans["unique_bookings"]
+    scans = Counter(re.findall(r"/(\w+)\.parquet", plan))
+    assert (scans["reservations"], scans["vehicles"], scans["listings"]) == (1, 2, 2)
+    assert plan.count("from_json") == 1
+    assert plan.count("SortMergeJoin") == 5
+    assert plan.count("Exchange hashpartitioning") <= 15
+
+
+def test_one_shuffle_drops_own_stocks_copies_and_gathers_its_days(cluster_like, data_dir):
+    src = Warehouse(cluster_like, str(data_dir / "sf0.001"))
+    days = inventory.daily_inventory_by_date(src)
+    wide_scans = steps_after(plan_of(days), "published_price")
+    assert [steps.count("Exchange") for steps in wide_scans] == [3, 1]
+    tasks_per_day = days.select("inventory_date", F.spark_partition_id()).distinct()
+    assert tasks_per_day.count() == days.select("inventory_date").distinct().count()
+
+
+def test_the_copies_of_one_snapshot_row_are_reduced_before_any_shuffle(spark, warehouse):
+    copies = [stock_day("own", "2026-01-05")] * (inventory.CROWDED_STOCK_ROWS + 1)
+    days = inventory.daily_inventory_by_date(Warehouse(spark, warehouse(inventory_days=copies)))
+    assert [row.business_unit for row in days.collect()] == ["retail"]
+    explained = spark._jvm.PythonSQLUtils.explainString(days._jdf.queryExecution(), "formatted")
+    assert set(re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", explained)) == {"1"}

@@ -30,6 +30,7 @@ def test_kpi_report_writes_its_tables_and_a_period_run_replaces_them(spark, data
 
     assert folders_in(folder) == {"monthly", "weekly", *DETAIL_TABLES}
     assert Bundle(spark, str(folder)).is_complete()
+    assert "business_unit=third_party" in folders_in(folder / "daily_inventory")
     for table in DETAIL_TABLES:
         assert_same(fetch(spark.read.parquet(str(folder / table))), defined_result(source, table))
     in_full_report = fetch(spark.read.parquet(str(folder / "monthly")).where(february))
@@ -47,7 +48,8 @@ def test_dashboard_export_writes_every_data_set_as_json(spark, data_dir, output_
     source, folder = str(data_dir / "sf0.001"), Path(output_dir, "dashboard_export")
     others = {
         "unique_bookings", "booking_sla_stats", "price_index_snapshot", "daily_dealer_cars",
-        "stock_traffic_totals", "appointment_kpis", "fleet_purchases",
+        "stock_traffic_totals", "appointment_kpis", "fleet_purchases", "monthly_summary",
+        "listing_regions", "stock_view_totals",
     }
 
     reports.dashboard_export(spark, source, output_dir=output_dir)
@@ -99,7 +101,10 @@ def test_signed_off_figures_get_one_finding_each(spark, warehouse, tmp_path):
         "2026-01-01,bookings,1\n"
         "2026-01-01,net_rate,98.1\n"
         "2026-01-01,total_views,0\n"
+        "2026-01-01,total_views,0\n"
         "2026-01-01,avg_published,12.5\n"
+        "2026-01-01,opportunity_count,0\n"
+        "2026-01-01,opportunity_count,9\n"
     )
     checked = audits.signed_off_figures_check(spark, source, signed_off_file=str(signed_off))
     assert by_key(checked, "metric", "finding") == {
@@ -108,7 +113,7 @@ def test_signed_off_figures_get_one_finding_each(spark, warehouse, tmp_path):
         "total_views": "confirmed",
         "avg_published": "vanished",
         "net_delivered": "not_signed_off",
-        "opportunity_count": "not_signed_off",
+        "opportunity_count": "conflicting",
     }
 
 
