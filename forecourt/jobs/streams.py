@@ -2,6 +2,8 @@
 
 Run again with the same ``output_dir``, a job carries on where it ended. Without one, it starts
 afresh in a new folder. To keep a stream running instead, use ``LiveTable.start``.
+
+The returned table is always current. Its Parquet folder catches up every ``fold_every`` batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.sources.scratch import fresh_dir
 from forecourt.sources.warehouse import Source, Warehouse
 from forecourt.streaming import summaries
+from forecourt.streaming.live_table import FOLD_EVERY
 
 
 def stream_daily_viewers(
@@ -16,11 +19,12 @@ def stream_daily_viewers(
     source: Source,
     *,
     files_per_batch: int | None = None,
+    fold_every: int = FOLD_EVERY,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Update the daily views and unique viewers per car from new page views."""
-    table = summaries.DailyViewers(Warehouse.of(spark, source), output_dir or fresh_dir(spark))
-    return table.catch_up(files_per_batch)
+    src, folder = Warehouse.of(spark, source), output_dir or fresh_dir(spark)
+    return summaries.DailyViewers(src, folder, fold_every).catch_up(files_per_batch)
 
 
 def stream_stock_state(
@@ -28,11 +32,12 @@ def stream_stock_state(
     source: Source,
     *,
     files_per_batch: int | None = None,
+    fold_every: int = FOLD_EVERY,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Update each stock's first publication, last location and price from new daily snapshots."""
-    table = summaries.StockState(Warehouse.of(spark, source), output_dir or fresh_dir(spark))
-    return table.catch_up(files_per_batch)
+    src, folder = Warehouse.of(spark, source), output_dir or fresh_dir(spark)
+    return summaries.StockState(src, folder, fold_every).catch_up(files_per_batch)
 
 
 def stream_client_bookings(
@@ -40,11 +45,12 @@ def stream_client_bookings(
     source: Source,
     *,
     files_per_batch: int | None = None,
+    fold_every: int = FOLD_EVERY,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Update the current reservation of each client and car from new reservations."""
-    table = summaries.ClientBookings(Warehouse.of(spark, source), output_dir or fresh_dir(spark))
-    return table.catch_up(files_per_batch)
+    src, folder = Warehouse.of(spark, source), output_dir or fresh_dir(spark)
+    return summaries.ClientBookings(src, folder, fold_every).catch_up(files_per_batch)
 
 
 def stream_conversation_progress(
@@ -52,9 +58,9 @@ def stream_conversation_progress(
     source: Source,
     *,
     files_per_batch: int | None = None,
+    fold_every: int = FOLD_EVERY,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Update how far each lead has come with the assistant from its new events."""
-    src = Warehouse.of(spark, source)
-    table = summaries.ConversationProgress(src, output_dir or fresh_dir(spark))
-    return table.catch_up(files_per_batch)
+    src, folder = Warehouse.of(spark, source), output_dir or fresh_dir(spark)
+    return summaries.ConversationProgress(src, folder, fold_every).catch_up(files_per_batch)

@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources import files
-from forecourt.sources.sinks import read_table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.state import FactLog, KeyedTable
 
+FOLD_EVERY = 10
+
 
 class LiveTable(ABC):
-    """A Parquet table with one row per key, at ``<output_dir>/<name>``.
+    """A table with one row per key, which ``read`` gives as of the latest batch.
+
+    A batch stores only its own changes. Every ``fold_every`` batches they are folded into the
+    Parquet folder ``<output_dir>/<name>``; pass 1 if other tools read that folder directly.
 
     Attributes:
         name: The table's folder. Its checkpoint and log lie beside it in ``<name>_state``.
@@ -35,13 +39,15 @@ class LiveTable(ABC):
     keys: tuple[str, ...]
     home_day: str
 
-    def __init__(self, src: Warehouse, output_dir: str) -> None:
+    def __init__(self, src: Warehouse, output_dir: str, fold_every: int = FOLD_EVERY) -> None:
+        if fold_every < 1:
+            raise ValueError(f"fold_every must be 1 or more, not {fold_every}")
         path = files.join(output_dir, self.name)
-        state_dir = f"{path}_state"
+        state = f"{path}_state"
         self.src = src
-        self._checkpoint = files.join(state_dir, "checkpoint")
-        self._log = FactLog(files.join(state_dir, "facts"), self.fact_keys, self.fact_day)
-        self._table = KeyedTable(path, files.join(state_dir, "staged"), self.keys, self.home_day)
+        self._checkpoint = files.join(state, "checkpoint")
+        self._log = FactLog(state, self.fact_keys, self.fact_day, fold_every)
+        self._table = KeyedTable(path, state, self.keys, self.home_day, self.merge(), fold_every)
 
     @abstractmethod
     def facts(self, arrived: DataFrame) -> DataFrame:
@@ -55,6 +61,10 @@ class LiveTable(ABC):
     def merge(self) -> list[Column]:
         """The aggregates that fold a key's summaries into one, in any order and grouping."""
 
+    def additions(self, facts: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The summaries that new facts add, given the ``earlier`` facts of their weeks."""
+        return self.summaries(facts)
+
     def present(self, table: DataFrame) -> DataFrame:
         """The table without the columns that only merging needs."""
         return table
@@ -78,11 +88,7 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands; empty before the first file has arrived."""
         no_summaries = self.summaries(self.facts(self.src.empty(self.source)))
-        table = no_summaries.groupBy(*self.keys).agg(*self.merge())
-        if files.list_names(self.src.spark, self._table.path):
-            table = read_table(self.src.spark, self._table.path, table.schema)
-        return self.present(table)
+        return self.present(self._table.read(no_summaries))
 
     def _apply_batch(self, facts: DataFrame, batch_id: int) -> None:
-        new_facts = self._log.add(facts, batch_id)
-        self._table.upsert(self.summaries(new_facts), self.merge(), batch_id)
+        self._table.upsert(self.additions(*self._log.add(facts, batch_id)), batch_id)

@@ -1,50 +1,98 @@
-"""The two tables that a micro-batch writes. Either write can stop at any point and be replayed.
+"""The two tables that a micro-batch writes. Any write can stop at any point and be replayed.
 
-Both are partitioned by week, so a batch works on recent weeks and leaves settled ones alone.
+A batch only adds its own rows to a backlog. Once that has reached a given number of batches, it is
+folded into the table proper, which is partitioned by week so that settled weeks are left alone.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import week_of
-from forecourt.operators.screen import screened
+from forecourt.operators.screen import screened, split_candidates
 from forecourt.sources import files
 from forecourt.sources.sinks import gathered, read_table, write_partitions, write_table
 
 WEEK = "week"
-_BATCH = "batch"
+_LAST_BATCH = "last_batch"
+
+
+@dataclass(frozen=True)
+class _Backlog:
+    """The rows of the batches since the last fold, in folders that are reused after the next."""
+
+    spark: SparkSession
+    path: str
+
+    def span(self) -> tuple[int, int]:
+        """The last batch that was folded, and the last that was added."""
+        folded, added = (files.read_text(self.spark, self._stamp_file) or "0 0").split()
+        return int(folded), int(added)
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        folded, _ = self.span()
+        stored = write_table(rows, files.join(self.path, str(batch_id - folded)))
+        files.write_text(self.spark, self._stamp_file, f"{folded} {batch_id}")
+        return stored
+
+    def through(self, batch_id: int, like: DataFrame) -> DataFrame:
+        places = range(1, batch_id - self.span()[0] + 1)
+        folders = (files.join(self.path, str(place)) for place in places)
+        return self.spark.read.schema(like.schema).parquet(*folders)
+
+    def mark_folded(self, batch_id: int) -> None:
+        files.write_text(self.spark, self._stamp_file, f"{batch_id} {batch_id}")
+
+    @property
+    def _stamp_file(self) -> str:
+        return files.join(self.path, "_SPAN")
 
 
 @dataclass(frozen=True)
 class FactLog:
-    """Every fact that has been counted, under its week and the batch that first brought it.
+    """Every fact that has been counted.
 
     Attributes:
         keys: The columns, never null, that identify a fact.
         day: The column, never null, that dates a fact. It is the same in all copies of the fact.
+        fold_every: So many batches are compacted into a few files per week.
     """
 
-    path: str
+    state_dir: str
     keys: Sequence[str]
     day: str
+    fold_every: int
 
-    def add(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        """Log the facts that no earlier batch has brought, and return them, once each."""
-        arrived = facts.distinct().withColumns({WEEK: week_of(self.day), _BATCH: F.lit(batch_id)})
-        if batch_id == 0:
-            return write_table(arrived, self.path, WEEK, _BATCH).select(facts.columns)
+    def add(self, facts: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Log the facts that no earlier batch has brought, computing ``facts`` once.
 
-        keys, weeks = list(self.keys), _distinct_weeks(facts.select(week_of(self.day)))
-        earlier = _read_weeks(self.path, weeks, like=arrived).where(F.col(_BATCH) < batch_id)
+        Returns them, once each, and the earlier facts that include all those of the same weeks.
+        """
+        path = files.join(self.state_dir, "facts")
+        backlog = _Backlog(facts.sparkSession, files.join(self.state_dir, "recent_facts"))
+        arrived = facts.distinct().withColumn(WEEK, week_of(self.day))
+        if batch_id == 0:
+            logged = write_table(_compacted(arrived, 0), path, WEEK, _LAST_BATCH)
+            backlog.mark_folded(0)
+            return logged, logged.limit(0)
+
+        # Only finished batches are folded, so a replay finds the same earlier facts.
+        previous = batch_id - 1
+        if previous - backlog.span()[0] >= self.fold_every:
+            finished = _compacted(backlog.through(previous, like=arrived), previous)
+            write_partitions(finished, path, WEEK, _LAST_BATCH)
+            backlog.mark_folded(previous)
+
+        arrived = write_table(arrived, files.join(self.state_dir, "arrived"))
+        weeks = _distinct_weeks(arrived)
+        recent = backlog.through(previous, like=arrived).where(F.col(WEEK).isin(weeks))
+        earlier = _read_weeks(path, weeks, like=arrived).unionByName(recent)
         # The log is far larger than a batch, and only its likely repeats need to be shuffled.
-        repeats = screened(earlier, facts, *keys)
-        write_partitions(arrived.join(repeats, keys, "left_anti"), self.path, WEEK, _BATCH)
-        logged = _read_weeks(self.path, weeks, like=arrived)
-        return logged.where(F.col(_BATCH) == batch_id).select(facts.columns)
+        repeats = screened(earlier, arrived, *self.keys)
+        return backlog.add(arrived.join(repeats, list(self.keys), "left_anti"), batch_id), earlier
 
 
 @dataclass(frozen=True)
@@ -52,52 +100,87 @@ class KeyedTable:
     """A table with one row per key.
 
     Attributes:
-        staging_path: Where the next state of the touched weeks is put before it is copied in.
+        path: The Parquet table as of the last fold; ``read`` adds the changes since.
         home_day: The column whose week a new row is filed under. The row then stays there.
+        merge: The aggregates that turn several rows of a key into one.
+        fold_every: So many batches of changes are folded in at once. With 1, ``path`` is current.
     """
 
     path: str
-    staging_path: str
+    state_dir: str
     keys: Sequence[str]
     home_day: str
+    merge: Sequence[Column]
+    fold_every: int
 
-    def upsert(self, summaries: DataFrame, merge: Sequence[Column], batch_id: int) -> None:
-        """Fold ``summaries`` into their keys' rows by the aggregates ``merge``, exactly once.
-
-        The merged weeks are staged and stamped with the batch before the table is touched. A
-        replay that finds its stamp only copies them again, and so never adds anything twice.
-        """
-        changes = summaries.groupBy(*self.keys).agg(*merge).withColumn(WEEK, week_of(self.home_day))
-        spark, stamp_file = changes.sparkSession, files.join(self.staging_path, "_BATCH")
+    def upsert(self, summaries: DataFrame, batch_id: int) -> None:
+        """Merge ``summaries`` into their keys' rows, exactly once."""
+        spark, changes = summaries.sparkSession, self._merged(summaries)
+        backlog, stamp_file = self._backlog(spark), files.join(self.state_dir, "_STAGED")
         if batch_id == 0:
-            write_table(gathered(changes, WEEK), self.path, WEEK)
-            # A stream that starts over must not take a stamp of its former life for its own.
-            files.write_text(spark, stamp_file, str(batch_id))
+            write_table(gathered(self._with_week(changes), WEEK), self.path, WEEK)
+            # A stream that starts over must not take the stamps of its former life for its own.
+            files.write_text(spark, stamp_file, "0")
+            backlog.mark_folded(0)
             return
 
+        n_waiting = batch_id - backlog.span()[0]
+        if not n_waiting:
+            return
+        # The merged weeks are staged and stamped before the table is touched. A replay that finds
+        # its stamp only copies them again, and so never adds anything twice.
+        staging_path = files.join(self.state_dir, "staged")
         if files.read_text(spark, stamp_file) != str(batch_id):
-            filed = self._filed_with_their_rows(changes)
-            current = _read_weeks(self.path, _distinct_weeks(filed.select(WEEK)), like=filed)
-            merged = current.unionByName(filed).groupBy(*self.keys, WEEK).agg(*merge)
-            write_table(merged, self.staging_path)
+            backlog.add(changes, batch_id)
+            if n_waiting < self.fold_every:
+                return
+            write_table(self._weeks_with(backlog.through(batch_id, like=changes)), staging_path)
             files.write_text(spark, stamp_file, str(batch_id))
-        staged = read_table(spark, self.staging_path, changes.schema)
+        staged = read_table(spark, staging_path, self._with_week(changes).schema)
         write_partitions(gathered(staged, WEEK), self.path, WEEK)
-
-    def _filed_with_their_rows(self, changes: DataFrame) -> DataFrame:
-        """Move the change of a known key to its row's week. Only the table's keys are read."""
-        if self.home_day in self.keys:
-            return changes
-        keys = list(self.keys)
-        table = read_table(changes.sparkSession, self.path, changes.schema)
-        homes = screened(table.select(*keys, F.col(WEEK).alias("home")), changes, *keys)
-        filed = changes.join(homes, keys, "left").withColumn(WEEK, F.coalesce("home", WEEK))
-        return filed.drop("home")
-
-
-def _distinct_weeks(weeks: DataFrame) -> list[date]:
+        backlog.mark_folded(batch_id)
+
+    def read(self, no_summaries: DataFrame) -> DataFrame:
+        """The current row of every key. Only rows that may have a waiting change are shuffled."""
+        spark, empty = no_summaries.sparkSession, self._merged(no_summaries)
+        if not files.list_names(spark, self.path):
+            return empty
+        table, backlog = read_table(spark, self.path, empty.schema), self._backlog(spark)
+        folded, added = backlog.span()
+        if folded == added:
+            return table
+        changes = backlog.through(added, like=empty)
+        touched, untouched = split_candidates(table, changes, *self.keys)
+        return untouched.unionByName(self._merged(touched.unionByName(changes)))
+
+    def _backlog(self, spark: SparkSession) -> _Backlog:
+        return _Backlog(spark, files.join(self.state_dir, "changes"))
+
+    def _merged(self, summaries: DataFrame, *also_by: str) -> DataFrame:
+        return summaries.groupBy(*self.keys, *also_by).agg(*self.merge)
+
+    def _with_week(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(WEEK, week_of(self.home_day))
+
+    def _weeks_with(self, changes: DataFrame) -> DataFrame:
+        """The next state of the weeks that hold or gain a changed key."""
+        keys, filed = list(self.keys), self._with_week(self._merged(changes))
+        if self.home_day not in keys:
+            table = read_table(changes.sparkSession, self.path, filed.schema)
+            homes = screened(table.select(*keys, F.col(WEEK).alias("home")), changes, *keys)
+            filed = filed.join(homes, keys, "left").withColumn(WEEK, F.coalesce("home", WEEK))
+            filed = write_table(filed.drop("home"), files.join(self.state_dir, "filed"))
+        current = _read_weeks(self.path, _distinct_weeks(filed), like=filed)
+        return self._merged(current.unionByName(filed), WEEK)
+
+
+def _compacted(facts: DataFrame, last_batch: int) -> DataFrame:
+    return gathered(facts, WEEK).withColumn(_LAST_BATCH, F.lit(last_batch))
+
+
+def _distinct_weeks(rows: DataFrame) -> list[date]:
     """The calendar bounds this list, however many rows there are."""
-    return [row[0] for row in weeks.distinct().collect()]
+    return [row[0] for row in rows.select(WEEK).distinct().collect()]
 
 
 def _read_weeks(path: str, weeks: Sequence[date], like: DataFrame) -> DataFrame:
@@ -105,4 +188,5 @@ def _read_weeks(path: str, weeks: Sequence[date], like: DataFrame) -> DataFrame:
     spark = like.sparkSession
     stored = files.list_names(spark, path) & {f"{WEEK}={week}" for week in weeks}
     folders = [files.join(path, name) for name in sorted(stored)]
-    return spark.read.schema(like.schema).option("basePath", path).parquet(*folders)
+    reader = spark.read.schema(like.schema).option("basePath", path)
+    return reader.parquet(*folders).select(like.columns)

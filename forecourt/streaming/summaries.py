@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import backwards, local_day
 from forecourt.functions.logic import decode
 from forecourt.functions.text import clean_vin
-from forecourt.operators.lookup import join_matches, keep_members
-from forecourt.operators.reshape import each_of
+from forecourt.operators.lookup import drop_members, join_matches, keep_members
+from forecourt.operators.reshape import stack
+from forecourt.operators.screen import screened
 from forecourt.plans.financing import assistant
 from forecourt.plans.marketplace import inventory
 from forecourt.plans.marketplace.bookings import client_reservations
@@ -18,30 +19,31 @@ from forecourt.streaming.live_table import LiveTable
 class DailyViewers(LiveTable):
     """Views and exact unique viewers per car and day.
 
-    A page view says two things, each of which counts once: that this view took place, and that
-    this viewer saw the car that day. Both counts are then plain sums over new facts.
+    A new view adds one to the views, and one to the viewers unless the log shows that its viewer
+    has seen the car that day. Both counts are then plain sums.
     """
 
     name = "stream_daily_viewers"
     source = "page_views"
-    fact_keys = ("stock_id", "view_date", "is_viewer", "id")
+    fact_keys = ("stock_id", "view_date", "view_id")
     fact_day = "view_date"
     keys = ("stock_id", "view_date")
     home_day = "view_date"
 
     def facts(self, arrived: DataFrame) -> DataFrame:
-        sightings = each_of(
-            [
-                {"is_viewer": False, "id": F.col("view_id")},
-                {"is_viewer": True, "id": F.col("viewer")},
-            ]
-        )
-        return site_views(arrived).select(*self.keys, sightings).where(F.isnotnull("id"))
+        return site_views(arrived)
 
     def summaries(self, facts: DataFrame) -> DataFrame:
-        viewers = F.col("is_viewer").cast("bigint")
-        return facts.select(
-            *self.keys, (1 - viewers).alias("view_count"), viewers.alias("unique_viewers")
+        has_viewer = F.isnotnull("viewer").cast("int").alias("unique_viewers")
+        return facts.select(*self.keys, F.lit(1).alias("view_count"), has_viewer)
+
+    def additions(self, facts: DataFrame, earlier: DataFrame) -> DataFrame:
+        sighting = (*self.keys, "viewer")
+        seen = screened(earlier, facts, *sighting)
+        firsts = drop_members(facts.select(*sighting).distinct(), seen, *sighting)
+        return stack(
+            self.summaries(facts).withColumn("unique_viewers", F.lit(0)),
+            self.summaries(firsts).withColumn("view_count", F.lit(0)),
         )
 
     def merge(self) -> list[Column]:

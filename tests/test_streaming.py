@@ -1,8 +1,12 @@
 """Live tables end up the same whatever the order of arrival, the batch cuts and the stops."""
 
 import shutil
+from datetime import datetime
+from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +14,7 @@ from forecourt import Warehouse
 from forecourt.streaming import state, summaries
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same, defined_result, fetch, rows_of
-from tests.support.rows import page_view, reservation, stock_day, vehicle
+from tests.support.rows import lead, log_record, page_view, reservation, stock_day, vehicle
 from tests.support.tables import add_file
 
 LIVE_TABLES = [
@@ -32,36 +36,95 @@ def test_shuffled_and_redelivered_files_give_the_batch_result(
 
     add_file(source, live_table.source, rows[1::3])
     add_file(source, live_table.source, rows[2::3] + rows[::2])
-    restarted = live_table(Warehouse(spark, source), output_dir).catch_up(files_per_batch=1)
+    table = live_table(Warehouse(spark, source), output_dir, fold_every=2)
+    restarted = table.catch_up(files_per_batch=1)
 
     expected = defined_result(warehouse(**tables), live_table.name)
     assert_same(fetch(restarted), expected)
     assert spark.read.parquet(f"{output_dir}/{live_table.name}").count() == len(expected.rows)
 
 
-@pytest.mark.parametrize(
-    ("writer", "folder"),
-    [("write_partitions", "facts"), ("write_table", "staged"), ("write_partitions", "viewers")],
-)
+def catch_up_with_a_stop_after_every_write(table) -> set[str]:
+    """Restart until the batch is through, and tell after which folders it was stopped."""
+    stopped = set()
+
+    def stopping_once(write):
+        def write_then_stop(rows, path, *partition_by):
+            stored = write(rows, path, *partition_by)
+            if (folder := path.rpartition(table.name)[2]) not in stopped:
+                stopped.add(folder)
+                raise ConnectionError("stopped")
+            return stored
+
+        return write_then_stop
+
+    writers = ("write_table", "write_partitions")
+    with patch.multiple(state, **{name: stopping_once(getattr(state, name)) for name in writers}):
+        while True:
+            try:
+                table.catch_up()
+                return stopped
+            except StreamingQueryException as error:
+                assert "ConnectionError: stopped" in str(error)
+
+
+@pytest.mark.parametrize("live_table", LIVE_TABLES)
 def test_a_stop_after_any_write_loses_nothing_and_counts_nothing_twice(
-    spark, warehouse, output_dir, writer, folder
+    spark, warehouse, output_dir, live_table
 ):
-    first, second, third = (page_view(n, "1001", "2026-01-05", n // 3) for n in (1, 2, 3))
-    source = warehouse(page_views=[first])
-    table = summaries.DailyViewers(Warehouse(spark, source), output_dir)
+    tables = awkward_tables(seed=2)
+    rows = tables[live_table.source]
+    source = warehouse(**{**tables, live_table.source: rows[::4]})
+    src = Warehouse(spark, source)
+    live_table(src, output_dir).catch_up()
+    add_file(source, live_table.source, rows[1::4])
+    live_table(src, output_dir).catch_up()
+
+    add_file(source, live_table.source, rows[2::4] + rows[::3])
+    stops = catch_up_with_a_stop_after_every_write(live_table(src, output_dir, fold_every=1))
+    assert stops > {"", "_state/facts", "_state/changes/2", "_state/staged"}
+
+    # The stream also stops after the whole batch is written, but before Spark has noted that.
+    for commit in Path(output_dir, f"{live_table.name}_state/checkpoint/commits").glob("*2*"):
+        commit.unlink()
+    live_table(src, output_dir).catch_up()
+    add_file(source, live_table.source, rows[3::4] + rows[::5])
+    result = live_table(src, output_dir).catch_up()
+    assert_same(fetch(result), defined_result(warehouse(**tables), live_table.name))
+
+
+def test_a_one_day_batch_is_read_once_and_writes_only_its_own_rows(spark, warehouse, output_dir):
+    history = [stock_day(str(n), f"2026-01-{n % 28 + 1:02}") for n in range(2_000)]
+    source = warehouse(inventory_days=history)
+    table = summaries.StockState(Warehouse(spark, source), output_dir)
     table.catch_up()
-    add_file(source, "page_views", [first, second, third])
-    write = getattr(state, writer)
+    files_before = set(Path(output_dir).rglob("*.parquet"))
 
-    def write_then_stop(rows, path, *partition_by):
-        write(rows, path, *partition_by)
-        if path.endswith(folder):
-            raise ConnectionError("stopped")
+    add_file(source, "inventory_days", [stock_day(str(n), "2026-02-01") for n in range(50)])
+    query = table.start()
+    query.awaitTermination()
 
-    with patch.object(state, writer, write_then_stop):
-        with pytest.raises(StreamingQueryException, match="stopped"):
-            table.catch_up()
-    assert rows_of(table.catch_up(), "view_count", "unique_viewers") == [(3, 2)]
+    files_after = set(Path(output_dir).rglob("*.parquet"))
+    assert files_before < files_after
+    assert sum(pq.read_metadata(file).num_rows for file in files_after - files_before) == 3 * 50
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 50
+    assert rows_of(table.read().groupBy("published_days").count()) == [(1, 1_950), (2, 50)]
+
+
+def test_the_log_has_one_row_per_view_and_is_compacted_by_week(spark, warehouse, output_dir):
+    source = warehouse()
+    for batch in range(7):
+        views = [page_view(20 * batch + n, str(n), "2026-01-05", batch // 2) for n in range(20)]
+        add_file(source, "page_views", views)
+    table = summaries.DailyViewers(Warehouse(spark, source), output_dir, fold_every=3)
+
+    result = table.catch_up(files_per_batch=1)
+
+    assert rows_of(result, "view_count", "unique_viewers") == [(7, 4)] * 20
+    state_dir = Path(output_dir, "stream_daily_viewers_state")
+    logged = (state_dir / "facts/week=2026-01-05").rglob("*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in logged] == [60, 60]
+    assert {each.name for each in state_dir.glob("recent_facts/[0-9]*")} == {"1", "2", "3"}
 
 
 def test_a_table_that_lost_its_checkpoint_is_rebuilt_and_carries_on(spark, warehouse, output_dir):
@@ -101,10 +164,10 @@ def test_a_later_batch_sees_cars_that_were_added_in_between(spark, warehouse, ou
     assert rows_of(table.catch_up(), "vin") == [("VIN-A",), ("VIN-B",)]
 
 
-def test_a_batch_rewrites_only_the_weeks_that_hold_its_keys(spark, warehouse, output_dir):
+def test_a_fold_rewrites_only_the_weeks_that_hold_its_keys(spark, warehouse, output_dir):
     days = [stock_day("sold", "2026-01-05"), stock_day("on sale", "2026-02-02")]
     source = warehouse(inventory_days=days)
-    table = summaries.StockState(Warehouse(spark, source), output_dir)
+    table = summaries.StockState(Warehouse(spark, source), output_dir, fold_every=1)
     files_before = set(table.catch_up().inputFiles())
 
     add_file(source, "inventory_days", [stock_day("on sale", "2026-03-02")])
@@ -121,3 +184,24 @@ def test_a_file_without_any_fact_changes_nothing(spark, warehouse, output_dir):
     before = fetch(table.catch_up())
     add_file(source, "inventory_days", [stock_day("1001", "2026-01-06", country="BR")])
     assert fetch(table.catch_up()) == before
+
+
+def test_a_conversation_keeps_its_furthest_step_and_when_it_was_first_reached(
+    spark, warehouse, output_dir
+):
+    def event(record_id: int, name: str | None, hour: int, lead_id: int = 1) -> dict:
+        moment = f"2026-01-10 {hour:02}:00"
+        return log_record(record_id, "assistant", name, lead_id=lead_id, created_at=moment)
+
+    first = [event(1, "handoff_started", 12), event(2, "message_sent", 15), event(3, None, 9, 2)]
+    late = [first[0], event(4, "handoff_started", 11), event(5, "other", 8), event(6, None, 8, 3)]
+    source = warehouse(leads=[lead(1), lead(2), lead(3, profile=None)], finance_log=first)
+    add_file(source, "finance_log", late)
+
+    table = summaries.ConversationProgress(Warehouse(spark, source), output_dir)
+
+    at = partial(datetime, 2026, 1, 10)
+    assert rows_of(table.catch_up(files_per_batch=1)) == [
+        (1, 4, at(8), at(15), 5, at(11)),
+        (2, 1, at(9), at(9), 0, at(9)),
+    ]
