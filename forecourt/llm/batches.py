@@ -1,6 +1,7 @@
 """Running numpy and Arrow code on the executors, a bounded chunk of text at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -105,7 +106,7 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    location = files.join(scratch.fresh_dir(spark), f"{package.name}-modules.zip")
+    location = files.join(scratch.fresh_dir(spark), f"{package.name}-{uuid.uuid4().hex}.zip")
     files.write_bytes(spark, location, archive.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, location))
     _contexts_with_library.add(spark.sparkContext)
