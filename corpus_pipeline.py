@@ -88,5 +88,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
-    """The ``text`` and the whole ``document`` as a struct, out of reach of an operator's columns."""
+    """The ``text``, and the whole ``document`` in a struct where no new column can clash."""
     return docs.select("text", F.struct("*").alias("document"))

@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
+    pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -22,9 +22,9 @@ FURNITURE_TAGS = frozenset(
 # Words in a class, id or role that mark an element as no part of the article.
 FURNITURE_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    comment comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
+    reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""

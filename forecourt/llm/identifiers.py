@@ -41,7 +41,7 @@ class Detector:
 
 
 def named(kind: str, names: Sequence[str]) -> Detector:
-    """A detector for a list of entities, such as persons or diagnoses, as whole words in any case."""
+    """A detector for listed entities, such as persons or diagnoses, as whole words in any case."""
     choices = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
     return Detector(kind, re.compile(rf"(?<!\w)({choices})(?!\w)", re.IGNORECASE), "", str.lower)
 

@@ -1,9 +1,9 @@
 """Scoring texts with a log-bilinear language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text.
-They are told apart by a 64-bit hash. Every token keeps its exact corpus count, in a table that grows
-with the corpus. The network, whose size is fixed, multiplies that frequency by a factor for the
-context. Frequent tokens have vectors of their own, and the others share one per spelling shape.
+They are told apart by a 64-bit hash. Every token keeps its exact count, in a table that grows with
+the corpus. The network, whose size is fixed, multiplies that frequency by a factor for the context.
+Frequent tokens have vectors of their own, and the others share one per spelling shape.
 
 Training covers all texts: each task runs gradient descent over its partition, and after every part
 of the corpus Spark averages the tasks' networks. Scoring looks up frequent tokens in a broadcast
@@ -158,7 +158,7 @@ def score_texts(
 
 
 def _score_frequent(docs: DataFrame, model: LanguageModel, text: str) -> DataFrame:
-    """Each text's sums over the tokens whose counts are broadcast, and a list of the ``rare`` rest."""
+    """Each text's sums over the tokens whose counts are broadcast, and its ``rare`` tokens."""
     frequent = _most_frequent(model.counts, model.settings.n_broadcast_counts)[:2]
     shared = docs.sparkSession.sparkContext.broadcast((*frequent, model.vocabulary, model.network))
 

@@ -65,7 +65,7 @@ def scan_licenses(
 
 
 class _TemplateIndex:
-    """Inverted lists over the prefixes of the templates. A word is known by its rank in ``tokens``."""
+    """Inverted lists over the templates' prefixes. A word is known by its rank in ``tokens``."""
 
     def __init__(self, templates: Sequence[Template], tokens: list[str], share: Fraction) -> None:
         rank_of = {token: rank for rank, token in enumerate(tokens)}

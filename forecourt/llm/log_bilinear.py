@@ -3,7 +3,8 @@
 The vectors of the preceding words, each scaled by weights of its position, add up to a predicted
 vector. Its product with a word's output vector says how much likelier that word is here than in the
 corpus as a whole. Training is by noise-contrastive estimation against the corpus frequencies, after
-Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models" (2012).
+Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models"
+(2012).
 """
 
 from dataclasses import dataclass

@@ -79,7 +79,7 @@ def drop_near_duplicates(
 def _group(
     docs: DataFrame, similarity: Similarity, doc_id: str, text: str, block_weight: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The sketched rows, and for each text in a group of rows its ``least_id`` and if it ``leads``."""
+    """The sketched rows, and for each text in a group its ``least_id`` and if it ``leads``."""
 
     def sketch(chunk: pa.Array) -> Columns:
         sets = shingle_sets(chunk, similarity.shingle_words)

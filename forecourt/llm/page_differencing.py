@@ -146,7 +146,7 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
 
 
 def _shared_lines(paired: DataFrame) -> DataFrame:
-    """The ``key`` of each page that loses lines to its neighbour, and the numbers of these lines."""
+    """The ``key`` of each page that loses lines to its neighbour, and these lines' numbers."""
 
     def compute(*columns: pa.Array) -> Columns:
         return {"shared": list(map(_difference, *(column.to_pylist() for column in columns)))}

@@ -40,7 +40,7 @@ class Settings:
         max_examples: The most labelled texts to learn from, drawn by a hash of their ids.
         max_sample_chars: The most characters in these texts together, which bounds the memory of
             training. A text that no longer fits is left out of the sample; none is shortened.
-        min_steps: A small sample is gone through more often than ``epochs``, to reach so many steps.
+        min_steps: A small sample gets more than ``epochs`` passes, to reach so many steps.
     """
 
     n_buckets: int = 2**19

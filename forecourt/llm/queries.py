@@ -59,7 +59,7 @@ def license_labels(spark: SparkSession, source: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_table(spark, source, "documents")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.encode(docs, load_tokenizer(tokenizer_dir), and_decode=True).select(
@@ -89,7 +89,7 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's identifiers by kind, a digest of their spans, and all spans to be sanitised."""
+    """Each document's identifiers by kind, a digest of their spans, and all sanitised spans."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

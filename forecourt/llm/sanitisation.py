@@ -90,7 +90,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
 
 
 def _sightings(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document and ``entity``, with the ``terms`` near it and a hash of their window."""
+    """One row per document and ``entity``, with the ``terms`` near it and their window's hash."""
 
     def sight(text: str) -> list[tuple]:
         if not (mentions := _mentions(text, policy)):

@@ -61,12 +61,12 @@ class Similarity:
         return sum(at_most <= self.miss_rate for at_most in accumulate(chances))
 
     def is_met(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Whether ``shared`` out of ``total`` reaches the threshold. It also takes Spark columns."""
+        """Whether ``shared`` of ``total`` reaches the threshold. It also takes Spark columns."""
         return shared * self.ratio[1] >= total * self.ratio[0]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words; a shorter text is one shingle, if it has words."""
+    """Each text's distinct runs of ``width`` words. Fewer words, if any, make one shingle."""
     words = split_words(pc.ascii_lower(texts))
     values = words.vocabulary_hashes[words.codes]
     hashes, starts = window_hashes(values, words.owners, width)

@@ -79,7 +79,7 @@ def split_words(texts: pa.Array, alphabet: bytes = NON_SPACE) -> Words:
 
 
 def blank_wide_punctuation(texts: pa.Array) -> pa.Array:
-    """A space for each character beyond ASCII that ``ALPHANUMERIC`` would wrongly take for a letter."""
+    """A space for each non-ASCII character that ``ALPHANUMERIC`` would mistake for a letter."""
     return pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
 
 
@@ -137,7 +137,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of each of the consecutive segments that make up ``values``; zero for an empty one."""
+    """The sum of each of the consecutive segments that make up ``values``; 0 for an empty one."""
     sums = np.zeros(len(bounds) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
     filled = np.flatnonzero(np.diff(bounds))
     sums[filled] = np.add.reduceat(values, bounds[filled], dtype=sums.dtype)

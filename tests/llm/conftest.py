@@ -17,7 +17,7 @@ def corpus(spark, tmp_path) -> Callable[..., str]:
     """Write the source tables from lists of rows, and give their folder. Others are empty."""
 
     def write(documents=(), **tables) -> str:
-        tables["documents"] = [(n, text, None, "web", text and len(text) or 0) for n, text in documents]
+        tables["documents"] = [(n, text, None, "web", len(text or "")) for n, text in documents]
         for name, schema in SCHEMAS.items():
             table(spark, tables.get(name, []), schema).write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)

@@ -15,7 +15,7 @@ _FUNCTION_WORDS = {"en": "the of and to in is that with", "de": "der die und in
 _SYLLABLES = {"en": "th er on an re he ed nd ha", "de": "sch ung keit ä ge ber lich ü ach"}
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = ("key", "row", "id", "node", "count", "wanted", "document", "_work0", "_word", "a.b")
+WORKING_NAMES = "key row id node count wanted document _work0 _word a.b".split()
 
 
 def prose(seed: int, n_words: int = 120, language: str = "en") -> str:

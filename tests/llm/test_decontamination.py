@@ -19,7 +19,7 @@ TEMPLATE = (
     "{a} walks {x} {unit} to the market and buys {y} apples. On the way home {b} gives {z} of the "
     "apples to {friend}. How many apples does {c} still have?"
 )
-ORIGINAL = {"a": "Tom", "b": "Tom", "c": "Tom", "friend": "Ida", "x": 3, "y": 9, "z": 2, "unit": "km"}
+ORIGINAL = dict.fromkeys("abc", "Tom") | {"friend": "Ida", "x": 3, "y": 9, "z": 2, "unit": "km"}
 QUESTION = TEMPLATE.format(**ORIGINAL)
 SHORT_QUESTION = "which bird cannot ever fly backwards"
 
@@ -70,12 +70,12 @@ def test_a_passage_of_a_long_item_counts_from_thirteen_words_on(cluster_like):
         for n, text in items
     ]
     flagged = flag_contamination(documents(cluster_like, rows), benchmark(cluster_like, items))
-    found = {(r.doc_id, leak.item_id, leak.n_matched) for r in flagged.collect() for leak in r.leaks}
-    assert found == {(n, n, n) for n in range(13, 30)}
+    found = flagged.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "n_matched")
+    assert sorted(found.collect()) == [(n, n, n) for n in range(13, 30)]
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    leaking = [(None, QUESTION), (9008, QUESTION), (9008, QUESTION), (1, prose(1, 30_000) + QUESTION)]
+    leaking = [(None, QUESTION), *[(9008, QUESTION)] * 2, (1, prose(1, 30_000) + QUESTION)]
     docs = with_clashes(documents(spark, ODD_ROWS + leaking), "leaks", "item_id", "windows")
     items = [(None, QUESTION), (None, QUESTION), (None, reworded(x=5)), (1, None), (2, "")]
     items = with_clashes(benchmark(spark, items), "window")

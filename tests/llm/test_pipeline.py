@@ -31,8 +31,9 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, corpus):
     assert all(row.lossless and row.n_tokens == len(row.token_ids) for row in rows)
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
-def test_a_stage_on_odd_rows_and_clashing_columns(spark, corpus, name, stage):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_on_odd_rows_and_clashing_columns(spark, corpus, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
     source = corpus(ODD_ROWS, labels=[(n, 1) for n, _ in ODD_ROWS], benchmark=[(None, None)])
     own_names = "score", "leaks", "spans", "sanitised"
     docs = with_clashes(read_table(spark, source, "documents"), *own_names, "n_tokens")

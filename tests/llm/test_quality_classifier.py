@@ -14,7 +14,7 @@ from tests.llm.samples import (
     with_clashes,
 )
 
-CORPUS = [(n, junk(n) if n % 5 == 0 else prose(n, 60 + n, "de" if n % 3 else "en")) for n in range(300)]
+CORPUS = [(n, prose(n, 60 + n, "de" if n % 3 else "en") if n % 5 else junk(n)) for n in range(300)]
 LABELS = [(n, int(n % 5 > 0)) for n in range(300)]
 
 
@@ -49,7 +49,8 @@ def test_a_score_is_the_softmax_of_the_mean_vector_of_all_features(model):
         assert len(buckets) == 1 + sum(max(len(word) + 3 - size, 0) for size in (2, 3, 4))
         features += buckets.tolist()
     weights = np.exp(model.output @ model.vectors[features].mean(axis=0) + model.bias)
-    assert model.scores(pa.array(["other", text]))[1] == pytest.approx(weights[1] / weights.sum(), 1e-4)
+    _, score = model.scores(pa.array(["other", text]))
+    assert score == pytest.approx(weights[1] / weights.sum(), 1e-4)
 
 
 def test_training_sees_only_labelled_texts_in_an_order_of_its_own(spark, model):
@@ -66,8 +67,8 @@ def test_the_sample_is_bounded(spark, bound):
 
 def test_odd_rows_odd_labels_and_clashing_columns(spark):
     docs = with_clashes(documents(spark, ODD_ROWS), "score", "label", "quality")
-    marks = [(9001, 0), (9002, 0), (9004, None), (9005, 7), (9007, 1), (9008, 0), (9008, 1), (None, 1)]
-    marks = with_clashes(labels(spark, [*marks, (1, 1)]), "text")
+    marks = [(9001, 0), (9002, 0), (9004, None), (9005, 7), (9007, 1), (9008, 0), (9008, 1)]
+    marks = with_clashes(labels(spark, [*marks, (None, 1), (1, 1)]), "text")
     model = train_classifier(docs, marks)
     rows = score_quality(docs, model).collect()
 

@@ -65,7 +65,8 @@ def test_every_kind_of_junk_is_rejected_but_one_objection_is_outvoted(spark):
 
 def test_a_corpus_without_junk_loses_nothing(spark):
     texts = [prose(n, 50 + n, "de" if n % 3 else "en") for n in range(100)]
-    assert min(row.quality for row in rate_quality(documents(spark, enumerate(texts))).collect()) > 0.9
+    rated = rate_quality(documents(spark, enumerate(texts))).collect()
+    assert min(row.quality for row in rated) > 0.9
 
 
 def test_odd_rows_and_clashing_columns(spark):

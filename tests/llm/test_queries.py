@@ -102,7 +102,8 @@ def test_rule_quality(spark, sample, texts):
         assert row[1:6] == test_quality_rules.brute_force(texts[row.doc_id])
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert not (row.base_failed and row.kept)
-    judged = [row.kept == marks[row.doc_id] for row in rows if row.doc_id in marks and not row.base_failed]
+    verdicts = {row.doc_id: row.kept for row in rows if not row.base_failed}
+    judged = [verdicts[n] == marks[n] for n in verdicts.keys() & marks.keys()]
     assert sum(judged) > 0.98 * len(judged)
 
 
@@ -110,7 +111,8 @@ def test_shard_placement(spark, sample, texts, output_dir):
     placed = queries.shard_placement(spark, sample, folder=output_dir).collect()
     assert sorted(row.doc_id for row in placed) == sorted(texts)
     first = spark.read.parquet(f"{output_dir}/shard=shard-00000").select("doc_id", "text")
-    assert dict(first.collect()) == {n: texts[n] for n, _, shard in placed if shard == "shard-00000"}
+    expected = {n: texts[n] for n, _, shard in placed if shard == "shard-00000"}
+    assert dict(first.collect()) == expected
 
 
 def test_classifier_quality(spark, sample, texts):

@@ -22,7 +22,8 @@ def plain_spans(text: str) -> list[tuple]:
 
     def is_card(match: str) -> bool:
         doubled = "".join(str(2 * digit) for digit in digits(match)[-2::-2])
-        return 16 <= len(digits(match)) <= 19 and sum(digits(doubled) + digits(match)[::-2]) % 10 == 0
+        checksum = sum(digits(doubled) + digits(match)[::-2])
+        return 16 <= len(digits(match)) <= 19 and checksum % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),

@@ -22,7 +22,9 @@ def test_retiring_a_shard_moves_little_besides_its_own_slots():
     assert moved < 0.01 * TABLE_SIZE
 
 
-@pytest.mark.parametrize(("shards", "size"), [("ab", 9), ("", 7), ("aa", 7), ("abc", 2), ("a", 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("shards", "size"), [("ab", 9), ("", 7), ("aa", 7), ("abc", 2), ("a", 2**31 - 1)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         fill_table(list(shards), size)

@@ -35,7 +35,8 @@ def test_windows_stay_in_their_text_and_hash_alike_only_if_equal(texts, width):
 
 
 def test_empty_segments_sum_to_zero():
-    assert segment_sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
+    sums = segment_sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3]))
+    assert sums.tolist() == [0, 3, 0, 3, 0]
 
 
 def test_chunks_are_bounded_but_never_cut_a_text(spark):
