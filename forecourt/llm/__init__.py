@@ -2,5 +2,6 @@
 
 Each takes and returns DataFrames. Unless its docstring says otherwise, an operator returns one row
 per input row, repeated rows included, and adds its own columns to those of the input. An input
-column with the name of an added one is replaced; all others pass through untouched.
+column with the name of an added one is replaced; all others pass through untouched. Bytes in a
+text that are not UTF-8 are read as U+FFFD.
 """

@@ -26,7 +26,7 @@ from xxhash import xxh3_64_digest
 from forecourt.llm.batches import Chunk, Columns, map_chunks, with_computed
 from forecourt.llm.bloom import BloomFilter
 from forecourt.llm.identifiers import IDENTIFIERS, Detector, Mention
-from forecourt.llm.tables import digest, or_empty, spare_name, stored, with_findings
+from forecourt.llm.tables import digest, or_empty, spare_name, stored, valid_text, with_findings
 from forecourt.llm.words import ALPHANUMERIC, blank_wide_punctuation, distinct, split_words
 from forecourt.operators.lookup import join_matches
 
@@ -85,7 +85,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
 
     schema = "spans array<struct<kind: string, start: bigint, end: bigint>>, sanitised string"
     marked = with_findings(docs, digest(or_empty(text)), findings)
-    inputs = F.col(text).cast("string"), F.col(terms)
+    inputs = valid_text(text), F.col(terms)
     return with_computed(marked, compute, schema, *inputs).drop(terms)
 
 

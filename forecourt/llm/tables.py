@@ -25,9 +25,14 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def valid_text(text: str) -> Column:
+    """The column ``text`` with U+FFFD for bytes that are not UTF-8, which Spark would pass on."""
+    return F.make_valid_utf8(F.col(text).cast("string"))
+
+
 def or_empty(text: str) -> Column:
-    """The column ``text``, with the empty text for null."""
-    return F.coalesce(F.col(text).cast("string"), F.lit(""))
+    """The ``valid_text``, or the empty text for null."""
+    return F.coalesce(valid_text(text), F.lit(""))
 
 
 def digest(text: Column) -> Column:

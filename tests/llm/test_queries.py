@@ -102,8 +102,8 @@ def test_rule_quality(spark, sample, texts):
         assert row[1:6] == test_quality_rules.brute_force(texts[row.doc_id])
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert not (row.base_failed and row.kept)
-    verdicts = {row.doc_id: row.kept for row in rows if not row.base_failed}
-    judged = [verdicts[n] == marks[n] for n in verdicts.keys() & marks.keys()]
+    decisions = {row.doc_id: row.kept for row in rows if not row.base_failed}
+    judged = [decisions[n] == marks[n] for n in decisions.keys() & marks.keys()]
     assert sum(judged) > 0.98 * len(judged)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import CHUNK_BYTES, with_computed
 from forecourt.llm.bloom import BloomFilter
+from forecourt.llm.tables import or_empty
 from forecourt.llm.words import segment_sums, split_words, window_hashes
 from tests.llm.samples import documents
 
@@ -52,6 +53,13 @@ def test_chunks_are_bounded_but_never_cut_a_text(spark):
     assert 0 < max(row.before for row in rows) < CHUNK_BYTES
 
 
+def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
+    # The text is deliberately corrupted.
+    docs = spark.sql("SELECT CAST(x'61ff62' AS string) AS text")
+    read = with_computed(docs, lambda t: {"read": t.to_pylist()}, "read string", or_empty("text"))
+    assert read.select("read").collect() == [("a\ufffdb",)]
+
+
 def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
     keys = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
     wanted = spark.createDataFrame(pa.table({"key": keys[:50_000].view(np.int64)}))
