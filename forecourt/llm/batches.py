@@ -23,6 +23,8 @@ from forecourt.sources import files, scratch
 # The working arrays of a chunk take some tens of times its size.
 CHUNK_BYTES = 2**20
 
+_BUFFERED_ROWS = 1_000_000
+
 Chunk = Sequence[pa.Array]
 Columns = Mapping[str, Any]
 
@@ -71,6 +73,30 @@ def map_chunks(
     return rows.mapInArrow(mapped, fields)
 
 
+def partial_sums(parts: Iterable[Columns], key: str, value: str) -> Iterator[Columns]:
+    """Add up ``value`` per ``key`` over as many parts as fit a bounded buffer.
+
+    Far fewer rows then leave Python. Any other column has to follow from the key.
+    """
+
+    def summed(buffer: list[Columns]) -> Columns:
+        columns = {name: np.concatenate([part[name] for part in buffer]) for name in buffer[0]}
+        order = np.argsort(columns[key])
+        firsts = np.flatnonzero(np.append(True, np.diff(columns[key][order])))
+        sums = np.add.reduceat(columns[value][order], firsts)
+        return {name: column[order[firsts]] for name, column in columns.items()} | {value: sums}
+
+    buffer, n_rows = [], 0
+    for part in parts:
+        buffer.append(part)
+        n_rows += len(part[key])
+        if n_rows >= _BUFFERED_ROWS:
+            yield summed(buffer)
+            buffer, n_rows = [], 0
+    if n_rows:
+        yield summed(buffer)
+
+
 def lists(bounds: np.ndarray, values: np.ndarray | Columns) -> pa.ListArray:
     """A list column whose row ``n`` holds ``values[bounds[n]:bounds[n + 1]]``.
 

@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import Chunk, Columns, lists, map_chunks, with_computed
+from forecourt.llm.batches import Chunk, Columns, lists, map_chunks, partial_sums, with_computed
 from forecourt.llm.log_bilinear import CONTEXT_WORDS, Network, Normalised
 from forecourt.llm.tables import or_empty, stored
 from forecourt.llm.words import Words, places_in, scramble, segment_sums, split_words, utf8_bytes
@@ -34,7 +35,6 @@ _END = "\n"
 _START_VECTOR = 0
 _N_SHAPES = 2**12
 _PARAMETER_BLOCKS = 256
-_COUNTS_PER_FLUSH = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -235,25 +235,11 @@ def _average_blocks(chunks: Iterator[Chunk]) -> Iterator[Columns]:
 
 
 def _count_tokens(chunks: Iterator[Chunk]) -> Iterator[Columns]:
-    """Partial counts, merged over as many chunks as fit a bounded buffer."""
-
-    def merged(parts: list[tuple[np.ndarray, ...]]) -> Columns:
-        hashes, shapes, counts = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(hashes)
-        firsts = np.flatnonzero(np.append(True, np.diff(hashes[order])))
-        kept = order[firsts]
-        totals = np.add.reduceat(counts[order], firsts)
-        return {"token": hashes[kept], "shape": shapes[kept], "count": totals}
-
-    pending = []
-    for (texts,) in chunks:
-        tokens = _tokens(texts)
-        pending.append((_hashes(tokens), _shapes(tokens), np.bincount(tokens.codes)))
-        if sum(len(hashes) for hashes, *_ in pending) >= _COUNTS_PER_FLUSH:
-            yield merged(pending)
-            pending = []
-    if pending:
-        yield merged(pending)
+    counts = (
+        {"token": _hashes(tokens), "shape": _shapes(tokens), "count": np.bincount(tokens.codes)}
+        for tokens in starmap(_tokens, chunks)
+    )
+    return partial_sums(counts, "token", "count")
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> list[np.ndarray]:

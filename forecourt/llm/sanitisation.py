@@ -8,13 +8,14 @@ nothing about it. The probabilities are shares of all documents of the corpus.
 
 Terms are runs of letters and digits, compared with A-Z in lower case. A term co-occurs with an
 entity if it stands within a window around a mention, so pairs grow in line with the mentions.
-Of the texts, only those with a revealing term are shuffled.
+Besides these pairs and the counts of terms, only the texts with a revealing term are shuffled.
 """
 
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from forecourt.llm.batches import Chunk, Columns, map_chunks, with_computed
-from forecourt.llm.bloom import BloomFilter
+from forecourt.llm.batches import Chunk, Columns, map_chunks, partial_sums, with_computed
 from forecourt.llm.identifiers import IDENTIFIERS, Detector, Mention
 from forecourt.llm.tables import digest, or_empty, spare_name, stored, valid_text, with_findings
 from forecourt.llm.words import ALPHANUMERIC, blank_wide_punctuation, distinct, split_words
@@ -41,15 +41,16 @@ class Policy:
 
     Attributes:
         window: How many terms on either side of a mention co-occur with it.
-        min_contexts: A term must stand by an entity in so many differently worded windows. A single
-            text, however often it was copied, is no evidence against its rare words.
+        min_contexts: A term must stand by an entity in so many differently worded windows. Most
+            people are named only once, so by default one is enough. More spares the rare words of
+            a small corpus that stand there by chance, however often their text was copied.
         generalise_from: From this disclosure on, a term gives way to a broader one.
         remove_from: From this disclosure on, it is deleted.
     """
 
     detectors: Sequence[Detector] = IDENTIFIERS
     window: int = 8
-    min_contexts: int = 3
+    min_contexts: int = 1
     generalise_from: float = 0.8
     remove_from: float = 0.95
 
@@ -118,36 +119,35 @@ def _pairs(sightings: DataFrame) -> DataFrame:
 
 def _disclosures(texts: DataFrame, sightings: DataFrame, policy: Policy) -> DataFrame:
     """The ``disclosure`` for each ``entity`` and ``term`` that were seen together often enough."""
-    together = stored(
+    together = (
         _pairs(sightings)
         .groupBy("entity", "term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
         .where(F.col("n_contexts") >= policy.min_contexts)
     )
     entities = sightings.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    terms = _count_documents(texts, BloomFilter(together, "term"), policy)
+    terms = _count_documents(texts, policy)
     counts = join_matches(join_matches(together, entities, "entity"), terms, "term")
-    # One document is added so that even an entity in every text carries some information.
-    information = F.log2((texts.count() + 1) / F.col("n_entity"))
+    information = F.log2(texts.count() / F.col("n_entity"))
     mutual_information = information + F.log2(F.col("n_both") / F.col("n_term"))
-    return counts.select("entity", "term", (mutual_information / information).alias("disclosure"))
+    # An entity that is in every text carries no information, so no term can disclose any.
+    disclosure = F.try_divide(mutual_information, information)
+    return counts.select("entity", "term", disclosure.alias("disclosure"))
 
 
-def _count_documents(texts: DataFrame, wanted: BloomFilter, policy: Policy) -> DataFrame:
-    """For each wanted ``term``, the number of all texts that have it outside of a mention."""
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+def _count_documents(texts: DataFrame, policy: Policy) -> DataFrame:
+    """For each ``term``, the number of texts that have it outside of a mention."""
 
-    def count(chunks: Iterator[Chunk]) -> Iterator[Columns]:
-        for (chunk,) in chunks:
-            masked = pa.array([_masked(t, _mentions(t, policy)) for t in chunk.to_pylist()])
-            words = split_words(pc.ascii_lower(blank_wide_punctuation(masked)), ALPHANUMERIC)
-            codes = shared.value.passing(words.vocabulary_hashes)
-            found = np.flatnonzero(np.isin(words.codes, codes, kind="table"))
-            once_per_text = distinct(words.codes[found] * len(chunk) + words.owners[found])
-            n_texts = np.bincount(once_per_text // len(chunk))[codes]
-            yield {"term": words.vocabulary_hashes[codes].view(np.int64), "n_term": n_texts}
+    def count(chunk: pa.Array) -> Columns:
+        masked = pa.array([_masked(text, _mentions(text, policy)) for text in chunk.to_pylist()])
+        words = split_words(pc.ascii_lower(blank_wide_punctuation(masked)), ALPHANUMERIC)
+        n_texts = np.bincount(distinct(words.codes << 32 | words.owners) >> 32)
+        return {"term": words.vocabulary_hashes.view(np.int64), "n_term": n_texts}
 
-    partial = map_chunks(texts, count, "term bigint, n_term bigint")
+    def count_all(chunks: Iterator[Chunk]) -> Iterator[Columns]:
+        return partial_sums(starmap(count, chunks), "term", "n_term")
+
+    partial = map_chunks(texts, count_all, "term bigint, n_term bigint")
     return partial.groupBy("term").agg(F.sum("n_term").alias("n_term"))
 
 

@@ -77,7 +77,7 @@ def test_terms_are_removed_generalised_or_kept_by_their_disclosure(spark):
     with_entity = [within(n, "Zelda Quorn 1987 Baker zq@example.org") + " ZELDA" for n in range(4)]
     elsewhere = ["Quorn 1987"] * 2 + ["Baker"] * 30
     texts = with_entity + elsewhere + BACKGROUND
-    information = math.log2((len(texts) + 1) / 4)
+    information = math.log2(len(texts) / 4)
     assert 1 + math.log2(4 / 34) / information < 0.8 < 1 + math.log2(4 / 6) / information < 0.95
 
     result = sanitised(spark, texts)
@@ -88,22 +88,23 @@ def test_terms_are_removed_generalised_or_kept_by_their_disclosure(spark):
 
 @pytest.mark.parametrize(("margin", "expected"), [(-1e-6, "[TERM]"), (1e-6, "clinic")])
 def test_the_threshold_applies_to_the_exact_disclosure_of_a_listed_entity(spark, margin, expected):
-    texts = [f"w{n} clinic Blue Fever" for n in range(3)] + ["clinic"] * 2 + ["blue fever", "x"] * 3
+    texts = ["clinic Blue Fever"] * 3 + ["clinic"] * 2 + ["blue fever"] * 3 + ["x"] * 4
     disclosure = math.log2((3 / 12) / ((6 / 12) * (5 / 12))) / -math.log2(6 / 12)
     policy = Policy([named("illness", ["blue fever"])], generalise_from=disclosure + margin)
-    assert sanitised(spark, texts, policy)[0] == f"w0 {expected} [ILLNESS]"
+    assert sanitised(spark, texts, policy)[0] == f"{expected} [ILLNESS]"
 
 
-def test_copies_of_one_text_and_distant_terms_are_no_evidence(spark):
-    copies = [within(1, "Zelda zq@example.org")] * 50
+@pytest.mark.parametrize(("min_contexts", "name"), [(1, ""), (2, "Zelda")])
+def test_copies_are_one_context_and_distant_terms_are_in_none(spark, min_contexts, name):
+    copies = ["Zelda zq@example.org"] * 50
     distant = [f"Yorick {within(n, 'yk@example.org')}" for n in range(4)]
-    result = sanitised(spark, copies + distant + BACKGROUND)
-    assert result[0] == within(1, "Zelda [EMAIL]")
+    result = sanitised(spark, copies + distant + BACKGROUND, Policy(min_contexts=min_contexts))
+    assert result[0] == f"{name} [EMAIL]"
     assert result[50] == f"Yorick {within(0, '[EMAIL]')}"
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    long_text = prose(1, 30_000)
+    long_text = prose(1, 30_000) + " the" * 8
     docs = documents(spark, [*ODD_ROWS, (None, f"{long_text} a@example.org")])
     rows = sanitise(with_clashes(docs, "spans", "sanitised")).collect()
     assert_passed_through(rows, len(ODD_ROWS) + 1)
