@@ -5,15 +5,18 @@ the source tables. All but the last return the columns that they were given, ext
 Any column may be null, ids and whole rows may repeat, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt import build_session
 from forecourt.llm import bpe, queries
 from forecourt.llm.decontamination import drop_contaminated
 from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.quality_classifier import score_quality
 from forecourt.llm.sanitisation import sanitise
-from forecourt.llm.tables import or_empty, read_table, stored
+from forecourt.llm.tables import or_empty, read_table, spare_name, stored, with_fields
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,12 +61,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``lossless`` tells whether decoding the ids gives back the text.
     """
-    encoded = bpe.encode(docs, queries.load_tokenizer(), and_decode=True)
-    added = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "lossless": F.col("decoded") == or_empty("text"),
-    }
-    return encoded.withColumns(added).drop("text", "decoded")
+    encoded = bpe.encode(_beside_text(docs), queries.load_tokenizer(), and_decode=True)
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    lossless = (F.col("decoded") == or_empty("text")).alias("lossless")
+    added = spare_name(docs)
+    result = encoded.select("document.*", F.struct("token_ids", n_tokens, lossless).alias(added))
+    return with_fields(result, added).drop("text")
 
 
 STAGES = [
@@ -90,3 +93,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The ``text``, and the whole ``document`` in a struct where no new column can clash."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder or URI that holds the source tables")
+    parser.add_argument("output", help="new folder or URI for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.parquet(args.output)

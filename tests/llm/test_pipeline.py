@@ -9,6 +9,7 @@ from tests.llm.samples import ODD_ROWS, assert_passed_through, edited, junk, pro
 CLEAN = [(n, prose(n)) for n in range(60)]
 JUNK = [(n, junk(n)) for n in range(60, 92)]
 LABELS = [(n, int(n < 60)) for n in range(20, 84)]
+COMMON_WORDS = "the of and to in is that"
 ITEM = prose(500, 30)
 
 
@@ -17,8 +18,8 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, corpus):
         (100, prose(1)),
         (101, edited(prose(2), 1, 1)),
         (102, f"{prose(102)} {ITEM}"),
-        # A made-up address.
-        (103, f"{prose(103)} ann@example.org"),
+        # A made-up name and address.
+        (103, f"{prose(103)} {COMMON_WORDS} Quorn ann@example.org"),
     ]
     source = corpus(CLEAN + JUNK + planted, labels=LABELS, benchmark=[(1, ITEM)])
 
@@ -26,7 +27,7 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, corpus):
 
     texts = load_tokenizer().decode(pa.array([row.token_ids for row in rows]))
     found = dict(zip((row.doc_id for row in rows), texts, strict=True))
-    assert found == dict([*CLEAN, (103, f"{prose(103)} [EMAIL]")])
+    assert found == dict([*CLEAN, (103, f"{prose(103)} {COMMON_WORDS}  [EMAIL]")])
     assert [row.n_chars for row in rows] == list(map(len, texts))
     assert all(row.lossless and row.n_tokens == len(row.token_ids) for row in rows)
 
@@ -35,7 +36,7 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, corpus):
 def test_a_stage_on_odd_rows_and_clashing_columns(spark, corpus, name):
     stage = dict(corpus_pipeline.STAGES)[name]
     source = corpus(ODD_ROWS, labels=[(n, 1) for n, _ in ODD_ROWS], benchmark=[(None, None)])
-    own_names = "score", "leaks", "spans", "sanitised"
+    own_names = "score", "leaks", "spans", "sanitised", "decoded"
     docs = with_clashes(read_table(spark, source, "documents"), *own_names, "n_tokens")
 
     result = stage(spark, docs, source)

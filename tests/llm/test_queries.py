@@ -8,6 +8,7 @@ from zlib import crc32
 import pytest
 
 from forecourt.llm import queries
+from forecourt.llm.__main__ import main
 from forecourt.llm.tables import read_table
 from tests.llm import test_near_duplicates, test_quality_rules
 from tests.llm.samples import bag
@@ -124,3 +125,8 @@ def test_classifier_quality(spark, sample, texts):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     right = [marks[n] == predicted for n, predicted in held_out.items() if n in marks]
     assert sum(right) > 0.97 * len(right)
+
+
+def test_the_command_line_stores_a_result(spark, corpus, output_dir):
+    main(["license_labels", corpus([(1, "Released under the MIT License.")]), output_dir])
+    assert spark.read.parquet(output_dir).select("doc_id", "labels").collect() == [(1, "mit")]
