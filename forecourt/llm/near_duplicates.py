@@ -26,6 +26,7 @@ from forecourt.llm.sketches import Similarity, merge_similar, shingle_sets
 from forecourt.llm.tables import digest, or_empty, split_by_findings, stored
 from forecourt.operators.components import connected_components
 from forecourt.operators.lookup import join_matches, lookup
+from forecourt.operators.reshape import stack
 from forecourt.operators.screen import screened
 from forecourt.operators.top_row import nulls_last
 
@@ -72,8 +73,8 @@ def drop_near_duplicates(
     _, groups = _group(docs, similarity, doc_id, text, block_weight)
     others, joined = split_by_findings(docs, digest(or_empty(text)), stored(groups))
     leaders = joined.where(F.col("leads") & F.col("row")[doc_id].eqNullSafe(F.col("least_id")))
-    parts = joined.where(F.isnull("leads")), leaders.dropDuplicates(["key"])
-    return others.select("row.*").union(parts[0].unionByName(parts[1]).select("row.*"))
+    ungrouped = joined.where(F.isnull("leads"))
+    return stack(others, ungrouped, leaders.dropDuplicates(["key"])).select("row.*")
 
 
 def _group(

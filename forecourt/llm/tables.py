@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import lookup
-from forecourt.operators.screen import flag_candidates
+from forecourt.operators.screen import split_candidates
 from forecourt.sources import files, scratch
 
 
@@ -61,8 +61,8 @@ def split_by_findings(
     ``row``. A bitmap of fixed size tells them apart, so only the second part is shuffled.
     """
     packed = rows.select(F.struct("*").alias("row"), key.alias("key"))
-    flagged = flag_candidates(packed, findings, "key", flag="wanted")
-    return flagged.where(~F.col("wanted")), lookup(flagged.where("wanted"), findings, "key")
+    likely, others = split_candidates(packed, findings, "key")
+    return others, lookup(likely, findings, "key")
 
 
 def with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
