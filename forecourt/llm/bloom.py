@@ -1,7 +1,7 @@
 """A Bloom filter of fixed size, with which tasks drop most unwanted hashes before a shuffle.
 
 It never loses a wanted hash. An exact join has to follow, since it lets a few others through: one
-in 5,000 with a million keys, and one in 20 with ten million.
+in 2,000 with a million keys, and one in 20 with ten million.
 """
 
 from functools import reduce
