@@ -28,7 +28,8 @@ class Network:
     """
 
     def __init__(self, parameters: np.ndarray) -> None:
-        self.parameters = parameters
+        # An unpickled array has its own copy of the dtype, on which np.add.at is many times slower.
+        self.parameters = parameters = parameters.view(np.float32)
         n_vectors = len(parameters) // (DIMENSIONS + 1)
         self._squared_gradients = parameters[:n_vectors]
         self._vectors = parameters[n_vectors:].reshape(n_vectors, DIMENSIONS)
