@@ -31,7 +31,8 @@ from forecourt.operators.top_row import least_per_key
 MIN_SHARE_LEFT = 0.1
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-_PAGES_PER_BLOCK = 1_000
+_LARGE_HOST_PAGES = 250
+_PAGES_PER_BLOCK = 50
 
 
 def extract_main_text(
@@ -136,7 +137,8 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     A window over a host would put all its pages in one task. It runs over blocks of consecutive
     pages instead, each of which borrows the page on either side.
     """
-    numbered = with_running(outlines, ["host"], ["path", "key"], position=count_so_far())
+    order = ["path", "key"]
+    numbered = with_running(outlines, ["host"], order, _LARGE_HOST_PAGES, position=count_so_far())
     earlier, own, later = (F.floor((F.col("position") + n) / _PAGES_PER_BLOCK) for n in (-1, 0, 1))
     blocks = numbered.withColumn("block", F.explode(F.array_distinct(F.array(earlier, own, later))))
     in_order = Window.partitionBy("host", "block").orderBy("position")
