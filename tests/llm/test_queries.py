@@ -8,7 +8,7 @@ from zlib import crc32
 import pytest
 
 from forecourt.llm import queries
-from forecourt.llm.__main__ import main
+from forecourt.llm.__main__ import COMMANDS, main
 from forecourt.llm.tables import read_table
 from tests.llm import test_near_duplicates, test_quality_rules
 from tests.llm.samples import bag
@@ -127,6 +127,13 @@ def test_classifier_quality(spark, sample, texts):
     assert sum(right) > 0.97 * len(right)
 
 
+@pytest.mark.parametrize("query", COMMANDS)
+def test_tables_of_nothing_but_nulls(spark, corpus, query):
+    tables = {"pages": [(None,) * 3] * 2, "benchmark": [(None,) * 2], "labels": [(None,) * 2]}
+    first, second = query(spark, corpus([(None, None)] * 2, **tables)).collect()
+    assert first == second
+
+
 def test_the_command_line_stores_a_result(spark, corpus, output_dir):
     main(["license_labels", corpus([(1, "Released under the MIT License.")]), output_dir])
     assert spark.read.parquet(output_dir).select("doc_id", "labels").collect() == [(1, "mit")]
