@@ -11,7 +11,6 @@ entity if it stands within a window around a mention, so pairs grow in line with
 Besides these pairs and the counts of terms, only the texts with a revealing term are shuffled.
 """
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,6 +19,7 @@ from itertools import starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
@@ -32,7 +32,7 @@ from forecourt.operators.lookup import join_matches
 
 TERM_KIND = "term"
 
-_TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+_TERM = regex.compile(r"[\p{L}\p{N}\p{M}]+")
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def _sightings(texts: DataFrame, policy: Policy) -> DataFrame:
         terms = _terms(text, mentions)
         near: dict[int, dict[int, int]] = {}
         for mention in mentions:
-            place = bisect_left(terms, mention.start, key=re.Match.start)
+            place = bisect_left(terms, mention.start, key=regex.Match.start)
             window = [t[0] for t in terms[max(place - policy.window, 0) : place + policy.window]]
             contexts = dict.fromkeys(map(_hash, window), _hash(" ".join(window)))
             near.setdefault(_hash(f"{mention.kind} {mention.entity}"), {}).update(contexts)
@@ -178,9 +178,9 @@ def _mentions(text: str, policy: Policy) -> list[Mention]:
     return [mention for detector in policy.detectors for mention in detector.mentions(text)]
 
 
-def _terms(text: str, mentions: list[Mention]) -> list[re.Match]:
+def _terms(text: str, mentions: list[Mention]) -> list[regex.Match]:
     """The terms outside of the mentions, at their places in the text."""
-    return list(_TERM.finditer(blank_wide_punctuation(pa.scalar(_masked(text, mentions))).as_py()))
+    return list(_TERM.finditer(_masked(text, mentions)))
 
 
 def _masked(text: str, mentions: list[Mention]) -> str:
