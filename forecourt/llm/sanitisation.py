@@ -119,14 +119,16 @@ def _pairs(sightings: DataFrame) -> DataFrame:
 
 def _disclosures(texts: DataFrame, sightings: DataFrame, policy: Policy) -> DataFrame:
     """The ``disclosure`` for each ``entity`` and ``term`` that were seen together often enough."""
+    pairs = _pairs(sightings)
+    n_contexts = F.count_distinct("context") if policy.min_contexts > 1 else F.lit(1)
     together = (
-        _pairs(sightings)
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
+        pairs.groupBy("entity", "term")
+        .agg(F.count("*").alias("n_both"), n_contexts.alias("n_contexts"))
         .where(F.col("n_contexts") >= policy.min_contexts)
     )
     entities = sightings.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    terms = _count_documents(texts, policy)
+    # Both sides are grouped by term already, so most of the vocabulary goes without a shuffle.
+    terms = _count_documents(texts, policy).join(pairs.select("term").distinct(), "term")
     counts = join_matches(join_matches(together, entities, "entity"), terms, "term")
     information = F.log2(texts.count() / F.col("n_entity"))
     mutual_information = information + F.log2(F.col("n_both") / F.col("n_term"))
