@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.period import DEFAULT_AS_OF, Period
-from forecourt.plans.marketplace import booking_kpis, scorecards, sell_through
+from forecourt.plans.marketplace import booking_kpis, dealer_review, scorecards, sell_through
 from forecourt.plans.marketplace.bookings import (
     categorized_bookings,
     dated_within,
@@ -17,6 +17,7 @@ from forecourt.plans.marketplace.bookings import (
     unique_bookings,
 )
 from forecourt.plans.marketplace.history import effective_history
+from forecourt.plans.marketplace.traffic import DEFAULT_QUARTER
 from forecourt.sources.warehouse import Source, Warehouse
 
 
@@ -58,6 +59,19 @@ def cohort_sell_through_breakdown(
     return sell_through.cohort_breakdown(_cohorts(spark, source, Period(start, end)), as_of)
 
 
+def cohort_breakdown(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The standard cohort comparison: by category, dealer, hub type and payment only."""
+    cohorts = _cohorts(spark, source, Period(start, end))
+    return sell_through.cohort_breakdown(cohorts, as_of, sell_through.COHORT_DIMENSIONS)
+
+
 def period_sell_through(
     spark: SparkSession, source: Source, *, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -100,6 +114,22 @@ def dealer_ranking(
     return booking_kpis.dealer_ranking(_events(spark, source, Period(start, end)))
 
 
+def dealer_period_review(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date | None = DEFAULT_QUARTER.start,
+    end: date | None = DEFAULT_QUARTER.end,
+) -> DataFrame:
+    """Rank the dealers of any period by deliveries, with every step that led up to them.
+
+    A row shows where a dealer loses buyers: days on sale, views, viewers, opportunities, visits,
+    bookings, sell-through and the median wait for a delivery. The period may cut through months.
+    """
+    src = Warehouse.of(spark, source)
+    return dealer_review.dealer_period_review(unique_bookings(src), src, Period(start, end))
+
+
 def booking_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly booking volume with and without repeated attempts, and relative to the stock."""
     src = Warehouse.of(spark, source)

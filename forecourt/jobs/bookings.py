@@ -26,6 +26,18 @@ def booking_details(spark: SparkSession, source: Source) -> DataFrame:
     return bookings.booking_details(Warehouse.of(spark, source))
 
 
+def booking_detail(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the reservations behind the booking figures, to trace a figure back to its cases.
+
+    Each has its car, sales stage, category and dealer. ``counted_as`` names the row of
+    ``unique_bookings`` that stands for it and for the client's other attempts at the same car.
+    """
+    src = Warehouse.of(spark, source)
+    return publish(bookings.booking_detail(src), src, output_dir, "booking_detail")
+
+
 def unique_bookings(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -69,6 +69,23 @@ def lead_stages_by_cohort(
     return funnel_kpis.stages_by_cohort(funnel, Period(start, end))
 
 
+def commercial_financing_review(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date | None = funnel_kpis.DEFAULT_REVIEW_PERIOD.start,
+    end: date | None = funnel_kpis.DEFAULT_REVIEW_PERIOD.end,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The funnel of any period by project, account manager, agency and tier, without test leads.
+
+    The cohort rows say how good the period's requests were, and the event rows what got done in it.
+    ``as_of`` decides which approvals have expired; it does not move the period.
+    """
+    funnel = _funnel(spark, source, without_test_agency=True)
+    return funnel_kpis.period_review(funnel, Period(start, end), as_of)
+
+
 def formalization_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Where approved credits pile up in paperwork, and how old the oldest of them is."""
     return funnel_kpis.formalization_backlog(funnel_leads(Warehouse.of(spark, source)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.financing import commissions, documents
+from forecourt.plans.financing.leads import funnel_leads
 from forecourt.sources.outputs import publish
 from forecourt.sources.warehouse import Source, Warehouse
 
@@ -31,6 +32,16 @@ def commission_slas(spark: SparkSession, source: Source) -> DataFrame:
     return commissions.commission_slas(status)
 
 
+def agency_commission_balances(spark: SparkSession, source: Source) -> DataFrame:
+    """What each agency has been paid and is still owed, by the step at which the payment stands.
+
+    Commissions that no lead accounts for go to the agency 'unknown', so the totals stay whole.
+    """
+    src = Warehouse.of(spark, source)
+    status = commissions.commission_status(src["commissions"])
+    return commissions.agency_balances(status, funnel_leads(src))
+
+
 def document_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """The review history of each document in one row: who began it and where it stands."""
     return documents.document_reviews(Warehouse.of(spark, source)["finance_log"])

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.period import DEFAULT_AS_OF
-from forecourt.plans.marketplace import guide, price_log, price_model, pricing
+from forecourt.plans.marketplace import guide, price_log, price_model, price_spells, pricing
 from forecourt.plans.marketplace.guide import EXPECTED_KM_PER_YEAR, MileageNorm
 from forecourt.plans.marketplace.listings import listings_on_sale, priced_listings
 from forecourt.plans.marketplace.price_model import InputLimits
@@ -55,6 +55,16 @@ def price_at_booking(spark: SparkSession, source: Source) -> DataFrame:
     return price_log.price_at_booking(Warehouse.of(spark, source))
 
 
+def price_spell_demand(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Whether a change of price paid off: a car's views, opportunities and bookings at each price.
+
+    Opportunities count from twelve months before ``as_of`` on.
+    """
+    return price_spells.price_spell_demand(Warehouse.of(spark, source), as_of)
+
+
 def price_index_snapshot(
     spark: SparkSession,
     source: Source,

@@ -4,10 +4,8 @@ The sources' files are listed before anything is written. A data set that others
 computed once, stored and read back, so figures always agree with the details beside them.
 """
 
-import operator
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from forecourt.plans.marketplace import (
     rules,
     scorecards,
     sell_through,
+    stock_dashboard,
     traffic,
 )
 from forecourt.plans.marketplace.bookings import unique_bookings
@@ -34,13 +33,13 @@ from forecourt.plans.marketplace.origin import fleet_purchases
 from forecourt.plans.marketplace.pricing import price_index_snapshot, price_indexes
 from forecourt.sources.outputs import output_path
 from forecourt.sources.scratch import fresh_dir, materialize
-from forecourt.sources.sinks import Bundle, write_json
+from forecourt.sources.sinks import Bundle, write_json, write_table
 from forecourt.sources.warehouse import Source, Warehouse
 
-_MARKETPLACE_TABLES = (
+_FUNNEL_TABLES = (
     "reservations", "opportunities", "vehicles", "listings", "ledger_entries", "inventory_days",
-    "guide_prices", "page_views",
 )
+_MARKETPLACE_TABLES = (*_FUNNEL_TABLES, "guide_prices", "page_views")
 
 
 def kpi_report(
@@ -59,8 +58,7 @@ def kpi_report(
     """
     src, period = Warehouse.of(spark, source), Period(start, end)
     traffic_period = Period.quarter_before(as_of) if period == ALL_DATES else period
-    booking_dates = sell_through.BOOKINGS_AND_OUTCOMES.values()
-    touches_period = reduce(operator.or_, map(period.covers, booking_dates))
+    touches_period = period.covers_any(*sell_through.BOOKINGS_AND_OUTCOMES.values())
     src.pin(*_MARKETPLACE_TABLES)
 
     with Bundle(spark, output_path(src, output_dir, "kpi_report")) as report:
@@ -143,6 +141,28 @@ def dashboard_export(
     return stack(*(stored[section] for section in sections))
 
 
+def dashboard_stock_export(
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the dashboard's data sets about dealer cars as JSON, and return the views per car.
+
+    They are ``stock_views``, ``stocks_on_sale`` and ``monthly_summary``. All three rest on one
+    reading of the views, and a rerun replaces them together.
+    """
+    src = Warehouse.of(spark, source)
+    src.pin(*_FUNNEL_TABLES)
+    view_spells = write_table(stock_dashboard.dealer_view_spells(src), fresh_dir(spark))
+    cars = materialize(stock_dashboard.car_views(view_spells, src))
+    data_sets = {
+        "stock_views": cars,
+        "stocks_on_sale": cars.where("on_sale").select("stock_id", "dealer_name", "region"),
+        "monthly_summary": stock_dashboard.monthly_traffic_summary(view_spells, src),
+    }
+    folder = output_path(src, output_dir, "dashboard_stock_export")
+    with Bundle(spark, folder, write_json) as export:
+        return export.write(data_sets)["stock_views"]
+
+
 def booking_report(
     spark: SparkSession,
     source: Source,

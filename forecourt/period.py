@@ -32,6 +32,11 @@ class Period:
         end = date(day.year, day.month - (day.month - 1) % 3, 1) - timedelta(days=1)
         return cls(date(end.year, end.month - 2, 1), end)
 
+    @classmethod
+    def days_until(cls, end: date, count: int) -> "Period":
+        """The ``count`` days of which ``end`` is the last."""
+        return cls(end - timedelta(days=count - 1), end)
+
     def __contains__(self, day: date) -> bool:
         return (self.start or date.min) <= day <= (self.end or date.max)
 
@@ -50,11 +55,15 @@ class Period:
             inside &= day <= self.end
         return inside
 
+    def covers_any(self, *moments: ColumnOrName) -> Column:
+        """Whether the period ``covers`` at least one of these dates or timestamps."""
+        return reduce(operator.or_, map(self.covers, moments))
+
     def mask(self, rows: DataFrame, *moments: str) -> DataFrame:
         """The rows with any of ``moments`` in the period, and null for those outside it."""
         if self == ALL_DATES:
             return rows
-        touching = rows.where(reduce(operator.or_, map(self.covers, moments)))
+        touching = rows.where(self.covers_any(*moments))
         return touching.withColumns({at: F.when(self.covers(at), F.col(at)) for at in moments})
 
 

@@ -14,10 +14,28 @@ from forecourt.plans.financing.leads import CANCELLED, REJECTED
 APPROVAL_VALID_DAYS = 14
 
 
+def approval_state(as_of: date) -> Column:
+    """An approval expires whatever became of the lead, but is in flight only on a live lead."""
+    age_days = _age_days(as_of)
+    live = ~F.col("lead_status").isin(CANCELLED, REJECTED)
+    state = F.when(age_days > APPROVAL_VALID_DAYS, "expired").when(
+        age_days.isNotNull() & live, "in_flight"
+    )
+    return F.when(F.col("approved") & F.isnull("signed_on"), state)
+
+
+def is_restarted() -> Column:
+    """Whether a lead entered the funnel again on an approval from an earlier month."""
+    return F.col("approved") & (F.to_date("decided_at") < month_of("origin_date"))
+
+
 def open_approvals(leads: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The approvals without a contract that are still 'in_flight' or have 'expired'."""
     approvals = leads.select(
-        "lead_id", "agency_id", _age_days(as_of).alias("age_days"), _state(as_of).alias("state")
+        "lead_id",
+        "agency_id",
+        _age_days(as_of).alias("age_days"),
+        approval_state(as_of).alias("state"),
     )
     return approvals.where(F.isnotnull("state"))
 
@@ -37,7 +55,7 @@ def monthly_contract_ratio(leads: DataFrame, as_of: date = DEFAULT_AS_OF) -> Dat
 def restarted_leads(leads: DataFrame) -> DataFrame:
     """The leads that entered the funnel again on an approval from an earlier month."""
     decided_on = F.to_date("decided_at")
-    return leads.where(F.col("approved") & (decided_on < month_of("origin_date"))).select(
+    return leads.where(is_restarted()).select(
         "lead_id",
         "agency_id",
         "origin_date",
@@ -50,7 +68,7 @@ def restarted_leads(leads: DataFrame) -> DataFrame:
 def _contract_ratio(leads: DataFrame, by: Column, as_of: date) -> DataFrame:
     state = F.col("state")
     return (
-        leads.withColumn("state", _state(as_of))
+        leads.withColumn("state", approval_state(as_of))
         .where(F.isnotnull("signed_on") | state.isNotNull())
         .groupBy(by)
         .agg(
@@ -64,13 +82,3 @@ def _contract_ratio(leads: DataFrame, by: Column, as_of: date) -> DataFrame:
 
 def _age_days(as_of: date) -> Column:
     return F.datediff(F.lit(as_of), F.to_date("decided_at"))
-
-
-def _state(as_of: date) -> Column:
-    """An approval expires whatever became of the lead, but is in flight only on a live lead."""
-    age_days = _age_days(as_of)
-    live = ~F.col("lead_status").isin(CANCELLED, REJECTED)
-    state = F.when(age_days > APPROVAL_VALID_DAYS, "expired").when(
-        age_days.isNotNull() & live, "in_flight"
-    )
-    return F.when(F.col("approved") & F.isnull("signed_on"), state)

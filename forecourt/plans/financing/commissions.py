@@ -9,7 +9,10 @@ from forecourt.functions.cells import (
     plain_amount,
     without_empty_marker,
 )
+from forecourt.functions.logic import or_unknown
+from forecourt.functions.numbers import total
 from forecourt.operators.lookup import lookup
+from forecourt.operators.top_row import greatest_per_key
 from forecourt.plans.financing.leads import MARKETPLACE, PARTNERS
 
 COMMISSION_PROJECTS = (PARTNERS, MARKETPLACE)
@@ -94,6 +97,27 @@ def commission_slas(commissions: DataFrame) -> DataFrame:
     return commissions.withColumns(service_times()).select("row_id", "status", *SLAS)
 
 
+def agency_balances(commissions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Totals of the ``commission_status`` rows per agency and payment step.
+
+    The sheets name no agency, so a commission goes to that of the ``funnel_leads`` row with the
+    latest contract for its VIN. The lead is chosen before the join, so no amount counts twice.
+    """
+    cars = leads.where(F.isnotnull("vin")).select("vin", "agency_id", "signed_on", "lead_id")
+    sellers = greatest_per_key(cars, ["vin"], by=["signed_on", "lead_id"])
+    return (
+        lookup(commissions, sellers.select("vin", "agency_id"), "vin")
+        .groupBy(or_unknown("agency_id").alias("agency_id"), "status")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.isnull("commission_amount")).alias("unpriced"),
+            total("commission_amount").alias("commission_total"),
+            total("financed_amount").alias("financed_total"),
+            F.min("disbursed_on").alias("oldest_disbursed_on"),
+        )
+    )
+
+
 def _with_typed_cells(lines: DataFrame) -> DataFrame:
     return lines.withColumns(
         {

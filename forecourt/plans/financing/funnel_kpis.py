@@ -1,6 +1,8 @@
 """Counts over the financing funnel. All functions take ``funnel_leads``."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
@@ -8,11 +10,16 @@ from forecourt.functions.logic import or_unknown
 from forecourt.functions.numbers import ratio
 from forecourt.operators.ranking import with_place
 from forecourt.operators.reshape import count_by_month, each_of
-from forecourt.period import ALL_DATES, Period
+from forecourt.operators.totals import ALL
+from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
+from forecourt.plans.financing.approvals import approval_state, is_restarted
 from forecourt.plans.financing.leads import credit_tier, formalization_stage
 
 TEST_AGENCY = "TEST AGENCY"
 
+REVIEW_DIMENSIONS = ("project", "account_manager", "agency_id", "tier")
+DEFAULT_REVIEW_PERIOD = Period.days_until(DEFAULT_AS_OF, 90)
+
 # The stages that have no date of their own, and the flags that mark them.
 _UNDATED_STAGES = {"consulted": "consulted", "preapproved": "preapproved", "handoffs": "handed_off"}
 
@@ -25,33 +32,51 @@ def commercial(leads: DataFrame) -> DataFrame:
 def stages_by_event(leads: DataFrame, period: Period = ALL_DATES) -> DataFrame:
     """The six stages per month and project, each counted on its own date within ``period``."""
     leads = period.mask(leads, "origin_date", "decided_at", "signed_on")
-    origin = F.col("origin_date")
-    dates = {
-        "received": origin,
-        **{name: F.when(F.col(flag), origin) for name, flag in _UNDATED_STAGES.items()},
-        "approved": F.when(F.col("approved"), F.to_date("decided_at")),
-        "contracts": "signed_on",
-    }
+    dates = _stage_dates()
     months = count_by_month(_with_named_project(leads), dates, by=["project"])
     return months.select("month_start", "project", *dates)
 
 
 def stages_by_cohort(leads: DataFrame, period: Period = ALL_DATES) -> DataFrame:
-    """The six stages that each month's new leads of ``period`` reached, whenever they did.
-
-    An approval from before the lead's origin belongs to an earlier request and is not counted.
-    """
-    approved_since = F.col("approved") & (F.to_date("decided_at") >= F.col("origin_date"))
+    """The six stages that each month's new leads of ``period`` reached, whenever they did."""
     return (
         _with_named_project(leads)
         .where(F.isnotnull("origin_date") & period.covers("origin_date"))
         .groupBy(month_of("origin_date").alias("month_start"), "project")
-        .agg(
-            F.count("*").alias("received"),
-            *(F.count_if(flag).alias(name) for name, flag in _UNDATED_STAGES.items()),
-            F.count_if(approved_since).alias("approved"),
-            F.count("signed_on").alias("contracts"),
-        )
+        .agg(*(F.count_if(reached).alias(name) for name, reached in _stages_reached().items()))
+    )
+
+
+def period_review(leads: DataFrame, period: Period, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The funnel of ``period`` as a whole, in total and along each of the ``REVIEW_DIMENSIONS``.
+
+    On the basis 'cohort' all that became of a lead is dated by its origin, and on the basis 'event'
+    by its own day. The leads are counted once per combination of labels, and the lines of every
+    dimension are sums of these cells.
+    """
+    states = {state: approval_state(as_of) == state for state in ("expired", "in_flight")}
+    reached = {**_stages_reached(), **states, "restarted": is_restarted()}
+    cohort = {name: F.when(test, F.col("origin_date")) for name, test in reached.items()}
+    decisions = {state: F.when(test, F.to_date("decided_at")) for state, test in states.items()}
+    event = cohort | _stage_dates() | decisions
+    bases = each_of([{"basis": "cohort", **cohort}, {"basis": "event", **event}])
+    dated = (
+        leads.where(period.covers_any("origin_date", "decided_at", "signed_on"))
+        .withColumn("tier", credit_tier())
+        .select(*REVIEW_DIMENSIONS, bases)
+    )
+    cells = (
+        period.mask(dated, *reached)
+        .groupBy("basis", *REVIEW_DIMENSIONS)
+        .agg(*(F.count(name).alias(name) for name in reached))
+        .where(F.greatest(*reached) > 0)
+    )
+    labels = [{"dimension": name, "label": or_unknown(name)} for name in REVIEW_DIMENSIONS]
+    return (
+        cells.select("*", each_of([*labels, {"dimension": "total", "label": ALL}]))
+        .groupBy("basis", "dimension", "label")
+        .agg(*(F.sum(name).alias(name) for name in reached))
+        .withColumn("ratio", ratio("contracts", F.col("contracts") + F.col("expired")))
     )
 
 
@@ -99,5 +124,29 @@ def manager_leaderboards(leads: DataFrame) -> DataFrame:
     return placed.select(*scores.columns, "place")
 
 
+def _stage_dates() -> dict[str, Column]:
+    """The day on which a lead reached each of the six stages; null if it did not."""
+    origin = F.col("origin_date")
+    return {
+        "received": origin,
+        **{name: F.when(F.col(flag), origin) for name, flag in _UNDATED_STAGES.items()},
+        "approved": F.when(F.col("approved"), F.to_date("decided_at")),
+        "contracts": F.col("signed_on"),
+    }
+
+
+def _stages_reached() -> dict[str, Column]:
+    """Whether a lead reached each of the six stages.
+
+    An approval from before the lead's origin belongs to an earlier request and is not counted.
+    """
+    return {
+        "received": F.lit(True),
+        **{name: F.col(flag) for name, flag in _UNDATED_STAGES.items()},
+        "approved": F.col("approved") & (F.to_date("decided_at") >= F.col("origin_date")),
+        "contracts": F.isnotnull("signed_on"),
+    }
+
+
 def _with_named_project(leads: DataFrame) -> DataFrame:
     return leads.withColumn("project", or_unknown("project"))

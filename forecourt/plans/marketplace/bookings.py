@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import local_day
-from forecourt.functions.logic import any_row_has, decode, holds
+from forecourt.functions.logic import ColumnOrName, any_row_has, decode, holds
 from forecourt.functions.text import clean_email, clean_vin
 from forecourt.operators.lookup import lookup
 from forecourt.operators.top_row import greatest_per_key
@@ -40,6 +40,11 @@ _MASTER_COLUMNS = (
 )
 _EVENT_DATES = ("first_booked_on", "delivered_on", "cancelled_on", "returned_on", "ended_on")
 _MODEL_COLUMNS = ("make", "model", "model_year")
+_DETAIL_COLUMNS = (
+    "reservation_id", "opportunity_id", "stock_id", "vin", "booked_on", "price", "origin",
+    *_MODEL_COLUMNS, "vehicle_type", "stage", "close_date", "payment_code", "delivery_source",
+)
+_CLIENT_AND_CAR = ("email", "vin")
 
 
 def client_reservations(reservations: DataFrame) -> DataFrame:
@@ -73,6 +78,30 @@ def booking_details(src: Warehouse) -> DataFrame:
     return reservation_outcomes(src, *PURCHASE_FLAGS).select(*_MASTER_COLUMNS, *details)
 
 
+def booking_detail(src: Warehouse) -> DataFrame:
+    """Every marketplace reservation, described and classified, and the booking it is counted as.
+
+    The sources are joined once. What depends on a client's other attempts at the car is reduced to
+    one row per pair and looked up, so a pair with very many attempts is never sorted in one task.
+    """
+    evidence = "email", "won", "hub", "b2b", "typed", "vin_listed", *PURCHASE_FLAGS, "listing"
+    attempts = materialize(
+        _attempts(src).select(*_DETAIL_COLUMNS, *evidence, "of_marketplace", "proves_pair")
+    )
+    # Inside a struct, a missing email or VIN equals another missing one.
+    pair = F.struct(*_CLIENT_AND_CAR).alias("pair")
+    pairs = _per_pair(attempts, _of_counted_attempt("reservation_id").alias("counted_as"))
+    bookings = lookup(
+        attempts.where("of_marketplace").select("*", pair),
+        pairs.select(pair, "counted_as", "same_client"),
+        "pair",
+    )
+    is_counted = (F.col("counted_as") == F.col("reservation_id")).alias("is_counted")
+    return with_dealer(with_category(bookings)).select(
+        *_DETAIL_COLUMNS, "category", "dealer", "counted_as", is_counted
+    )
+
+
 def categorized_bookings(src: Warehouse) -> DataFrame:
     """The ``booking_master`` with each booking's category and ``listing``."""
     bookings = reservation_outcomes(src, *PURCHASE_FLAGS).select(*_MASTER_COLUMNS, "listing")
@@ -168,34 +197,49 @@ def effective_core_bookings(src: Warehouse) -> DataFrame:
 
 
 def _counted_bookings(src: Warehouse) -> DataFrame:
-    """The ``one_per_client_and_car`` of the marketplace's reservations, with ``same_client``.
-
-    Reservations that merely prove a prior pair travel along with the bookings, so the pairs take
-    no second pass. The window holds one row per spelling of a VIN.
-    """
-    counts, keys = F.col("of_marketplace"), ("email", "vin")
-    rows = _live_reservations(src, *PURCHASE_FLAGS).where(counts | F.col("proves_pair"))
-    priority = F.struct(counts, *ATTEMPT_PRIORITY)
-    booking = F.struct(*(name for name in _MASTER_COLUMNS if name not in keys))
-    pairs = _with_outcomes(rows, src).groupBy(*keys).agg(
-        F.max_by(booking, priority).alias("booking"),
+    """The ``one_per_client_and_car`` of the marketplace's reservations, with ``same_client``."""
+    counts = F.col("of_marketplace")
+    booking = F.struct(*(name for name in _MASTER_COLUMNS if name not in _CLIENT_AND_CAR))
+    pairs = _per_pair(
+        _attempts(src),
+        _of_counted_attempt(booking).alias("booking"),
         # An aggregate of its own, so that figures which need no dealer do not read its columns.
-        F.max_by("listing", priority).alias("listing"),
+        _of_counted_attempt("listing").alias("listing"),
         F.count_if(counts).alias("attempts"),
         F.min(F.when(counts, F.col("booked_on"))).alias("first_booked_on"),
-        any_row_has("proves_pair"),
     )
-    same_client = F.bool_or("proves_pair").over(Window.partitionBy("email", clean_vin("vin")))
     return pairs.select(
-        *keys, "booking.*", "listing", "attempts", "first_booked_on",
-        same_client.alias("same_client"),
+        *_CLIENT_AND_CAR, "booking.*", "listing", "attempts", "first_booked_on", "same_client"
     ).where(F.col("attempts") > 0)
 
 
+def _attempts(src: Warehouse) -> DataFrame:
+    """The reservations ``of_marketplace`` with their outcomes.
+
+    Reservations that merely prove a prior pair travel along, so the pairs take no second pass.
+    """
+    rows = _live_reservations(src, *PURCHASE_FLAGS)
+    return _with_outcomes(rows.where(F.col("of_marketplace") | F.col("proves_pair")), src)
+
+
+def _per_pair(attempts: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregates of ``_attempts`` per client and car, with ``same_client``.
+
+    The window holds one row per spelling of a VIN.
+    """
+    pairs = attempts.groupBy(*_CLIENT_AND_CAR).agg(*aggregates, any_row_has("proves_pair"))
+    same_car = Window.partitionBy("email", clean_vin("vin"))
+    return pairs.withColumn("same_client", F.bool_or("proves_pair").over(same_car))
+
+
+def _of_counted_attempt(value: ColumnOrName) -> Column:
+    return F.max_by(value, F.struct("of_marketplace", *ATTEMPT_PRIORITY))
+
+
 def _live_reservations(src: Warehouse, *origin_flags: str) -> DataFrame:
     """All live reservations with their cars, and which are ``of_marketplace`` or a prior pair's."""
     dealer_car = is_dealer_car().alias("dealer_car")
-    cars = src["vehicles"].select("vehicle_id", "vin", dealer_car, *_MODEL_COLUMNS)
+    cars = src["vehicles"].select("vehicle_id", "vin", "vehicle_type", dealer_car, *_MODEL_COLUMNS)
     rows = lookup(src["reservations"].where(rules.is_live_reservation()), cars, "vehicle_id")
     of_client = ~rules.is_internal("email") & (F.col("created_at") >= LAUNCH_DATE)
     of_dealer = (
@@ -214,7 +258,7 @@ def _live_reservations(src: Warehouse, *origin_flags: str) -> DataFrame:
 def _with_outcomes(reservations: DataFrame, src: Warehouse) -> DataFrame:
     outcomes = opportunity_outcomes(
         src["opportunities"],
-        F.col("stage"),
+        *map(F.col, ("stage", "close_date", "payment_code")),
         rules.is_set("b2b").alias("b2b"),
         decode("payment_code", PAYMENT_CODES).alias("payment"),
     )

@@ -16,6 +16,9 @@ from forecourt.sources.warehouse import Warehouse
 CORE_CATEGORIES = ("dealer", "buyback", "buyback_b2b")
 AFFILIATED_CATEGORIES = ("resale", "resale_b2b", "dealer_b2b")
 
+# The dealer of a booking whose car names none and came from no fleet.
+UNCLASSIFIED_DEALER = "unclassified"
+
 # The fleet dealer names its lots after their region; hubs at head office lie in the centre.
 FLEET_ZONE_PREFIX = "Outlet - "
 HEAD_OFFICE_HUB_PREFIX = "hq"
@@ -110,7 +113,7 @@ def with_dealer(categorized: DataFrame) -> DataFrame:
         listing.dealer_name,
         F.when(F.col("from_lease"), rules.LEASE_DEALER)
         .when(F.col("from_rental") | bought_back, rules.FLEET_DEALER)
-        .otherwise("unclassified"),
+        .otherwise(UNCLASSIFIED_DEALER),
     )
     own_hub = F.lower("hub").contains("hub") | _at_head_office()
     return categorized.withColumns(
@@ -130,6 +133,12 @@ def dealer_region(dealer: Column, zone: Column, own_region: Column) -> Column:
     return or_unknown(F.when(of_fleet, _fleet_region(zone)).otherwise(own_region))
 
 
+def zone_region(zone: Column) -> Column:
+    """The region that a lot of the fleet dealer is named after; null if its name holds none."""
+    named_region = F.substr(zone, F.lit(len(FLEET_ZONE_PREFIX) + 1))
+    return F.when(zone.startswith(FLEET_ZONE_PREFIX) & (named_region != ""), named_region)
+
+
 def core(bookings: DataFrame) -> DataFrame:
     """The bookings that are the marketplace's own business, on which its figures are reported."""
     return bookings.where(F.col("bucket") == "core")
@@ -140,7 +149,4 @@ def _at_head_office() -> Column:
 
 
 def _fleet_region(zone: Column) -> Column:
-    named_region = F.substr(zone, F.lit(len(FLEET_ZONE_PREFIX) + 1))
-    return F.when(zone.startswith(FLEET_ZONE_PREFIX) & (named_region != ""), named_region).when(
-        _at_head_office(), HEAD_OFFICE_REGION
-    )
+    return F.coalesce(zone_region(zone), F.when(_at_head_office(), HEAD_OFFICE_REGION))

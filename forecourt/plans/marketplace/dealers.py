@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.json_fields import json_text
+from forecourt.functions.logic import holds
 from forecourt.operators.barrier import computed_once
 from forecourt.operators.lookup import join_matches, keep_members
 from forecourt.operators.screen import screened
@@ -75,6 +76,22 @@ def dealer_names(src: Warehouse) -> DataFrame:
     return listings.groupBy("stock_id").agg(F.max_by("dealer_name", _claim()).alias("dealer_name"))
 
 
+def dealer_labels(src: Warehouse, unnamed: str = "unknown") -> DataFrame:
+    """The ``dealer`` under which each dealer stock is reported, ``unnamed`` if it has none."""
+    label = F.coalesce("dealer_name", F.lit(unnamed))
+    return dealer_names(src).select("stock_id", label.alias("dealer"))
+
+
+def dealer_lots(src: Warehouse) -> DataFrame:
+    """Where each of the ``stock_dealers`` is offered, and whether any listing is ``on_sale``."""
+    listings = dealer_listings(src).where(F.isnotnull("stock_id"))
+    stocks = listings.groupBy("stock_id").agg(
+        F.max_by(F.struct("dealer_name", "zone_name", "dealer_region"), _claim()).alias("lot"),
+        F.bool_or(holds(is_current())).alias("on_sale"),
+    )
+    return stocks.select("stock_id", "lot.*", "on_sale")
+
+
 def with_channel(rows: DataFrame, src: Warehouse) -> DataFrame:
     """The rows of dealer stock, with the ``channel`` of its dealer."""
     channels = dealer_names(src).select("stock_id", rules.channel("dealer_name").alias("channel"))

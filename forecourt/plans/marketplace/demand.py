@@ -16,6 +16,7 @@ from forecourt.plans.marketplace import rules
 from forecourt.plans.marketplace.dealers import listed_vins
 from forecourt.plans.marketplace.inventory import first_publications, with_avg_published
 from forecourt.plans.marketplace.origin import stock_flags
+from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
 
 DEMAND_HISTORY_MONTHS = 12
@@ -67,6 +68,12 @@ def opportunity_interests(src: Warehouse, created: Period = ALL_DATES) -> DataFr
     return _interests_of(retail_opportunities(src).where(created.covers("created_at")), src)
 
 
+def stored_interests(src: Warehouse) -> DataFrame:
+    """Who asked about which stock and when, computed once for demand figures and visits alike."""
+    interests = opportunity_interests(src)
+    return materialize(interests.select("opportunity_id", "stock_id", "created_on"))
+
+
 def opportunity_origin_flags(src: Warehouse) -> DataFrame:
     """One row per opportunity and fleet or dealer car it asks about, with the car's origin."""
     flags = ("from_rental", "from_lease", "typed")

@@ -41,6 +41,17 @@ def price_log(src: Warehouse, stocks: DataFrame) -> DataFrame:
     )
 
 
+def closing_prices(src: Warehouse, stocks: DataFrame) -> DataFrame:
+    """For each ``stock_id`` in ``stocks`` and each ``day`` with offers, the last ``price`` set."""
+    offers = _priced_offers(screened(src["listings"], stocks, "stock_id"))
+    days = (
+        offers.where(F.isnotnull("priced_at"))
+        .groupBy("stock_id", F.to_date("priced_at").alias("day"))
+        .agg(F.max_by("price", F.struct("priced_at", "listing_id", "offer_no")).alias("price"))
+    )
+    return keep_members(days, stocks, "stock_id")
+
+
 def price_at_booking(src: Warehouse) -> DataFrame:
     """For each marketplace reservation, the list price in force and its change since the first.
 

@@ -14,7 +14,7 @@ from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace.bookings import LAUNCH_DATE, categorized_bookings, unique_bookings
 from forecourt.plans.marketplace.classification import core, with_dealer
 from forecourt.plans.marketplace.dealers import likely_dealer_stock, with_channel
-from forecourt.plans.marketplace.demand import hub_appointments, opportunity_interests
+from forecourt.plans.marketplace.demand import hub_appointments, stored_interests
 from forecourt.plans.marketplace.inventory import (
     daily_dealer_cars,
     days_on_sale,
@@ -71,13 +71,14 @@ def period_figures(
     )
 
 
-def monthly_figures(src: Warehouse) -> DataFrame:
-    """The monthly ``period_figures``, straight from the sources."""
-    interests = materialize(
-        opportunity_interests(src).select("opportunity_id", "stock_id", "created_on")
-    )
+def monthly_figures(src: Warehouse, dealer_days: DataFrame | None = None) -> DataFrame:
+    """The monthly ``period_figures``, straight from the sources.
+
+    A caller that has the rows of ``dealer_inventory`` already can pass them as ``dealer_days``.
+    """
+    interests = stored_interests(src)
     visits = hub_appointments(src, interests=interests)
-    daily_cars = daily_dealer_cars(dealer_inventory(src))
+    daily_cars = daily_dealer_cars(dealer_inventory(src) if dealer_days is None else dealer_days)
     return months_of(period_figures(daily_cars, interests, visits, unique_bookings(src)))
 
 

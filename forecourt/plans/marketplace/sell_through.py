@@ -24,6 +24,7 @@ OUTCOMES = {"delivered": "delivered_on", "returned": "returned_on", "cancelled":
 BOOKINGS_AND_OUTCOMES = {"bookings": "first_booked_on", **OUTCOMES}
 
 BREAKDOWN_DIMENSIONS = ("category", "dealer", "channel", "hub_type", "payment", "region")
+COHORT_DIMENSIONS = ("category", "dealer", "hub_type", "payment")
 DASHBOARD_SECTIONS = ("monthly", "affiliated", "by_category", "by_dealer")
 
 # Until this many days after its month, a cohort's rates still change noticeably.
@@ -104,13 +105,18 @@ def by_cohort(
 
 def breakdown(bookings: DataFrame) -> DataFrame:
     """The event view once for every value of each breakdown dimension, in a single pass."""
-    counts = count_by_month(_labelled(core(bookings)), OUTCOMES, by=["dimension", "label"])
+    labelled = _labelled(core(bookings), BREAKDOWN_DIMENSIONS)
+    counts = count_by_month(labelled, OUTCOMES, by=["dimension", "label"])
     return counts.select("*", net_delivered(), gross_rate(), net_rate())
 
 
-def cohort_breakdown(bookings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The cohort view once for every value of each breakdown dimension, in a single pass."""
-    return by_cohort(_labelled(bookings), as_of, by=["dimension", "label"])
+def cohort_breakdown(
+    bookings: DataFrame,
+    as_of: date = DEFAULT_AS_OF,
+    dimensions: Sequence[str] = BREAKDOWN_DIMENSIONS,
+) -> DataFrame:
+    """The cohort view once for every value of each of the ``dimensions``, in a single pass."""
+    return by_cohort(_labelled(bookings, dimensions), as_of, by=["dimension", "label"])
 
 
 def dashboard_figures(bookings: DataFrame) -> DataFrame:
@@ -151,8 +157,8 @@ def booking_to_delivery_matrix(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(bookings: DataFrame) -> DataFrame:
-    labels = ({"dimension": name, "label": or_unknown(name)} for name in BREAKDOWN_DIMENSIONS)
+def _labelled(bookings: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    labels = ({"dimension": name, "label": or_unknown(name)} for name in dimensions)
     return bookings.select("*", each_of(labels))
 
 

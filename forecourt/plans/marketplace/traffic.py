@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import each_grain, month_of, week_of
-from forecourt.functions.logic import decode, or_unknown
+from forecourt.functions.logic import decode
 from forecourt.functions.numbers import percent, ratio, total
 from forecourt.operators.broadcast import BROADCAST_LIMIT_BYTES, fits_broadcast
 from forecourt.operators.lookup import flag_members, join_matches, keep_members
@@ -20,8 +20,8 @@ from forecourt.operators.screen import screened
 from forecourt.operators.totals import with_total
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace.dealers import (
+    dealer_labels,
     dealer_listings,
-    dealer_names,
     likely_dealer_stock,
     of_dealer_stock,
 )
@@ -136,27 +136,30 @@ def dealer_daily_traffic(src: Warehouse, period: Period) -> DataFrame:
     )
 
 
+def view_totals(view_spells: DataFrame, by: str) -> DataFrame:
+    """Views and days on the site, from ``spells`` of ``view_count`` and ``flag_published``."""
+    totals = view_spells.groupBy(by).agg(
+        total(_spell_views()).alias("total_views"),
+        _days_where(is_published()).alias("published_days"),
+    )
+    return totals.withColumn("views_per_published_day", ratio("total_views", "published_days"))
+
+
 def stock_view_totals(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
     """The catalogue's views of each dealer stock in ``period``, with its dealer and days shown."""
     days = likely_dealer_stock(home_days(src).where(period.covers("inventory_date")), src)
-    stocks = (
-        spells(days, "view_count", "flag_published")
-        .groupBy("stock_id")
-        .agg(
-            total(_spell_views()).alias("total_views"),
-            _days_where(is_published()).alias("published_days"),
-        )
-    )
-    return join_matches(stocks, dealer_names(src), "stock_id").select(
-        "stock_id", or_unknown("dealer_name").alias("dealer"), "total_views", "published_days",
-        ratio("total_views", "published_days").alias("views_per_published_day"),
+    stocks = view_totals(spells(days, "view_count", "flag_published"), "stock_id")
+    return join_matches(stocks, dealer_labels(src), "stock_id").select(
+        "stock_id", "dealer", "total_views", "published_days", "views_per_published_day"
     )
 
 
-def period_viewers(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
+def period_viewers(
+    src: Warehouse, period: Period = ALL_DATES, unnamed: str = "unknown"
+) -> DataFrame:
     """The exact unique viewers over the whole of ``period``, per dealer and over all dealers."""
     sightings = site_views(src["page_views"], period).select("stock_id", "viewer").dropna()
-    dealers = dealer_names(src).select("stock_id", or_unknown("dealer_name").alias("dealer"))
+    dealers = dealer_labels(src, unnamed)
     named = join_matches(likely_dealer_stock(sightings, src).distinct(), dealers, "stock_id")
     return with_total(named, "dealer", F.count_distinct("viewer").alias("unique_viewers"))
 
@@ -222,7 +225,6 @@ def approx_unique_viewers(src: Warehouse) -> DataFrame:
     Views are sketched where they are read, per car and stretch of days within one week and one
     month. Dealers, weeks, months and totals are unions of those sketches, so no view is shuffled.
     """
-    dealers = dealer_names(src).select("stock_id", or_unknown("dealer_name").alias("dealer"))
     views = (
         site_views(src["page_views"])
         .where(F.isnotnull("viewer"))
@@ -231,7 +233,7 @@ def approx_unique_viewers(src: Warehouse) -> DataFrame:
     sketch = F.hll_sketch_agg("viewer", VIEWER_SKETCH_BITS).alias("sketch")
     union = F.hll_union_agg("sketch").alias("sketch")
     cars = likely_dealer_stock(views, src).groupBy("stock_id", "stretch_start").agg(sketch)
-    named = join_matches(cars, dealers, "stock_id")
+    named = join_matches(cars, dealer_labels(src), "stock_id")
     stretches = named.groupBy("dealer", "stretch_start").agg(union)
     return with_total(
         stretches.select("dealer", "sketch", each_grain("stretch_start")),
