@@ -6,7 +6,8 @@ slots are consistent: where the item repeats a value, the document has to repeat
 windows of words go through the same join, so a verbatim copy is found in any case.
 
 The benchmark may have any size. Tasks hold only a Bloom filter of its windows, and the documents'
-windows that pass it are all that is shuffled, besides the texts with a finding.
+windows that pass it are all that is shuffled, besides the texts with a finding. Equal items are
+searched for once, and the short phrase that an item shares most with others proposes no pair.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import Columns, lists, with_computed
@@ -22,7 +23,10 @@ from forecourt.llm.bloom import BloomFilter
 from forecourt.llm.tables import digest, or_empty, split_by_findings, stored, with_findings
 from forecourt.llm.templates import Tokens, readings
 from forecourt.llm.words import bounds_of, window_hashes
+from forecourt.operators.lookup import join_matches, lookup
 
+_WINDOW = ("window", "reading")
+_ITEM = ("wording", "reading")
 _WINDOWS = """windows array<struct<
     window: bigint, reading: int, n_tokens: bigint, start: bigint, fillers: array<bigint>
 >>"""
@@ -64,7 +68,16 @@ def flag_contamination(
     items, cause none. Items that share an id, null included, count as wordings of one item, and the
     best match is reported. An empty benchmark gives empty lists, and an empty table no rows.
     """
-    findings = _findings(docs, benchmark, criteria, text, item_id, item_text)
+    items = benchmark.select(F.col(item_id).alias("item_id"), _wording(item_text)).distinct()
+    best = F.max(F.struct("coverage", ~F.col("reparameterised"), "n_matched", "reparameterised"))
+    leak = F.struct("item_id", "best.coverage", "best.n_matched", "best.reparameterised")
+    findings = stored(
+        join_matches(_search(docs, benchmark, criteria, text, item_text), items, "wording")
+        .groupBy("key", "item_id")
+        .agg(best.alias("best"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    )
     flagged = with_findings(docs, digest(or_empty(text)), findings)
     return flagged.withColumn("leaks", F.coalesce("leaks", F.array()))
 
@@ -74,38 +87,28 @@ def drop_contaminated(
     benchmark: DataFrame,
     criteria: Criteria = Criteria(),
     text: str = "text",
-    item_id: str = "item_id",
     item_text: str = "text",
 ) -> DataFrame:
     """The rows in which ``flag_contamination`` finds no leak, with the columns of ``docs``."""
-    findings = _findings(docs, benchmark, criteria, text, item_id, item_text)
+    matches = _search(docs, benchmark, criteria, text, item_text)
+    findings = stored(matches.select("key", F.lit(True).alias("leaks")).distinct())
     others, joined = split_by_findings(docs, digest(or_empty(text)), findings)
     return others.select("row.*").union(joined.where(F.isnull("leaks")).select("row.*"))
 
 
-def _findings(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    criteria: Criteria,
-    text: str,
-    item_id: str,
-    item_text: str,
+def _search(
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria, text: str, item_text: str
 ) -> DataFrame:
-    """The ``leaks`` of each text that has any, by its ``key``."""
-    items = benchmark.select(F.col(item_id).alias("item_id"), or_empty(item_text).alias("text"))
-    wanted = stored(_item_windows(items.distinct(), criteria))
+    """The ``_matches`` of the distinct texts, by ``key``, with the distinct items."""
+    items = benchmark.select(_wording(item_text), or_empty(item_text).alias("text")).distinct()
+    wanted = stored(_with_stock_phrases(stored(_item_windows(items, criteria)), criteria))
     found = _document_windows(docs.select(or_empty(text).alias("text")), wanted, criteria)
     # Copies are gone by now, so one partitioning by text serves all the groupings that follow.
-    hits = found.distinct().join(wanted, ["window", "reading"]).repartition("key")
-    best = F.max(F.struct("coverage", ~F.col("reparameterised"), "n_matched", "reparameterised"))
-    leak = F.struct("item_id", "best.coverage", "best.n_matched", "best.reparameterised")
-    return stored(
-        _matches(hits, criteria)
-        .groupBy("key", "item_id")
-        .agg(best.alias("best"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-    )
+    return _matches(_hits(stored(found.distinct()), wanted).repartition("key"), criteria)
+
+
+def _wording(item_text: str) -> Column:
+    return F.xxhash64(or_empty(item_text)).alias("wording")
 
 
 def _item_windows(items: DataFrame, criteria: Criteria) -> DataFrame:
@@ -113,16 +116,29 @@ def _item_windows(items: DataFrame, criteria: Criteria) -> DataFrame:
         widths = range(min(criteria.min_item_tokens, criteria.window), criteria.window + 1)
         return {"windows": _windows(texts, widths, criteria, None)}
 
-    windows = with_computed(items, compute, _WINDOWS, F.col("text"))
     n_tokens = F.col("n_tokens")
     return (
-        windows.select("item_id", F.xxhash64("text").alias("wording"), "windows")
-        .select("item_id", "wording", F.inline("windows"))
+        with_computed(items, compute, _WINDOWS, F.col("text"))
+        .select("wording", F.inline("windows"))
         .where(n_tokens >= criteria.min_item_tokens)
         .where(F.size("fillers") == F.least(n_tokens, F.lit(criteria.window)))
     )
 
 
+def _with_stock_phrases(windows: DataFrame, criteria: Criteria) -> DataFrame:
+    """Mark as ``stock`` the stretch of each item that it shares most with other items.
+
+    The stretch is kept too short to be a match by itself, so every match has an unmarked window.
+    """
+    sharing = windows.groupBy(*_WINDOW).agg((F.count("*") - 1).alias("n_others"))
+    item = Window.partitionBy(*_ITEM)
+    ahead = item.orderBy("start").rangeBetween(0, max(criteria.min_tokens - criteria.window - 1, 0))
+    weighed = lookup(windows, sharing, *_WINDOW).withColumn("weight", F.sum("n_others").over(ahead))
+    offset = F.col("start") - F.max(F.struct("weight", "start")).over(item)["start"]
+    in_stretch = (offset >= 0) & ~_is_enough(offset + F.size("fillers"), criteria)
+    return weighed.select(*windows.columns, (in_stretch & (F.col("n_others") > 0)).alias("stock"))
+
+
 def _document_windows(texts: DataFrame, wanted: DataFrame, criteria: Criteria) -> DataFrame:
     widths = [width for (width,) in wanted.select(F.size("fillers")).distinct().collect()]
     shared = texts.sparkSession.sparkContext.broadcast(BloomFilter(wanted, "window"))
@@ -140,9 +156,17 @@ def _document_windows(texts: DataFrame, wanted: DataFrame, criteria: Criteria) -
     )
 
 
+def _hits(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The equal windows of each text and item that have more in common than its stock phrase."""
+    telling = join_matches(found, wanted.where(~F.col("stock")), *_WINDOW)
+    pairs = telling.select("key", *_ITEM).distinct()
+    phrases = join_matches(pairs, wanted.where("stock"), *_ITEM)
+    return telling.unionByName(phrases.join(found, ["key", *_WINDOW]))
+
+
 def _matches(hits: DataFrame, criteria: Criteria) -> DataFrame:
     """For each text and reading of an item, how much its consistent alignments cover, if enough."""
-    pattern = ("key", "item_id", "wording", "reading", "n_tokens")
+    pattern = ("key", *_ITEM, "n_tokens")
     tokens = hits.select("*", F.posexplode("fillers").alias("offset", "filler"))
     place = F.col("start") + F.col("offset")
     filler, found = F.col("filler"), F.get("found_fillers", "offset")
@@ -163,14 +187,17 @@ def _matches(hits: DataFrame, criteria: Criteria) -> DataFrame:
             F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_matched"),
             F.bool_or("reparameterised").alias("reparameterised"),
         )
+        .where(_is_enough(F.col("n_matched"), criteria))
         .withColumn("coverage", F.col("n_matched") / F.col("n_tokens"))
-        .where(
-            (F.col("n_matched") >= criteria.min_tokens)
-            | (F.col("coverage") >= criteria.min_coverage)
-        )
     )
 
 
+def _is_enough(n_matched: Column, criteria: Criteria) -> Column:
+    """Whether so many of an item's ``n_tokens`` make a match."""
+    coverage = n_matched / F.col("n_tokens")
+    return (n_matched >= criteria.min_tokens) | (coverage >= criteria.min_coverage)
+
+
 def _windows(
     texts: pa.Array, widths: Sequence[int], criteria: Criteria, screen: BloomFilter | None
 ) -> pa.ListArray:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from forecourt.llm import decontamination
 from forecourt.llm.decontamination import drop_contaminated, flag_contamination
 from tests.llm.samples import (
     ODD_ROWS,
@@ -74,6 +75,33 @@ def test_a_passage_of_a_long_item_counts_from_thirteen_words_on(cluster_like):
     assert sorted(found.collect()) == [(n, n, n) for n in range(13, 30)]
 
 
+def test_a_stock_phrase_pairs_nothing_but_counts_towards_a_leak(cluster_like, monkeypatch):
+    phrase = "which of the following statements about the passage below is most accurate"
+    items = [(n, f"{phrase} topic{n} {prose(n, 30).lower()}") for n in range(100)]
+    rows = [(n, f"{phrase} remark{n}") for n in range(100)] + [(100, f"{phrase} topic7")]
+    matches, n_hits = decontamination._matches, []
+
+    def counting(hits, criteria):
+        n_hits.append(hits.count())
+        return matches(hits, criteria)
+
+    monkeypatch.setattr(decontamination, "_matches", counting)
+    with_copies = benchmark(cluster_like, [*items, (100, items[7][1])])
+    flagged = flag_contamination(documents(cluster_like, rows), with_copies)
+
+    found = flagged.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "n_matched")
+    assert sorted(found.collect()) == [(100, 7, 13), (100, 100, 13)]
+    # The one leaking text has six windows of its item, in each of the two readings.
+    assert n_hits == [12]
+
+
+def test_a_shared_phrase_is_a_leak_of_the_items_that_consist_mostly_of_it(spark):
+    phrase = "name the largest planet that orbits our own bright star"
+    items = [(n, " ".join([phrase, *(f"word{n}x{k}" for k in range(n))])) for n in range(8)]
+    flagged = flag_contamination(documents(spark, [(1, phrase)]), benchmark(spark, items))
+    assert [leak[:2] for leak in flagged.first().leaks] == [(n, 10 / (10 + n)) for n in range(5)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     leaking = [(None, QUESTION), *[(9008, QUESTION)] * 2, (1, prose(1, 30_000) + QUESTION)]
     docs = with_clashes(documents(spark, ODD_ROWS + leaking), "leaks", "item_id", "windows")
