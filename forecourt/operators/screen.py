@@ -3,16 +3,18 @@
 The keys are hashed into a bitmap of fixed size, which is broadcast however large the table is. A
 row whose bit is clear has none of the keys. One whose bit is set may have one, so an exact join has
 to follow. With a million keys 1.5% of the other keys pass, and with ten million 14%; a full bitmap
-lets every row pass, which costs time but changes no result.
+lets every row pass, which costs time but changes no result. ``WORDS_SETTING`` makes it larger.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import require_same_types
 
-# The size of the bitmap in 64-bit words.
+# The size of the bitmap in 64-bit words: its setting, its default, and the bound of the broadcast.
+WORDS_SETTING = "spark.forecourt.screen.words"
 BITMAP_WORDS = 2**20
+MAX_BITMAP_WORDS = 2**24
 
 _WORD = "_word"
 _BITS = "_bits"
@@ -38,10 +40,17 @@ def flag_candidates(rows: DataFrame, members: DataFrame, *keys: str, flag: str)
     All rows of one key get the same flag. Null counts as a value.
     """
     require_same_types(rows, members, keys)
-    position = F.pmod(F.hash(*keys), F.lit(BITMAP_WORDS * 64))
+    position = F.pmod(F.hash(*keys), F.lit(_bitmap_words(rows.sparkSession) * 64))
     word, bit = F.shiftright(position, 6).alias(_WORD), position % 64
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bitmap = members.groupBy(word).agg(F.bit_or(own_bit).alias(_BITS))
-    # The bitmap has at most BITMAP_WORDS rows, however many members there are.
+    # The bitmap has at most one row per word, however many members there are.
     probed = rows.select("*", word).join(F.broadcast(bitmap), _WORD, "left")
     return probed.select(*rows.columns, F.getbit(_BITS, bit).eqNullSafe(1).alias(flag))
+
+
+def _bitmap_words(spark: SparkSession) -> int:
+    words = int(spark.conf.get(WORDS_SETTING, str(BITMAP_WORDS)))
+    if not 1 <= words <= MAX_BITMAP_WORDS:
+        raise ValueError(f"{WORDS_SETTING} must lie between 1 and {MAX_BITMAP_WORDS}, not {words}")
+    return words

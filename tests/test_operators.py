@@ -12,7 +12,7 @@ from forecourt.operators.components import connected_components
 from forecourt.operators.ranking import with_place
 from forecourt.operators.reconcile import reconcile
 from forecourt.operators.reshape import explode_numbered
-from forecourt.operators.screen import flag_candidates, screened
+from forecourt.operators.screen import MAX_BITMAP_WORDS, WORDS_SETTING, flag_candidates, screened
 from forecourt.operators.top_row import greatest_per_key, least_per_key
 from forecourt.operators.totals import with_total
 from tests.support.results import by_key, rows_of
@@ -108,6 +108,17 @@ def test_a_full_screen_flags_every_row_once(spark, monkeypatch):
     assert rows_of(flagged, "maybe") == [(True,)] * 50
 
 
+def test_a_session_may_choose_the_size_of_its_screens_up_to_a_bound(spark):
+    def passing(words: int) -> int:
+        session = spark.newSession()
+        session.conf.set(WORDS_SETTING, words)
+        return screened(session.range(2_000), session.range(1_000), "id").count()
+
+    assert (passing(1), passing(MAX_BITMAP_WORDS)) == (2_000, 1_000)
+    with pytest.raises(ValueError, match=WORDS_SETTING):
+        passing(MAX_BITMAP_WORDS + 1)
+
+
 def test_a_broadcast_is_judged_by_bytes_and_by_rows(spark):
     def texts(rows: int, length: int):
         return spark.range(rows).select(F.lit("x" * length).alias("text"))
