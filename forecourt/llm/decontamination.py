@@ -23,7 +23,7 @@ from forecourt.llm.bloom import BloomFilter
 from forecourt.llm.tables import digest, or_empty, split_by_findings, stored, with_findings
 from forecourt.llm.templates import Tokens, readings
 from forecourt.llm.words import bounds_of, window_hashes
-from forecourt.operators.lookup import join_matches, lookup
+from forecourt.operators.lookup import drop_members, join_matches, keep_members, lookup
 
 _WINDOW = ("window", "reading")
 _ITEM = ("wording", "reading")
@@ -71,8 +71,9 @@ def flag_contamination(
     items = benchmark.select(F.col(item_id).alias("item_id"), _wording(item_text)).distinct()
     best = F.max(F.struct("coverage", ~F.col("reparameterised"), "n_matched", "reparameterised"))
     leak = F.struct("item_id", "best.coverage", "best.n_matched", "best.reparameterised")
+    found, wanted = _windows_to_join(docs, benchmark, criteria, text, item_text)
     findings = stored(
-        join_matches(_search(docs, benchmark, criteria, text, item_text), items, "wording")
+        join_matches(_search(found, wanted, criteria), items, "wording")
         .groupBy("key", "item_id")
         .agg(best.alias("best"))
         .groupBy("key")
@@ -89,22 +90,38 @@ def drop_contaminated(
     text: str = "text",
     item_text: str = "text",
 ) -> DataFrame:
-    """The rows in which ``flag_contamination`` finds no leak, with the columns of ``docs``."""
-    matches = _search(docs, benchmark, criteria, text, item_text)
-    findings = stored(matches.select("key", F.lit(True).alias("leaks")).distinct())
+    """The rows in which ``flag_contamination`` finds no leak, with the columns of ``docs``.
+
+    One leak is enough to drop a text. Of the items that share an instruction or a template, one is
+    therefore searched for first, and the others only in the texts that are left after that.
+    """
+
+    def leaking(texts: DataFrame, items: DataFrame) -> DataFrame:
+        return stored(_search(texts, items, criteria).select("key").distinct())
+
+    found, wanted = _windows_to_join(docs, benchmark, criteria, text, item_text)
+    firsts = wanted.groupBy("family", "reading").agg(F.min("wording").alias("wording"))
+    settled = leaking(found, keep_members(wanted, firsts, *_ITEM))
+    later = leaking(drop_members(found, settled, "key"), drop_members(wanted, firsts, *_ITEM))
+    findings = settled.union(later).withColumn("leaks", F.lit(True))
     others, joined = split_by_findings(docs, digest(or_empty(text)), findings)
     return others.select("row.*").union(joined.where(F.isnull("leaks")).select("row.*"))
 
 
-def _search(
+def _windows_to_join(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria, text: str, item_text: str
-) -> DataFrame:
-    """The ``_matches`` of the distinct texts, by ``key``, with the distinct items."""
+) -> tuple[DataFrame, DataFrame]:
+    """The windows of the distinct texts that an item may have, and those of the distinct items."""
     items = benchmark.select(_wording(item_text), or_empty(item_text).alias("text")).distinct()
-    wanted = stored(_with_stock_phrases(stored(_item_windows(items, criteria)), criteria))
+    wanted = stored(_with_sharing(stored(_item_windows(items, criteria)), criteria))
     found = _document_windows(docs.select(or_empty(text).alias("text")), wanted, criteria)
+    return stored(found.distinct()), wanted
+
+
+def _search(found: DataFrame, wanted: DataFrame, criteria: Criteria) -> DataFrame:
+    """The ``_matches`` of the texts, by ``key``, with the items."""
     # Copies are gone by now, so one partitioning by text serves all the groupings that follow.
-    return _matches(_hits(stored(found.distinct()), wanted).repartition("key"), criteria)
+    return _matches(_hits(found, wanted).repartition("key"), criteria)
 
 
 def _wording(item_text: str) -> Column:
@@ -125,10 +142,11 @@ def _item_windows(items: DataFrame, criteria: Criteria) -> DataFrame:
     )
 
 
-def _with_stock_phrases(windows: DataFrame, criteria: Criteria) -> DataFrame:
+def _with_sharing(windows: DataFrame, criteria: Criteria) -> DataFrame:
     """Mark as ``stock`` the stretch of each item that it shares most with other items.
 
     The stretch is kept too short to be a match by itself, so every match has an unmarked window.
+    An item's ``family`` is its most shared window.
     """
     sharing = windows.groupBy(*_WINDOW).agg((F.count("*") - 1).alias("n_others"))
     item = Window.partitionBy(*_ITEM)
@@ -136,7 +154,11 @@ def _with_stock_phrases(windows: DataFrame, criteria: Criteria) -> DataFrame:
     weighed = lookup(windows, sharing, *_WINDOW).withColumn("weight", F.sum("n_others").over(ahead))
     offset = F.col("start") - F.max(F.struct("weight", "start")).over(item)["start"]
     in_stretch = (offset >= 0) & ~_is_enough(offset + F.size("fillers"), criteria)
-    return weighed.select(*windows.columns, (in_stretch & (F.col("n_others") > 0)).alias("stock"))
+    return weighed.select(
+        *windows.columns,
+        (in_stretch & (F.col("n_others") > 0)).alias("stock"),
+        F.max(F.struct("n_others", "window")).over(item)["window"].alias("family"),
+    )
 
 
 def _document_windows(texts: DataFrame, wanted: DataFrame, criteria: Criteria) -> DataFrame:

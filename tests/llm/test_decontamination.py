@@ -23,6 +23,9 @@ TEMPLATE = (
 ORIGINAL = dict.fromkeys("abc", "Tom") | {"friend": "Ida", "x": 3, "y": 9, "z": 2, "unit": "km"}
 QUESTION = TEMPLATE.format(**ORIGINAL)
 SHORT_QUESTION = "which bird cannot ever fly backwards"
+INSTRUCTION = (
+    "read the passage below with care and then choose the single option that answers it best"
+)
 
 
 def reworded(**values) -> str:
@@ -50,6 +53,19 @@ def benchmark(spark, items):
     return table(spark, items, "item_id bigint, text string")
 
 
+@pytest.fixture
+def n_hits(monkeypatch) -> list[int]:
+    """How many pairs of equal windows each search has gone through."""
+    matches, counts = decontamination._matches, []
+
+    def counting(hits, criteria):
+        counts.append(hits.count())
+        return matches(hits, criteria)
+
+    monkeypatch.setattr(decontamination, "_matches", counting)
+    return counts
+
+
 @pytest.fixture(scope="module")
 def leaks_by_case(spark) -> dict[str, list]:
     rows = [(name, f"{prose(1)}\n{text}\n{prose(2)}") for name, (text, _) in CASES.items()]
@@ -75,17 +91,10 @@ def test_a_passage_of_a_long_item_counts_from_thirteen_words_on(cluster_like):
     assert sorted(found.collect()) == [(n, n, n) for n in range(13, 30)]
 
 
-def test_a_stock_phrase_pairs_nothing_but_counts_towards_a_leak(cluster_like, monkeypatch):
+def test_a_stock_phrase_pairs_nothing_but_counts_towards_a_leak(cluster_like, n_hits):
     phrase = "which of the following statements about the passage below is most accurate"
     items = [(n, f"{phrase} topic{n} {prose(n, 30).lower()}") for n in range(100)]
     rows = [(n, f"{phrase} remark{n}") for n in range(100)] + [(100, f"{phrase} topic7")]
-    matches, n_hits = decontamination._matches, []
-
-    def counting(hits, criteria):
-        n_hits.append(hits.count())
-        return matches(hits, criteria)
-
-    monkeypatch.setattr(decontamination, "_matches", counting)
     with_copies = benchmark(cluster_like, [*items, (100, items[7][1])])
     flagged = flag_contamination(documents(cluster_like, rows), with_copies)
 
@@ -102,6 +111,32 @@ def test_a_shared_phrase_is_a_leak_of_the_items_that_consist_mostly_of_it(spark)
     assert [leak[:2] for leak in flagged.first().leaks] == [(n, 10 / (10 + n)) for n in range(5)]
 
 
+def test_one_item_of_a_family_is_enough_to_drop_a_text(cluster_like, n_hits):
+    items = [f"{INSTRUCTION} topic{n} {prose(n, 20).lower()}" for n in range(100)]
+    items += [reworded(x=100 + n) for n in range(100)]
+    leaking = [f"{INSTRUCTION} remark{n}" for n in range(100)]
+    leaking += [reworded(y=1000 + n, unit="miles") for n in range(100)]
+    docs = documents(cluster_like, enumerate([*leaking, prose(900)]))
+
+    kept = drop_contaminated(docs, benchmark(cluster_like, enumerate(items)))
+
+    assert kept.collect() == [(200, prose(900))]
+    # In each of the two readings, a window of a text meets one item and not a hundred.
+    assert sum(n_hits) < 2 * sum(len(text.split()) for text in leaking)
+
+
+def test_the_rest_of_a_family_is_searched_for_in_the_texts_that_remain(spark):
+    questions = [prose(n, 20).lower() for n in range(10)]
+    items = [*(f"{INSTRUCTION} {question}" for question in questions), QUESTION, SHORT_QUESTION]
+    texts = [*questions, " ".join(INSTRUCTION.split()[2:14]), *(text for text, _ in CASES.values())]
+    items += [reworded(x=100 + n) for n in range(10)]
+
+    kept = drop_contaminated(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+
+    clean = [texts[10], *(text for text, leaks in CASES.values() if not leaks)]
+    assert sorted(row.text for row in kept.collect()) == sorted(clean)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     leaking = [(None, QUESTION), *[(9008, QUESTION)] * 2, (1, prose(1, 30_000) + QUESTION)]
     docs = with_clashes(documents(spark, ODD_ROWS + leaking), "leaks", "item_id", "windows")
