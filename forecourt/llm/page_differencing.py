@@ -13,7 +13,7 @@ only if it loses a line that its markup does not give away.
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
-from itertools import accumulate
+from itertools import accumulate, batched
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -33,6 +33,7 @@ MIN_SHARE_LEFT = 0.1
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _LARGE_HOST_PAGES = 250
 _PAGES_PER_BLOCK = 50
+_STRIP_COLUMNS = 8_192
 
 
 def extract_main_text(
@@ -93,16 +94,22 @@ def common_subsequence(own: Sequence[Hashable], other: Sequence[Hashable]) -> li
 def _subsequence_lengths(own: Sequence[Hashable], other: Sequence[Hashable]) -> list[int]:
     """The length of the longest common subsequence of ``own`` with each prefix of ``other``.
 
-    A row of the usual table is one integer, with a zero bit wherever the length goes up.
+    A row of the usual table is one integer, with a zero bit wherever the length goes up. The table
+    is worked through in strips of columns, which pass on one carry per row, so memory stays linear.
     """
-    places: dict[Hashable, int] = defaultdict(int)
-    for place, element in enumerate(other):
-        places[element] |= 1 << place
-    row = all_ones = (1 << len(other)) - 1
-    for element in own:
-        matches = row & places[element]
-        row = ((row + matches) | (row - matches)) & all_ones
-    return list(accumulate((bit == "0" for bit in reversed(f"{row:0{len(other)}b}")), initial=0))
+    carries, rises = [0] * len(own), []
+    for strip in batched(other, _STRIP_COLUMNS):
+        places: dict[Hashable, int] = defaultdict(int)
+        for place, element in enumerate(strip):
+            places[element] |= 1 << place
+        row = all_ones = (1 << len(strip)) - 1
+        for n, element in enumerate(own):
+            matches = row & places.get(element, 0)
+            if matches or carries[n]:
+                total = row + matches + carries[n]
+                row, carries[n] = (total | (row - matches)) & all_ones, total >> len(strip)
+        rises += (bit == "0" for bit in reversed(f"{row:0{len(strip)}b}"))
+    return list(accumulate(rises, initial=0))
 
 
 def _host(url: str) -> Column:
