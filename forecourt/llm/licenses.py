@@ -7,10 +7,13 @@ positional filters leave few pairs to verify without losing any. The templates a
 memory and go to every task, so only the counts of their words are shuffled.
 
 Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case. A block ends
-at an empty line and with a line that ends a sentence, so a wrapped sentence stays whole.
+at an empty line and with a sentence, that is, at a stop before a line break or before a space and a
+word with a capital. A wrapped sentence thus stays whole, and the words that are scattered over a
+long paragraph do not add up to a notice.
 """
 
 import math
+import string
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
@@ -22,10 +25,22 @@ from pyspark.sql import DataFrame
 from forecourt.llm.batches import Chunk, Columns, map_chunks, with_computed
 from forecourt.llm.license_templates import PHRASES, TEMPLATES, Template
 from forecourt.llm.tables import or_empty
-from forecourt.llm.words import ALPHANUMERIC, Words, distinct, ranges, split_words, utf8_bytes
+from forecourt.llm.words import (
+    ALPHANUMERIC,
+    Words,
+    byte_class,
+    distinct,
+    members,
+    ranges,
+    split_words,
+    utf8_bytes,
+)
 
 MIN_CONTAINMENT = 0.8
 
+_STOPS = byte_class(".!?")
+_CAPITALS = byte_class(string.ascii_uppercase)
+
 _FINDINGS = """
     n_words bigint,
     mentions array<struct<word: bigint, label: string>>,
@@ -158,8 +173,11 @@ def _block_starts(texts: pa.Array, words: Words) -> np.ndarray:
     data, _ = utf8_bytes(texts)
     breaks = np.flatnonzero(data[1:] == ord("\n")) + 1
     last_of_line = np.maximum(breaks - 1 - (data[breaks - 1] == ord("\r")), 0)
-    block_ends = breaks[np.isin(data[last_of_line], list(b".!?\n"))]
-    return distinct(np.concatenate([words.bounds, np.searchsorted(words.starts, block_ends)]))
+    line_ends = breaks[members(data[last_of_line], _STOPS) | (data[last_of_line] == ord("\n"))]
+    stops = np.flatnonzero(members(data[:-1], _STOPS) & (data[1:] == ord(" ")))
+    after_line, after_stop = (np.searchsorted(words.starts, ends) for ends in (line_ends, stops))
+    has_capital = np.append(members(data[words.starts], _CAPITALS), False)
+    return distinct(np.concatenate([words.bounds, after_line, after_stop[has_capital[after_stop]]]))
 
 
 def _block_sets(

@@ -14,7 +14,7 @@ def words_of(text: str) -> list[bytes]:
 
 def brute_force(text: str, templates: list[Template], percent: int) -> list[tuple]:
     matches, start = [], 0
-    for block in re.split(r"(?<=[.!?\n])\r?\n", text):
+    for block in re.split(r"(?<=[.!?\n])\r?\n|(?<=[.!?]) (?=\W*[A-Z])", text):
         for number, template in enumerate(templates):
             own = set(words_of(template.text))
             overlap = len(own & set(words_of(block)))
@@ -33,7 +33,7 @@ def labels_of(spark, texts: list[str]) -> list[set[str]]:
 def test_the_filters_lose_no_pair_of_block_and_template(spark, percent):
     draw, vocabulary = random.Random(percent), [f"w{n}" for n in range(16)]
     templates = [Template("x", " ".join(draw.sample(vocabulary, size))) for size in range(1, 13)]
-    gaps = [" "] * 16 + [" other ", "\n", ".\n", "\r\n\r\n"]
+    gaps = [" "] * 16 + [" other ", "\n", ".\n", "\r\n\r\n", ". ", "?  (Other "]
     texts = [
         "".join(draw.choice(vocabulary) + draw.choice(gaps) for _ in range(draw.randrange(80)))
         for _ in range(150)
@@ -59,6 +59,16 @@ def test_wrapped_and_reworded_notices_match_but_look_alikes_earn_nothing(spark):
     assert labels_of(spark, texts) == [{"mit"}, set(), set()]
 
 
+def test_the_sentences_of_a_paragraph_are_matched_one_by_one(spark):
+    texts = [
+        "All tables are reserved. He knows his rights. ",
+        "MIT released a study.  The cyclists under 20 had no license.",
+        "This work is licensed under the GNU General Public License. Lesser bugs remain.",
+        "Sample text. Licensed under the Apache License, ver. 2.0! More text.",
+    ]
+    assert labels_of(spark, texts) == [set(), set(), {"gpl"}, {"apache"}]
+
+
 def test_phrases_count_at_every_place_but_not_across_texts(spark):
     texts = ["An MIT\nLicense, CC-BY; mit_license. Admit license mit", "license cc", "by"]
     rows = scan_licenses(documents(spark, enumerate(texts))).collect()
