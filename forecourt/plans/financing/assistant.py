@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
@@ -24,9 +24,14 @@ REACHED_STATUSES = ("sent", "delivered", "read")
 YES_SPELLINGS = ("true", "TRUE", "1")
 
 
+def is_assisted() -> Column:
+    """Whether the assistant talks to a lead: one of a partner whose credit was consulted."""
+    return (F.col("project") == PARTNERS) & F.isnotnull("profile")
+
+
 def assisted(leads: DataFrame) -> DataFrame:
-    """The leads that the assistant talks to: those of partners whose credit was consulted."""
-    return leads.where((F.col("project") == PARTNERS) & F.isnotnull("profile"))
+    """The leads that the assistant talks to."""
+    return leads.where(is_assisted())
 
 
 def chat_records(finance_log: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def assistant_events(src: Warehouse) -> DataFrame:
 
 def channel_messages(src: Warehouse) -> DataFrame:
     """The tracked messages to users with an assisted lead, once each."""
-    records = _message_records(src).distinct()
+    records = message_records(src).distinct()
     return keep_members(records, assisted(src["leads"]), "user_id").select(records.columns)
 
 
@@ -61,7 +66,7 @@ def conversation_funnel(src: Warehouse) -> DataFrame:
             *(F.bool_or(event == step).alias(step) for step in later_steps),
         )
     )
-    reached = _message_records(src).where(F.col("channel_status").isin(*REACHED_STATUSES))
+    reached = message_records(src).where(F.col("channel_status").isin(*REACHED_STATUSES))
     leads = assisted(src["leads"]).where(F.isnotnull("origin_date"))
     return (
         flag_members(leads, reached, "user_id", flag="messaged")
@@ -75,7 +80,8 @@ def conversation_funnel(src: Warehouse) -> DataFrame:
     )
 
 
-def _message_records(src: Warehouse) -> DataFrame:
+def message_records(src: Warehouse) -> DataFrame:
+    """The tracked messages to all users, copies included."""
     tracked = src["finance_log"].where(
         (F.col("record_kind") == "channel") & (F.col("created_at") >= MESSAGE_TRACKING_START)
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.logic import holds
-from forecourt.operators.lookup import lookup
+from forecourt.operators.lookup import keep_members, lookup
 from forecourt.plans.financing.agencies import trained_agencies
-from forecourt.plans.financing.assistant import assistant_events, channel_messages
+from forecourt.plans.financing.assistant import assisted, chat_records, is_assisted, message_records
 from forecourt.plans.financing.commissions import commission_status
 from forecourt.plans.financing.documents import vehicle_file_status
 from forecourt.plans.financing.leads import funnel_leads, stage
@@ -16,22 +16,26 @@ from forecourt.sources.warehouse import Warehouse
 def lead_overview(src: Warehouse) -> DataFrame:
     """Each funnel lead with its commission, document file, chat activity and agency training."""
     commissions = commission_status(src["commissions"]).groupBy("vin")
+    messages = _count_records(message_records(src), "user_id", "message_count")
     subjects = {
         "vin": commissions.agg(
             F.count("*").alias("commission_rows"),
             F.max_by("status", "row_id").alias("commission_state"),
         ),
         "asset_id": vehicle_file_status(src["finance_log"]).select("asset_id", "file_state"),
-        "lead_id": _count_per(assistant_events(src), "lead_id", "assistant_count"),
-        "user_id": _count_per(channel_messages(src), "user_id", "message_count"),
+        "lead_id": _count_records(chat_records(src["finance_log"]), "lead_id", "chat_count"),
+        "user_id": keep_members(messages, assisted(src["leads"]), "user_id"),
         "agency_id": trained_agencies(src).withColumnRenamed("trained_at", "agency_trained_at"),
     }
-    leads = funnel_leads(src).select(*subjects, "agency_name", stage().alias("stage"))
+    leads = funnel_leads(src).select(
+        *subjects, "agency_name", stage().alias("stage"), is_assisted().alias("assisted")
+    )
     for key, subject in subjects.items():
         leads = lookup(leads, subject, key)
+    assistant_count = F.when(F.col("assisted"), F.col("chat_count")).alias("assistant_count")
     return leads.select(
         "lead_id", "agency_name", "stage", "commission_rows", "commission_state", "file_state",
-        "assistant_count", "message_count", "agency_trained_at",
+        assistant_count, "message_count", "agency_trained_at",
     ).fillna(0, ["commission_rows", "assistant_count", "message_count"])
 
 
@@ -57,5 +61,6 @@ def booking_financing_match(bookings: DataFrame, leads: DataFrame) -> DataFrame:
     return matched.withColumn("cash_with_contract", holds(F.col("payment") == "cash") & signed)
 
 
-def _count_per(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias(name))
+def _count_records(records: DataFrame, key: str, name: str) -> DataFrame:
+    """A record that came twice is known by its id, so its content is neither read nor shuffled."""
+    return records.groupBy(key).agg(F.count_distinct("record_id").alias(name))

@@ -34,6 +34,7 @@ from forecourt.plans.marketplace.inventory import (
 )
 from forecourt.plans.marketplace.origin import recent_rental_stocks
 from forecourt.sources.schemas import PAGE_VIEW_PARTITION
+from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
 
 SITE_PATH = "/mx"
@@ -88,7 +89,8 @@ def daily_stock_traffic(src: Warehouse, as_of: date = DEFAULT_AS_OF) -> DataFram
 
 def stock_traffic_totals(src: Warehouse, period: Period) -> DataFrame:
     """Days on the site per marketplace car and location, with the car's unique viewers."""
-    stocks = stack(dealer_listings(src).select("stock_id"), recent_rental_stocks(src))
+    listed = dealer_listings(src).select("stock_id")
+    stocks = materialize(stack(listed, recent_rental_stocks(src)).distinct())
     days = src["inventory_days"].where(is_published() & period.covers("inventory_date"))
     views = site_views(src["page_views"], period)
     days, views = (screened(rows, stocks, "stock_id") for rows in (days, views))

@@ -179,6 +179,17 @@ def test_unique_bookings_read_the_reservations_and_parse_the_listings_once(large
     assert plan.count("Exchange hashpartitioning") <= 15
 
 
+def test_stock_traffic_totals_find_their_stocks_beforehand(large_table_plans):
+    scans = re.findall(r"/(\w+)\.parquet", large_table_plans["stock_traffic_totals"])
+    assert sorted(scans) == ["inventory_days", "page_views"]
+
+
+def test_the_lead_overview_counts_records_without_their_content(large_table_plans):
+    plan = large_table_plans["lead_overview"]
+    assert plan.count("/leads.parquet") == 2
+    assert len(re.findall(r"/finance_log\.parquet.*ReadSchema.*status", plan)) == 1
+
+
 def test_one_shuffle_drops_own_stocks_copies_and_gathers_its_days(cluster_like, data_dir):
     src = Warehouse(cluster_like, str(data_dir / "sf0.001"))
     days = inventory.daily_inventory_by_date(src)
