@@ -1,3 +1,5 @@
+from contextlib import nullcontext
+
 import pyarrow as pa
 import pytest
 
@@ -5,6 +7,7 @@ import corpus_pipeline
 from forecourt.llm.queries import load_tokenizer
 from forecourt.llm.tables import read_table
 from tests.llm.samples import ODD_ROWS, assert_passed_through, edited, junk, prose, with_clashes
+from tests.support.faults import losing_machines
 
 CLEAN = [(n, prose(n)) for n in range(60)]
 JUNK = [(n, junk(n)) for n in range(60, 92)]
@@ -13,7 +16,8 @@ COMMON_WORDS = "the of and to in is that"
 ITEM = prose(500, 30)
 
 
-def test_each_stage_decides_on_what_the_one_before_it_kept(spark, corpus):
+@pytest.mark.parametrize("conditions", [nullcontext, losing_machines])
+def test_each_stage_decides_on_what_the_one_before_it_kept(spark, corpus, conditions):
     planted = [
         (100, prose(1)),
         (101, edited(prose(2), 1, 1)),
@@ -23,7 +27,8 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, corpus):
     ]
     source = corpus(CLEAN + JUNK + planted, labels=LABELS, benchmark=[(1, ITEM)])
 
-    rows = corpus_pipeline.run(spark, source).collect()
+    with conditions(spark):
+        rows = corpus_pipeline.run(spark, source).collect()
 
     texts = load_tokenizer().decode(pa.array([row.token_ids for row in rows]))
     found = dict(zip((row.doc_id for row in rows), texts, strict=True))
