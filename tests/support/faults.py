@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def losing_machines(spark: SparkSession, every: float = 0.2) -> Iterator[None]:
+def losing_machines(spark: SparkSession, every: float = 0.02) -> Iterator[None]:
     """Report the session's host as lost, with all its shuffle output, ``every`` so many seconds.
 
     No job is hit twice, so none runs out of attempts. The block fails if no stage had to be redone.
