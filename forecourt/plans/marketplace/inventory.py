Shuffle a car's unchanged days as one row

Symptom: cached_extract_refresh wrote 1,168 MB and read 1,931 MB of shuffle on 0.02 GB of input.
Evidence: Each of its six rebuilds shuffled all 1.4 million full snapshot rows to drop the copies, though many of a car's rows differ only in their date.
Fix: once_per_day groups the rows into the existing monthly spells before the shuffle and unfolds the days after it. Undated rows and rows that differ in any value stay as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1441 -> 1384 s, shuffle 7.82 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 2.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 420 -> 235 MB; at 6 GB of input CPU 10923 -> 6842 s, shuffle 68.15 -> 33.56 GB, spill 19.87 -> 0.00 GB, read 6.80 -> 13.61 GB, longest task 65 -> 32 s, peak JVM execution memory of a task 1074 -> 809 MB; with hot keys, at 1 GB of input CPU 1652 -> 1452 s, shuffle 7.79 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 2.25 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 487 -> 235 MB.

@@ -61,8 +61,14 @@ def days_on_sale(src: Warehouse) -> DataFrame:
 
 
 def once_per_day(days: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """One row per ``inventory_date`` and ``stock_id``, with ``columns``, in which copies agree."""
-    return days.select("inventory_date", "stock_id", *columns).distinct()
+    """One row per ``inventory_date`` and ``stock_id``, with ``columns``, in which copies agree.
+
+    The rows are shuffled as ``spells``, so the days on which a car did not change travel as one.
+    """
+    days = days.select("inventory_date", "stock_id", *columns)
+    values = days.drop("inventory_date", "stock_id").columns
+    # A row without a date sets no bit, and needs one to come back.
+    return each_day(spells(days, *values).fillna({"days": 1})).select(days.columns)
 
 
 def spells(days: DataFrame, *columns: ColumnOrName) -> DataFrame:

@@ -5,7 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from forecourt import Warehouse
 from forecourt.jobs import prices, stock, traffic
+from forecourt.plans.marketplace import inventory
 from tests.support.results import by_key, rows_of
 from tests.support.rows import listing, offer, reservation, stock_day
 
@@ -16,6 +18,22 @@ def days(stock_id: str, *days_of_january: int, **columns) -> list[dict]:
     return [stock_day(stock_id, f"2026-01-{day:02}", **columns) for day in days_of_january]
 
 
+def test_only_exact_copies_of_a_day_are_dropped(spark, warehouse):
+    rows = [
+        *days("1001", 1, 2, 30, 31, hub="North", view_count=0),
+        *days("1001", 2, 3, hub="North"),
+        *days("1001", 4, hub="", view_count=0),
+        *days(None, 1, 2),
+        *(stock_day("1001", day) for day in ("2024-02-29", "2025-01-01", "2026-02-01", None)),
+    ]
+    snapshot = Warehouse(spark, warehouse(inventory_days=rows * 3))["inventory_days"]
+    once = inventory.once_per_day(snapshot, "hub", "view_count")
+    assert once.columns == ["inventory_date", "stock_id", "hub", "view_count"]
+    assert rows_of(once) == rows_of(snapshot.distinct(), *once.columns)
+    assert once.count() == len(rows)
+    assert inventory.once_per_day(snapshot.limit(0), "hub").isEmpty()
+
+
 def test_each_channel_is_averaged_over_its_own_days(spark, warehouse):
     source = warehouse(
         listings=[

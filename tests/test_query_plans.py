@@ -46,6 +46,16 @@ def largest_task(frame: DataFrame) -> int:
     return max(row.n for row in counted.collect())
 
 
+def rows_per_shuffle(frame: DataFrame, column: str) -> list[float]:
+    """Run ``frame``, and give the number of rows in each shuffle that carried ``column``."""
+    frame.collect()
+    utils = frame.sparkSession._jvm.PythonSQLUtils
+    explained = utils.explainString(frame._jdf.queryExecution(), "formatted")
+    stages = re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([^)]+)", explained)
+    outputs = dict(re.findall(r"\((\d+)\) ShuffleQueryStage\n(.*)", explained))
+    return [float(rows) for stage, rows in stages if f"{column}#" in outputs[stage]]
+
+
 @pytest.fixture(scope="module")
 def src(spark, data_dir):
     session = spark.newSession()
@@ -205,3 +215,13 @@ def test_the_copies_of_one_snapshot_row_are_reduced_before_any_shuffle(spark, wa
     assert [row.business_unit for row in days.collect()] == ["retail"]
     explained = spark._jvm.PythonSQLUtils.explainString(days._jdf.queryExecution(), "formatted")
     assert set(re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", explained)) == {"1"}
+
+
+def test_the_days_on_which_a_car_did_not_change_are_shuffled_as_one(cluster_like, warehouse):
+    rows = [
+        stock_day("own", f"2026-01-{day:02}", published_price=90 if day > 20 else 100)
+        for day in range(1, 32)
+    ]
+    days = inventory.daily_inventory(Warehouse(cluster_like, warehouse(inventory_days=rows * 2)))
+    assert set(rows_per_shuffle(days, "published_price")) == {2}
+    assert days.count() == 31
