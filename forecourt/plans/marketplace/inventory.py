@@ -11,7 +11,7 @@ from forecourt.functions.logic import ColumnOrName, holds, or_unknown
 from forecourt.functions.numbers import ratio, total
 from forecourt.operators.lookup import flag_members, lookup
 from forecourt.operators.reshape import dated_events, stack
-from forecourt.operators.screen import split_candidates
+from forecourt.operators.screen import flag_candidates, split_candidates
 from forecourt.operators.top_row import greatest_per_key
 from forecourt.period import ALL_DATES, DEFAULT_AS_OF, Period
 from forecourt.plans.marketplace import rules
@@ -96,35 +96,37 @@ def each_day(stock_spells: DataFrame) -> DataFrame:
 def with_business_unit(stocks: DataFrame, src: Warehouse) -> DataFrame:
     """Add ``business_unit``: 'third_party' for a dealer's stock, else 'retail'."""
     flagged = flag_members(stocks, dealer_listings(src), "stock_id", flag="of_dealer")
-    unit = F.when(F.col("of_dealer"), rules.THIRD_PARTY).otherwise(RETAIL)
-    return flagged.select(*stocks.columns, unit.alias("business_unit"))
+    return flagged.select(*stocks.columns, _business_unit("of_dealer"))
 
 
 def daily_inventory(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
     """One row per stock and day on sale, tagged as dealer or own stock.
 
-    Once the copies are gone, only the rows that may be a dealer's are shuffled again.
+    One shuffle drops the copies. Only possible lookalikes of dealer stock go on to a join.
     """
-    days = once_per_day(days_on_sale(src).where(period.covers("inventory_date")), *_CAR_COLUMNS)
-    likely, own = split_candidates(days, dealer_listings(src), "stock_id")
-    return stack(with_business_unit(likely, src), own.withColumn("business_unit", F.lit(RETAIL)))
+    days = days_on_sale(src).where(period.covers("inventory_date"))
+    stocks = _flag_lookalikes(days.select("stock_id").distinct(), src).where("lookalike")
+    doubtful, clear = split_candidates(days, stocks, "stock_id")
+    return stack(
+        with_business_unit(once_per_day(doubtful, *_CAR_COLUMNS), src),
+        _with_screened_unit(once_per_day(clear, *_CAR_COLUMNS), src),
+    )
 
 
 def daily_inventory_by_date(src: Warehouse, period: Period = ALL_DATES) -> DataFrame:
     """The rows of ``daily_inventory``, arranged to be written in a few files per day.
 
     One shuffle, by day and a bucket of the stock id, both drops the copies and gathers the files.
-    Only possible dealer stock goes through a join first, together with any stock that has so many
-    copies that they have to be reduced where they are read.
+    Only possible lookalikes of dealer stock go through a join first, together with any stock that
+    has so many copies that they have to be reduced where they are read.
     """
     days = days_on_sale(src).where(period.covers("inventory_date"))
     days = days.select("inventory_date", "stock_id", *_CAR_COLUMNS)
-    crowded = days.groupBy("stock_id").count().where(F.col("count") > CROWDED_STOCK_ROWS)
-    stocks = stack(dealer_listings(src).select("stock_id"), crowded)
-    likely, own = split_candidates(days, stocks, "stock_id")
-    tagged = stack(
-        with_business_unit(likely.distinct(), src), own.withColumn("business_unit", F.lit(RETAIL))
-    )
+    counts = days.groupBy("stock_id").count()
+    crowded = F.col("count") > CROWDED_STOCK_ROWS
+    stocks = _flag_lookalikes(counts, src).where(F.col("lookalike") | crowded)
+    doubtful, clear = split_candidates(days, stocks, "stock_id")
+    tagged = stack(with_business_unit(doubtful.distinct(), src), _with_screened_unit(clear, src))
     n_days = (period.end - period.start).days + 1 if period.start and period.end else 365
     n_buckets = math.ceil(int(src.spark.conf.get("spark.sql.shuffle.partitions")) / n_days)
     bucketed = tagged.withColumn("bucket", F.pmod(F.xxhash64("stock_id"), F.lit(n_buckets)))
@@ -242,6 +244,23 @@ def inventory_flow(aging: DataFrame) -> DataFrame:
     )
 
 
+def _flag_lookalikes(stocks: DataFrame, src: Warehouse) -> DataFrame:
+    """Add ``lookalike``: whether own stock passes the screen for dealer stock by chance."""
+    flagged = flag_candidates(stocks, dealer_listings(src), "stock_id", flag="passes")
+    is_own = F.col("business_unit") == RETAIL
+    return with_business_unit(flagged, src).withColumn("lookalike", F.col("passes") & is_own)
+
+
+def _with_screened_unit(stocks: DataFrame, src: Warehouse) -> DataFrame:
+    """Add ``business_unit`` without a shuffle. It is exact for all stock but the lookalikes."""
+    flagged = flag_candidates(stocks, dealer_listings(src), "stock_id", flag="of_dealer")
+    return flagged.select(*stocks.columns, _business_unit("of_dealer"))
+
+
+def _business_unit(of_dealer: str) -> Column:
+    return F.when(F.col(of_dealer), rules.THIRD_PARTY).otherwise(RETAIL).alias("business_unit")
+
+
 def _daily_averages(stock_months: DataFrame, by: str) -> DataFrame:
     months = stock_months.groupBy("month_start", by).agg(
         F.sum("day_count").alias("stock_days"),

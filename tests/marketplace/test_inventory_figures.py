@@ -7,8 +7,9 @@ import pytest
 
 from forecourt import Warehouse
 from forecourt.jobs import prices, stock, traffic
-from forecourt.plans.marketplace import inventory
-from tests.support.results import by_key, rows_of
+from forecourt.operators.screen import WORDS_SETTING
+from forecourt.plans.marketplace import dealers, inventory
+from tests.support.results import assert_same, by_key, defined_result, fetch, rows_of
 from tests.support.rows import listing, offer, reservation, stock_day
 
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
@@ -34,6 +35,32 @@ def test_only_exact_copies_of_a_day_are_dropped(spark, warehouse):
     assert inventory.once_per_day(snapshot.limit(0), "hub").isEmpty()
 
 
+@pytest.mark.parametrize("words", [1, 8])
+@pytest.mark.parametrize("build", [inventory.daily_inventory, inventory.daily_inventory_by_date])
+def test_own_stock_that_passes_the_dealer_screen_stays_retail(spark, warehouse, build, words):
+    stocks = [*map(str, range(600)), "test", "nameless", "Case", "case", "", " 1", None]
+    rows = [
+        *(row for stock_id in stocks for row in days(stock_id, 1, 1, 31)),
+        *(stock_day(stock_id, "2026-01-01", hub="Other") for stock_id in stocks[::7]),
+        *(stock_day(stock_id, None) for stock_id in stocks[::5]),
+    ]
+    source = warehouse(
+        listings=[
+            *(listing(str(n), stock_id=str(n % 200)) for n in range(250)),
+            listing("test", stock_id="test", dealer_name="Test Dealer"),
+            listing("nameless", stock_id="nameless", dealer_name=None),
+            listing("case", stock_id="Case"),
+            listing("no stock", stock_id=None),
+        ],
+        inventory_days=rows,
+    )
+    src = Warehouse(spark.newSession(), source)
+    src.spark.conf.set(WORDS_SETTING, str(words))
+    likely = dealers.likely_dealer_stock(inventory.days_on_sale(src), src)
+    assert likely.count() > dealers.of_dealer_stock(likely, src).count()
+    assert_same(fetch(build(src)), defined_result(source, "daily_inventory"))
+
+
 def test_each_channel_is_averaged_over_its_own_days(spark, warehouse):
     source = warehouse(
         listings=[

@@ -20,7 +20,7 @@ from forecourt.plans.extracts import EXTRACTS
 from forecourt.plans.financing import funnel_kpis, leads
 from forecourt.plans.marketplace import bookings, inventory, outcomes, sell_through, traffic
 from tests.support.results import rows_of
-from tests.support.rows import page_view, stock_day
+from tests.support.rows import listing, page_view, stock_day
 
 ROWS = 300_000
 JANUARY = Period(date(2026, 1, 1), date(2026, 1, 31))
@@ -225,3 +225,14 @@ def test_the_days_on_which_a_car_did_not_change_are_shuffled_as_one(cluster_like
     days = inventory.daily_inventory(Warehouse(cluster_like, warehouse(inventory_days=rows * 2)))
     assert set(rows_per_shuffle(days, "published_price")) == {2}
     assert days.count() == 31
+
+
+@pytest.mark.parametrize("build", [inventory.daily_inventory, inventory.daily_inventory_by_date])
+def test_the_days_of_dealer_stock_are_shuffled_once(cluster_like, warehouse, build):
+    source = warehouse(
+        listings=[listing(str(n), stock_id=str(n)) for n in range(20)],
+        inventory_days=[stock_day(str(n), "2026-01-05") for n in range(30)],
+    )
+    days = build(Warehouse(cluster_like, source))
+    assert sum(rows_per_shuffle(days, "published_price")) == 30
+    assert rows_of(days.groupBy("business_unit").count()) == [("retail", 10), ("third_party", 20)]
