Reduce a stock's unchanged days to one row in the stream

Symptom: stream_stock_state wrote and read 102 MB of shuffle on 0.01 GB of input.
Evidence: All 1.4 million daily facts were shuffled twice, 48 MB to drop copies and 48 MB to file them by week, though status, hub and price seldom change from day to day.
Fix: The stock stream drops copies with once_per_day, which shuffles unchanged days as one row. Its first batch also sums up such days before the sort that finds the last row, so that sort stays small. The stored log and table keep their columns, and the other streams their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 386 -> 349 s, shuffle 1.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1283 -> 1003 s, shuffle 6.89 -> 4.33 GB, spill 1.35 -> 0.00 GB, read 1.43 -> 1.05 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 410 -> 351 s, shuffle 1.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -61,10 +61,18 @@ class LiveTable(ABC):
     def merge(self) -> list[Column]:
         """The aggregates that fold a key's summaries into one, in any order and grouping."""
 
+    def without_copies(self, facts: DataFrame) -> DataFrame:
+        """The distinct facts of a batch."""
+        return facts.distinct()
+
     def additions(self, facts: DataFrame, earlier: DataFrame) -> DataFrame:
         """The summaries that new facts add, given the ``earlier`` facts of their weeks."""
         return self.summaries(facts)
 
+    def condensed(self, history: DataFrame) -> DataFrame:
+        """The summaries of the first batch, or fewer rows that ``merge`` to the same table."""
+        return history
+
     def present(self, table: DataFrame) -> DataFrame:
         """The table without the columns that only merging needs."""
         return table
@@ -91,4 +99,5 @@ class LiveTable(ABC):
         return self.present(self._table.read(no_summaries))
 
     def _apply_batch(self, facts: DataFrame, batch_id: int) -> None:
-        self._table.upsert(self.additions(*self._log.add(facts, batch_id)), batch_id)
+        added = self.additions(*self._log.add(self.without_copies(facts), batch_id))
+        self._table.upsert(self.condensed(added) if batch_id == 0 else added, batch_id)

@@ -67,13 +67,13 @@ class FactLog:
     fold_every: int
 
     def add(self, facts: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Log the facts that no earlier batch has brought, computing ``facts`` once.
+        """Log those of the distinct ``facts`` that no earlier batch brought, computing them once.
 
-        Returns them, once each, and the earlier facts that include all those of the same weeks.
+        Returns them, and the earlier facts that include all those of the same weeks.
         """
         path = files.join(self.state_dir, "facts")
         backlog = _Backlog(facts.sparkSession, files.join(self.state_dir, "recent_facts"))
-        arrived = facts.distinct().withColumn(WEEK, week_of(self.day))
+        arrived = facts.withColumn(WEEK, week_of(self.day))
         if batch_id == 0:
             logged = write_table(_compacted(arrived, 0), path, WEEK, _LAST_BATCH)
             backlog.mark_folded(0)

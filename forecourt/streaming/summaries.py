@@ -66,6 +66,9 @@ class StockState(LiveTable):
         published = arrived.where(inventory.is_home_stock() & inventory.is_published())
         return published.select(*self.fact_keys, *self._LAST_KNOWN)
 
+    def without_copies(self, facts: DataFrame) -> DataFrame:
+        return inventory.once_per_day(facts, *self._LAST_KNOWN)
+
     def summaries(self, facts: DataFrame) -> DataFrame:
         return facts.select(
             "stock_id",
@@ -75,13 +78,19 @@ class StockState(LiveTable):
             *self._LAST_KNOWN,
         )
 
+    def condensed(self, history: DataFrame) -> DataFrame:
+        # Choosing a row takes a sort, so the days are first reduced to each stock's few states.
+        return history.groupBy("stock_id", *self._LAST_KNOWN).agg(*self._day_totals())
+
     def merge(self) -> list[Column]:
         latest = F.max_by(F.struct(*self._LAST_KNOWN), "last_published_on")
+        return [*self._day_totals(), *(latest[name].alias(name) for name in self._LAST_KNOWN)]
+
+    def _day_totals(self) -> list[Column]:
         return [
             F.min("first_published_on").alias("first_published_on"),
             F.max("last_published_on").alias("last_published_on"),
             F.sum("published_days").alias("published_days"),
-            *(latest[name].alias(name) for name in self._LAST_KNOWN),
         ]
 
 

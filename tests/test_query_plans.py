@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from forecourt.operators.running import count_so_far, with_running
 from forecourt.plans.extracts import EXTRACTS
 from forecourt.plans.financing import funnel_kpis, leads
 from forecourt.plans.marketplace import bookings, inventory, outcomes, sell_through, traffic
+from forecourt.sources.sinks import write_table
+from forecourt.streaming import state, summaries
 from tests.support.results import rows_of
 from tests.support.rows import listing, page_view, stock_day
 
@@ -236,3 +239,17 @@ def test_the_days_of_dealer_stock_are_shuffled_once(cluster_like, warehouse, bui
     days = build(Warehouse(cluster_like, source))
     assert sum(rows_per_shuffle(days, "published_price")) == 30
     assert rows_of(days.groupBy("business_unit").count()) == [("retail", 10), ("third_party", 20)]
+
+
+def test_the_stock_stream_shuffles_single_days_only_to_file_them(spark, warehouse, output_dir):
+    rows = [stock_day("1001", f"2026-01-{day:02}", view_count=day) for day in range(5, 12)]
+    table = summaries.StockState(Warehouse(spark, warehouse(inventory_days=rows * 2)), output_dir)
+    shuffled = {}
+
+    def measure_and_write(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+        shuffled[path.rpartition("/")[2]] = sorted(rows_per_shuffle(frame, "stock_id"))
+        return write_table(frame, path, *partition_by)
+
+    with patch.object(state, "write_table", measure_and_write):
+        assert rows_of(table.catch_up(), "published_days") == [(7,)]
+    assert shuffled == {"facts": [1, 7], table.name: [1, 1, 1]}

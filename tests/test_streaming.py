@@ -1,7 +1,7 @@
 """Live tables end up the same whatever the order of arrival, the batch cuts and the stops."""
 
 import shutil
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
@@ -155,6 +155,27 @@ def test_a_late_snapshot_counts_but_does_not_overwrite(spark, warehouse, output_
     assert rows_of(table.read(), "published_days", "hub") == [(2, None)]
 
 
+def test_copied_undated_and_differing_snapshots_count_once_each(spark, warehouse, output_dir):
+    first = [
+        *(stock_day("moved", day, hub="North") for day in ("2025-12-31", "2026-01-02")),
+        stock_day("moved", "2026-01-01", hub="South"),
+        *(stock_day("differing", "2026-01-30", hub=hub) for hub in ("North", "")),
+        stock_day("differing", "2026-01-31"),
+        stock_day("undated", None),
+        stock_day(None, "2026-01-01"),
+    ]
+    source = warehouse(inventory_days=first * 2)
+    table = summaries.StockState(Warehouse(spark, source), output_dir)
+    table.catch_up()
+    add_file(source, "inventory_days", [*first[:3], stock_day("moved", "2025-12-30")] * 2)
+    columns = ("stock_id", "first_published_on", "last_published_on", "published_days", "hub")
+    assert rows_of(table.catch_up(), *columns) == [
+        ("differing", date(2026, 1, 30), date(2026, 1, 31), 3, None),
+        ("moved", date(2025, 12, 30), date(2026, 1, 2), 4, "North"),
+        ("undated", None, None, 1, None),
+    ]
+
+
 def test_a_later_batch_sees_cars_that_were_added_in_between(spark, warehouse, output_dir):
     source = warehouse(vehicles=[vehicle("a")], reservations=[reservation("a")])
     table = summaries.ClientBookings(Warehouse(spark, source), output_dir)
